@@ -49,12 +49,13 @@ def segment_buyers(orders: DataFrame, segments: int = 5, seed: int = 42) -> Data
         F.log1p("orders"),
         F.log1p(F.greatest("revenue_cents", F.lit(0))),
     ]
-    count, *scales = buyers.agg(
-        F.count("*"), *(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)
-    ).first()
-    if count == 0:
+    count, *scales = buyers.agg(F.count("*"), *map(_mean_and_deviation, features)).first()
+    if not any(deviation for _, deviation in scales):
         return buyers.withColumn("segment", F.lit(0))
-    scaled = (_standardise(feature, *scale) for feature, scale in zip(features, scales))
+    scaled = (
+        (feature - mean) / deviation if deviation else F.lit(0.0)
+        for feature, (mean, deviation) in zip(features, scales)
+    )
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     tasks = max(MIN_TASKS, math.ceil(count / BUYERS_PER_TASK))
@@ -66,7 +67,6 @@ def segment_buyers(orders: DataFrame, segments: int = 5, seed: int = 42) -> Data
     return model.transform(points).select(*buyers.columns, segment.cast("int").alias("segment"))
 
 
-def _standardise(feature: Column, mean: float, deviation: float) -> Column:
-    """Moments are cut to nine digits, as their last bits depend on the order of summation."""
-    mean, deviation = round(mean, 9), round(deviation, 9)
-    return (feature - mean) / deviation if deviation else F.lit(0.0)
+def _mean_and_deviation(feature: Column) -> Column:
+    """Both are cut to nine decimals, as their last bits depend on the order of summation."""
+    return F.array(F.round(F.avg(feature), 9), F.round(F.stddev_pop(feature), 9))

@@ -26,7 +26,8 @@ WEIGHT_QUANTILE = 0.99
 def settled_revenue(log: DataFrame, settling_days: int = SETTLING_DAYS) -> DataFrame:
     """Estimate the final revenue of each order day in the last ``settling_days`` of a log.
 
-    A status that the settled days never showed at an age is taken at face value.
+    A status that the settled days never showed at an age is taken at face value. A day after the
+    last arrival gets no estimate, since the few rows that came early say nothing of its size.
 
     Returns:
         ``day``, its ``age_days`` at the last arrival, today's ``booked_cents``, the expected
@@ -48,7 +49,7 @@ def settled_revenue(log: DataFrame, settling_days: int = SETTLING_DAYS) -> DataF
     )
 
     recent = (
-        spans.where("day IS NOT NULL AND until_age IS NULL")
+        spans.where("age_days >= 0 AND until_age IS NULL")
         .join(shares, ["status", "age_days"], "left")
         .join(stragglers, "age_days", "left")
         .withColumn("expected", F.col("cents") * F.coalesce("share", earns().cast("double")))
@@ -91,7 +92,7 @@ def _knowledge_spans(log: DataFrame, settling_days: int) -> DataFrame:
     age = F.datediff("limits.today", "order_day")
     return states.groupBy(
         F.when(age < settling_days, F.col("order_day")).alias("day"),
-        F.when(age < settling_days, F.greatest(age, F.lit(0))).alias("age_days"),
+        F.when(age < settling_days, age).alias("age_days"),
         F.datediff("arrival_day", "order_day").alias("from_age"),
         F.datediff("replaced_on", "order_day").alias("until_age"),
         "status",

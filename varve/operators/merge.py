@@ -16,6 +16,8 @@ from varve.spec import MergeRule
 
 # Incoming rows are not on disk yet, so their share of a file is reckoned by count.
 INCOMING_ROWS_PER_FILE = 4_000_000
+# How far below full size a file may be made in order to keep all cores busy.
+MAX_FILE_SPLIT = 64
 
 # Where a candidate row comes from. Among equal versions of a key, the greatest origin wins.
 _ORIGIN = "_origin"
@@ -72,19 +74,25 @@ def _apply(table: Table, changes: DataFrame, key: Sequence[str]) -> dict[str, in
 
 
 def _contest(table: Table, offered: DataFrame, rule: MergeRule) -> DataFrame:
-    """The offered rows that beat what is stored anywhere, and removals of the rows they beat.
+    """The offered rows that beat what is stored anywhere, and removals for those that move.
 
     Only key and version are read from the table, so finding a key's partition is a narrow scan.
     """
     if not table.partitions():
         return _from(_INCOMING, offered)
-    versions = {f"_version_{at}": F.expr(expression) for at, expression in enumerate(rule.version)}
-    held = table.read().withColumns(versions).select(*rule.key, table.partition_column, *versions)
-    rivals = held.join(offered, list(rule.key), "left_semi")
-    field = union_all([_from(_INCOMING, offered.withColumns(versions)), _from(_REMOVAL, rivals)])
-    best_first = Window.partitionBy(*rule.key).orderBy(*map(F.desc, [*versions, _ORIGIN]))
-    ranked = field.withColumn("_wins", F.row_number().over(best_first) == 1)
-    return ranked.where(F.col("_wins") == (F.col(_ORIGIN) == _INCOMING)).drop("_wins", *versions)
+    version = F.struct(*(F.expr(expression) for expression in rule.version or rule.key))
+    partition = F.col(table.partition_column)
+    held = table.read().select(*rule.key, version.alias("_held"), partition.alias("_held_in"))
+    # A merge that stopped halfway may have left a key in two partitions.
+    best_held = F.max("_held").over(Window.partitionBy(*rule.key))
+    met = offered.join(held, list(rule.key), "left").withColumn("_held", best_held)
+    winners = met.where(F.isnull("_held") | (version >= F.col("_held")))
+    places = F.explode(F.array_distinct(F.array(partition, F.coalesce("_held_in", partition))))
+    origin = F.when(F.col("_place") == partition, _INCOMING).otherwise(_REMOVAL)
+    changes = winners.withColumn("_place", places).withColumns(
+        {_ORIGIN: origin, table.partition_column: F.col("_place")}
+    )
+    return changes.drop("_held", "_held_in", "_place")
 
 
 def _touched_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
@@ -116,16 +124,25 @@ def _rewrite(
     candidates = changes
     if stored_bytes:
         candidates = union_all([_from(_STORED, table.read(touched)), changes])
-    files = {
-        name: math.ceil(stored_bytes.get(name, 0) / TARGET_FILE_BYTES + n / INCOMING_ROWS_PER_FILE)
-        for name, n in touched.items()
-    }
+    files = _files_to_write(stored_bytes, touched, table.spark.sparkContext.defaultParallelism)
     routed = candidates.withColumn("_file", _file_number(table.partition_column, key, files))
     routed = routed.repartitionById(sum(files.values()), "_file")
     winners = latest(routed, [table.partition_column, *key, "_file"], [*version, _ORIGIN])
     table.write(winners.where(F.col(_ORIGIN) != _REMOVAL).drop("_file", _ORIGIN), touched)
 
 
+def _files_to_write(
+    stored_bytes: Mapping[str, int], incoming_rows: Mapping[str, int], cores: int
+) -> dict[str, int]:
+    """Files per partition: of full size, or somewhat smaller if cores would otherwise sit idle."""
+    full_files = {
+        name: stored_bytes.get(name, 0) / TARGET_FILE_BYTES + rows / INCOMING_ROWS_PER_FILE
+        for name, rows in incoming_rows.items()
+    }
+    split = min(max(cores / sum(full_files.values()), 1), MAX_FILE_SPLIT)
+    return {name: math.ceil(files * split) for name, files in full_files.items()}
+
+
 def _file_number(partition: str, key: Sequence[str], files: Mapping[str, int]) -> Column:
     """Number all files to be written from 0, and spread each partition's keys over its own."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -36,13 +37,14 @@ def compact(lake: Lake, name: str, months: Collection[str] | None = None) -> Dat
     bronze, entity = lake.bronze(name), lake.entities[name]
     months = bronze.uncompacted_months() if months is None else months
     rows = bronze.compacted.with_partition(bronze.read(months))
-    before = _month_totals(rows, entity)
+    expected, files_before = _month_totals(rows, entity), _files_per_month(rows)
     bronze.compacted.replace(rows, months)
-    after = _month_totals(bronze.compacted.read(months), entity)
-    if {month: t[:-1] for month, t in before.items()} != {m: t[:-1] for m, t in after.items()}:
-        raise CompactionError(f"{bronze.compacted.path} holds {after} instead of {before}")
-    report = [(month, *before[month], totals[-1]) for month, totals in sorted(after.items())]
-    return small_frame(lake.spark, report, _REPORT_SCHEMA)
+    copy = bronze.compacted.read(months)
+    found, files_after = _month_totals(copy, entity), _files_per_month(copy)
+    if found != expected:
+        raise CompactionError(f"{bronze.compacted.path} holds {found} instead of {expected}")
+    report = [(month, *found[month], files_before[month], files_after[month]) for month in found]
+    return small_frame(lake.spark, sorted(report), _REPORT_SCHEMA)
 
 
 def compact_closed_months(lake: Lake) -> dict[str, DataFrame]:
@@ -57,17 +59,14 @@ def compact_closed_months(lake: Lake) -> dict[str, DataFrame]:
 
 
 def _month_totals(rows: DataFrame, entity: Entity) -> dict[str, list]:
-    """Rows, amount, source files and, last, data files of each month."""
-    totals = (
-        rows.withColumn("data_file", F.input_file_name())
-        .groupBy("ingest_month", SOURCE_FILE, "data_file")
-        .agg(F.count("*").alias("row_count"), F.sum(entity.amount_cents()).alias("cents"))
-        .groupBy("ingest_month")
-        .agg(
-            F.sum("row_count"),
-            F.sum("cents"),
-            F.count_distinct(SOURCE_FILE),
-            F.count_distinct("data_file"),
-        )
+    """The rows, the amount and the number of source files in each month."""
+    per_file = rows.groupBy("ingest_month", SOURCE_FILE).agg(
+        F.count("*").alias("row_count"), F.sum(entity.amount_cents()).alias("cents")
     )
+    totals = per_file.groupBy("ingest_month").agg(F.sum("row_count"), F.sum("cents"), F.count("*"))
     return {month: measures for month, *measures in totals.collect()}
+
+
+def _files_per_month(rows: DataFrame) -> Counter[str]:
+    """In either layout, the value that names a file's folder begins with its month."""
+    return Counter(path.split("/")[-2].partition("=")[2][:7] for path in rows.inputFiles())

@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -94,9 +95,10 @@ def load_days(
     unfinished is completed too.
     """
     report = RunReport()
-    days = lake.landing.days(lake.entities) if days is None else sorted(days)
-    for batch in _plan_batches(lake, days, batch_bytes, batch_days):
-        load_batch(lake, lambda: ingest(lake, batch), report)
+    with report.timing("bronze"):
+        batches = _plan_batches(lake, _unseen_files(lake, days), batch_bytes, batch_days)
+    for files in batches:
+        load_batch(lake, partial(_ingest_landed, lake, files), report)
     return report
 
 
@@ -120,20 +122,13 @@ def load_batch(lake: Lake, take: Callable[[], Ingested], report: RunReport) -> N
 
 def ingest(lake: Lake, days: Collection[date] | None = None) -> Ingested:
     """Copy the given days' landed files that the ledger lacks into bronze, and record them."""
-    files = lake.ledger.unseen(lake.landing.listing(lake.entities, days)).collect()
-
-    def read(name: str) -> DataFrame:
-        return lake.landing.read(name, [file.source_file for file in files if file.entity == name])
-
-    return _take_files(lake, files, read)
+    return _ingest_landed(lake, _unseen_files(lake, days))
 
 
 def ingest_increment(lake: Lake, logs: Mapping[str, DataFrame]) -> Ingested:
     """Like ``ingest``, for whole landed files that a stream has read already."""
-    named = _files_of(logs).collect()
-    present = lake.landing.listing(logs, {file.arrival_day for file in named})
-    wanted = {file.source_file for file in named}
-    files = [file for file in lake.ledger.unseen(present).collect() if file.source_file in wanted]
+    days = dict(_files_of(logs).select("source_file", "arrival_day").collect())
+    files = [file for file in _unseen_files(lake, days.values()) if file.source_file in days]
     return _take_files(lake, files, logs.__getitem__)
 
 
@@ -179,16 +174,31 @@ def merge_journal(lake: Lake) -> Journal:
     return lake.journal("merges", "entity string, written array<string>, stored array<string>")
 
 
+def _unseen_files(lake: Lake, days: Collection[date] | None) -> list[Row]:
+    listing = lake.landing.listing(lake.entities, None if days is None else set(days))
+    return lake.ledger.unseen(listing).collect()
+
+
 def _plan_batches(
-    lake: Lake, days: Sequence[date], batch_bytes: int, batch_days: int | None
-) -> list[set[date]]:
+    lake: Lake, files: Sequence[Row], batch_bytes: int, batch_days: int | None
+) -> list[Sequence[Row]]:
     """At least one batch, so that a run with nothing new still finishes a stopped one."""
-    if len(days) <= 1:
-        return [set(days)]
-    unseen = lake.ledger.unseen(lake.landing.listing(lake.entities, set(days)))
-    plan = pack_days(unseen, "arrival_day", F.col("file_bytes"), batch_bytes, batch_days).collect()
-    batches = [{day for day in days if row.first_day <= day <= row.last_day} for row in plan]
-    return batches or [set()]
+    sizes = [(file.arrival_day, file.file_bytes) for file in files]
+    if not files or (batch_days is None and sum(size for _, size in sizes) <= batch_bytes):
+        return [files]
+    listed = small_frame(lake.spark, sizes, "arrival_day date, file_bytes bigint")
+    plan = pack_days(listed, "arrival_day", F.col("file_bytes"), batch_bytes, batch_days)
+    return [
+        [file for file in files if batch.first_day <= file.arrival_day <= batch.last_day]
+        for batch in sorted(plan.collect())
+    ]
+
+
+def _ingest_landed(lake: Lake, files: Sequence[Row]) -> Ingested:
+    def read(name: str) -> DataFrame:
+        return lake.landing.read(name, [file.source_file for file in files if file.entity == name])
+
+    return _take_files(lake, files, read)
 
 
 def _files_of(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -206,8 +216,8 @@ def _take_files(lake: Lake, files: Sequence[Row], read: Callable[[str], DataFram
 
     def write(name: str) -> int:
         intakes = entries.where(F.col("entity") == name).select(*ARRIVAL, "intake")
-        log = read(name).join(broadcast_if_few(intakes, len(files)), list(ARRIVAL))
-        rows = with_lineage(log, name, ingested_at)
+        lineage = broadcast_if_few(with_lineage(intakes, name, ingested_at), len(files))
+        rows = read(name).join(lineage, list(ARRIVAL))
         rows = rows.withColumnRenamed("arrival_day", "ingest_day").drop("file_name")
         return lake.bronze(name).write(rows)
 

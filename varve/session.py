@@ -22,13 +22,18 @@ REQUIRED_SETTINGS = {
     # Spark's default, INT96, carries no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load repeats the same few hundred generated classes in every batch; Spark keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 MAX_BROADCAST_NAMES = 500_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """Start or join a Spark session that is set up for the lake."""
-    builder = SparkSession.builder.appName("varve").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("varve").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

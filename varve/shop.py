@@ -65,8 +65,9 @@ PRODUCTS = Entity(
 )
 ENTITIES = (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
 
-# For feeds that correct ``ordered_at``: silver holds each order once, in its latest month.
+# For feeds that correct ``ordered_at``: silver holds each order or item once, in its latest month.
 MOVING_ORDERS = replace(ORDERS, follow_moves=True)
+MOVING_ENTITIES = (MOVING_ORDERS, replace(ORDER_ITEMS, follow_moves=True), CUSTOMERS, PRODUCTS)
 
 # In a history derived from a snapshot, two milestones can fall on the same instant. The later step
 # of the life cycle must win then, whichever of the two arrives last.

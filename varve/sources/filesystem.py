@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -20,10 +21,9 @@ class FileSystem:
     """The Hadoop file system that serves a path: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._paths_of = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self._as_text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -38,25 +38,20 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without those that Spark hides, if it exists."""
-        path = self._path(folder)
-        children = self._paths_of(self._fs.listStatus(path)) if self._fs.exists(path) else []
-        if not children:
-            return []
-        # Fetched as one text, "{a,b}": asking for each name would cost three JVM calls per file.
-        listing, parent = self._as_text(children)[1:-1], children[0].getParent().toString()
-        names = f",{listing}".split(f",{parent}/")[1:]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
     def partitions(self, folder: str, column: str) -> dict[str, str]:
-        """The ``column=value`` folders in a folder, as paths by value."""
-        prefix = f"{column}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in self.names(folder)
-            if name.startswith(prefix)
-        }
+        """The ``column=value`` folders in a folder, if it exists, as paths by value."""
+        path = self._path(folder)
+        children = self._split(self._fs.listStatus(path)) if self._fs.exists(path) else []
+        names = (parts[-1] for parts in children if parts[-1].startswith(f"{column}="))
+        return {_partition_value(name): f"{folder}/{name}" for name in names}
+
+    def partition_files(self, folder: str, column: str) -> dict[str, list[str]]:
+        """The sorted paths of the data files in each ``column=value`` folder that has any."""
+        pattern = self._path(f"{literal_path(folder)}/{column}=*/[!_.]*")
+        files = defaultdict(list)
+        for *_, parent, name in self._split(self._fs.globStatus(pattern)):
+            files[_partition_value(parent)].append(f"{folder}/{parent}/{name}")
+        return dict(files)
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it is there already."""
@@ -85,7 +80,20 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def _split(self, statuses) -> list[list[str]]:
+        """The paths of a listing, sorted and split at slashes.
+
+        They are fetched as one text, ``{file:/a,file:/b}``, as each would cost three JVM calls.
+        """
+        listing = self._as_text(self._paths_of(statuses))[1:-1]
+        scheme = listing.partition(":")[0]
+        return sorted(path.split("/") for path in f",{listing}".split(f",{scheme}:/")[1:])
+
     def _new_folder(self, parent: str, label: str) -> str:
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         return folder
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +97,10 @@ class LandingZone:
             writer = rows.write.partitionBy("arrival_day")
             writer.parquet(staging, mode="append", compression=COMPRESSION)
             present = self._drops(entity)
-            for day, staged in self._day_folders(staging).items():
-                if day not in present:
-                    for number, part in enumerate(self._files.names(staged)):
-                        self._files.rename(f"{staged}/{part}", f"{staged}/data_{number}.parquet")
-                    self._files.rename(staged, self._drop_path(entity, day))
+            for day, parts in self._files.partition_files(staging, "arrival_day").items():
+                if date.fromisoformat(day) not in present:
+                    names = {part: f"data_{number}.parquet" for number, part in enumerate(parts)}
+                    self._open_drop(entity, day, names)
         return offered.get["rows"]
 
     def unpack(self, entity: str, log: DataFrame) -> None:
@@ -115,22 +115,21 @@ class LandingZone:
             writer.parquet(staging, mode="append", compression=COMPRESSION)
             for name, folder in self._files.partitions(staging, "file_name").items():
                 present = self._drops(entity)
-                for day, staged in self._day_folders(folder).items():
-                    (part,) = self._files.names(staged)
-                    if day not in present:
-                        self._files.rename(f"{staged}/{part}", f"{staged}/{name}")
-                        self._files.rename(staged, self._drop_path(entity, day))
-                    elif not self._files.exists(f"{present[day]}/{name}"):
-                        self._files.rename(f"{staged}/{part}", f"{present[day]}/{name}")
-
-    def _drop_path(self, entity: str, day: date) -> str:
-        return f"{self.path}/{entity}/arrival_day={day}"
+                for day, (part,) in self._files.partition_files(folder, "arrival_day").items():
+                    drop = present.get(date.fromisoformat(day))
+                    if drop is None:
+                        self._open_drop(entity, day, {part: name})
+                    elif not self._files.exists(f"{drop}/{name}"):
+                        self._files.rename(part, f"{drop}/{name}")
+
+    def _open_drop(self, entity: str, day: str, names: Mapping[str, str]) -> None:
+        """Give the files of a staged folder their names, then make that folder a day's drop."""
+        for part, name in names.items():
+            self._files.rename(part, f"{dirname(part)}/{name}")
+        self._files.rename(dirname(min(names)), f"{self.path}/{entity}/arrival_day={day}")
 
     def _drops(self, entity: str) -> dict[date, str]:
-        return self._day_folders(f"{self.path}/{entity}")
-
-    def _day_folders(self, parent: str) -> dict[date, str]:
-        folders = self._files.partitions(parent, "arrival_day")
+        folders = self._files.partitions(f"{self.path}/{entity}", "arrival_day")
         return {date.fromisoformat(day): folder for day, folder in folders.items()}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +90,7 @@ class Table:
 
         This is the name of its first file, since Spark names files after the job that wrote them.
         """
-        first_files = self._first_files(self._folders(partitions))
-        return {name: path.rpartition("/")[2] for name, path in first_files.items()}
+        return {name: basename(path) for name, path in self._first_files(partitions).items()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, by default all. No other folder is opened.
@@ -99,7 +99,7 @@ class Table:
         """
         folders = self._folders(partitions)
         schema = self.schema
-        if self.evolves and (samples := self._first_files(folders)):
+        if self.evolves and (samples := self._first_files(partitions)):
             # One job writes a whole partition, so one footer tells the columns of all its files.
             schema = self.spark.read.parquet(*samples.values(), mergeSchema=True).schema
         fields = [field for field in schema if field.name != self.partition_column]
@@ -142,11 +142,14 @@ class Table:
             nothing.write.parquet(folder, mode="overwrite", compression=COMPRESSION)
 
     def _folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
-        folders = self._files.partitions(self.path, self.partition_column)
-        if partitions is None:
-            return folders
-        return {name: path for name, path in folders.items() if name in partitions}
-
-    def _first_files(self, folders: dict[str, str]) -> dict[str, str]:
-        listed = {name: self._files.names(path) for name, path in folders.items()}
-        return {name: f"{folders[name]}/{files[0]}" for name, files in listed.items() if files}
+        return _only(partitions, self._files.partitions(self.path, self.partition_column))
+
+    def _first_files(self, partitions: Collection[str] | None) -> dict[str, str]:
+        files = _only(partitions, self._files.partition_files(self.path, self.partition_column))
+        return {name: paths[0] for name, paths in files.items()}
+
+
+def _only(partitions: Collection[str] | None, by_partition: dict) -> dict:
+    if partitions is None:
+        return by_partition
+    return {name: value for name, value in by_partition.items() if name in partitions}

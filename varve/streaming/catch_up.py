@@ -13,9 +13,9 @@ def catch_up(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYTES) -> RunR
     The stream keeps the same ledger as the batch load. That makes a repeated increment harmless,
     and lets the two take turns on one lake.
     """
-    report = RunReport()
-    StreamJob(lake, "catch_up", increment_bytes).follow(
-        list(lake.entities),
+    job, report = StreamJob(lake, "catch_up", increment_bytes), RunReport()
+    job.run_together(
+        {name: job.source(name) for name in lake.entities},
         lambda logs: load_batch(lake, lambda: ingest_increment(lake, logs), report),
     )
     return report

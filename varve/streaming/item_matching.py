@@ -33,17 +33,20 @@ def follow_item_matches(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYT
     orders = Table(lake.spark, f"{job.folder}/orders", schema, _BY_MONTH, ["order_id"])
     matches = lake.gold(ITEM_MATCHES)
 
-    def update(logs: Mapping[str, DataFrame]) -> None:
-        first_day = F.min("arrival_day")
-        new_orders = logs["orders"].groupBy("order_id").agg(first_day.alias("order_day"))
+    def update(new: Mapping[str, DataFrame]) -> None:
+        new_orders = new["orders"].groupBy("order_id").agg(F.min("arrival_day").alias("order_day"))
         merge(orders, new_orders, _FIRST_ORDER)
-        new_lines = logs["order_items"].select(*_LINE, F.col("arrival_day").alias("item_day"))
+        new_lines = new["lines"].groupBy(*_LINE).agg(F.min("item_day").alias("item_day"))
         looked_up = salted_join(new_lines, orders.rows(), "order_id", "order_item_id", "left")
         offered = looked_up.unionByName(_improved(matches.rows(), new_orders))
         wait = F.datediff("order_day", F.least("item_day", "order_day"))
         merge(matches, offered.withColumn("wait_days", wait), _BEST_MATCH)
 
-    job.follow(["orders", "order_items"], update)
+    streams = {
+        "orders": job.source("orders").select("order_id", "arrival_day"),
+        "lines": job.source("order_items").select(*_LINE, F.col("arrival_day").alias("item_day")),
+    }
+    job.run_together(streams, update)
 
 
 def _improved(matches: DataFrame, new_orders: DataFrame) -> DataFrame:

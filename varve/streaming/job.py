@@ -37,29 +37,27 @@ class StreamJob:
 
         After a failure the last increment comes again, so the sink must be safe to repeat.
         """
-
-        def write(increment: DataFrame, number: int) -> None:
-            with cached(increment):
-                sink(increment, number)
-
-        writer = stream.writeStream.foreachBatch(write).outputMode(mode).trigger(availableNow=True)
+        writer = stream.writeStream.foreachBatch(sink).outputMode(mode).trigger(availableNow=True)
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def follow(self, names: Sequence[str], sink: Callable[[Mapping[str, DataFrame]], None]) -> None:
-        """Run over several entities at once, handing ``sink`` each increment as a log per entity.
+    def run_together(
+        self, streams: Mapping[str, DataFrame], sink: Callable[[Mapping[str, DataFrame]], None]
+    ) -> None:
+        """Like ``run`` for several streams, whose increments ``sink`` receives by name.
 
         They share one query, so the tables that the sink writes have a single writer.
         """
 
         def split(increment: DataFrame, _: int) -> None:
-            sink({name: increment.where(F.isnotnull(name)).select(f"{name}.*") for name in names})
+            with cached(increment):
+                sink({n: increment.where(F.isnotnull(n)).select(f"{n}.*") for n in streams})
 
-        sources = (self.source(name).select(F.struct("*").alias(name)) for name in names)
-        self.run(union_all(sources), split)
+        tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+        self.run(union_all(tagged), split)
 
 
 class CurrentState:
@@ -83,8 +81,9 @@ class CurrentState:
         schema = StructType([field for field in declared if field.name in kept])
         partitioning = partitioning or entity.partitioning
         self.table = Table(job.lake.spark, f"{job.folder}/{name}", schema, partitioning, entity.key)
+        self.source = job.source(name).select(*schema.names)
         self._rule = MergeRule(entity.key, version, follow_moves=True)
 
-    def update(self, log: DataFrame) -> None:
-        """Take in an increment. Taking it again changes no row."""
-        merge(self.table, log.select(*self.table.schema.names), self._rule)
+    def update(self, increment: DataFrame) -> None:
+        """Take in an increment of ``source``. Taking it again changes no row."""
+        merge(self.table, increment, self._rule)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +32,12 @@ def follow_overdue_orders(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_B
     columns = ["ordered_at", "status", "total_cents"]
     orders = CurrentState(job, "orders", columns, Partitioning("closed_in", _closing_month))
 
-    def update(logs: Mapping[str, DataFrame]) -> None:
-        orders.update(logs["orders"])
+    def update(increment: DataFrame, _: int) -> None:
+        orders.update(increment)
         clock = orders.table.read().agg(F.max("updated_at")).scalar()
         lake.gold(OVERDUE_ORDERS).replace(overdue_orders(orders.table.read([_OPEN]), clock))
 
-    job.follow(["orders"], update)
+    job.run(orders.source, update)
 
 
 def overdue_orders(orders: DataFrame, clock: Column) -> DataFrame:

@@ -38,11 +38,11 @@ def follow_daily_sales(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYTE
     orders = CurrentState(job, "orders", ["ordered_at", "status", "channel", "total_cents"])
     gold = Derivation(lake.gold(DAILY_SALES), [orders.table], daily_sales, f"{job.folder}/progress")
 
-    def update(logs: Mapping[str, DataFrame]) -> None:
-        orders.update(logs["orders"])
+    def update(increment: DataFrame, _: int) -> None:
+        orders.update(increment)
         gold.refresh()
 
-    job.follow(["orders"], update)
+    job.run(orders.source, update)
 
 
 def follow_category_monthly(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYTES) -> None:
@@ -64,7 +64,7 @@ def follow_category_monthly(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT
         sales = _product_sales(subtotals.rows(), orders.read())
         lake.gold(CATEGORY_MONTHLY).replace(by_category(sales, products.rows()))
 
-    job.follow(list(states), update)
+    job.run_together({name: state.source for name, state in states.items()}, update)
 
 
 def _subtotals(items: DataFrame, orders: DataFrame) -> DataFrame:
