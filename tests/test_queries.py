@@ -49,11 +49,15 @@ REPORTS = {
     feed_health.touched_partitions: feed_health.TOUCHED_PARTITIONS_SQL,
     feed_health.status_totals: feed_health.STATUS_TOTALS_SQL,
     feed_health.late_arrivals: feed_health.LATE_ARRIVALS_SQL,
+    feed_health.lateness_cutoff_cost: feed_health.CUTOFF_COST_SQL,
+    feed_health.month_close_profile: feed_health.MONTH_CLOSE_SQL,
     feed_health.drop_volume_alerts: feed_health.VOLUME_ALERTS_SQL,
     feed_health.backfill_batch_plan: feed_health.BACKFILL_PLAN_SQL,
     feed_health.merge_write_amplification: feed_health.WRITE_AMPLIFICATION_SQL,
     feed_health.repeated_versions: feed_health.REPEATED_VERSIONS_SQL,
     feed_health.duplicate_files: feed_health.DUPLICATE_FILES_SQL,
+    history.current_orders: history.CURRENT_ORDERS_SQL,
+    history.current_order_items: history.CURRENT_ORDER_ITEMS_SQL,
     history.orders_as_of_day: history.ORDERS_AS_OF_SQL,
     history.order_status_history: history.STATUS_HISTORY_SQL,
     history.status_transitions: history.STATUS_TRANSITIONS_SQL,
@@ -91,6 +95,7 @@ JOBS = {
     audits.reconcile_with_source: audits.RECONCILIATION_SQL,
     audits.repair_from_source: audits.REPAIRS_SQL,
     audits.merge_rebuild_diff: audits.SUPERSEDED_ROWS_SQL,
+    audits.doubled_orders: audits.DOUBLED_ORDERS_SQL,
     audits.control_totals: audits.CONTROL_TOTALS_SQL,
     streams.stream_catch_up: streams.SILVER_ROWS_SQL,
     streams.stream_daily_sales: sales.DAILY_SALES_SQL,

@@ -127,7 +127,7 @@ def _rewrite(
     files = _files_to_write(stored_bytes, touched, table.spark.sparkContext.defaultParallelism)
     routed = candidates.withColumn("_file", _file_number(table.partition_column, key, files))
     routed = routed.repartitionById(sum(files.values()), "_file")
-    winners = latest(routed, [table.partition_column, *key, "_file"], [*version, _ORIGIN])
+    winners = latest(routed, [*key, table.partition_column, "_file"], [*version, _ORIGIN])
     table.write(winners.where(F.col(_ORIGIN) != _REMOVAL).drop("_file", _ORIGIN), touched)
 
 

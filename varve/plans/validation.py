@@ -65,10 +65,10 @@ def quarantine(lake: Lake, log: DataFrame) -> tuple[Table, Table]:
 
     Both tables have a partition per drop, which a rerun replaces. Returns them in that order.
     """
-    judged = log.withColumn("reason", fault())
+    screened = log.withColumn("reason", fault())
     shares = {
-        "validated": judged.where("reason IS NULL").drop("reason"),
-        "quarantine": judged.where("reason IS NOT NULL"),
+        "validated": screened.where("reason IS NULL").drop("reason"),
+        "quarantine": screened.where("reason IS NOT NULL"),
     }
     drops = [str(day) for (day,) in log.select("arrival_day").distinct().collect()]
 

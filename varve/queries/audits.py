@@ -12,7 +12,14 @@ from varve.plans.rebuild import rebuild_silver
 from varve.plans.repair import repair_orders
 from varve.queries import sql
 from varve.queries.landing import ORDER_HISTORY_SQL
-from varve.queries.replay import instalments, lake_with_bronze, lake_with_silver, merge_logs
+from varve.queries.merges import MERGED_ORDERS_SQL
+from varve.queries.replay import (
+    empty_lake,
+    instalments,
+    lake_with_bronze,
+    lake_with_silver,
+    merge_logs,
+)
 from varve.queries.sales import DAILY_SALES_SQL, daily_sales
 from varve.reports import audits
 from varve.session import concurrently, union_all
@@ -145,6 +152,24 @@ SUPERSEDED_ROWS_SQL = f"""
 """
 
 
+def doubled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that merging month by month has left in silver more than once."""
+    feed = Feed(spark, data_dir, [ORDERS])
+    lake = empty_lake(feed)
+    merge_logs(lake, feed.logs())
+    return audits.doubled_orders(lake.current("orders"))
+
+
+DOUBLED_ORDERS_SQL = f"""
+    SELECT order_id, count(*) AS copies, min(order_month) FILTER (age = 1) AS newest_month,
+           {sql.total(sql.ROW_REVENUE, "age > 1")} AS excess_revenue_cents
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY order_id ORDER BY updated_at DESC, batch_id DESC, order_month DESC) age
+          FROM ({MERGED_ORDERS_SQL}))
+    GROUP BY order_id HAVING copies > 1
+"""
+
+
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze orders, their compacted copy and silver, and check the totals at each step."""
     feed = Feed(spark, data_dir, [ORDERS])

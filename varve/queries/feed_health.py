@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,45 @@ LATE_ARRIVALS_SQL = f"""
 """
 
 
+def lateness_cutoff_cost(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = (0, 1, 3, 7, 30)
+) -> DataFrame:
+    """The orders and revenue that would be wrong if versions later than a cutoff were refused."""
+    return feed_health.lateness_cutoff_cost(Feed(spark, data_dir).log("orders"), cutoffs)
+
+
+_SCREENED_ROWS = f"""(
+    SELECT *, arrival_day - {sql.day("updated_at")} > cutoff_days AS is_refused
+    FROM landed_orders, unnest([0, 1, 3, 7, 30]) cutoffs(cutoff_days))"""
+_ACCEPTED_ROWS = f"(FROM {_SCREENED_ROWS} WHERE NOT is_refused)"
+CUTOFF_COST_SQL = f"""
+    WITH kept AS {sql.newest(_ACCEPTED_ROWS, "cutoff_days, order_id", "updated_at")},
+         truth AS {sql.ORDERS}
+    SELECT cutoff_days, count(*) FILTER (is_refused) AS rows_refused,
+           (SELECT count(*) FROM truth)
+               - (SELECT count(*) FROM kept WHERE cutoff_days = j.cutoff_days) AS orders_missing,
+           (SELECT count(*) FROM kept ANTI JOIN truth USING (order_id, status, total_cents)
+            WHERE cutoff_days = j.cutoff_days) AS orders_wrong,
+           (SELECT {sql.REVENUE} FROM kept WHERE cutoff_days = j.cutoff_days)
+               - (SELECT {sql.REVENUE} FROM truth) AS revenue_error_cents
+    FROM {_SCREENED_ROWS} j GROUP BY cutoff_days
+"""
+
+
+def month_close_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its end each order month kept receiving rows."""
+    return feed_health.month_close_profile(Feed(spark, data_dir).log("orders"))
+
+
+MONTH_CLOSE_SQL = f"""
+    SELECT order_month, n AS row_count, days[(n * 90 + 99) // 100] AS days_to_90_percent,
+           days[(n * 99 + 99) // 100] AS days_to_99_percent, days[n] AS days_to_last_row
+    FROM (SELECT {sql.ORDER_MONTH} AS order_month, count(*) AS n,
+                 list_sort(list((arrival_day - last_day({sql.ORDER_DAY}))::INT)) AS days
+          FROM landed_orders GROUP BY ALL)
+"""
+
+
 def drop_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, thin and swollen drops of the entities that are expected every day."""
     return feed_health.volume_alerts(Feed(spark, data_dir, [ORDERS, ORDER_ITEMS, CUSTOMERS]).logs())

@@ -11,6 +11,22 @@ from varve.reports import history
 from varve.sources.feed import Feed
 
 
+def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's latest version by event time, with the file that delivered it."""
+    return Feed(spark, data_dir).current("orders")
+
+
+CURRENT_ORDERS_SQL = f"SELECT * FROM {sql.ORDERS}"
+
+
+def current_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's last ingested image, with the file that delivered it."""
+    return Feed(spark, data_dir).current("order_items")
+
+
+CURRENT_ORDER_ITEMS_SQL = f"SELECT * FROM {sql.ITEMS}"
+
+
 def orders_as_of_day(
     spark: SparkSession, data_dir: str, day: date = date(2025, 3, 31)
 ) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.lineage import BATCH_ID
+from varve.functions.revenue import revenue
 from varve.operators.diff import compare_by_key, compare_totals, table_diff
 from varve.operators.milestones import states_reached
 from varve.reports.sales import daily_sales
@@ -28,6 +30,26 @@ def table_agreement(source: DataFrame, current: DataFrame, key: Sequence[str]) -
     return counts.withColumnsRenamed({"left_only": "source_only", "right_only": "lake_only"})
 
 
+def doubled_orders(silver_orders: DataFrame) -> DataFrame:
+    """The orders that silver holds in more than one month, and the revenue that this adds to gold.
+
+    A month-by-month merge leaves such rows when ``ordered_at`` is corrected across a month's end. A
+    set difference cannot see a doubled row, and this check needs neither source nor rebuild.
+    """
+    version = F.struct("updated_at", BATCH_ID, "order_month", revenue().alias("cents"))
+    orders = silver_orders.groupBy("order_id").agg(
+        F.count("*").alias("copies"),
+        F.sum(revenue()).alias("cents"),
+        F.max(version).alias("newest"),
+    )
+    return orders.where("copies > 1").select(
+        "order_id",
+        "copies",
+        F.col("newest.order_month").alias("newest_month"),
+        F.expr("cents - newest.cents").alias("excess_revenue_cents"),
+    )
+
+
 def differences_by_day(source_orders: DataFrame, daily: DataFrame) -> DataFrame:
     """The days and channels on which daily sales differ from the source in orders or revenue."""
     differing = compare_totals(

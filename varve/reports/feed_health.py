@@ -1,16 +1,21 @@
-"""How the feed behaves: volumes, delays and repeats, and what they cost the merge."""
+"""How the feed behaves: volumes, delays and repeats, and what they cost the merge.
+
+A window without partitions is used only after rows have been reduced to one per calendar day.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.business_time import business_day, business_month
+from varve.functions.business_time import business_day, business_month, month_of
 from varve.functions.lineage import ARRIVAL, batch_id, payload_columns
+from varve.functions.revenue import revenue
 from varve.operators.batching import pack_days
 from varve.operators.equal_groups import equal_groups
+from varve.operators.percentiles import exact_percentiles
 from varve.operators.series import fill_own_days
 from varve.session import union_all
 from varve.spec import Entity
@@ -60,7 +65,7 @@ def status_totals(log: DataFrame) -> DataFrame:
 
 def late_arrivals(log: DataFrame) -> DataFrame:
     """Per drop, the order versions that came after their business day, and by how many days."""
-    days_late = F.greatest(F.datediff("arrival_day", business_day("updated_at")), F.lit(0))
+    days_late = _days_late()
     return log.groupBy("arrival_day").agg(
         F.count("*").alias("row_count"),
         F.count_if(days_late > 0).alias("late_rows"),
@@ -69,6 +74,53 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     )
 
 
+def lateness_cutoff_cost(log: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """What silver would get wrong if it refused versions more than so many days late.
+
+    One aggregation finds each order's winner under every cutoff. Returns for each ``cutoff_days``
+    the ``rows_refused``, the ``orders_missing`` altogether, the ``orders_wrong`` in status or
+    total, and the ``revenue_error_cents``.
+    """
+    version = F.struct("updated_at", *ARRIVAL, "status", "total_cents")
+    outcomes = (
+        F.struct(
+            F.lit(days).alias("cutoff_days"),
+            F.count_if(_days_late() > days).alias("refused"),
+            F.max(F.when(_days_late() <= days, version)).alias("kept"),
+        )
+        for days in cutoffs
+    )
+    orders = log.groupBy("order_id").agg(
+        F.max(version).alias("right"), F.array(*outcomes).alias("outcomes")
+    )
+    is_wrong = F.expr("kept.status != right.status OR kept.total_cents != right.total_cents")
+    kept, right = (revenue(f"{side}.status", f"{side}.total_cents") for side in ("kept", "right"))
+    return (
+        orders.select("right", F.inline("outcomes"))
+        .groupBy("cutoff_days")
+        .agg(
+            F.sum("refused").alias("rows_refused"),
+            F.count_if(F.isnull("kept")).alias("orders_missing"),
+            F.count_if(is_wrong).alias("orders_wrong"),
+            F.sum(kept - right).alias("revenue_error_cents"),
+        )
+    )
+
+
+def month_close_profile(log: DataFrame) -> DataFrame:
+    """How many days after its end each order month had received 90%, 99% and all of its rows.
+
+    This tells for how long a month's partition keeps being rewritten. Days are negative if the
+    share was reached within the month, and a recent month's figures may still grow.
+    """
+    day = business_day("ordered_at")
+    arrivals = log.select(
+        month_of(day).alias("order_month"), F.datediff("arrival_day", F.last_day(day)).alias("days")
+    )
+    percents = {"days_to_90_percent": 90, "days_to_99_percent": 99, "days_to_last_row": 100}
+    return exact_percentiles(arrivals, ["order_month"], "days", percents)
+
+
 def volume_alerts(logs: Mapping[str, DataFrame], baseline_days: int = 14) -> DataFrame:
     """Mark each drop that is missing, or under half or over twice the median of the days before."""
     drops = _arrivals(logs).groupBy("entity", "arrival_day").agg(F.count("*").alias("row_count"))
@@ -157,6 +209,10 @@ def duplicate_files(log: DataFrame) -> DataFrame:
     )
 
 
+def _days_late() -> Column:
+    return F.greatest(F.datediff("arrival_day", business_day("updated_at")), F.lit(0))
+
+
 def _arrivals(logs: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         log.select(F.lit(name).alias("entity"), *ARRIVAL) for name, log in logs.items()

@@ -28,7 +28,6 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 MAX_BROADCAST_NAMES = 500_000
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
@@ -43,12 +42,24 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the lake depends on to a session started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # The default is a task per folder, which costs far more than listing a daily drop does.
-        spark.conf.set(_LISTING_TASKS, max(8, spark.sparkContext.defaultParallelism))
+    for name, value in _preferred_settings(spark).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
+def _preferred_settings(spark: SparkSession) -> dict:
+    """Settings that suit the lake's jobs, and that the user's own choice overrides."""
+    return {
+        # The default is a task per folder, which costs far more than listing a daily drop does.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(
+            8, spark.sparkContext.defaultParallelism
+        ),
+        # Lets a cached result be sized at run time like any other.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""
