@@ -140,3 +140,10 @@ def test_views_follow_later_merges_and_hide_bronze_and_unpublished_gold(shop):
     assert dict(counts.collect()) == {"2025-01": 2, "2025-02": 1, "2025-03": 1, "2025-05": 1}
     with pytest.raises(AnalysisException):
         shop.spark.sql("SELECT * FROM bronze.orders")
+
+
+def test_a_view_shows_a_column_that_only_later_months_have(shop):
+    newer = log_of(shop.spark, [order(4, placed="2025-05-10")]).withColumn("remark", F.lit("gift"))
+    merge_logs(shop, {"orders": newer})
+    remarks = run_sql(shop, "SELECT remark FROM silver.orders")
+    assert values(remarks, "remark") == [None, None, None, "gift"]

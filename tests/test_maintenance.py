@@ -87,6 +87,13 @@ def test_a_file_that_reaches_a_compacted_month_is_not_overlooked(lake):
     assert values(lake.log("orders"), "order_id") == [1, 2]
 
 
+def test_a_large_month_gets_several_files_but_never_more_than_it_had(lake):
+    fill_bronze(lake, {n: f"2025-01-1{n}" for n in range(6)})
+    half = lake.bronze("orders").month_sizes(["2025-01"])["2025-01"] // 2 + 1
+    assert values(compact(lake, "orders", file_bytes=half), "files_after") == [2]
+    assert values(compact(lake, "orders", ["2025-01"], file_bytes=1), "files_after") == [2]
+
+
 def test_compaction_notices_a_lost_row(lake, monkeypatch):
     fill_bronze(lake, {1: "2025-01-10", 2: "2025-01-11"})
     write = Table.write

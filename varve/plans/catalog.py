@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from varve.lake import Lake
+from varve.session import concurrently
 from varve.shop import GOLD_TABLES
 from varve.sources.table import Table
 from varve.sources.workspace import work_folder
@@ -28,8 +29,9 @@ def register_views(lake: Lake, silver: str = "silver", gold: str = "gold") -> No
         if not spark.catalog.databaseExists(database):
             # Views keep no files. An empty location means dropping the database harms no table.
             spark.sql(f"CREATE DATABASE `{database}` LOCATION '{work_folder(spark, 'views')}'")
-    for name in lake.entities:
-        spark.sql(f"CREATE OR REPLACE VIEW `{silver}`.`{name}` AS {_select(lake.silver(name))}")
+    selects = concurrently(spark, lambda name: _select(lake.silver(name)), lake.entities)
+    for name, select in selects.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{silver}`.`{name}` AS {select}")
     for table in GOLD_TABLES:
         view, stored = f"`{gold}`.`{table.name}`", lake.gold(table)
         if stored.exists():
@@ -47,4 +49,6 @@ def _select(table: Table) -> str:
     if not table.evolves:
         return f"SELECT {', '.join(f'`{name}`' for name in table.schema.names)} FROM {files}"
     columns = f"* EXCEPT ({WHOLE.column})" if table.partitioning is WHOLE else "*"
-    return f"SELECT {columns} FROM {files} WITH (mergeSchema = true)"
+    # Merging schemas opens every file for every statement, so only a table that drifted gets it.
+    has_drifted = table.spark.read.parquet(table.path).schema != table.read().schema
+    return f"SELECT {columns} FROM {files} WITH (mergeSchema = {has_drifted})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Collection
 
@@ -13,6 +14,8 @@ from varve.lake import Lake
 from varve.session import concurrently, small_frame
 from varve.spec import Entity
 
+FILE_BYTES = 256 * 2**20
+
 _REPORT_SCHEMA = """ingest_month string, row_count bigint, amount_cents bigint, source_files bigint,
     files_before bigint, files_after bigint"""
 
@@ -21,11 +24,14 @@ class CompactionError(RuntimeError):
     """A compacted month does not hold what its daily files hold."""
 
 
-def compact(lake: Lake, name: str, months: Collection[str] | None = None) -> DataFrame:
+def compact(
+    lake: Lake, name: str, months: Collection[str] | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Compact the given ingest months of an entity, by default all that have uncompacted rows.
 
-    Every row is kept, and the daily files stay as they are. A month becomes one file, or several
-    if it is larger than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    Every row is kept, and the daily files stay as they are. A month becomes one file, or one for
+    every ``file_bytes`` it holds. Each task reads its share of a month's files and writes them as
+    one, so nothing is shuffled.
 
     Returns:
         For each ``ingest_month``, as read back: ``row_count``, ``amount_cents``, the number of
@@ -38,7 +44,13 @@ def compact(lake: Lake, name: str, months: Collection[str] | None = None) -> Dat
     months = bronze.uncompacted_months() if months is None else months
     rows = bronze.compacted.with_partition(bronze.read(months))
     expected, files_before = _month_totals(rows, entity), _files_per_month(rows)
-    bronze.compacted.replace(rows, months)
+    sizes = bronze.month_sizes(months)
+
+    def rewrite(month: str) -> None:
+        files = min(math.ceil(sizes[month] / file_bytes), files_before[month])
+        bronze.compacted.write(rows.where(rows.ingest_month == month).coalesce(files), [month])
+
+    concurrently(lake.spark, rewrite, expected)
     copy = bronze.compacted.read(months)
     found, files_after = _month_totals(copy, entity), _files_per_month(copy)
     if found != expected:

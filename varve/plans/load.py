@@ -175,8 +175,9 @@ def merge_journal(lake: Lake) -> Journal:
 
 
 def _unseen_files(lake: Lake, days: Collection[date] | None) -> list[Row]:
-    listing = lake.landing.listing(lake.entities, None if days is None else set(days))
-    return lake.ledger.unseen(listing).collect()
+    """One row per file, which is no more than Spark itself holds of the files it reads."""
+    wanted = None if days is None else {date.fromisoformat(str(day)) for day in days}
+    return lake.ledger.unseen(lake.landing.listing(lake.entities, wanted)).collect()
 
 
 def _plan_batches(

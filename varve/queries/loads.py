@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from varve.lake import Lake
 from varve.plans import inventory
+from varve.plans.bootstrap import unpack_logs
 from varve.plans.full_run import run_lake
-from varve.plans.load import ingest, load_day, load_days
+from varve.plans.load import ingest, ingest_archive, load_day, load_days, merge_pending
 from varve.queries import sql
 from varve.queries.audits import reconciliation_sql
 from varve.queries.landing import LANDED_DROPS_SQL, ORDER_HISTORY_SQL, ROUTED_ORDER_ITEMS_SQL
-from varve.queries.replay import days_per_instalment, lake_with_landing
+from varve.queries.replay import arrived, days_per_instalment, empty_lake, lake_with_landing
 from varve.session import small_frame
 from varve.sources.feed import Feed
 from varve.sources.workspace import work_folder
@@ -59,14 +60,16 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for the last drop, and show each silver partition it touched."""
-    lake = lake_with_landing(Feed(spark, data_dir))
-    touched = []
-    if days := lake.landing.days(lake.entities):
-        load_days(lake, days[:-1])
-        before = _silver_sizes(lake)
-        report = load_day(lake, days[-1])
-        after = _silver_sizes(lake)
-        touched = [(*at, n, before.get(at, 0), after[at]) for at, n in report.rows_merged.items()]
+    feed = Feed(spark, data_dir)
+    lake, day = empty_lake(feed), max(feed.days(), default=date.max)
+    ingest_archive(lake, arrived(feed, F.col("arrival_day") < day))
+    merge_pending(lake)
+    unpack_logs(arrived(feed, F.col("arrival_day") == day), lake.landing)
+
+    before = _silver_sizes(lake)
+    report = load_day(lake, day)
+    after = _silver_sizes(lake)
+    touched = [(*at, rows, before.get(at, 0), after[at]) for at, rows in report.rows_merged.items()]
     schema = """entity string, partition_name string, batch_rows bigint, rows_before bigint,
         rows_after bigint"""
     return small_frame(spark, touched, schema)

@@ -55,15 +55,15 @@ def arrived(feed: Feed, condition: Column) -> dict[str, DataFrame]:
     return {name: log.where(condition) for name, log in feed.logs().items()}
 
 
-def days_per_instalment(days: list[date]) -> int:
-    """How many of the days go together so that they make ``INSTALMENTS`` instalments."""
-    return max(1, math.ceil(len(days) / INSTALMENTS))
+def days_per_instalment(days: list[date], count: int = INSTALMENTS) -> int:
+    """How many of the days go together so that they make ``count`` instalments."""
+    return max(1, math.ceil(len(days) / count))
 
 
-def instalments(feed: Feed) -> Iterator[dict[str, DataFrame]]:
+def instalments(feed: Feed, count: int = INSTALMENTS) -> Iterator[dict[str, DataFrame]]:
     """The whole feed as a few runs of consecutive days, in order."""
     days = feed.days()
-    for run in batched(days, days_per_instalment(days)):
+    for run in batched(days, days_per_instalment(days, count)):
         yield arrived(feed, F.col("arrival_day").between(run[0], run[-1]))
 
 

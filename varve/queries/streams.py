@@ -11,7 +11,7 @@ from varve.lake import Lake
 from varve.plans import inventory
 from varve.plans.bootstrap import unpack_logs
 from varve.queries import sql
-from varve.queries.replay import empty_lake, instalments
+from varve.queries.replay import INSTALMENTS, empty_lake, instalments
 from varve.sources.feed import Feed
 from varve.streaming.catch_up import catch_up
 from varve.streaming.hourly_status import follow_hourly_status
@@ -22,7 +22,7 @@ from varve.streaming.sales import follow_category_monthly, follow_daily_sales
 
 def stream_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver row, after the stream has taken all files through bronze and silver."""
-    return inventory.silver_rows(_streamed(Feed(spark, data_dir), catch_up))
+    return inventory.silver_rows(_streamed(Feed(spark, data_dir), catch_up, runs=2))
 
 
 SILVER_ROWS_SQL = f"""
@@ -86,10 +86,10 @@ ITEM_MATCHES_SQL = """
 """
 
 
-def _streamed(feed: Feed, follow: Callable[[Lake], object]) -> Lake:
+def _streamed(feed: Feed, follow: Callable[[Lake], object], runs: int = INSTALMENTS) -> Lake:
     """Land the feed in instalments, and start the job afresh from its checkpoint after each."""
     lake = empty_lake(feed)
-    for logs in instalments(feed):
+    for logs in instalments(feed, runs):
         unpack_logs(logs, lake.landing)
         follow(lake)
     return lake

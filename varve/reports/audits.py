@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.lineage import BATCH_ID
@@ -67,8 +67,8 @@ def differences_by_day(source_orders: DataFrame, daily: DataFrame) -> DataFrame:
 
 def missing_versions(source_orders: DataFrame, log: DataFrame) -> DataFrame:
     """The statuses that each source order must have passed through, but that never landed."""
-    known_status = F.when(F.col("status").isin(*ORDER_STATUSES), F.col("status"))
-    landed = log.groupBy("order_id").agg(F.collect_set(known_status).alias("landed"))
+    seen = (F.when(F.bool_or(F.col("status") == status), status) for status in ORDER_STATUSES)
+    landed = log.groupBy("order_id").agg(F.array(*seen).alias("landed"))
     implied = states_reached(ORDER_MILESTONES, "status")
     missing = F.array_except(implied, F.coalesce("landed", F.array()))
     return source_orders.join(landed, "order_id", "left").select(
@@ -84,19 +84,43 @@ def orphans(
 ) -> DataFrame:
     """The ids that current rows refer to but no table has, with the rows and money involved.
 
-    References are counted before they are looked up, so a popular id is one row in the join.
+    Every row states the ids that it refers to and the id that it is, and one aggregation sets these
+    against each other. Each table is read once, and a popular id is added up before the shuffle.
     """
-    relations = {
-        "item_order": (items, "order_id", "line_total_cents", orders),
-        "item_product": (items, "product_id", "line_total_cents", products),
-        "order_customer": (orders, "customer_id", "total_cents", customers),
-    }
-    return union_all(
-        children.where(F.isnotnull(key))
-        .groupBy(F.lit(relation).alias("relation"), F.col(key).alias("missing_id"))
-        .agg(F.count("*").alias("referring_rows"), F.sum(amount).alias("amount_cents"))
-        .join(parents.select(F.col(key).alias("id")), F.expr("missing_id = id"), "left_anti")
-        for relation, (children, key, amount, parents) in relations.items()
+
+    def refers(relation: str, key: str, amount: str) -> Column:
+        return F.expr(f"('{relation}' AS relation, {key} AS id, false AS found, {amount} AS cents)")
+
+    def answers(relation: str, key: str) -> Column:
+        return F.expr(f"('{relation}' AS relation, {key} AS id, true AS found, 0L AS cents)")
+
+    def stated(rows: DataFrame, *statements: Column) -> DataFrame:
+        return rows.select(F.inline(F.array(*statements))).where("id IS NOT NULL")
+
+    statements = [
+        stated(
+            items,
+            refers("item_order", "order_id", "line_total_cents"),
+            refers("item_product", "product_id", "line_total_cents"),
+        ),
+        stated(
+            orders,
+            refers("order_customer", "customer_id", "total_cents"),
+            answers("item_order", "order_id"),
+        ),
+        stated(products, answers("item_product", "product_id")),
+        stated(customers, answers("order_customer", "customer_id")),
+    ]
+    return (
+        union_all(statements)
+        .groupBy("relation", F.col("id").alias("missing_id"))
+        .agg(
+            F.count("*").alias("referring_rows"),
+            F.sum("cents").alias("amount_cents"),
+            F.bool_or("found").alias("found"),
+        )
+        .where("NOT found")
+        .drop("found")
     )
 
 

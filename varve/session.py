@@ -26,8 +26,11 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A load repeats the same few hundred generated classes in every batch; Spark keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_BROADCAST_NAMES = 500_000
+MAX_CONCURRENT_ITEMS = 12
 
 
 def start_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
@@ -96,7 +99,7 @@ def concurrently(
     items = list(items)
     if len(items) <= 1:
         return {item: work(item) for item in items}
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ITEMS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return {item: future.result() for item, future in zip(items, futures)}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
@@ -81,6 +82,13 @@ class Bronze:
         """The ingest months with rows that the monthly layout lacks."""
         return sorted({_month(intake.ingest_day) for intake in self._uncompacted_folders(None)})
 
+    def month_sizes(self, months: Collection[str]) -> dict[str, int]:
+        """The bytes that ``read`` would scan for each of the given months."""
+        sizes = Counter(self.compacted.sizes(months))
+        for intake, path in self._uncompacted_folders(months).items():
+            sizes[_month(intake.ingest_day)] += self._files.size(path)
+        return sizes
+
     def batch(self, days: Collection[date] | None = None) -> DataFrame:
         """Payload and lineage of the given ingest days, by default all, as silver takes them."""
         return (self.read() if days is None else self.read_daily(days)).drop(*Intake._fields)

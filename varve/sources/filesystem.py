@@ -45,8 +45,13 @@ class FileSystem:
         names = (parts[-1] for parts in children if parts[-1].startswith(f"{column}="))
         return {_partition_value(name): f"{folder}/{name}" for name in names}
 
+    def data_files(self, folder: str) -> list[str]:
+        """The sorted paths in a folder, without those that Spark's readers pass over."""
+        names = (parts[-1] for parts in self._split(self._fs.listStatus(self._path(folder))))
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
     def partition_files(self, folder: str, column: str) -> dict[str, list[str]]:
-        """The sorted paths of the data files in each ``column=value`` folder that has any."""
+        """The data files of all ``column=value`` folders by value, from a single listing."""
         pattern = self._path(f"{literal_path(folder)}/{column}=*/[!_.]*")
         files = defaultdict(list)
         for *_, parent, name in self._split(self._fs.globStatus(pattern)):

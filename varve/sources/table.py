@@ -142,14 +142,9 @@ class Table:
             nothing.write.parquet(folder, mode="overwrite", compression=COMPRESSION)
 
     def _folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
-        return _only(partitions, self._files.partitions(self.path, self.partition_column))
+        folders = self._files.partitions(self.path, self.partition_column).items()
+        return {name: path for name, path in folders if partitions is None or name in partitions}
 
     def _first_files(self, partitions: Collection[str] | None) -> dict[str, str]:
-        files = _only(partitions, self._files.partition_files(self.path, self.partition_column))
-        return {name: paths[0] for name, paths in files.items()}
-
-
-def _only(partitions: Collection[str] | None, by_partition: dict) -> dict:
-    if partitions is None:
-        return by_partition
-    return {name: value for name, value in by_partition.items() if name in partitions}
+        folders = self._folders(partitions).items()
+        return {name: files[0] for name, path in folders if (files := self._files.data_files(path))}

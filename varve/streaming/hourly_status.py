@@ -53,12 +53,13 @@ def first_deliveries(versions: DataFrame) -> DataFrame:
     """Each event of a stream of order versions, in the increment that first brings it.
 
     ``dropDuplicates`` would send all copies of an event to one task. An aggregation merges them
-    before the shuffle, and its state notes when the event was first read: if that is the current
-    increment's own time, which Spark keeps when it repeats an increment, the event is new.
+    before the shuffle, and in update mode emits every event that an increment holds. Each increment
+    has one time of its own, so an event is new if it has been read at a single time only.
     """
     read = versions.withColumn("read_at", F.current_timestamp())
-    events = read.groupBy("order_id", "updated_at", "status").agg(F.min("read_at").alias("since"))
-    return events.where(F.col("since") == F.current_timestamp()).drop("since")
+    is_new = F.min("read_at") == F.max("read_at")
+    events = read.groupBy("order_id", "updated_at", "status").agg(is_new.alias("is_new"))
+    return events.where("is_new").drop("is_new")
 
 
 def add_events(counts: Table, events: DataFrame, increment: int) -> None:
