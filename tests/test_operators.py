@@ -44,7 +44,7 @@ def versions(spark, timelines):
     return rows.withColumn("at", F.timestamp_seconds("second"))
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 1000])
+@pytest.mark.parametrize("slice_seconds", [None, 1, 7, 1000])
 def test_periods_do_not_depend_on_the_slices(versions, timelines, slice_seconds):
     expected = set()
     for key, history in groupby(timelines, key=lambda row: row[0]):
@@ -60,7 +60,7 @@ def test_periods_do_not_depend_on_the_slices(versions, timelines, slice_seconds)
     assert as_set(periods) == expected
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 1000])
+@pytest.mark.parametrize("slice_seconds", [None, 1, 7, 1000])
 def test_the_least_later_value_does_not_depend_on_the_slices(versions, timelines, slice_seconds):
     expected = {
         (key, second, min(row[3] for row in timelines if row[0] == key and row[1] >= second))

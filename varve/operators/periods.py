@@ -1,7 +1,8 @@
 """Reading a key's versions in time order, however many it has.
 
-A window over a whole key would put all its versions into one task. These operators first work
-within short slices of time, and then connect the slices through a row or two from each.
+A window over a whole key puts all its versions into one task. Given ``slice_seconds``, these
+operators first work within slices of time, and then connect the slices through a row or two from
+each. With ``None`` they use the whole window, which is cheaper for keys known to be small.
 """
 
 from __future__ import annotations
@@ -11,11 +12,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.business_time import time_slice
 
-SLICE_SECONDS = 900
-
 
 def state_periods(
-    versions: DataFrame, key: str, time: str, state: str, slice_seconds: int = SLICE_SECONDS
+    versions: DataFrame, key: str, time: str, state: str, slice_seconds: int | None
 ) -> DataFrame:
     """Collapse consecutive versions in the same state into periods.
 
@@ -23,31 +22,11 @@ def state_periods(
     ``valid_to`` and ``next_state`` (both null for the open period), ``is_first`` and ``versions``.
     """
     runs = _runs_within_slices(versions, key, time, state, slice_seconds)
-    # Only a slice's first and last run can be part of a longer period. Those of a key meet in one
-    # window, and the runs between them, which are complete, stay with their slice.
-    is_inner = ~F.col("opens_slice") & F.isnotnull("next")
-    runs = runs.withColumn("lane", F.when(is_inner, F.col("slice")))
-    in_order = Window.partitionBy("key", "lane").orderBy("time")
-    is_first = F.col("opens_slice") & (F.row_number().over(in_order) == 1)
-    same_state = F.col("state").eqNullSafe(F.lag("state").over(in_order))
-    linked = runs.withColumns(
-        {
-            "is_first": is_first,
-            "opens_period": is_first | ~(F.col("opens_slice") & same_state),
-            "next": F.coalesce("next", F.lead(F.struct("time", "state")).over(in_order)),
-        }
-    )
-    numbered = linked.withColumn("period", F.count_if("opens_period").over(in_order))
-    periods = numbered.groupBy("key", "lane", "period", "state").agg(
-        F.min("time").alias("valid_from"),
-        F.max_by("next", "time").alias("next"),
-        F.bool_or("is_first").alias("is_first"),
-        F.sum("versions").alias("versions"),
-    )
+    periods = _joined_across_slices(runs) if slice_seconds else runs
     return periods.select(
         F.col("key").alias(key),
         F.col("state").alias(state),
-        "valid_from",
+        F.col("time").alias("valid_from"),
         F.col("next.time").alias("valid_to"),
         F.col("next.state").alias("next_state"),
         "is_first",
@@ -56,16 +35,13 @@ def state_periods(
 
 
 def least_from_here_on(
-    versions: DataFrame,
-    key: str,
-    time: str,
-    value: str,
-    result: str,
-    slice_seconds: int = SLICE_SECONDS,
+    versions: DataFrame, key: str, time: str, value: str, result: str, slice_seconds: int | None
 ) -> DataFrame:
     """Add ``result``: the least ``value`` among a version and all later versions of its key."""
+    if not slice_seconds:
+        rest_of_key = Window.partitionBy(key).orderBy(F.desc(time))
+        return versions.withColumn(result, F.min(value).over(rest_of_key))
     sliced = versions.withColumn("_slice", time_slice(time, slice_seconds))
-    sliced = sliced.repartition(key, "_slice")
     later_slices = Window.partitionBy(key).orderBy(F.desc("_slice"))
     later_slices = later_slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -82,14 +58,14 @@ def least_from_here_on(
 
 
 def _runs_within_slices(
-    versions: DataFrame, key: str, time: str, state: str, slice_seconds: int
+    versions: DataFrame, key: str, time: str, state: str, slice_seconds: int | None
 ) -> DataFrame:
     """One row per run of equal states in a slice, with the start of the slice's ``next`` run."""
     sliced = versions.select(
         F.col(key).alias("key"),
         F.col(time).alias("time"),
         F.col(state).alias("state"),
-        time_slice(time, slice_seconds).alias("slice"),
+        (time_slice(time, slice_seconds) if slice_seconds else F.lit(0)).alias("slice"),
     )
     in_order = Window.partitionBy("key", "slice").orderBy("time")
     whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -103,7 +79,34 @@ def _runs_within_slices(
     run_end = F.coalesce(F.lead("position").over(in_order), "slice_end")
     return starts.select(
         *sliced.columns,
-        (F.col("position") == 1).alias("opens_slice"),
+        (F.col("position") == 1).alias("is_first"),
         (run_end - F.col("position")).alias("versions"),
         F.lead(F.struct("time", "state")).over(in_order).alias("next"),
     )
+
+
+def _joined_across_slices(runs: DataFrame) -> DataFrame:
+    """Join the runs that continue into the next slice, and link each run to the one after it.
+
+    Only a slice's first and last run can be part of a longer period. Those of a key meet in one
+    window, and the runs between them, which are complete, stay with their slice.
+    """
+    opens_slice = F.col("is_first")
+    runs = runs.withColumn("lane", F.when(~opens_slice & F.isnotnull("next"), F.col("slice")))
+    in_order = Window.partitionBy("key", "lane").orderBy("time")
+    opens_key = opens_slice & (F.row_number().over(in_order) == 1)
+    same_state = F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    linked = runs.withColumns(
+        {
+            "opens_key": opens_key,
+            "opens_period": opens_key | ~(opens_slice & same_state),
+            "next": F.coalesce("next", F.lead(F.struct("time", "state")).over(in_order)),
+        }
+    )
+    numbered = linked.withColumn("period", F.count_if("opens_period").over(in_order))
+    return numbered.groupBy("key", "lane", "period", "state").agg(
+        F.min("time").alias("time"),
+        F.max_by("next", "time").alias("next"),
+        F.bool_or("opens_key").alias("is_first"),
+        F.sum("versions").alias("versions"),
+    )

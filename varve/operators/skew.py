@@ -1,17 +1,19 @@
-"""Finding the keys that dominate a table, and joining on them without overloading a task."""
+"""Finding the keys that dominate a table, and working on them without overloading a task."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The sketch's counts are off by at most 3.5 / SKETCH_COUNTERS of all rows.
-SKETCH_COUNTERS = 10_000
-# A key is salted from this share of the rows on, so there are at most a thousand such keys.
-HOT_SHARE = 0.001
+Transform = Callable[[DataFrame], DataFrame]
+
+# A sketch with n counters is off by at most 3.5 / n of all rows: an eighth of the share sought.
+COUNTERS_PER_VALUE = 28
+# However many partitions a shuffle has, no more keys than this are treated as hot.
+MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_SALT = 1_000
 
 
@@ -21,8 +23,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     One scan fills a frequent-items sketch of fixed size per task; no key is shuffled.
     Columns: ``key_value``, ``estimated_rows`` and the exact ``total_rows``.
     """
+    most_values = math.ceil(1 / min_share)
     sketch = F.call_function(
-        "approx_top_k", F.col(column), F.lit(math.ceil(1 / min_share)), F.lit(SKETCH_COUNTERS)
+        "approx_top_k", F.col(column), F.lit(most_values), F.lit(most_values * COUNTERS_PER_VALUE)
     )
     summary = rows.where(F.isnotnull(column)).agg(
         sketch.alias("leaders"), F.count("*").alias("total_rows")
@@ -32,17 +35,34 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
 
 def hot_key_salts(rows: DataFrame, key: str) -> dict:
-    """Into how many pieces to cut each key that would outweigh a shuffle partition.
+    """Into how many pieces to cut each key that would fill half a shuffle partition or more.
 
     ``rows`` may be any table that is cheap to scan and has its keys in similar proportions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = {}
-    for value, count, total in frequent_values(rows, key, HOT_SHARE).collect():
-        fair_share = total / partitions
-        if count > max(fair_share, MIN_ROWS_PER_SALT):
-            salts[value] = math.ceil(count / max(fair_share / 8, MIN_ROWS_PER_SALT))
-    return salts
+    hot_keys = frequent_values(rows, key, 1 / min(2 * partitions, MAX_HOT_KEYS))
+    return {
+        value: math.ceil(min(8 * partitions * count / total, count / MIN_ROWS_PER_SALT))
+        for value, count, total in hot_keys.collect()
+        if count > MIN_ROWS_PER_SALT
+    }
+
+
+def per_key(
+    rows: DataFrame, key: str, transform: Transform, transform_hot: Transform | None = None
+) -> DataFrame:
+    """Apply a transformation that treats each key by itself, in one shuffle for ordinary keys.
+
+    Hot keys go through ``transform_hot``, by default ``transform`` too, which must work in groups
+    finer than the key, such as key and day, at the price of a shuffle per grouping. All other keys
+    are partitioned by key once, after which Spark needs no shuffle for any finer group.
+    """
+    hot_keys = list(hot_key_salts(rows, key))
+    if not hot_keys:
+        return transform(rows.repartition(key))
+    is_hot = F.col(key).isin(hot_keys)
+    ordinary = transform(rows.where(~is_hot | F.isnull(key)).repartition(key))
+    return ordinary.unionByName((transform_hot or transform)(rows.where(is_hot)))
 
 
 def salted_join(

@@ -17,6 +17,7 @@ from varve.operators.batching import pack_days
 from varve.operators.equal_groups import equal_groups
 from varve.operators.percentiles import exact_percentiles
 from varve.operators.series import fill_own_days
+from varve.operators.skew import per_key
 from varve.session import union_all
 from varve.spec import Entity
 
@@ -177,25 +178,26 @@ def write_amplification(log: DataFrame) -> DataFrame:
 def repeated_versions(log: DataFrame) -> DataFrame:
     """The order versions that were delivered more than once, and in how many different images.
 
-    Copies within a file collapse before the shuffle, which leaves one row per version and file.
+    A file holds one image of a version, however often, so distinct rows count the files.
     """
-    version = ["order_id", "updated_at"]
-    content = [name for name in payload_columns(log) if name not in version]
-    per_file = log.groupBy(*log.columns).count().repartition(*version)
-    per_image = per_file.groupBy(*version, *content).agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("files"),
-        F.min("arrival_day").alias("first_day"),
-        F.max("arrival_day").alias("last_day"),
-    )
-    versions = per_image.groupBy(*version).agg(
-        F.sum("copies").alias("copies"),
-        F.sum("files").alias("files"),
-        F.count("*").alias("images"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
-    return versions.where("copies > 1")
+
+    def tally(rows: DataFrame) -> DataFrame:
+        per_file = rows.groupBy(*rows.columns).count()
+        per_image = per_file.groupBy(*payload_columns(rows)).agg(
+            F.sum("count").alias("copies"),
+            F.count("*").alias("files"),
+            F.min("arrival_day").alias("first_day"),
+            F.max("arrival_day").alias("last_day"),
+        )
+        return per_image.groupBy("order_id", "updated_at").agg(
+            F.sum("copies").alias("copies"),
+            F.sum("files").alias("files"),
+            F.count("*").alias("images"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
+
+    return per_key(log, "order_id", tally).where("copies > 1")
 
 
 def duplicate_files(log: DataFrame) -> DataFrame:
