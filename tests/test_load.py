@@ -10,8 +10,10 @@ import pytest
 
 from tests.builders import codecs, customer, data_files, land, local, log_of, order, values
 from tests.comparison import assert_matches_sql
-from varve import Lake, Table
+from varve import Feed, Lake, Table
+from varve.cli import main
 from varve.plans import load
+from varve.plans.bootstrap import unpack_logs
 from varve.plans.load import ingest, ingest_archive, load_day, load_days
 from varve.queries.loads import BRONZE_FILES_SQL, ingest_ledger
 from varve.session import small_frame
@@ -123,6 +125,31 @@ def test_a_new_column_in_one_landed_file_reaches_silver(lake):
     assert values(lake.current("orders"), "order_id", "remark") == [(1, None), (2, "gift")]
 
 
+def test_an_unplaceable_row_holds_up_the_merge_until_rows_are_screened(lake, capsys):
+    land(lake, "orders", "2025-01-10", [order(1), order(2, placed=None)])
+    assert main(["load", "--lake", lake.folder]) == 1
+    assert "have no order_month" in capsys.readouterr().err
+
+    for job in ("load", "rebuild"):
+        assert main([job, "--lake", lake.folder, "--screen"]) == 0
+        assert values(lake.current("orders"), "order_id") == [1]
+    assert values(lake.log("orders"), "order_id") == [1, 2]
+
+
+def test_a_mistyped_lake_folder_is_an_error(lake, capsys):
+    with pytest.raises(SystemExit):
+        main(["load", "--lake", lake.folder])
+    assert "there is no lake" in capsys.readouterr().err
+
+
+def test_a_loaded_lake_gives_the_same_logs_as_its_feed(spark, awkward_dir, lake):
+    feed = Feed(spark, awkward_dir)
+    unpack_logs(feed.logs(), lake.landing)
+    ingest(lake)
+    for name, log in lake.logs().items():
+        assert_matches_sql(log, f"SELECT * FROM landed_{name}", awkward_dir)
+
+
 def test_a_backfill_is_cut_into_batches_by_size_and_reports_them(lake):
     sizes = [land(lake, "orders", f"2025-01-1{n}", [order(n)]).stat().st_size for n in range(3)]
     summary = load_days(lake, batch_bytes=sizes[0] + sizes[1]).summary()

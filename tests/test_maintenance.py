@@ -94,12 +94,13 @@ def test_a_large_month_gets_several_files_but_never_more_than_it_had(lake):
     assert values(compact(lake, "orders", ["2025-01"], file_bytes=1), "files_after") == [2]
 
 
-def test_compaction_notices_a_lost_row(lake, monkeypatch):
+def test_a_copy_that_lost_a_row_is_reported_and_not_read(lake, monkeypatch):
     fill_bronze(lake, {1: "2025-01-10", 2: "2025-01-11"})
     write = Table.write
     monkeypatch.setattr(Table, "write", lambda t, rows, months: write(t, rows.limit(1), months))
     with pytest.raises(CompactionError):
         compact(lake, "orders")
+    assert values(lake.log("orders"), "order_id") == [1, 2]
 
 
 def test_a_clustered_table_has_small_row_groups_with_ranges_of_their_own(spark, sample_dir, lake):

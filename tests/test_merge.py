@@ -70,6 +70,22 @@ def test_equal_versions_go_to_the_later_day_then_to_the_later_file(lake):
     assert values(lake.current("orders"), "order_id", "total_cents") == [(1, 2), (2, 2)]
 
 
+def test_conflicting_images_in_one_file_have_the_same_winner_in_any_row_order(lake):
+    images, winners = [order(1, cents=n) for n in range(9)], []
+    for rows in (images, images[::-1]):
+        offer(lake, rows)
+        winners += values(lake.current("orders"), "total_cents")
+    assert winners[0] == winners[1]
+
+
+def test_a_batch_that_changes_during_its_merge_cannot_wipe_a_month(lake, monkeypatch):
+    offer(lake, [order(1), order(2, placed="2025-02-10")])
+    monkeypatch.setattr(merging, "_touched_partitions", lambda *_: {"2025-01": 1})
+    with pytest.raises(Exception, match="the batch changed"):
+        offer(lake, [order(3, placed="2025-02-10")])
+    assert values(lake.current("orders"), "order_id") == [1, 2]
+
+
 def test_an_empty_batch_writes_nothing_and_a_repeated_one_changes_no_payload(lake):
     rows = [order(1), order(1), order(2, "shipped")]
     offer(lake, rows)

@@ -6,12 +6,14 @@ import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from varve import shop
 from varve.lake import Lake
+from varve.operators.merge import BatchRejected
 from varve.plans.bootstrap import DEFAULT_LATE_RATE
 from varve.plans.catalog import run_sql
 from varve.plans.compaction import compact_closed_months
@@ -21,6 +23,7 @@ from varve.plans.publish import publish_gold
 from varve.plans.rebuild import rebuild_silver
 from varve.plans.reconcile import ReconciliationError, reconcile
 from varve.plans.repair import repair_orders
+from varve.plans.validation import order_fault
 from varve.session import start_session
 from varve.sources.snapshot import Snapshot
 from varve.streaming.catch_up import catch_up
@@ -44,13 +47,19 @@ _STREAMED_TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a reconciliation that had to pass did not."""
-    args = _parser().parse_args(argv)
-    lake = Lake(start_session(args.master), args.lake, _RULES[args.rules])
+    """Run one job. The exit status is 1 if it rejected a batch or failed to reconcile."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    orders, *others = _RULES[args.rules]
+    if args.screen:
+        orders = replace(orders, fault=order_fault)
+    lake = Lake(start_session(args.master), args.lake, [orders, *others])
+    if args.job is not _run and not lake.exists():
+        parser.error(f"there is no lake at {lake.folder}")
     try:
         result = args.job(lake, args)
-    except ReconciliationError as mismatch:
-        print(mismatch, file=sys.stderr)
+    except (BatchRejected, ReconciliationError) as failure:
+        print(failure, file=sys.stderr)
         return 1
     if result is not None:
         print(json.dumps(result, indent=2, default=str))
@@ -120,13 +129,14 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, job: Callable, source: bool = False, rules: bool = False) -> ArgumentParser:
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, rules="by-month")
+        command.set_defaults(job=job, rules="by-month", screen=False)
         command.add_argument("--lake", required=True, help="the lake's folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
         if source:
             command.add_argument("--source", required=True, help="the snapshot's folder")
         if rules:
             command.add_argument("--rules", choices=_RULES, help="which row of a key silver keeps")
+            command.add_argument("--screen", action="store_true", help="leave bad orders in bronze")
         return command
 
     run = add("run", _run, source=True)

@@ -28,6 +28,10 @@ class Lake:
         self.landing = LandingZone(spark, f"{self.folder}/landing")
         self.ledger = Ledger(spark, f"{self.folder}/journal/ledger")
 
+    def exists(self) -> bool:
+        """Whether the lake's folder is there."""
+        return FileSystem(self.spark, self.folder).exists(self.folder)
+
     def bronze(self, name: str) -> Bronze:
         """An entity's landed rows with their lineage."""
         daily, compacted = f"{self.folder}/bronze/{name}", f"{self.folder}/bronze_compacted/{name}"

@@ -9,6 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.hashing import row_hash
+from varve.functions.lineage import LINEAGE
 from varve.operators.versions import latest
 from varve.session import cached, union_all
 from varve.sources.table import TARGET_FILE_BYTES, Table
@@ -38,16 +40,26 @@ def merge(table: Table, batch: DataFrame, rule: MergeRule) -> dict[str, int]:
         BatchRejected: if a row has a null key or belongs to no partition.
     """
     batch = table.with_partition(batch)
-    order = (*rule.version, *rule.tiebreak) or rule.key
     if rule.follow_moves:
-        offered = latest(batch, rule.key, order).drop(*rule.tiebreak)
-        return _apply(table, _contest(table, offered, rule), rule.key)
+        return _apply(table, _contest(table, best_rows(batch, rule), rule), rule.key)
     touched = _touched_partitions(table, batch, rule.key)
-    offered = latest(batch, [*rule.key, table.partition_column], order).drop(*rule.tiebreak)
+    offered = best_rows(batch, rule, within=[table.partition_column])
     _rewrite(table, _from(_INCOMING, offered), touched, rule.key, rule.version)
     return touched
 
 
+def best_rows(rows: DataFrame, rule: MergeRule, within: Sequence[str] = ()) -> DataFrame:
+    """The row that a rule prefers for each key, without the tiebreak columns.
+
+    Rows that the rule cannot tell apart are ordered by a hash of their content, so that every run
+    and every retry of a task picks the same one. Spark cannot hash maps, so those play no part.
+    """
+    hashable = [name for name, kind in rows.dtypes if name not in LINEAGE and "map<" not in kind]
+    hashed = rows.withColumn("_content", row_hash(hashable))
+    order = [*rule.version, *rule.tiebreak, "_content"]
+    return latest(hashed, [*rule.key, *within], order).drop("_content", *rule.tiebreak)
+
+
 def apply_changes(
     table: Table, upserts: DataFrame, removals: DataFrame, key: Sequence[str]
 ) -> dict[str, int]:
@@ -150,4 +162,7 @@ def _file_number(partition: str, key: Sequence[str], files: Mapping[str, int]) -
         return F.map_from_arrays(F.lit(list(files)), F.lit(list(values)))[F.col(partition)]
 
     ends = by_partition(list(accumulate(files.values())))
-    return (ends - 1 - F.pmod(F.xxhash64(*key), by_partition(list(files.values())))).cast("int")
+    number = ends - 1 - F.pmod(F.xxhash64(*key), by_partition(list(files.values())))
+    # Writing a row of any other partition would replace that partition with the one row.
+    unforeseen = F.raise_error("the batch changed between its two readings")
+    return F.coalesce(number, unforeseen).cast("int")

@@ -45,6 +45,7 @@ def compact(
     rows = bronze.compacted.with_partition(bronze.read(months))
     expected, files_before = _month_totals(rows, entity), _files_per_month(rows)
     sizes = bronze.month_sizes(months)
+    first_copies = set(months).difference(bronze.compacted.partitions())
 
     def rewrite(month: str) -> None:
         files = min(math.ceil(sizes[month] / file_bytes), files_before[month])
@@ -54,6 +55,8 @@ def compact(
     copy = bronze.compacted.read(months)
     found, files_after = _month_totals(copy, entity), _files_per_month(copy)
     if found != expected:
+        # An empty copy makes readers turn to the daily files again.
+        bronze.compacted.replace(copy.limit(0), first_copies)
         raise CompactionError(f"{bronze.compacted.path} holds {found} instead of {expected}")
     report = [(month, *found[month], files_before[month], files_after[month]) for month in found]
     return small_frame(lake.spark, sorted(report), _REPORT_SCHEMA)

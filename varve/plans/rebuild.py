@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from varve.lake import Lake
-from varve.operators.versions import latest
+from varve.operators.merge import best_rows
 from varve.session import concurrently
 
 
@@ -34,6 +34,4 @@ def restate(
 
     A key is stored once, in the partition of its latest row.
     """
-    silver, rule = lake.silver(name), lake.entities[name].merge_rule
-    order = (*rule.version, *rule.tiebreak)
-    silver.replace(latest(history, rule.key, order).drop(*rule.tiebreak), partitions)
+    lake.silver(name).replace(best_rows(history, lake.entities[name].merge_rule), partitions)

@@ -48,7 +48,7 @@ def merge_valid_batches(lake: Lake, log: DataFrame) -> DataFrame:
     return small_frame(lake.spark, outcomes, f"{profile.schema.toDDL()}, {_OUTCOME_SCHEMA}")
 
 
-def fault() -> Column:
+def order_fault() -> Column:
     """The first rule that an order version breaks; null for a sound one."""
     return (
         F.when(F.isnull("order_id"), "no_order_id")
@@ -65,7 +65,7 @@ def quarantine(lake: Lake, log: DataFrame) -> tuple[Table, Table]:
 
     Both tables have a partition per drop, which a rerun replaces. Returns them in that order.
     """
-    screened = log.withColumn("reason", fault())
+    screened = log.withColumn("reason", order_fault())
     shares = {
         "validated": screened.where("reason IS NULL").drop("reason"),
         "quarantine": screened.where("reason IS NOT NULL"),

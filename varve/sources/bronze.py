@@ -39,6 +39,7 @@ class Bronze:
         self.path = path
         self._schema = f"""{entity.schema}, {SOURCE_FILE} string, {BATCH_ID} string,
             {INGESTED_AT} timestamp, intake int, ingest_day date"""
+        self._fault = entity.fault
         self._files = FileSystem(spark, path)
         self.compacted = Table(
             spark, compacted_path, self._schema, _BY_INGEST_MONTH, ["ingest_day"], evolves=True
@@ -91,7 +92,8 @@ class Bronze:
 
     def batch(self, days: Collection[date] | None = None) -> DataFrame:
         """Payload and lineage of the given ingest days, by default all, as silver takes them."""
-        return (self.read() if days is None else self.read_daily(days)).drop(*Intake._fields)
+        rows = (self.read() if days is None else self.read_daily(days)).drop(*Intake._fields)
+        return rows.where(F.isnull(self._fault())) if self._fault else rows
 
     def log(self) -> DataFrame:
         """All rows in the form of a log: the payload, ``arrival_day`` and ``file_name``."""

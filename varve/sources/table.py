@@ -7,6 +7,7 @@ from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from varve.session import as_struct, configure, small_frame
@@ -15,6 +16,7 @@ from varve.spec import WHOLE, Partitioning
 
 COMPRESSION = "zstd"
 TARGET_FILE_BYTES = 128 * 2**20
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 def overwrite_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -38,7 +40,7 @@ def gather_by_folder(rows: DataFrame, column: str) -> DataFrame:
     for uri in rows.inputFiles():
         path = unquote(uri)
         input_bytes += FileSystem(spark, path).size(path)
-        if input_bytes > TARGET_FILE_BYTES:
+        if input_bytes > SMALL_INPUT_BYTES:
             return rows.hint("rebalance", column)
     return rows.repartition(spark.sparkContext.defaultParallelism, column)
 
@@ -122,9 +124,12 @@ class Table:
 
         Other partitions keep their files. A large partition is written by several tasks.
         """
+        partition = F.col(self.partition_column)
+        unplaced = F.raise_error(f"a row for {self.path} has no {self.partition_column}")
         rows = self.with_partition(rows)
+        rows = rows.withColumn(self.partition_column, F.coalesce(partition, unplaced))
         if partitions is not None:
-            rows = rows.where(rows[self.partition_column].isin(list(partitions)))
+            rows = rows.where(partition.isin(list(partitions)))
         by_folder = [] if self.partitioning is WHOLE else [self.partition_column]
         self.write(rows.hint("rebalance", *by_folder), partitions)
 

@@ -56,6 +56,8 @@ class Entity:
         partitioning: How silver is divided.
         follow_moves: See ``MergeRule``.
         amount: The money column that control totals add up, if it has one.
+        fault: Gives the reason why a row must stay in bronze, or null for a sound row. Without it
+            all rows go on to silver, and one that has no key or partition stops the merge.
     """
 
     name: str
@@ -65,6 +67,7 @@ class Entity:
     partitioning: Partitioning = WHOLE
     follow_moves: bool = False
     amount: str | None = None
+    fault: Callable[[], Column] | None = None
 
     @property
     def merge_rule(self) -> MergeRule:
