@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
-from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 from random import Random
 
@@ -84,11 +83,8 @@ def test_percentiles_are_exact(spark, band_bits):
     }
 
 
-@pytest.mark.parametrize(
-    ("min_shared", "min_share", "tile_items"),
-    [(3, Fraction(0), 128), (2, Fraction(0), 3), (4, Fraction(1, 4), 5)],
-)
-def test_frequent_pairs_count_every_basket_in_full(spark, min_shared, min_share, tile_items):
+@pytest.mark.parametrize(("min_shared", "block_items"), [(3, 64), (3, 26), (2, 3), (4, 5)])
+def test_frequent_pairs_count_every_basket_in_full(spark, min_shared, block_items):
     rng = Random(7)
     sizes = [40, 40, 30, 25, 12] + [rng.randint(1, 5) for _ in range(120)]
     baskets = [sorted(rng.sample(range(45), size)) for size in sizes]
@@ -97,10 +93,10 @@ def test_frequent_pairs_count_every_basket_in_full(spark, min_shared, min_share,
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     memberships = small_frame(spark, rows, "basket bigint, item bigint")
-    assert as_set(frequent_pairs(memberships, min_shared, min_share, tile_items)) == {
+    assert as_set(frequent_pairs(memberships, min_shared, block_items)) == {
         (a, b, shared, each[a], each[b])
         for (a, b), shared in both.items()
-        if shared >= max(min_shared, min_share * each[a], min_share * each[b])
+        if shared >= min_shared
     }
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.ranking import top_per_group
@@ -13,99 +12,104 @@ from varve.operators.skew import hot_key_salts, salted_join
 from varve.session import concurrently
 from varve.sources.workspace import materialize
 
-TILE_ITEMS = 128
+BLOCK_ITEMS = 64
 
 
 def frequent_pairs(
-    memberships: DataFrame,
-    min_shared: int,
-    min_share: Fraction = Fraction(0),
-    tile_items: int = TILE_ITEMS,
+    memberships: DataFrame, min_shared: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
-    """The pairs of items that share ``min_shared`` baskets and ``min_share`` of each one's baskets.
+    """The pairs of items that share at least ``min_shared`` baskets.
 
     This is prefix filtering, as in set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). Two
-    items that share ``k`` baskets share one that is not among the ``k - 1`` largest of either.
-    So each item sets those aside and looks for partners only in the rest, and a huge basket
-    proposes no pairs of its own. The baskets set aside are then looked up for each candidate, which
-    makes every basket count in full.
+    items that share ``k`` baskets share one that is not among the ``k - 1`` largest of either. So
+    each item sets aside up to that many large baskets and looks for partners only in the rest, and
+    a huge basket proposes no pairs of its own. The baskets set aside are then looked up for each
+    candidate, which makes every basket count in full.
 
     Args:
         memberships: Distinct ``basket`` and ``item``. It is read several times, so store it first.
-        tile_items: About how many items one task pairs up within a basket.
+        block_items: A basket with more items is large, and is searched in blocks of this size.
 
     Returns:
         ``item_a`` < ``item_b``, ``baskets_both``, ``baskets_a`` and ``baskets_b``.
     """
     if min_shared < 2:
         raise ValueError("pairs must be required to share at least two baskets")
-
-    def enough(shared: Column) -> Column:
-        most = F.greatest("baskets_a", "baskets_b")
-        return (shared >= min_shared) & (
-            shared * min_share.denominator >= most * min_share.numerator
-        )
-
     spark = memberships.sparkSession
     salts = concurrently(spark, lambda key: hot_key_salts(memberships, key), ["basket", "item"])
-    probes = materialize(_probes(memberships, min_shared, salts))
-    meetings = _meetings(probes, tile_items, salts["basket"])
-    meetings = meetings.where(enough(F.least("baskets_a", "baskets_b")))
-    candidates = meetings.groupBy(*meetings.columns).agg(F.count("*").alias("met"))
-    candidates = candidates.where(enough(F.col("met") + (min_shared - 1)))
-
-    lookups = candidates.withColumn("basket", F.explode("unsearched"))
-    found = lookups.join(memberships.withColumn("found", F.lit(1)), ["basket", "item"], "left")
-    pairs = found.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(
-        (F.max("met") + F.count("found")).alias("baskets_both")
-    )
-    return pairs.where(enough(F.col("baskets_both"))).select(
-        "item_a", "item_b", "baskets_both", "baskets_a", "baskets_b"
+
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > block_items)
+    in_large = materialize(salted_join(memberships, large, "basket", "item", salts=salts["basket"]))
+    probes = _probes(memberships, in_large, min_shared - 1, block_items, salts)
+    candidates = _candidates(probes).where(F.col("met") + F.size("unsearched") >= min_shared)
+
+    lookups = candidates.withColumn("basket", F.explode_outer("unsearched"))
+    pairs = (
+        lookups.join(in_large, ["basket", "item"], "left")
+        .groupBy("item_a", "item_b")
+        .agg((F.max("met") + F.count("size")).alias("baskets_both"))
+        .where(F.col("baskets_both") >= min_shared)
     )
+    counts = memberships.groupBy("item").count()
+    for side, other in ("ab", "ba"):
+        own = counts.toDF(f"item_{side}", f"baskets_{side}")
+        pairs = salted_join(pairs, own, f"item_{side}", f"item_{other}", salts=salts["item"])
+    return pairs.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
 
 
-def _probes(memberships: DataFrame, min_shared: int, salts: Mapping[str, Mapping]) -> DataFrame:
-    """The memberships in which items look for partners.
+def _probes(
+    memberships: DataFrame,
+    in_large: DataFrame,
+    most_set_aside: int,
+    block_items: int,
+    salts: Mapping[str, Mapping],
+) -> DataFrame:
+    """The memberships in which items look for partners, with the ``blocks`` their basket needs.
 
-    Each carries its item's number of ``baskets``, those it has ``set_aside``, and the ``cutoff``
-    in the order of baskets by size from which on it did so.
+    Each carries the baskets that its item has ``set_aside``, and the ``cutoff`` in the order of
+    baskets by size from which on it did so. Both are null for an item that is in no large basket.
     """
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = salted_join(memberships, sizes, "basket", "item", salts=salts["basket"])
-    rank = F.struct("size", "basket")
-    largest = top_per_group(sized, ["item"], [F.desc("size"), F.desc("basket")], min_shared - 1)
+    largest = top_per_group(in_large, ["item"], [F.desc("size"), F.desc("basket")], most_set_aside)
     set_aside = largest.groupBy("item").agg(
-        F.sort_array(F.collect_list("basket")).alias("set_aside"), F.min(rank).alias("cutoff")
+        F.sort_array(F.collect_list("basket")).alias("set_aside"),
+        F.min(F.struct("size", "basket")).alias("cutoff"),
     )
-    counts = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
-    items = set_aside.join(counts.where(F.col("baskets") >= min_shared), "item")
-    described = salted_join(sized, items, "item", "basket", salts=salts["item"])
-    return described.where(rank < F.col("cutoff")).drop("size")
 
+    def searching(members: DataFrame) -> DataFrame:
+        described = salted_join(members, set_aside, "item", "basket", "left", salts["item"])
+        return described.where("set_aside IS NULL OR NOT array_contains(set_aside, basket)")
+
+    blocks = F.ceil(F.count("*") / block_items).alias("blocks")
+    crowded = searching(in_large).groupBy("basket").agg(blocks).where("blocks > 1")
+    probes = salted_join(searching(memberships), crowded, "basket", "item", "left", salts["basket"])
+    return probes.fillna({"blocks": 1})
 
-def _meetings(probes: DataFrame, tile_items: int, basket_salts: Mapping) -> DataFrame:
-    """One row each time two items probe the same basket.
 
-    A crowded basket is cut into blocks of items, and each pair of blocks is a join key of its own.
-    ``unsearched`` lists the baskets of the item with the lower cutoff that the search left out, and
-    ``item`` is the other one, which may be in them too.
+def _candidates(probes: DataFrame) -> DataFrame:
+    """The pairs of items that ``met`` in the search, and how often.
+
+    Each pair of a basket's blocks is a join key of its own, so no task pairs up more than two
+    blocks. ``unsearched`` lists the baskets set aside by the item with the lower cutoff, which are
+    the only other ones that the two can share, and ``item`` is the one to look for in them.
     """
-    crowded = probes.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("blocks"))
-    tiled = salted_join(probes, crowded.where("blocks > 1"), "basket", "item", "left", basket_salts)
-    tiled = tiled.fillna({"blocks": 1}).select(
+    placed = probes.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    copies = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = copies.select(
         "basket",
-        F.struct("item", "baskets", "set_aside", "cutoff").alias("probe"),
-        F.pmod(F.xxhash64("item"), "blocks").alias("own_block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
+        F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
+        F.struct("item", "block", "set_aside", "cutoff").alias("probe"),
+    )
+    left, right = (tiles.withColumnRenamed("probe", side) for side in "ab")
+    meetings = left.join(right, ["basket", "low", "high"]).where(
+        "a.item < b.item AND (a.block != b.block OR low = high)"
     )
-    left = tiled.toDF("basket", "a", "block_a", "block_b")
-    right = tiled.toDF("basket", "b", "block_b", "block_a")
-    met = left.join(right, ["basket", "block_a", "block_b"]).where("a.item < b.item")
-    return met.selectExpr(
+    a_is_lower = "b.cutoff IS NULL OR a.cutoff <= b.cutoff"
+    pairs = meetings.selectExpr(
         "a.item AS item_a",
         "b.item AS item_b",
-        "a.baskets AS baskets_a",
-        "b.baskets AS baskets_b",
-        "if(a.cutoff <= b.cutoff, a.set_aside, b.set_aside) AS unsearched",
-        "if(a.cutoff <= b.cutoff, b.item, a.item) AS item",
+        f"coalesce(if({a_is_lower}, a.set_aside, b.set_aside), array()) AS unsearched",
+        f"if({a_is_lower}, b.item, a.item) AS item",
     )
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("met"))

@@ -15,6 +15,8 @@ from varve.session import concurrently, small_frame
 from varve.spec import Entity
 
 FILE_BYTES = 256 * 2**20
+# Repeated rows compress to almost nothing, so bytes alone would not bound the work of a task.
+FILE_ROWS = 10_000_000
 
 _REPORT_SCHEMA = """ingest_month string, row_count bigint, amount_cents bigint, source_files bigint,
     files_before bigint, files_after bigint"""
@@ -48,7 +50,8 @@ def compact(
     first_copies = set(months).difference(bronze.compacted.partitions())
 
     def rewrite(month: str) -> None:
-        files = min(math.ceil(sizes[month] / file_bytes), files_before[month])
+        full_files = max(sizes[month] / file_bytes, expected[month][0] / FILE_ROWS)
+        files = min(math.ceil(full_files), files_before[month])
         bronze.compacted.write(rows.where(rows.ingest_month == month).coalesce(files), [month])
 
     concurrently(lake.spark, rewrite, expected)

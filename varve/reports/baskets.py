@@ -31,7 +31,9 @@ def product_affinity_groups(
     Two products are linked if they share ``min_baskets`` baskets, and these are ``min_share`` of
     the baskets of each. A group is named after its least product.
     """
-    links = frequent_pairs(_baskets(items), min_baskets, min_share).select("item_a", "item_b")
+    shared, most = F.col("baskets_both"), F.greatest("baskets_a", "baskets_b")
+    is_link = shared * min_share.denominator >= most * min_share.numerator
+    links = frequent_pairs(_baskets(items), min_baskets).where(is_link).select("item_a", "item_b")
     return connected_components(links).toDF("product_id", "group_id", "group_size")
 
 
