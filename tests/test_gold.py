@@ -132,7 +132,7 @@ def test_views_follow_later_merges_and_hide_bronze_and_unpublished_gold(shop):
     assert values(views, "viewName") == ["daily_sales"]
     assert shop.spark.table("gold.daily_sales").columns == shop.gold(DAILY_SALES).schema.names
     assert shop.spark.table("silver.customers").isEmpty()
-    assert "part" not in shop.spark.table("silver.products").columns
+    assert "table_part" not in shop.spark.table("silver.products").columns
 
     merge_orders(shop, [order(4), order(5, placed="2025-05-10")])
 

@@ -14,7 +14,8 @@ from varve import Feed, Lake, Table
 from varve.cli import main
 from varve.plans import load
 from varve.plans.bootstrap import unpack_logs
-from varve.plans.load import ingest, ingest_archive, load_day, load_days
+from varve.plans.ingest import ingest, ingest_archive
+from varve.plans.load import load_day, load_days
 from varve.queries.loads import BRONZE_FILES_SQL, ingest_ledger
 from varve.session import small_frame
 from varve.sources.checksums import file_checksums

@@ -14,7 +14,7 @@ from varve import Feed, Table
 from varve.functions.lineage import as_batch
 from varve.plans import layouts
 from varve.plans.compaction import CompactionError, compact, compact_closed_months
-from varve.plans.load import ingest_archive
+from varve.plans.ingest import ingest_archive
 from varve.plans.rebuild import rebuild_partitions, rebuild_silver, restate
 from varve.plans.validation import merge_valid_batches, quarantine
 from varve.queries.maintenance import compact_bronze

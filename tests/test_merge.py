@@ -13,6 +13,7 @@ from tests.builders import codecs, customer, data_files, log_of, order, values
 from varve import Lake, MergeRule, Partitioning, Table
 from varve.functions.lineage import as_batch
 from varve.operators import merge as merging
+from varve.operators import rewrite
 from varve.operators.merge import BatchRejected, merge
 from varve.session import small_frame
 from varve.shop import MOVING_ENTITIES
@@ -27,6 +28,16 @@ def month_files(lake, month):
     return data_files(f"{lake.silver('orders').path}/order_month={month}")
 
 
+@pytest.fixture(scope="module", autouse=True, params=["shuffled", "patched"])
+def rewrite_method(request):
+    """Run every test twice: the second time, partitions with up to three changes are patched."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "patched":
+            patch.setattr(rewrite, "MIN_PATCHED_BYTES", 0)
+            patch.setattr(rewrite, "MAX_PATCH_ROWS", 3)
+        yield
+
+
 @pytest.fixture
 def moving_lake(lake):
     return Lake(lake.spark, lake.folder, MOVING_ENTITIES)
@@ -157,8 +168,8 @@ def test_new_columns_of_any_type_are_carried_and_null_on_other_rows(lake):
 
 
 def test_a_large_month_is_written_as_several_files(lake, monkeypatch):
-    monkeypatch.setattr(merging, "INCOMING_ROWS_PER_FILE", 10)
-    monkeypatch.setattr(merging, "MAX_FILE_SPLIT", 1)
+    monkeypatch.setattr(rewrite, "INCOMING_ROWS_PER_FILE", 10)
+    monkeypatch.setattr(rewrite, "MAX_FILE_SPLIT", 1)
     offer(lake, [order(n) for n in range(50)] + [order(50, placed="2025-02-10")])
     assert [len(month_files(lake, month)) for month in ("2025-01", "2025-02")] == [5, 1]
 

@@ -9,6 +9,7 @@ import pytest
 from tests.builders import log_of, order
 from tests.test_queries import REPORTS, name_of
 from varve import Table
+from varve.operators import rewrite
 from varve.plans.catalog import run_sql
 from varve.plans.layouts import placed_in, write_clustered
 from varve.queries import landing, sales
@@ -62,6 +63,25 @@ def test_a_merge_scans_and_shuffles_stored_rows_once(lake, plan_of, monkeypatch)
     assert operators[operators.index("Union") :].count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("most_rows", "is_patched"), [(2, True), (0, False)])
+def test_a_large_month_is_not_shuffled_for_changes_that_fit_a_broadcast(
+    lake, plan_of, monkeypatch, most_rows, is_patched
+):
+    drop = {"orders": log_of(lake.spark, [order(1), order(2)])}
+    merge_logs(lake, drop)
+    plans = []
+    monkeypatch.setattr(Table, "write", lambda _, rows, __: plans.append(plan_of(rows)))
+    monkeypatch.setattr(rewrite, "MIN_PATCHED_BYTES", 0)
+    monkeypatch.setattr(rewrite, "MAX_PATCH_ROWS", most_rows)
+
+    merge_logs(lake, drop)
+
+    (operators,) = map(steps, plans)
+    assert ("BroadcastHashJoin" in operators) == is_patched
+    assert ("Exchange" in operators[operators.index("Union") :]) != is_patched
+    assert "SortMergeJoin" not in operators
+
+
 def test_a_month_filter_prunes_the_folders_of_a_view(lake, plan_of):
     merge_logs(lake, {"orders": log_of(lake.spark, [order(1)])})
     plan = plan_of(run_sql(lake, "SELECT * FROM silver.orders WHERE order_month = '2025-01'"))

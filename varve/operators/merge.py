@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.hashing import row_hash
 from varve.functions.lineage import LINEAGE
+from varve.operators.rewrite import INCOMING, ORIGIN, REMOVAL, rewrite_partitions, with_origin
 from varve.operators.versions import latest
 from varve.session import cached, union_all
-from varve.sources.table import TARGET_FILE_BYTES, Table
+from varve.sources.table import Table
 from varve.spec import MergeRule
 
-# Incoming rows are not on disk yet, so their share of a file is reckoned by count.
-INCOMING_ROWS_PER_FILE = 4_000_000
-# How far below full size a file may be made in order to keep all cores busy.
-MAX_FILE_SPLIT = 64
-
-# Where a candidate row comes from. Among equal versions of a key, the greatest origin wins.
-_ORIGIN = "_origin"
-_STORED, _REMOVAL, _INCOMING = range(3)
-
 
 class BatchRejected(ValueError):
     """A batch has rows that cannot be placed in the table. Nothing of it was written."""
@@ -44,7 +34,7 @@ def merge(table: Table, batch: DataFrame, rule: MergeRule) -> dict[str, int]:
         return _apply(table, _contest(table, best_rows(batch, rule), rule), rule.key)
     touched = _touched_partitions(table, batch, rule.key)
     offered = best_rows(batch, rule, within=[table.partition_column])
-    _rewrite(table, _from(_INCOMING, offered), touched, rule.key, rule.version)
+    rewrite_partitions(table, with_origin(offered, INCOMING), touched, rule.key, rule.version)
     return touched
 
 
@@ -68,20 +58,14 @@ def apply_changes(
     ``removals`` has the key and the partition column. An upsert beats a removal of the same row.
     Returns the number of changes in each partition that was rewritten.
     """
-    changes = union_all(
-        [_from(_INCOMING, table.with_partition(upserts)), _from(_REMOVAL, removals)]
-    )
-    return _apply(table, changes, key)
-
-
-def _from(origin: int, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_ORIGIN, F.lit(origin))
+    changes = [with_origin(table.with_partition(upserts), INCOMING), with_origin(removals, REMOVAL)]
+    return _apply(table, union_all(changes), key)
 
 
 def _apply(table: Table, changes: DataFrame, key: Sequence[str]) -> dict[str, int]:
     with cached(changes):
         touched = _touched_partitions(table, changes, key)
-        _rewrite(table, changes, touched, key, version=())
+        rewrite_partitions(table, changes, touched, key, version=())
     return touched
 
 
@@ -91,7 +75,7 @@ def _contest(table: Table, offered: DataFrame, rule: MergeRule) -> DataFrame:
     Only key and version are read from the table, so finding a key's partition is a narrow scan.
     """
     if not table.partitions():
-        return _from(_INCOMING, offered)
+        return with_origin(offered, INCOMING)
     version = F.struct(*(F.expr(expression) for expression in rule.version or rule.key))
     partition = F.col(table.partition_column)
     held = table.read().select(*rule.key, version.alias("_held"), partition.alias("_held_in"))
@@ -100,9 +84,9 @@ def _contest(table: Table, offered: DataFrame, rule: MergeRule) -> DataFrame:
     met = offered.join(held, list(rule.key), "left").withColumn("_held", best_held)
     winners = met.where(F.isnull("_held") | (version >= F.col("_held")))
     places = F.explode(F.array_distinct(F.array(partition, F.coalesce("_held_in", partition))))
-    origin = F.when(F.col("_place") == partition, _INCOMING).otherwise(_REMOVAL)
+    origin = F.when(F.col("_place") == partition, INCOMING).otherwise(REMOVAL)
     changes = winners.withColumn("_place", places).withColumns(
-        {_ORIGIN: origin, table.partition_column: F.col("_place")}
+        {ORIGIN: origin, table.partition_column: F.col("_place")}
     )
     return changes.drop("_held", "_held_in", "_place")
 
@@ -116,53 +100,3 @@ def _touched_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> di
         if missing := sum(null_counts[at] for _, _, null_counts in profile):
             raise BatchRejected(f"{missing} rows for {table.path} have no {column}")
     return {partition: count for partition, count, _ in sorted(profile)}
-
-
-def _rewrite(
-    table: Table,
-    changes: DataFrame,
-    touched: Mapping[str, int],
-    key: Sequence[str],
-    version: Sequence[str],
-) -> None:
-    """Write the touched partitions anew from their stored rows and the changes.
-
-    Stored rows are scanned once and shuffled once: the shuffle that brings the versions of a key
-    together also delivers them to the task that writes their file.
-    """
-    if not touched:
-        return
-    stored_bytes = table.sizes(touched)
-    candidates = changes
-    if stored_bytes:
-        candidates = union_all([_from(_STORED, table.read(touched)), changes])
-    files = _files_to_write(stored_bytes, touched, table.spark.sparkContext.defaultParallelism)
-    routed = candidates.withColumn("_file", _file_number(table.partition_column, key, files))
-    routed = routed.repartitionById(sum(files.values()), "_file")
-    winners = latest(routed, [*key, table.partition_column, "_file"], [*version, _ORIGIN])
-    table.write(winners.where(F.col(_ORIGIN) != _REMOVAL).drop("_file", _ORIGIN), touched)
-
-
-def _files_to_write(
-    stored_bytes: Mapping[str, int], incoming_rows: Mapping[str, int], cores: int
-) -> dict[str, int]:
-    """Files per partition: of full size, or somewhat smaller if cores would otherwise sit idle."""
-    full_files = {
-        name: stored_bytes.get(name, 0) / TARGET_FILE_BYTES + rows / INCOMING_ROWS_PER_FILE
-        for name, rows in incoming_rows.items()
-    }
-    split = min(max(cores / sum(full_files.values()), 1), MAX_FILE_SPLIT)
-    return {name: math.ceil(files * split) for name, files in full_files.items()}
-
-
-def _file_number(partition: str, key: Sequence[str], files: Mapping[str, int]) -> Column:
-    """Number all files to be written from 0, and spread each partition's keys over its own."""
-
-    def by_partition(values: Sequence[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(files)), F.lit(list(values)))[F.col(partition)]
-
-    ends = by_partition(list(accumulate(files.values())))
-    number = ends - 1 - F.pmod(F.xxhash64(*key), by_partition(list(files.values())))
-    # Writing a row of any other partition would replace that partition with the one row.
-    unforeseen = F.raise_error("the batch changed between its two readings")
-    return F.coalesce(number, unforeseen).cast("int")

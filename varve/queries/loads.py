@@ -11,7 +11,8 @@ from varve.lake import Lake
 from varve.plans import inventory
 from varve.plans.bootstrap import unpack_logs
 from varve.plans.full_run import run_lake
-from varve.plans.load import ingest, ingest_archive, load_day, load_days, merge_pending
+from varve.plans.ingest import ingest, ingest_archive
+from varve.plans.load import load_day, load_days, merge_pending
 from varve.queries import sql
 from varve.queries.audits import reconciliation_sql
 from varve.queries.landing import LANDED_DROPS_SQL, ORDER_HISTORY_SQL, ROUTED_ORDER_ITEMS_SQL

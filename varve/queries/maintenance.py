@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from varve.functions.business_time import business_day, month_of
 from varve.functions.lineage import BATCH_ID, batch_day
 from varve.plans import compaction, inventory, layouts, rebuild
-from varve.plans.load import ingest_archive
+from varve.plans.ingest import ingest_archive
 from varve.queries import sql
 from varve.queries.replay import lake_with_bronze, lake_with_silver
 from varve.shop import ORDERS

@@ -14,7 +14,7 @@ from varve.functions.lineage import as_batch
 from varve.lake import Lake
 from varve.operators.merge import merge
 from varve.plans.bootstrap import unpack_logs
-from varve.plans.load import ingest_archive
+from varve.plans.ingest import ingest_archive
 from varve.plans.rebuild import restate
 from varve.session import concurrently
 from varve.sources.feed import Feed

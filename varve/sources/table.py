@@ -15,7 +15,6 @@ from varve.sources.filesystem import FileSystem
 from varve.spec import WHOLE, Partitioning
 
 COMPRESSION = "zstd"
-TARGET_FILE_BYTES = 128 * 2**20
 SMALL_INPUT_BYTES = 16 * 2**20
 
 

@@ -21,7 +21,7 @@ class Partitioning:
 
 # A table without a natural partition lives in one folder, so that it is replaced as safely as
 # the others: Spark stages a partition's new files, but not those of a bare folder.
-WHOLE = Partitioning("part", lambda: F.lit("all"))
+WHOLE = Partitioning("table_part", lambda: F.lit("all"))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from varve.lake import Lake
-from varve.plans.load import RunReport, ingest_increment, load_batch
+from varve.plans.ingest import ingest_increment
+from varve.plans.load import RunReport, load_batch
 from varve.streaming.job import DEFAULT_INCREMENT_BYTES, StreamJob
 
 
