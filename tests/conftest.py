@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -50,3 +51,20 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Futures for the rows of each ``query`` over the ``data`` fixture that a selected test names.
+
+    Small queries leave most cores idle, so those of a module run side by side.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in tests if "results" in item.fixturenames]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
+
+    def run(query, data):
+        return query(spark, folders[data]).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_duckdb
 from varve.queries import (
     audits,
     feed_health,
@@ -112,12 +112,14 @@ def name_of(query) -> str:
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", REPORTS, ids=name_of)
-def test_report_matches_its_sql(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, data_dir), REPORTS[query], data_dir)
+def test_report_matches_its_sql(results, request, query, data):
+    expected = run_duckdb(REPORTS[query], request.getfixturevalue(data))
+    assert_same_table(results[query, data].result(), expected)
 
 
 @pytest.mark.slow
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", JOBS, ids=name_of)
-def test_stored_result_matches_its_sql(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), JOBS[query], awkward_dir)
+def test_stored_result_matches_its_sql(results, request, query, data):
+    expected = run_duckdb(JOBS[query], request.getfixturevalue(data))
+    assert_same_table(results[query, data].result(), expected)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_matches_sql, run_duckdb
+from tests.comparison import assert_same_table, run_duckdb
 from tests.test_queries import JOBS, REPORTS, name_of
 from varve import Feed
 from varve.operators.skew import hot_key_salts
@@ -63,6 +63,8 @@ def test_only_the_dominant_order_is_treated_as_hot(spark, sample_dir, skewed_dir
     assert pieces > 1
 
 
+@pytest.mark.parametrize("data", ["skewed_dir"])
 @pytest.mark.parametrize("query", SENSITIVE_QUERIES, ids=name_of)
-def test_result_is_exact_under_skew(spark, skewed_dir, query):
-    assert_matches_sql(query(spark, skewed_dir), (REPORTS | JOBS)[query], skewed_dir)
+def test_result_is_exact_under_skew(results, skewed_dir, query, data):
+    expected = run_duckdb((REPORTS | JOBS)[query], skewed_dir)
+    assert_same_table(results[query, data].result(), expected)
