@@ -17,7 +17,7 @@ import pyarrow as pa
 from tests.builders import ARRIVAL, COLUMNS, at, order, write_file
 
 DAYS = [date(2025, 3, 25) + timedelta(days=n) for n in (0, 6, 7, 36, 37, 97, 98, 110)]
-NEW_EXPORTER_DAYS = [date(2025, 8, n) for n in (1, 2, 3)]
+NEW_EXPORTER_DAYS = [DAYS[2], DAYS[-1], date(2025, 8, 1)]
 FILE_NAMES = ["data_0.parquet", "data_10.parquet", "data_2.parquet"]
 STATUSES = ["pending", "shipped", "delivered"] * 2 + ["returned", "canceled", "Delivered", "held "]
 CHANNELS = ["web", "web", "web ", "App", "", None]

@@ -12,12 +12,12 @@ from tests.builders import codecs, customer, data_files, land, local, log_of, or
 from tests.comparison import assert_matches_sql
 from varve import Feed, Lake, Table
 from varve.cli import main
+from varve.frames import small_frame
 from varve.plans import load
 from varve.plans.bootstrap import unpack_logs
 from varve.plans.ingest import ingest, ingest_archive
 from varve.plans.load import load_day, load_days
 from varve.queries.loads import BRONZE_FILES_SQL, ingest_ledger
-from varve.session import small_frame
 from varve.sources.checksums import file_checksums
 from varve.sources.journal import Journal
 from varve.sources.ledger import Ledger

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import codecs, customer, data_files, log_of, order, values
 from varve import Lake, MergeRule, Partitioning, Table
+from varve.frames import small_frame
 from varve.functions.lineage import as_batch
 from varve.operators import merge as merging
 from varve.operators import rewrite
 from varve.operators.merge import BatchRejected, merge
-from varve.session import small_frame
 from varve.shop import MOVING_ENTITIES
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import values
+from varve.frames import small_frame
 from varve.operators.batching import pack_days
 from varve.operators.components import connected_components
 from varve.operators.cooccurrence import frequent_pairs
@@ -18,7 +19,7 @@ from varve.operators.equal_groups import equal_groups
 from varve.operators.percentiles import exact_percentiles
 from varve.operators.periods import least_from_here_on, state_periods
 from varve.operators.skew import hot_key_salts, salted_join
-from varve.session import concurrently, settings_applied, small_frame
+from varve.session import concurrently, settings_applied
 
 
 def as_set(rows):

@@ -17,8 +17,3 @@ def earns(status: str = "status") -> Column:
 def revenue(status: str = "status", amount: str = "total_cents") -> Column:
     """An order's revenue in cents: its amount if it earns, otherwise 0."""
     return F.when(earns(status), F.col(amount)).otherwise(F.lit(0).cast("bigint"))
-
-
-def total(amount: Column | str) -> Column:
-    """A 64-bit sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast("bigint")

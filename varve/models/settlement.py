@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.aggregates import total
 from varve.functions.business_time import business_day
 from varve.functions.lineage import ARRIVAL
-from varve.functions.revenue import earns, revenue, total
+from varve.functions.revenue import earns, revenue
 from varve.operators.versions import successive_winners
 from varve.sources.workspace import materialize
 

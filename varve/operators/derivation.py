@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from varve.session import small_frame
+from varve.frames import small_frame
 from varve.sources.table import Table
 
 _PROGRESS_SCHEMA = "partition_name string, stamp string"

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import broadcast_if_few, union_all
 from varve.functions.hashing import row_hash
-from varve.session import broadcast_if_few, union_all
 from varve.sources.workspace import materialize
 
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.frames import cached, union_all
 from varve.functions.hashing import row_hash
 from varve.functions.lineage import LINEAGE
 from varve.operators.rewrite import INCOMING, ORIGIN, REMOVAL, rewrite_partitions, with_origin
 from varve.operators.versions import latest
-from varve.session import cached, union_all
 from varve.sources.table import Table
 from varve.spec import MergeRule
 

@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.operators.versions import latest
-from varve.session import union_all
 from varve.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20

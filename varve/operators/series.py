@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.revenue import total
-from varve.session import union_all
+from varve.frames import union_all
+from varve.functions.aggregates import total
 
 
 def fill_own_days(

@@ -9,9 +9,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import small_frame
 from varve.functions.lineage import SOURCE_FILE
 from varve.lake import Lake
-from varve.session import concurrently, small_frame
+from varve.session import concurrently
 from varve.spec import Entity
 
 FILE_BYTES = 256 * 2**20

@@ -10,9 +10,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from varve.frames import broadcast_if_few, small_frame, union_all
 from varve.functions.lineage import ARRIVAL, source_file, with_lineage
 from varve.lake import Lake
-from varve.session import broadcast_if_few, concurrently, small_frame, union_all
+from varve.session import concurrently
 from varve.sources.checksums import file_checksums
 from varve.sources.table import gather_by_folder
 

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.functions.lineage import BATCH_ID, SOURCE_FILE
 from varve.lake import Lake
-from varve.session import concurrently, union_all
+from varve.session import concurrently
 from varve.spec import Entity
 
 

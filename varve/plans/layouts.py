@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.functions.business_time import month_bounds
 from varve.lake import Lake
 from varve.reports.sales import earned_revenue
-from varve.session import concurrently, configure, union_all
+from varve.session import concurrently, configure
 from varve.sources.table import COMPRESSION
 from varve.sources.workspace import materialize, work_folder
 

@@ -21,11 +21,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from varve.frames import small_frame, union_all
 from varve.lake import Lake
 from varve.operators.batching import pack_days
 from varve.operators.merge import merge
 from varve.plans.ingest import Ingested, ingest_files, unseen_files
-from varve.session import concurrently, small_frame, union_all
+from varve.session import concurrently
 from varve.sources.journal import Journal
 
 DEFAULT_BATCH_BYTES = 4 * 2**40

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
+from varve.functions.aggregates import total
 from varve.functions.lineage import payload_columns
-from varve.functions.revenue import revenue, total
+from varve.functions.revenue import revenue
 from varve.lake import Lake
 from varve.operators.diff import table_diff
 from varve.operators.milestones import states_reached
 from varve.plans.rebuild import rebuild_silver
 from varve.reports.audits import order_differences
-from varve.session import union_all
 from varve.shop import DAILY_SALES, ORDER_MILESTONES
 from varve.sources.workspace import materialize, work_folder
 

@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import small_frame
 from varve.functions.lineage import as_batch
 from varve.lake import Lake
 from varve.operators.merge import merge
-from varve.session import concurrently, small_frame
+from varve.session import concurrently
 from varve.shop import ORDER_STATUSES
 from varve.sources.table import Table
 from varve.spec import Partitioning

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.plans import reconcile
 from varve.plans.compaction import compact
 from varve.plans.publish import refresh_daily_sales
@@ -22,7 +23,7 @@ from varve.queries.replay import (
 )
 from varve.queries.sales import DAILY_SALES_SQL, daily_sales
 from varve.reports import audits
-from varve.session import concurrently, union_all
+from varve.session import concurrently
 from varve.shop import ORDER_ITEMS, ORDERS
 from varve.sources.feed import Feed
 from varve.sources.snapshot import Snapshot

@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.revenue import total
+from varve.frames import union_all
+from varve.functions.aggregates import total
 from varve.plans import publish
 from varve.plans.catalog import run_sql
 from varve.queries import sql
 from varve.queries.products import CATEGORY_MONTHLY_SQL
 from varve.queries.replay import arrived, lake_with_silver, merge_logs
 from varve.queries.sales import DAILY_SALES_SQL
-from varve.session import union_all
 from varve.shop import CATEGORY_MONTHLY, DAILY_SALES, MOVING_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from varve.sources.feed import Feed
 

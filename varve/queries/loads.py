@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.frames import small_frame
 from varve.lake import Lake
 from varve.plans import inventory
 from varve.plans.bootstrap import unpack_logs
@@ -17,7 +18,6 @@ from varve.queries import sql
 from varve.queries.audits import reconciliation_sql
 from varve.queries.landing import LANDED_DROPS_SQL, ORDER_HISTORY_SQL, ROUTED_ORDER_ITEMS_SQL
 from varve.queries.replay import arrived, days_per_instalment, empty_lake, lake_with_landing
-from varve.session import small_frame
 from varve.sources.feed import Feed
 from varve.sources.workspace import work_folder
 

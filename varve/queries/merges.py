@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.lineage import BATCH_ID, INGESTED_AT
+from varve.frames import union_all
+from varve.functions.lineage import BATCH_ID, INGESTED_AT, SOURCE_FILE, as_batch
 from varve.operators.merge import merge
 from varve.plans import validation
 from varve.queries import sql
@@ -84,14 +85,13 @@ def merge_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir, [ORDERS])
     lake = empty_lake(feed)
     merge_logs(lake, feed.logs())
-    merge_logs(lake, {"orders": feed.log("orders_v2").dropna(subset=validation.REQUIRED_COLUMNS)})
-    # A new exporter that has sent no usable row yet has added no column to the stored table.
-    announced = feed.log("orders_v2").limit(0)
-    return (
-        lake.current("orders")
-        .unionByName(announced, allowMissingColumns=True)
-        .selectExpr(*_BY_NAME_COLUMNS.split(", "))
-    )
+    new_drops = feed.log("orders_v2").dropna(subset=validation.REQUIRED_COLUMNS)
+    # The new exporter's image of a version replaces the old one's, whichever day it came on.
+    superseding = MergeRule(ORDERS.key, ORDERS.version, tiebreak=(SOURCE_FILE,))
+    merge(lake.silver("orders"), as_batch(new_drops, "orders"), superseding)
+    # Until the new exporter has sent a usable row, the stored table lacks its columns.
+    silver = union_all([lake.current("orders"), new_drops.limit(0)])
+    return silver.selectExpr(*_BY_NAME_COLUMNS.split(", "))
 
 
 _BY_NAME_COLUMNS = (

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.functions.lineage import BATCH_ID
 from varve.functions.revenue import revenue
 from varve.operators.diff import compare_by_key, compare_totals, table_diff
 from varve.operators.milestones import states_reached
 from varve.reports.sales import daily_sales
-from varve.session import union_all
 from varve.shop import ORDER_MILESTONES, ORDER_STATUSES
 
 # The columns on which a silver order must agree with the source.

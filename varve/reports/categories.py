@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.aggregates import total
 from varve.functions.business_time import business_day, month_of
 from varve.functions.lineage import ARRIVAL
-from varve.functions.revenue import earns, total
+from varve.functions.revenue import earns
 from varve.operators.ranking import top, top_per_group
 from varve.operators.skew import salted_join
 from varve.operators.versions import as_of_join, latest

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.functions.business_time import business_month, month_of
 from varve.functions.lineage import payload_columns
 from varve.functions.revenue import earns
 from varve.operators.skew import frequent_values
-from varve.session import union_all
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 HLL_PRECISION = 14

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.functions.business_time import business_day, business_month, month_of
 from varve.functions.lineage import ARRIVAL, batch_id, payload_columns
 from varve.functions.revenue import revenue
@@ -18,7 +19,6 @@ from varve.operators.equal_groups import equal_groups
 from varve.operators.percentiles import exact_percentiles
 from varve.operators.series import fill_own_days
 from varve.operators.skew import per_key
-from varve.session import union_all
 from varve.spec import Entity
 
 

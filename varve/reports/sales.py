@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.functions.aggregates import total
 from varve.functions.business_time import (
     MICROS_PER_SECOND,
     business_day,
@@ -12,7 +13,7 @@ from varve.functions.business_time import (
     micros_between,
     whole_units,
 )
-from varve.functions.revenue import earns, revenue, total
+from varve.functions.revenue import earns, revenue
 from varve.operators.diff import compare_totals
 from varve.operators.percentiles import exact_percentiles
 from varve.operators.ranking import top

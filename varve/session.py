@@ -1,18 +1,14 @@
-"""Session settings, and the small services that every job needs from Spark."""
+"""Starting and configuring a Spark session, and running jobs in it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,7 +25,6 @@ _STARTUP_SETTINGS = {
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-MAX_BROADCAST_NAMES = 500_000
 MAX_CONCURRENT_ITEMS = 12
 
 
@@ -79,15 +74,6 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Blocks of a lost executor are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -102,25 +88,3 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ITEMS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return {item: future.result() for item, future in zip(items, futures)}
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """Turn a job's own bookkeeping rows into a DataFrame, without starting Python workers."""
-    schema = as_struct(schema)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
-def as_struct(schema: StructType | str) -> StructType:
-    """A schema given either as an object or as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def broadcast_if_few(names: DataFrame, count: int) -> DataFrame:
-    """Mark a table of short names, of which there are ``count``, for broadcast if that is safe."""
-    return F.broadcast(names) if count <= MAX_BROADCAST_NAMES else names
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

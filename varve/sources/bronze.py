@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from varve.frames import small_frame, union_all
 from varve.functions.business_time import month_of
 from varve.functions.lineage import BATCH_ID, INGESTED_AT, LINEAGE, SOURCE_FILE
-from varve.session import small_frame, union_all
 from varve.sources.filesystem import FileSystem
 from varve.sources.table import Table, overwrite_partitions
 from varve.spec import Entity, Partitioning

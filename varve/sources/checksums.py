@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.session import small_frame, union_all
+from varve.frames import small_frame, union_all
 from varve.sources.filesystem import literal_path
 
 MAX_BYTES_IN_MEMORY = 128 * 2**20

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.frames import union_all
 from varve.functions.lineage import ARRIVAL
 from varve.operators.versions import latest
-from varve.session import concurrently, configure, union_all
+from varve.session import concurrently, configure
 from varve.shop import ENTITIES
 from varve.spec import Entity
 

@@ -11,6 +11,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files whose names start like this.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
@@ -48,7 +51,7 @@ class FileSystem:
     def data_files(self, folder: str) -> list[str]:
         """The sorted paths in a folder, without those that Spark's readers pass over."""
         names = (parts[-1] for parts in self._split(self._fs.listStatus(self._path(folder))))
-        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+        return [f"{folder}/{name}" for name in names if not name.startswith(HIDDEN_PREFIXES)]
 
     def partition_files(self, folder: str, column: str) -> dict[str, list[str]]:
         """The data files of all ``column=value`` folders by value, from a single listing."""

@@ -9,9 +9,9 @@ from posixpath import dirname
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from varve.frames import small_frame
 from varve.functions.lineage import ARRIVAL, source_file
-from varve.session import small_frame
-from varve.sources.filesystem import FileSystem, literal_path
+from varve.sources.filesystem import HIDDEN_PREFIXES, FileSystem, literal_path
 from varve.sources.table import COMPRESSION, gather_by_folder
 from varve.spec import Entity
 
@@ -114,6 +114,8 @@ class LandingZone:
             writer.option("maxRecordsPerFile", 0)
             writer.parquet(staging, mode="append", compression=COMPRESSION)
             for name, folder in self._files.partitions(staging, "file_name").items():
+                if name.startswith(HIDDEN_PREFIXES):
+                    raise ValueError(f"a landed file named {name} would never be read")
                 present = self._drops(entity)
                 for day, (part,) in self._files.partition_files(folder, "arrival_day").items():
                     drop = present.get(date.fromisoformat(day))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.session import as_struct, configure, small_frame
+from varve.frames import as_struct, small_frame
+from varve.session import configure
 from varve.sources.filesystem import FileSystem
 from varve.spec import WHOLE, Partitioning
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import cached
 from varve.functions.business_time import time_slice
 from varve.lake import Lake
 from varve.operators.merge import merge
-from varve.session import cached, settings_applied
+from varve.session import settings_applied
 from varve.shop import HOURLY_STATUS
 from varve.sources.table import Table
 from varve.spec import MergeRule

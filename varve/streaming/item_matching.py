@@ -50,7 +50,13 @@ def follow_item_matches(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYT
 
 
 def _improved(matches: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """The stored lines whose order has now landed, or turns out to have landed earlier."""
-    stored = matches.select(*_LINE, "item_day", F.col("order_day").alias("known_day"))
+    """The stored lines whose order has now landed, or turns out to have landed earlier.
+
+    A line matched by the increment's first day cannot improve, so when files come in order only the
+    waiting lines enter the join.
+    """
+    (first_day,) = new_orders.agg(F.min("order_day")).first()
+    unsettled = matches.where(F.isnull("order_day") | (F.col("order_day") > first_day))
+    stored = unsettled.select(*_LINE, "item_day", F.col("order_day").alias("known_day"))
     met = salted_join(stored, new_orders, "order_id", spread_by="order_item_id")
     return met.where("known_day IS NULL OR order_day < known_day").drop("known_day")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.frames import as_struct, cached, union_all
 from varve.functions.lineage import ARRIVAL
 from varve.lake import Lake
 from varve.operators.merge import merge
-from varve.session import as_struct, cached, union_all
 from varve.sources.table import Table
 from varve.spec import MergeRule, Partitioning
 
