@@ -50,7 +50,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, tmp_path / "lake")
+    return Lake(spark, tmp_path / "a lake")
 
 
 @pytest.fixture(scope="module")

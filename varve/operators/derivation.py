@@ -49,7 +49,7 @@ class Derivation:
             rows = self._compute(*(source.read(stale) for source in self._sources))
             self.target.replace(rows, stale)
             note = small_frame(self.target.spark, list(self._stamps().items()), _PROGRESS_SCHEMA)
-            self._progress.replace(note)
+            self._progress.replace(note.coalesce(1))
         return stale
 
     def _stamps(self) -> dict[str, str]:

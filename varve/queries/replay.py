@@ -10,12 +10,11 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.lineage import as_batch
+from varve.functions.lineage import SOURCE_FILE, as_batch
 from varve.lake import Lake
 from varve.operators.merge import merge
 from varve.plans.bootstrap import unpack_logs
 from varve.plans.ingest import ingest_archive
-from varve.plans.rebuild import restate
 from varve.session import concurrently
 from varve.sources.feed import Feed
 from varve.sources.workspace import work_folder
@@ -45,8 +44,11 @@ def lake_with_bronze(feed: Feed) -> Lake:
 def lake_with_silver(feed: Feed, through: date | None = None) -> Lake:
     """A new lake whose silver holds the current rows, or those current at the end of a day."""
     lake = empty_lake(feed)
-    logs = arrived(feed, F.col("arrival_day") <= through) if through else feed.logs()
-    concurrently(feed.spark, lambda name: restate(lake, name, as_batch(logs[name], name)), logs)
+
+    def store(name: str) -> None:
+        lake.silver(name).replace(as_batch(feed.current(name, through), name).drop(SOURCE_FILE))
+
+    concurrently(feed.spark, store, feed.entities)
     return lake
 
 

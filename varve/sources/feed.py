@@ -37,10 +37,14 @@ class Feed:
         """The log of every entity, by name."""
         return concurrently(self.spark, self.log, self.entities)
 
-    def current(self, name: str) -> DataFrame:
-        """The latest image of each record: by the entity's version, then by order of ingest."""
-        entity = self.entities[name]
-        return latest(self.log(name), entity.key, (*entity.version, *ARRIVAL))
+    def current(self, name: str, through: date | None = None) -> DataFrame:
+        """The latest image of each record, among all drops or those ``through`` a day.
+
+        Images are ordered by the entity's version, then by order of ingest.
+        """
+        entity, log = self.entities[name], self.log(name)
+        known = log.where(log.arrival_day <= through) if through else log
+        return latest(known, entity.key, (*entity.version, *ARRIVAL))
 
     def manifest(self) -> DataFrame:
         """The ``source_file`` and ``file_md5`` of each file that an earlier loader took."""

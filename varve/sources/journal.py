@@ -28,6 +28,6 @@ class Journal:
     def append(self, records: DataFrame, run: int | None = None) -> int:
         """Store records under a run number, by default the next, and return that number."""
         run = run or self.last_run() + 1
-        numbered = records.select(*self.schema.names, F.lit(run).alias("run"))
-        self._table.replace(numbered, [str(run)])
+        numbered = records.select(*self.schema.names, F.lit(str(run)).alias("run"))
+        self._table.write(numbered.hint("rebalance"), [str(run)])
         return run

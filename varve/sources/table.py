@@ -122,7 +122,8 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make the given partitions, by default the whole table, hold exactly their share of rows.
 
-        Other partitions keep their files. A large partition is written by several tasks.
+        Other partitions keep their files. Rows are gathered by partition, a large one over several
+        tasks; those of an undivided table are written by the tasks that already have them.
         """
         partition = F.col(self.partition_column)
         unplaced = F.raise_error(f"a row for {self.path} has no {self.partition_column}")
@@ -130,8 +131,9 @@ class Table:
         rows = rows.withColumn(self.partition_column, F.coalesce(partition, unplaced))
         if partitions is not None:
             rows = rows.where(partition.isin(list(partitions)))
-        by_folder = [] if self.partitioning is WHOLE else [self.partition_column]
-        self.write(rows.hint("rebalance", *by_folder), partitions)
+        if self.partitioning is not WHOLE:
+            rows = rows.hint("rebalance", self.partition_column)
+        self.write(rows, partitions)
 
     def write(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         """Like ``replace``, for rows that carry their partition and are already laid out."""
