@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import values
 from varve.frames import small_frame
+from varve.functions import aggregates
 from varve.operators.batching import pack_days
 from varve.operators.components import connected_components
 from varve.operators.cooccurrence import frequent_pairs
 from varve.operators.equal_groups import equal_groups
 from varve.operators.percentiles import exact_percentiles
 from varve.operators.periods import least_from_here_on, state_periods
-from varve.operators.skew import hot_key_salts, salted_join
+from varve.operators.skew import frequent_values, hot_key_salts, salted_join
 from varve.session import concurrently, settings_applied
 
 
@@ -168,3 +169,13 @@ def test_concurrent_work_all_ends_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, work, [0, 2, 3])
     assert done == {2: 3, 3: 2}
+
+
+def test_sketches_of_many_tasks_merge_to_the_same_frequent_values(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "SKETCHES_PER_MERGE", 3)
+    key = "CASE WHEN id % 4 = 0 THEN -1 WHEN id > 95000 THEN -2 ELSE nullif(id, 1) END AS key"
+    found = frequent_values(spark.range(0, 100_000, 1, 10).selectExpr(key), "key", 0.02)
+    assert values(found, *found.columns) == [
+        (-2, pytest.approx(3750, abs=250), 99_999),
+        (-1, pytest.approx(25_000, abs=250), 99_999),
+    ]

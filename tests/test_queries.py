@@ -18,6 +18,7 @@ from varve.queries import (
     sales,
     streams,
 )
+from varve.queries.__main__ import available_queries, main
 
 REPORTS = {
     landing.snapshot_to_changelog: landing.ORDER_HISTORY_SQL,
@@ -123,3 +124,13 @@ def test_report_matches_its_sql(results, request, query, data):
 def test_stored_result_matches_its_sql(results, request, query, data):
     expected = run_duckdb(JOBS[query], request.getfixturevalue(data))
     assert_same_table(results[query, data].result(), expected)
+
+
+def test_queries_can_be_listed_and_run_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    assert set(available_queries().values()) > {*REPORTS, *JOBS}
+    main([])
+    assert sales.daily_sales.__doc__ in capsys.readouterr().out
+
+    main(["daily_sales", "--data", awkward_dir, "--out", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out")).toArrow()
+    assert_same_table(written, run_duckdb(sales.DAILY_SALES_SQL, awkward_dir))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SKETCHES_PER_MERGE = 1_000
+
 
 def total(amount: Column | str) -> Column:
     """A 64-bit sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast("bigint")
+
+
+def task_group() -> Column:
+    """A grouping key shared by the rows of up to ``SKETCHES_PER_MERGE`` tasks.
+
+    Every task of a scan contributes a sketch to an aggregation. Merging by this key first spares
+    the final task from receiving all of them.
+    """
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)

@@ -58,7 +58,7 @@ def _fit(training: DataFrame) -> Column:
     known = training.agg(
         F.count("*").alias("orders"),
         F.coalesce(F.avg(label), F.lit(0.0)).alias("return_rate"),
-        *(F.percentile_approx(name, MEASURE_RANGE).alias(name) for name in _measures()),
+        *(F.percentile_approx(name, MEASURE_RANGE, 2000).alias(name) for name in _measures()),
     ).first()
     if known.return_rate in (0, 1):
         return F.lit(known.return_rate)

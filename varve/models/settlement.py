@@ -73,7 +73,7 @@ def _knowledge_spans(log: DataFrame, settling_days: int) -> DataFrame:
     limits = log.agg(
         F.struct(
             F.max("arrival_day").alias("today"),
-            F.percentile_approx("total_cents", WEIGHT_QUANTILE).alias("max_weight"),
+            F.percentile_approx("total_cents", WEIGHT_QUANTILE, accuracy=500).alias("max_weight"),
         )
     ).scalar()
     states = successive_winners(log, ["order_id"], ("updated_at", *ARRIVAL), "arrival_day")

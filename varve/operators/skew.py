@@ -8,12 +8,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.aggregates import task_group
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # A sketch with n counters is off by at most 3.5 / n of all rows: an eighth of the share sought.
 COUNTERS_PER_VALUE = 28
 # However many partitions a shuffle has, no more keys than this are treated as hot.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 2_000
 MIN_ROWS_PER_SALT = 1_000
 
 
@@ -21,14 +23,22 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     """The values in at least ``min_share`` of the rows where a column is not null.
 
     One scan fills a frequent-items sketch of fixed size per task; no key is shuffled.
-    Columns: ``key_value``, ``estimated_rows`` and the exact ``total_rows``.
+
+    Returns:
+        ``key_value``, ``estimated_rows`` and the exact ``total_rows``.
     """
     most_values = math.ceil(1 / min_share)
-    sketch = F.call_function(
-        "approx_top_k", F.col(column), F.lit(most_values), F.lit(most_values * COUNTERS_PER_VALUE)
+    counters = most_values * COUNTERS_PER_VALUE
+    values = rows.where(F.isnotnull(column)).select(F.col(column).alias("value"))
+    sketches = values.groupBy(task_group()).agg(
+        F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
+        F.count("*").alias("rows"),
     )
-    summary = rows.where(F.isnotnull(column)).agg(
-        sketch.alias("leaders"), F.count("*").alias("total_rows")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    # Grouped by a constant, so that no rows give no sketch to be read.
+    summary = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_values})").alias("leaders"),
+        F.sum("rows").alias("total_rows"),
     )
     leaders = summary.select(F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
     return leaders.where(F.col("estimated_rows") >= F.col("total_rows") * min_share)

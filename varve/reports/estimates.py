@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.frames import union_all
+from varve.functions.aggregates import task_group
 from varve.functions.business_time import business_month, month_of
 from varve.functions.lineage import payload_columns
 from varve.functions.revenue import earns
@@ -43,19 +44,27 @@ def column_profile(log: DataFrame) -> DataFrame:
     One scan fills all columns' sketches. They take hashes, so a column may be of any plain type.
     """
 
-    def profile(name: str):
+    def summary(name: str) -> Column:
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), HLL_PRECISION)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull(name)).alias("nulls"),
+            sketch.alias("sketch"),
         )
 
-    months = log.groupBy(F.trunc("arrival_day", "month").alias("month")).agg(
-        F.array(*map(profile, payload_columns(log))).alias("columns")
+    parts = log.groupBy(F.trunc("arrival_day", "month").alias("month"), task_group()).agg(
+        F.array(*map(summary, payload_columns(log))).alias("columns")
+    )
+    return (
+        parts.select(month_of("month").alias("arrival_month"), F.inline("columns"))
+        .groupBy("arrival_month", "column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("nulls").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+        )
     )
-    return months.select(month_of("month").alias("arrival_month"), F.inline("columns"))
 
 
 def hot_keys(tables: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
