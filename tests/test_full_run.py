@@ -112,3 +112,18 @@ def test_the_sql_command_reads_the_views(built, capsys):
     statement = "SELECT sum(revenue_cents) AS cents FROM gold.daily_sales"
     assert main(["sql", "--lake", built[0].folder, statement]) == 0
     assert "|720  |" in capsys.readouterr().out
+
+
+def test_the_commands_of_a_day_leave_a_reconciled_lake(spark, source, tmp_path, capsys):
+    def command(job, *options):
+        assert main([job, "--lake", str(tmp_path), *options]) == 0
+        return json.loads(capsys.readouterr().out)
+
+    assert command("run", "--source", source)["reconciliation"]["passed"]
+    assert command("refresh") == {"months": ["2025-01"]}
+    assert command("load", "2025-01-10")["files"] == 0
+    assert command("refresh") == {"months": []}
+    assert [month["files_after"] for month in command("compact")["orders"]] == [1]
+    assert len(command("rebuild", "--rules", "life-cycle")["rebuilt"]) == 4
+    assert command("publish") == {"daily_sales": 2, "category_monthly": 1}
+    assert command("repair", "--source", source) == {}

@@ -19,7 +19,7 @@ from varve.plans.catalog import run_sql
 from varve.plans.compaction import compact_closed_months
 from varve.plans.full_run import run_lake
 from varve.plans.load import load_days
-from varve.plans.publish import publish_gold
+from varve.plans.publish import publish_gold, refresh_daily_sales
 from varve.plans.rebuild import rebuild_silver
 from varve.plans.reconcile import ReconciliationError, reconcile
 from varve.plans.repair import repair_orders
@@ -92,6 +92,11 @@ def _publish(lake: Lake, _: Namespace) -> dict:
     return publish_gold(lake)
 
 
+def _refresh(lake: Lake, _: Namespace) -> dict:
+    """Recompute the months of gold daily sales whose orders changed."""
+    return {"months": refresh_daily_sales(lake)}
+
+
 def _rebuild(lake: Lake, _: Namespace) -> dict:
     """Recompute silver from all of bronze."""
     return {"rebuilt": rebuild_silver(lake)}
@@ -147,6 +152,7 @@ def _parser() -> ArgumentParser:
     add("catch-up", _catch_up, rules=True)
     add("follow", _follow).add_argument("table", choices=_STREAMED_TABLES)
     add("publish", _publish)
+    add("refresh", _refresh)
     add("rebuild", _rebuild, rules=True)
     add("compact", _compact)
     for checked in (run, add("reconcile", _reconcile, source=True)):
