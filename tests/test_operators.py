@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
+from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 from random import Random
 
@@ -17,9 +18,11 @@ from varve.operators.batching import pack_days
 from varve.operators.components import connected_components
 from varve.operators.cooccurrence import frequent_pairs
 from varve.operators.equal_groups import equal_groups
+from varve.operators.key_filter import narrowed_to
 from varve.operators.percentiles import exact_percentiles
-from varve.operators.periods import least_from_here_on, state_periods
+from varve.operators.periods import least_from_here_on, state_periods, with_slices
 from varve.operators.skew import frequent_values, hot_key_salts, salted_join
+from varve.reports.baskets import product_affinity_groups
 from varve.session import concurrently, settings_applied
 
 
@@ -45,15 +48,15 @@ def versions(spark, timelines):
     return rows.withColumn("at", F.timestamp_seconds("second"))
 
 
-@pytest.mark.parametrize("slice_seconds", [None, 1, 7, 1000])
-def test_periods_do_not_depend_on_the_slices(versions, timelines, slice_seconds):
+@pytest.mark.parametrize("slice_rows", [None, 1, 7, 1000])
+def test_periods_do_not_depend_on_the_slices(versions, timelines, slice_rows):
     expected = set()
     for key, history in groupby(timelines, key=lambda row: row[0]):
         runs = [list(run) for _, run in groupby(history, key=lambda row: row[2])]
         for run, following in pairwise([*runs, [(None,) * 4]]):
             expected.add((key, *run[0][1:3], *following[0][1:3], run is runs[0], len(run)))
 
-    periods = state_periods(versions, "id", "at", "state", slice_seconds).selectExpr(
+    periods = state_periods(versions, "id", "at", "state", slice_rows).selectExpr(
         *"id unix_seconds(valid_from) state unix_seconds(valid_to) next_state".split(),
         "is_first",
         "versions",
@@ -61,16 +64,30 @@ def test_periods_do_not_depend_on_the_slices(versions, timelines, slice_seconds)
     assert as_set(periods) == expected
 
 
-@pytest.mark.parametrize("slice_seconds", [None, 1, 7, 1000])
-def test_the_least_later_value_does_not_depend_on_the_slices(versions, timelines, slice_seconds):
+@pytest.mark.parametrize("slice_rows", [None, 1, 7, 1000])
+def test_the_least_later_value_does_not_depend_on_the_slices(versions, timelines, slice_rows):
     expected = {
         (key, second, min(row[3] for row in timelines if row[0] == key and row[1] >= second))
         for key, second, *_ in timelines
     }
-    result = least_from_here_on(versions, "id", "at", "number", "least", slice_seconds)
+    result = least_from_here_on(versions, "id", "at", "number", "least", slice_rows)
     assert as_set(result.select("id", "second", "least")) == expected
 
 
+def test_a_burst_within_one_second_is_cut_into_slices_of_bounded_size(spark):
+    burst = spark.range(100_000).selectExpr("7 AS key", "timestamp_micros(id) AS at")
+    sizes = values(with_slices(burst, "key", "at", 1000).groupBy("_slice").count(), "count")
+    assert sum(sizes) == 100_000 and max(sizes) < 10_000
+
+
+def test_a_key_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("id", "CAST(id % 7 AS string) AS part")
+    wanted = rows.where("id % 100 = 0").selectExpr("part", "CAST(id AS int) AS id")
+    kept = values(narrowed_to(rows, wanted), "id")
+    assert set(kept) >= set(range(0, 200_000, 100)) and len(kept) < 2000 + 500
+    assert narrowed_to(rows, wanted.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("band_bits", [0, 3, 20])
 def test_percentiles_are_exact(spark, band_bits):
     rng, percents = Random(5), {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
@@ -85,8 +102,11 @@ def test_percentiles_are_exact(spark, band_bits):
     }
 
 
-@pytest.mark.parametrize(("min_shared", "block_items"), [(3, 64), (3, 26), (2, 3), (4, 5)])
-def test_frequent_pairs_count_every_basket_in_full(spark, min_shared, block_items):
+@pytest.mark.parametrize(
+    ("min_shared", "block_items", "tenths"),
+    [(3, 64, 0), (3, 26, 0), (2, 3, 0), (4, 5, 0), (2, 4, 3)],
+)
+def test_frequent_pairs_count_every_basket_in_full(spark, min_shared, block_items, tenths):
     rng = Random(7)
     sizes = [40, 40, 30, 25, 12] + [rng.randint(1, 5) for _ in range(120)]
     baskets = [sorted(rng.sample(range(45), size)) for size in sizes]
@@ -95,10 +115,10 @@ def test_frequent_pairs_count_every_basket_in_full(spark, min_shared, block_item
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     memberships = small_frame(spark, rows, "basket bigint, item bigint")
-    assert as_set(frequent_pairs(memberships, min_shared, block_items)) == {
+    assert as_set(frequent_pairs(memberships, min_shared, block_items, Fraction(tenths, 10))) == {
         (a, b, shared, each[a], each[b])
         for (a, b), shared in both.items()
-        if shared >= min_shared
+        if shared >= min_shared and 10 * shared >= tenths * max(each[a], each[b])
     }
 
 
@@ -108,6 +128,12 @@ def test_two_baskets_with_five_billion_pairs_each_are_counted_without_pairing_th
     assert as_set(frequent_pairs(giants.union(third), 3)) == {(7, 99_999, 3, 3, 3)}
 
 
+def test_three_equal_baskets_make_one_group_without_pairing_their_products(spark):
+    items = spark.range(300_000).selectExpr("id % 3 AS order_id", "id DIV 3 AS product_id")
+    groups = product_affinity_groups(items).groupBy("group_id", "group_size").count()
+    assert as_set(groups) == {(0, 100_000, 100_000)}
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = Random(11).sample(range(100, 400), 300)
     star = range(1000, 4000)
@@ -160,6 +186,12 @@ def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_key(spark, how):
     assert max(per_task) < 0.2 * sum(per_task)
 
 
+def test_a_key_of_a_tiny_share_is_hot_among_many_partitions(spark):
+    rows = spark.range(10_000_000).selectExpr("if(id % 4000 = 0, -1, id DIV 50) AS key")
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": 4000}):
+        assert list(hot_key_salts(rows, "key")) == [-1]
+
+
 def test_concurrent_work_all_ends_before_a_failure_is_raised(spark):
     done = defaultdict(int)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,17 @@ from varve.session import concurrently
 from varve.sources.workspace import materialize
 
 BLOCK_ITEMS = 64
+# Every probe carries the baskets that its item sets aside. Further ones are simply searched.
+MAX_SET_ASIDE = 16
 
 
 def frequent_pairs(
-    memberships: DataFrame, min_shared: int, block_items: int = BLOCK_ITEMS
+    memberships: DataFrame,
+    min_shared: int,
+    block_items: int = BLOCK_ITEMS,
+    min_share: Fraction = Fraction(0),
 ) -> DataFrame:
-    """The pairs of items that share at least ``min_shared`` baskets.
+    """The pairs of items that share ``min_shared`` baskets, and ``min_share`` of those of each.
 
     This is prefix filtering, as in set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). Two
     items that share ``k`` baskets share one that is not among the ``k - 1`` largest of either. So
@@ -41,27 +47,27 @@ def frequent_pairs(
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > block_items)
     in_large = materialize(salted_join(memberships, large, "basket", "item", salts=salts["basket"]))
-    probes = _probes(memberships, in_large, min_shared - 1, block_items, salts)
-    candidates = _candidates(probes).where(F.col("met") + F.size("unsearched") >= min_shared)
+    share = F.ceil(F.count("*") * min_share.numerator / min_share.denominator)
+    items = memberships.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.greatest(share, F.lit(min_shared)).alias("needed")
+    )
+    probes = _probes(memberships, in_large, items.where("baskets >= needed"), block_items, salts)
+    candidates = _candidates(probes).where("met + size(unsearched) >= needed")
 
     lookups = candidates.withColumn("basket", F.explode_outer("unsearched"))
-    pairs = (
+    return (
         lookups.join(in_large, ["basket", "item"], "left")
-        .groupBy("item_a", "item_b")
+        .groupBy("item_a", "item_b", "baskets_a", "baskets_b", "needed")
         .agg((F.max("met") + F.count("size")).alias("baskets_both"))
-        .where(F.col("baskets_both") >= min_shared)
+        .where("baskets_both >= needed")
+        .select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
     )
-    counts = memberships.groupBy("item").count()
-    for side, other in ("ab", "ba"):
-        own = counts.toDF(f"item_{side}", f"baskets_{side}")
-        pairs = salted_join(pairs, own, f"item_{side}", f"item_{other}", salts=salts["item"])
-    return pairs.select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
 
 
 def _probes(
     memberships: DataFrame,
     in_large: DataFrame,
-    most_set_aside: int,
+    items: DataFrame,
     block_items: int,
     salts: Mapping[str, Mapping],
 ) -> DataFrame:
@@ -70,14 +76,16 @@ def _probes(
     Each carries the baskets that its item has ``set_aside``, and the ``cutoff`` in the order of
     baskets by size from which on it did so. Both are null for an item that is in no large basket.
     """
-    largest = top_per_group(in_large, ["item"], [F.desc("size"), F.desc("basket")], most_set_aside)
-    set_aside = largest.groupBy("item").agg(
+    largest = top_per_group(in_large, ["item"], [F.desc("size"), F.desc("basket")], MAX_SET_ASIDE)
+    spared = largest.join(items, "item").where("position < needed").groupBy("item")
+    set_aside = spared.agg(
         F.sort_array(F.collect_list("basket")).alias("set_aside"),
         F.min(F.struct("size", "basket")).alias("cutoff"),
     )
+    items = materialize(items.join(set_aside, "item", "left"))
 
     def searching(members: DataFrame) -> DataFrame:
-        described = salted_join(members, set_aside, "item", "basket", "left", salts["item"])
+        described = salted_join(members, items, "item", "basket", salts=salts["item"])
         return described.where("set_aside IS NULL OR NOT array_contains(set_aside, basket)")
 
     blocks = F.ceil(F.count("*") / block_items).alias("blocks")
@@ -87,7 +95,7 @@ def _probes(
 
 
 def _candidates(probes: DataFrame) -> DataFrame:
-    """The pairs of items that ``met`` in the search, and how often.
+    """The pairs of items that ``met`` in the search, and how often, if each has baskets enough.
 
     Each pair of a basket's blocks is a join key of its own, so no task pairs up more than two
     blocks. ``unsearched`` lists the baskets set aside by the item with the lower cutoff, which are
@@ -99,16 +107,20 @@ def _candidates(probes: DataFrame) -> DataFrame:
         "basket",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        F.struct("item", "block", "set_aside", "cutoff").alias("probe"),
+        F.struct("item", "block", "set_aside", "cutoff", "baskets", "needed").alias("probe"),
     )
     left, right = (tiles.withColumnRenamed("probe", side) for side in "ab")
     meetings = left.join(right, ["basket", "low", "high"]).where(
-        "a.item < b.item AND (a.block != b.block OR low = high)"
+        """a.item < b.item AND (a.block != b.block OR low = high)
+        AND a.baskets >= b.needed AND b.baskets >= a.needed"""
     )
     a_is_lower = "b.cutoff IS NULL OR a.cutoff <= b.cutoff"
     pairs = meetings.selectExpr(
         "a.item AS item_a",
         "b.item AS item_b",
+        "a.baskets AS baskets_a",
+        "b.baskets AS baskets_b",
+        "greatest(a.needed, b.needed) AS needed",
         f"coalesce(if({a_is_lower}, a.set_aside, b.set_aside), array()) AS unsearched",
         f"if({a_is_lower}, b.item, a.item) AS item",
     )

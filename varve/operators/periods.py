@@ -1,28 +1,58 @@
 """Reading a key's versions in time order, however many it has.
 
-A window over a whole key puts all its versions into one task. Given ``slice_seconds``, these
-operators first work within slices of time, and then connect the slices through a row or two from
-each. With ``None`` they use the whole window, which is cheaper for keys known to be small.
+A window over a whole key puts all its versions into one task. Given ``slice_rows``, these operators
+cut long histories into slices of about that many versions, work within the slices, and then connect
+them through a row or two from each. With ``None`` they use the whole window for every key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.functions.business_time import time_slice
+# The most cuts over all keys, which bounds their broadcast.
+MAX_CUTS = 2**18
+MIN_SLICE_ROWS = 2_000
+
+
+def rows_per_slice(log: DataFrame) -> int:
+    """The least ``slice_rows`` at which a log's versions need well under ``MAX_CUTS`` cuts."""
+    return max(MIN_SLICE_ROWS, 2 * log.count() // MAX_CUTS)
+
+
+def with_slices(versions: DataFrame, key: str, time: str, slice_rows: int | None) -> DataFrame:
+    """Add ``_slice``, which numbers the stretches of a key's history; null for a key left whole.
+
+    One version in ``slice_rows``, chosen by hash, begins a slice. A key is thus cut in proportion
+    to its versions, however they bunch in time and whatever share of the table it holds.
+    """
+    if not slice_rows:
+        return versions.withColumn("_slice", F.lit(None).cast("int"))
+    lot, instant = F.xxhash64(key, time), F.unix_micros(time)
+    chosen = versions.where(F.pmod(lot, F.lit(slice_rows)) == 0).select(key, time)
+    cuts = chosen.orderBy(lot, key, time).limit(MAX_CUTS).groupBy(key)
+    cuts = cuts.agg(F.sort_array(F.collect_list(instant)).alias("_cuts"))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", passed + step - 1) <= instant, passed + step).otherwise(passed)
+
+    steps = F.lit([MAX_CUTS >> halvings for halvings in range(MAX_CUTS.bit_length())])
+    number = F.when(F.isnotnull("_cuts"), F.aggregate(steps, F.lit(0), bisect))
+    return versions.join(F.broadcast(cuts), key, "left").withColumn("_slice", number).drop("_cuts")
 
 
 def state_periods(
-    versions: DataFrame, key: str, time: str, state: str, slice_seconds: int | None
+    versions: DataFrame, key: str, time: str, state: str, slice_rows: int | None
 ) -> DataFrame:
     """Collapse consecutive versions in the same state into periods.
 
     ``versions`` has one row per key and time. The result has the key, the state, ``valid_from``,
     ``valid_to`` and ``next_state`` (both null for the open period), ``is_first`` and ``versions``.
     """
-    runs = _runs_within_slices(versions, key, time, state, slice_seconds)
-    periods = _joined_across_slices(runs) if slice_seconds else runs
+    sliced = with_slices(versions, key, time, slice_rows).select(key, time, state, "_slice")
+    runs = _runs_within_slices(sliced.toDF("key", "time", "state", "slice"))
+    stitched = _joined_across_slices(runs.where("slice IS NOT NULL"))
+    periods = runs.where("slice IS NULL").unionByName(stitched, allowMissingColumns=True)
     return periods.select(
         F.col("key").alias(key),
         F.col("state").alias(state),
@@ -35,38 +65,27 @@ def state_periods(
 
 
 def least_from_here_on(
-    versions: DataFrame, key: str, time: str, value: str, result: str, slice_seconds: int | None
+    versions: DataFrame, key: str, time: str, value: str, result: str, slice_rows: int | None
 ) -> DataFrame:
     """Add ``result``: the least ``value`` among a version and all later versions of its key."""
-    if not slice_seconds:
-        rest_of_key = Window.partitionBy(key).orderBy(F.desc(time))
-        return versions.withColumn(result, F.min(value).over(rest_of_key))
-    sliced = versions.withColumn("_slice", time_slice(time, slice_seconds))
+    sliced = with_slices(versions, key, time, slice_rows)
     later_slices = Window.partitionBy(key).orderBy(F.desc("_slice"))
     later_slices = later_slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.min(value).alias("_least"), F.max(value).alias("_greatest"))
-        .withColumn("_carried", F.min("_least").over(later_slices))
-        .where("_carried < _greatest")
-        .select(key, "_slice", "_carried")
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(key, "_slice")
+        .agg(F.min(value).alias("_least"))
+        .select(key, "_slice", F.min("_least").over(later_slices).alias("_carried"))
     )
     rest_of_slice = Window.partitionBy(key, "_slice").orderBy(F.desc(time))
     local = sliced.withColumn(result, F.min(value).over(rest_of_slice))
-    joined = local.join(carried, [key, "_slice"], "left")
+    # There are at most two slices for each cut.
+    joined = local.join(F.broadcast(carried), [key, "_slice"], "left")
     return joined.withColumn(result, F.least(result, "_carried")).drop("_slice", "_carried")
 
 
-def _runs_within_slices(
-    versions: DataFrame, key: str, time: str, state: str, slice_seconds: int | None
-) -> DataFrame:
+def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     """One row per run of equal states in a slice, with the start of the slice's ``next`` run."""
-    sliced = versions.select(
-        F.col(key).alias("key"),
-        F.col(time).alias("time"),
-        F.col(state).alias("state"),
-        (time_slice(time, slice_seconds) if slice_seconds else F.lit(0)).alias("slice"),
-    )
     in_order = Window.partitionBy("key", "slice").orderBy("time")
     whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = sliced.withColumns(

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from varve.frames import small_frame
 from varve.functions.aggregates import task_group
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # A sketch with n counters is off by at most 3.5 / n of all rows: an eighth of the share sought.
 COUNTERS_PER_VALUE = 28
-# However many partitions a shuffle has, no more keys than this are treated as hot.
-MAX_HOT_KEYS = 2_000
 MIN_ROWS_PER_SALT = 1_000
+SAMPLED_SHARE = 1 / 32
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -47,34 +46,23 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 def hot_key_salts(rows: DataFrame, key: str) -> dict:
     """Into how many pieces to cut each key that would fill half a shuffle partition or more.
 
-    ``rows`` may be any table that is cheap to scan and has its keys in similar proportions.
+    There are at most twice as many such keys as partitions. They are found by counting a sample,
+    which can affect how work is spread but never a result. ``rows`` may be any table that is cheap
+    to scan and has its keys in similar proportions.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = frequent_values(rows, key, 1 / min(2 * partitions, MAX_HOT_KEYS))
+    sample = rows.select(F.col(key).alias("key")).dropna().sample(SAMPLED_SHARE, seed=0)
+    per_salt = MIN_ROWS_PER_SALT * SAMPLED_SHARE
+    large = sample.rollup("key").count().where(F.col("count") > per_salt)
+    counts = dict(large.orderBy(F.desc("count"), "key").take(2 * partitions + 1))
+    total = counts.pop(None, 0)
     return {
-        value: math.ceil(min(8 * partitions * count / total, count / MIN_ROWS_PER_SALT))
-        for value, count, total in hot_keys.collect()
-        if count > MIN_ROWS_PER_SALT
+        value: math.ceil(min(8 * partitions * count / total, count / per_salt))
+        for value, count in counts.items()
+        if 2 * partitions * count >= total
     }
 
 
-def per_key(
-    rows: DataFrame, key: str, transform: Transform, transform_hot: Transform | None = None
-) -> DataFrame:
-    """Apply a transformation that treats each key by itself, in one shuffle for ordinary keys.
-
-    Hot keys go through ``transform_hot``, by default ``transform`` too, which must work in groups
-    finer than the key, such as key and day, at the price of a shuffle per grouping. All other keys
-    are partitioned by key once, after which Spark needs no shuffle for any finer group.
-    """
-    hot_keys = list(hot_key_salts(rows, key))
-    if not hot_keys:
-        return transform(rows.repartition(key))
-    is_hot = F.col(key).isin(hot_keys)
-    ordinary = transform(rows.where(~is_hot | F.isnull(key)).repartition(key))
-    return ordinary.unionByName((transform_hot or transform)(rows.where(is_hot)))
-
-
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -98,9 +86,11 @@ def salted_join(
     salts = hot_key_salts(facts, key) if salts is None else salts
     if not salts:
         return facts.join(lookup, key, how)
-    hot_keys = F.lit(list(salts)).cast(f"array<{facts.schema[key].dataType.simpleString()}>")
-    pieces_of_hot_key = F.map_from_arrays(hot_keys, F.lit(list(salts.values())))[F.col(key)]
-    pieces = F.when(F.col(key).isin(list(salts)), pieces_of_hot_key).otherwise(1)
-    cut = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.join(copied, [key, "_salt"], how).drop("_salt")
+    schema = StructType([facts.schema[key]]).add("_pieces", "integer")
+    hot_keys = F.broadcast(small_frame(facts.sparkSession, list(salts.items()), schema))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(spread_by), pieces)
+    cut = facts.join(hot_keys, key, "left").withColumn("_salt", own_salt)
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
+    copied = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt)
+    return cut.join(copied.drop("_pieces"), [key, "_salt"], how).drop("_salt", "_pieces")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from varve.operators.components import connected_components
 from varve.operators.cooccurrence import frequent_pairs
+from varve.operators.equal_groups import equal_groups
+from varve.operators.skew import salted_join
 from varve.sources.workspace import materialize
 
 
@@ -30,11 +32,17 @@ def product_affinity_groups(
 
     Two products are linked if they share ``min_baskets`` baskets, and these are ``min_share`` of
     the baskets of each. A group is named after its least product.
+
+    Products with exactly the same baskets have the same links. Only the least of them is paired,
+    and the others are linked to it.
     """
-    shared, most = F.col("baskets_both"), F.greatest("baskets_a", "baskets_b")
-    is_link = shared * min_share.denominator >= most * min_share.numerator
-    links = frequent_pairs(_baskets(items), min_baskets).where(is_link).select("item_a", "item_b")
-    return connected_components(links).toDF("product_id", "group_id", "group_size")
+    baskets = _baskets(items)
+    twins = equal_groups(baskets, ["item"], ["basket"]).where(F.col("row_count") >= min_baskets)
+    twins = twins.selectExpr("original.item AS first", "group.item")
+    marked = salted_join(baskets, twins, "item", spread_by="basket", how="left")
+    different = materialize(marked.where("first IS NULL").drop("first"))
+    pairs = frequent_pairs(different, min_baskets, min_share=min_share).select("item_a", "item_b")
+    return connected_components(pairs.union(twins)).toDF("product_id", "group_id", "group_size")
 
 
 def _baskets(items: DataFrame) -> DataFrame:

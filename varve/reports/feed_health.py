@@ -18,7 +18,6 @@ from varve.operators.batching import pack_days
 from varve.operators.equal_groups import equal_groups
 from varve.operators.percentiles import exact_percentiles
 from varve.operators.series import fill_own_days
-from varve.operators.skew import per_key
 from varve.spec import Entity
 
 
@@ -180,24 +179,21 @@ def repeated_versions(log: DataFrame) -> DataFrame:
 
     A file holds one image of a version, however often, so distinct rows count the files.
     """
-
-    def tally(rows: DataFrame) -> DataFrame:
-        per_file = rows.groupBy(*rows.columns).count()
-        per_image = per_file.groupBy(*payload_columns(rows)).agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("files"),
-            F.min("arrival_day").alias("first_day"),
-            F.max("arrival_day").alias("last_day"),
-        )
-        return per_image.groupBy("order_id", "updated_at").agg(
-            F.sum("copies").alias("copies"),
-            F.sum("files").alias("files"),
-            F.count("*").alias("images"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-
-    return per_key(log, "order_id", tally).where("copies > 1")
+    per_file = log.groupBy(*log.columns).count()
+    per_image = per_file.groupBy(*payload_columns(log)).agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("files"),
+        F.min("arrival_day").alias("first_day"),
+        F.max("arrival_day").alias("last_day"),
+    )
+    per_version = per_image.groupBy("order_id", "updated_at").agg(
+        F.sum("copies").alias("copies"),
+        F.sum("files").alias("files"),
+        F.count("*").alias("images"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    return per_version.where("copies > 1")
 
 
 def duplicate_files(log: DataFrame) -> DataFrame:

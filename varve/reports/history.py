@@ -2,13 +2,12 @@
 
 Event time (``updated_at``) says what happened to an order; ``arrival_day`` says when the lake
 learned of it. An order may have any number of versions, so before a window sees them they are
-reduced to one per day or month, or, if the order is a hot key, cut into slices of time.
+reduced to one per day or month, or cut into slices of bounded length.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +21,11 @@ from varve.functions.business_time import (
 )
 from varve.functions.lineage import ARRIVAL, payload_columns
 from varve.functions.revenue import revenue
-from varve.operators.periods import least_from_here_on, state_periods
+from varve.operators.periods import least_from_here_on, rows_per_slice, state_periods
 from varve.operators.series import fill_own_days
-from varve.operators.skew import per_key
 from varve.operators.versions import latest, successive_winners
 from varve.shop import PRECEDING_STATUS
 
-HOT_ORDER_SLICE_SECONDS = 900
-
 _VERSION = ("updated_at", *ARRIVAL)
 _OPEN_STATUSES = ("pending", "shipped")
 
@@ -108,12 +104,8 @@ def change_feed(log: DataFrame) -> DataFrame:
     """The net insert or update that each day's drop made to each current order."""
     image = F.struct(*payload_columns(log))
     previous = F.lag(image).over(Window.partitionBy("order_id").orderBy("arrival_day"))
-
-    def steps(rows: DataFrame) -> DataFrame:
-        states = successive_winners(rows, ["order_id"], _VERSION, period="arrival_day")
-        return states.select("order_id", "arrival_day", image.alias("new"), previous.alias("old"))
-
-    paired = per_key(log, "order_id", steps)
+    states = successive_winners(log, ["order_id"], _VERSION, period="arrival_day")
+    paired = states.select("order_id", "arrival_day", image.alias("new"), previous.alias("old"))
     gain = revenue("new.status", "new.total_cents") - revenue("old.status", "old.total_cents")
     return paired.where("NOT old <=> new").select(
         "order_id",
@@ -149,27 +141,20 @@ def revenue_restatements(log: DataFrame) -> DataFrame:
 
 def out_of_order_orders(log: DataFrame) -> DataFrame:
     """The orders with versions that arrived after a newer one, and the longest such lag."""
-
-    def races(rows: DataFrame, slice_seconds: int | None = None) -> DataFrame:
-        versions = rows.groupBy("order_id", "updated_at").agg(F.min("arrival_day").alias("arrived"))
-        raced = least_from_here_on(
-            versions, "order_id", "updated_at", "arrived", "superseded", slice_seconds
-        )
-        lag = F.datediff("arrived", "superseded")
-        return raced.groupBy("order_id").agg(
-            F.count("*").alias("versions"),
-            F.count_if(lag > 0).alias("overtaken"),
-            F.max(lag).alias("max_lag_days"),
-        )
-
-    sliced = partial(races, slice_seconds=HOT_ORDER_SLICE_SECONDS)
-    return per_key(log, "order_id", races, sliced).where("overtaken > 0")
+    versions = log.groupBy("order_id", "updated_at").agg(F.min("arrival_day").alias("arrived"))
+    raced = least_from_here_on(
+        versions, "order_id", "updated_at", "arrived", "superseded", rows_per_slice(log)
+    )
+    lag = F.datediff("arrived", "superseded")
+    orders = raced.groupBy("order_id").agg(
+        F.count("*").alias("versions"),
+        F.count_if(lag > 0).alias("overtaken"),
+        F.max(lag).alias("max_lag_days"),
+    )
+    return orders.where("overtaken > 0")
 
 
 def _status_periods(log: DataFrame) -> DataFrame:
-    def periods(rows: DataFrame, slice_seconds: int | None = None) -> DataFrame:
-        versions = latest(rows, ["order_id", "updated_at"], ARRIVAL)
-        return state_periods(versions, "order_id", "updated_at", "status", slice_seconds)
-
-    sliced = partial(periods, slice_seconds=HOT_ORDER_SLICE_SECONDS)
-    return per_key(log, "order_id", periods, sliced).withColumnRenamed("next_state", "next_status")
+    versions = latest(log, ["order_id", "updated_at"], ARRIVAL)
+    periods = state_periods(versions, "order_id", "updated_at", "status", rows_per_slice(log))
+    return periods.withColumnRenamed("next_state", "next_status")
