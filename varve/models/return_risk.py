@@ -5,17 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.business_time import MICROS_PER_HOUR, micros_between
 from varve.sources.workspace import materialize
 
-# Channels are free text. The most common get a weight each; rare and unseen ones get none.
-MAX_CHANNELS = 32
-# Measures are held within these quantiles of the training set, so a typing error cannot steer it.
-MEASURE_RANGE = (0.005, 0.995)
+# Channels are free text. Each is hashed to one of this many weights.
+CHANNEL_WEIGHTS = 2**12
+# A delivery of this many days counts half as much as an endless one.
+SLOW_DELIVERY_DAYS = 14
 # The strength of the ridge penalty, in training orders. It matters only for small training sets.
 PRIOR_ORDERS = 5.0
 
@@ -33,47 +34,40 @@ def score_returns(orders: DataFrame, train_before: datetime) -> DataFrame:
     examples = materialize(
         orders.where("status IN ('delivered', 'returned') AND delivered_at IS NOT NULL").select(
             "order_id",
-            "channel",
+            F.to_json(F.array("channel")).alias("channel"),
             (F.col("status") == "returned").alias("returned"),
             (F.col("ordered_at") < train_before).alias("is_training"),
             *(value.alias(name) for name, value in measures.items()),
         )
     )
-    risk = _fit(examples.where("is_training"))
-    return examples.where("NOT is_training").select("order_id", "returned", risk.alias("risk"))
+    training, scored = examples.where("is_training"), examples.where("NOT is_training")
+    label = F.col("returned").cast("double")
+    count, return_rate = training.agg(F.count("*"), F.coalesce(F.avg(label), F.lit(0.0))).first()
+    if return_rate in (0, 1):
+        return scored.select("order_id", "returned", F.lit(return_rate).alias("risk"))
+
+    learner = LogisticRegression(regParam=PRIOR_ORDERS / count)
+    model = learner.fit(_with_features(training).withColumn("label", label))
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(_with_features(scored)).select("order_id", "returned", risk)
 
 
 def _measures() -> dict[str, Column]:
+    days_to_deliver = micros_between("ordered_at", "delivered_at") / (24 * MICROS_PER_HOUR)
     return {
-        "log_total": F.log1p(F.greatest("total_cents", F.lit(0))),
-        "discount_share": F.try_divide("discount_cents", "subtotal_cents"),
+        "log_total": F.asinh("total_cents"),
+        "discount_share": _flattened(F.try_divide("discount_cents", "subtotal_cents")),
         "free_shipping": (F.col("shipping_cents") == 0).cast("int"),
-        "days_to_deliver": micros_between("ordered_at", "delivered_at") / (24 * MICROS_PER_HOUR),
+        "slowness": _flattened(days_to_deliver / SLOW_DELIVERY_DAYS),
     }
 
 
-def _fit(training: DataFrame) -> Column:
-    """The learned risk as a plain expression, so that scoring needs no model on the executors."""
-    label = F.col("returned").cast("double").alias("label")
-    known = training.agg(
-        F.count("*").alias("orders"),
-        F.coalesce(F.avg(label), F.lit(0.0)).alias("return_rate"),
-        *(F.percentile_approx(name, MEASURE_RANGE, 2000).alias(name) for name in _measures()),
-    ).first()
-    if known.return_rate in (0, 1):
-        return F.lit(known.return_rate)
-
-    channels = training.groupBy("channel").count().orderBy(F.desc("count"), "channel")
-    features = [_clamp(name, *known[name]) for name in _measures()] + [
-        F.col("channel").eqNullSafe(channel).cast("double")
-        for channel, _ in channels.take(MAX_CHANNELS)
-    ]
-    encoded = training.select(label, array_to_vector(F.array(*features)).alias("features"))
-    model = LogisticRegression(regParam=PRIOR_ORDERS / known.orders).fit(encoded)
-    weights = model.coefficients.toArray().tolist()
-    log_odds = model.intercept + sum(weight * x for weight, x in zip(weights, features))
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _clamp(column: str, low: float, high: float) -> Column:
-    return F.least(F.greatest(column, F.lit(low)), F.lit(high))
+def _flattened(value: Column) -> Column:
+    """Keeps the order of values but stays within one, so a typing error cannot steer the fit."""
+    return value / (1 + F.abs(value))
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=["channel"], outputCol="channels", numFeatures=CHANNEL_WEIGHTS)
+    assembler = VectorAssembler(inputCols=[*_measures(), "channels"], outputCol="features")
+    return assembler.transform(hasher.transform(examples))

@@ -3,7 +3,8 @@
 A day's revenue keeps moving for weeks: pending orders ship, shipped ones come back, and some orders
 have not reached the lake yet. The days that are old enough to have settled show how much, as in an
 insurer's development triangle: of the value that the lake saw in a status a given number of days
-after the order, they tell the share that ended as revenue.
+after the order, they tell the share that ended as revenue. The median over those days is used, so a
+mistyped amount, which distorts one day, does not move it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from varve.operators.versions import successive_winners
 from varve.sources.workspace import materialize
 
 SETTLING_DAYS = 30
-# In the learned shares no order weighs more than this quantile of the totals, so that a single
-# mistyped amount cannot set them.
-WEIGHT_QUANTILE = 0.99
 
 
 def settled_revenue(log: DataFrame, settling_days: int = SETTLING_DAYS) -> DataFrame:
@@ -35,22 +33,28 @@ def settled_revenue(log: DataFrame, settling_days: int = SETTLING_DAYS) -> DataF
         ``to_ship_cents`` from orders that do not earn yet, ``to_lose_cents`` from those that do,
         ``unseen_cents`` from orders still to arrive, and their balance ``settled_cents``.
     """
-    spans = materialize(_knowledge_spans(log, settling_days))
+    spans = materialize(_knowledge_spans(log))
     ages = F.explode(F.sequence(F.lit(0), F.lit(settling_days - 1)))
-    settled = spans.where("day IS NULL").withColumn("age_days", ages)
+    settled = spans.where(F.col("age_days") >= settling_days).withColumn("age_days", ages)
     seen = F.expr("age_days >= from_age AND (until_age IS NULL OR age_days < until_age)")
     unseen = F.expr("is_first AND age_days < from_age")
     shares = (
         settled.where(seen)
+        .groupBy("status", "age_days", "day")
+        .agg(F.try_divide(F.sum("final_cents"), F.sum("cents")).alias("ratio"))
         .groupBy("status", "age_days")
-        .agg(F.try_divide(F.sum("final_weight"), F.sum("weight")).alias("share"))
+        .agg(F.median("ratio").alias("share"))
     )
-    stragglers = settled.groupBy("age_days").agg(
-        F.try_divide(_sum_if(unseen, "final_weight"), _sum_if(seen, "weight")).alias("unseen_share")
+    still_to_come = F.zeroifnull(_sum_if(unseen, "final_cents"))
+    stragglers = (
+        settled.groupBy("age_days", "day")
+        .agg(F.try_divide(still_to_come, _sum_if(seen, "cents")).alias("ratio"))
+        .groupBy("age_days")
+        .agg(F.median("ratio").alias("unseen_share"))
     )
 
     recent = (
-        spans.where("age_days >= 0 AND until_age IS NULL")
+        spans.where(F.col("age_days").between(0, settling_days - 1) & F.isnull("until_age"))
         .join(shares, ["status", "age_days"], "left")
         .join(stragglers, "age_days", "left")
         .withColumn("expected", F.col("cents") * F.coalesce("share", earns().cast("double")))
@@ -59,50 +63,33 @@ def settled_revenue(log: DataFrame, settling_days: int = SETTLING_DAYS) -> DataF
         total(revenue(amount="cents")).alias("booked_cents"),
         _whole_cents(_sum_if(~earns(), "expected")).alias("to_ship_cents"),
         _whole_cents(_sum_if(earns(), "cents - expected")).alias("to_lose_cents"),
-        _whole_cents(F.sum(F.expr("weight * unseen_share"))).alias("unseen_cents"),
+        _whole_cents(F.sum(F.expr("cents * unseen_share"))).alias("unseen_cents"),
     )
     balance = F.expr("booked_cents + to_ship_cents - to_lose_cents + unseen_cents")
     return days.withColumn("settled_cents", balance)
 
 
-def _knowledge_spans(log: DataFrame, settling_days: int) -> DataFrame:
-    """The value that the lake saw in each status from one age of an order until another.
-
-    Settled orders are pooled under a null ``day``, so the result is bounded by the calendar.
-    """
-    limits = log.agg(
-        F.struct(
-            F.max("arrival_day").alias("today"),
-            F.percentile_approx("total_cents", WEIGHT_QUANTILE, accuracy=500).alias("max_weight"),
-        )
-    ).scalar()
+def _knowledge_spans(log: DataFrame) -> DataFrame:
+    """For each order day, the value that the lake saw in each status from one age until another."""
     states = successive_winners(log, ["order_id"], ("updated_at", *ARRIVAL), "arrival_day")
-    states = states.withColumn("limits", limits).withColumn(
-        "weight", F.least("total_cents", "limits.max_weight")
-    )
     in_turn = Window.partitionBy("order_id").orderBy("arrival_day")
     whole_order = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     states = states.withColumns(
         {
-            "order_day": F.last(business_day("ordered_at")).over(whole_order),
-            "final_weight": F.last(revenue(amount="weight")).over(whole_order),
+            "day": F.last(business_day("ordered_at")).over(whole_order),
+            "final_cents": F.last(revenue()).over(whole_order),
             "replaced_on": F.lead("arrival_day").over(in_turn),
             "is_first": F.row_number().over(in_turn) == 1,
         }
     )
-    age = F.datediff("limits.today", "order_day")
-    return states.groupBy(
-        F.when(age < settling_days, F.col("order_day")).alias("day"),
-        F.when(age < settling_days, age).alias("age_days"),
-        F.datediff("arrival_day", "order_day").alias("from_age"),
-        F.datediff("replaced_on", "order_day").alias("until_age"),
+    spans = states.groupBy(
+        "day",
+        F.datediff("arrival_day", "day").alias("from_age"),
+        F.datediff("replaced_on", "day").alias("until_age"),
         "status",
         "is_first",
-    ).agg(
-        F.sum("total_cents").alias("cents"),
-        F.sum("weight").alias("weight"),
-        F.sum("final_weight").alias("final_weight"),
-    )
+    ).agg(F.sum("total_cents").alias("cents"), F.sum("final_cents").alias("final_cents"))
+    return spans.withColumn("age_days", F.datediff(log.agg(F.max("arrival_day")).scalar(), "day"))
 
 
 def _sum_if(condition: Column, amount: str) -> Column:
