@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -121,6 +123,17 @@ def data_files(folder: str) -> set[Path]:
     return set(local(folder).rglob("*.parquet"))
 
 
+def spoil(paths: Iterable[Path]) -> None:
+    """Fill files with made-up bytes of the same length, so that any attempt to read them fails."""
+    for path in paths:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
+def lose(folder: str) -> None:
+    """Remove a folder of a test's own lake, as a crash or an expiry would."""
+    shutil.rmtree(local(folder))
+
+
 def codecs(folder: str) -> set[str]:
     return {pq.read_metadata(f).row_group(0).column(0).compression for f in data_files(folder)}
 

@@ -78,7 +78,8 @@ def test_a_second_run_lands_and_ingests_nothing(spark, source, built):
 def test_two_builds_give_the_same_drops(spark, source, built, lake):
     counts = build_landing(Snapshot(spark, source), lake.landing, late_rate=0.5)
     assert counts == {"orders": 72, "order_items": 2, "customers": 2, "products": 2}
-    assert lake.landing.log(ORDERS).exceptAll(built[0].landing.log(ORDERS)).isEmpty()
+    first, second = (each.landing.log(ORDERS).drop("file_name") for each in (built[0], lake))
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
 
 
 def test_the_seed_and_the_rate_decide_which_versions_are_late(spark, sample_dir):
@@ -124,6 +125,17 @@ def test_the_commands_of_a_day_leave_a_reconciled_lake(spark, source, tmp_path,
     assert command("load", "2025-01-10")["files"] == 0
     assert command("refresh") == {"months": []}
     assert [month["files_after"] for month in command("compact")["orders"]] == [1]
-    assert len(command("rebuild", "--rules", "life-cycle")["rebuilt"]) == 4
+    assert len(command("rebuild")["rebuilt"]) == 4
     assert command("publish") == {"daily_sales": 2, "category_monthly": 1}
     assert command("repair", "--source", source) == {}
+
+
+def test_a_run_in_batches_reports_each_and_equals_a_rebuild(spark, source, built, tmp_path):
+    run = run_lake(spark, source, str(tmp_path), 0.5, strict=True, span=5, check_rebuild=True)
+
+    batches = run.report.details()["per_batch"]
+    assert len(batches) == -(-len(built[1].days) // 5) > 1
+    assert sum(batch["bronze_rows"] for batch in batches) == built[1].bronze_rows
+    assert all(batch["partitions_written"] and batch["seconds"]["silver"] for batch in batches)
+    assert batches[0]["gold"]["revenue_cents"] < batches[-1]["gold"]["revenue_cents"] == 720
+    assert run.report.findings["rebuilt"]["orders"] == ["2025-01"]

@@ -8,16 +8,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import data_files, item, log_of, order, product, values
+from tests.builders import data_files, item, land, log_of, order, product, values
 from varve import Lake
 from varve.plans import publish
-from varve.plans.catalog import run_sql
+from varve.plans.catalog import NameTaken, publish_statement, register_views, run_sql
+from varve.plans.load import load_days
 from varve.plans.publish import publish_gold, refresh_daily_sales, refresh_daily_sales_with_changes
 from varve.plans.reconcile import ReconciliationError, reconcile
 from varve.plans.repair import repair_journal, repair_orders
 from varve.queries.replay import merge_logs
 from varve.reports.sales import daily_sales
 from varve.shop import CATEGORY_MONTHLY, DAILY_SALES, MOVING_ENTITIES
+from varve.spec import GoldTable
 
 ORDERS = [
     order(1, "delivered", cents=2**32),
@@ -38,7 +40,9 @@ def snapshot_of(lake, rows):
 def shop(lake):
     rows = {"orders": ORDERS, "order_items": [item(1, 1), item(2, 2)], "products": [product(1)]}
     merge_logs(lake, {name: log_of(lake.spark, rows[name], entity=name) for name in rows})
-    return lake
+    yield lake
+    for database in ("silver", "gold"):
+        lake.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def test_gold_has_integer_money_and_publishing_again_replaces_it(shop):
@@ -128,6 +132,7 @@ def test_a_repair_deletes_the_row_that_a_moved_order_left_behind(shop):
 
 def test_views_follow_later_merges_and_hide_bronze_and_unpublished_gold(shop):
     refresh_daily_sales(shop)
+    register_views(shop)
     views = run_sql(shop, "SHOW VIEWS IN gold").where("NOT isTemporary")
     assert values(views, "viewName") == ["daily_sales"]
     assert shop.spark.table("gold.daily_sales").columns == shop.gold(DAILY_SALES).schema.names
@@ -147,3 +152,59 @@ def test_a_view_shows_a_column_that_only_later_months_have(shop):
     merge_logs(shop, {"orders": newer})
     remarks = run_sql(shop, "SELECT remark FROM silver.orders")
     assert values(remarks, "remark") == [None, None, None, "gift"]
+
+
+def test_an_order_that_moved_counts_once_in_all_of_gold(lake):
+    def assert_gold(month):
+        refresh_daily_sales(lake)
+        assert values(lake.gold(DAILY_SALES).read(), "month", "orders") == [(month, 1)]
+        publish_gold(lake)
+        assert values(lake.gold(CATEGORY_MONTHLY).rows(), "month", "units") == [(month, 1)]
+
+    land(lake, "orders", "2025-01-10", [order(1, "shipped")])
+    land(lake, "order_items", "2025-01-10", [item(1, 1)])
+    land(lake, "products", "2025-01-10", [product(1)])
+    load_days(lake)
+    assert_gold("2025-01")
+
+    # Two corrections of one version on one day, which only their file names can order.
+    for name, placed in {"data_0.parquet": "2025-03-10", "data_1.parquet": "2025-02-10"}.items():
+        land(lake, "orders", "2025-04-01", [order(1, "shipped", placed, "2025-04-01")], name)
+        land(lake, "order_items", "2025-04-01", [item(1, 1, placed=placed)], name)
+    load_days(lake)
+    assert_gold("2025-02")
+    assert lake.current("orders").count() == 3
+    assert publish_statement(lake, "copy", "SELECT * FROM silver.orders") == 1
+
+
+def test_any_table_stored_in_gold_gets_a_view(shop):
+    rows = shop.spark.range(3)
+    shop.gold(GoldTable("customer_value", "id bigint")).replace(rows)
+    rows.write.parquet(f"{shop.folder}/gold/plain-files")
+    both = "SELECT * FROM gold.customer_value UNION ALL SELECT * FROM gold.plain_files"
+    assert run_sql(Lake(shop.spark, shop.folder), both).count() == 6
+
+
+def test_a_statement_replaces_only_its_own_table_and_a_failed_one_nothing(shop):
+    publish_statement(shop, "ids", "SELECT order_id FROM silver.orders")
+    publish_statement(shop, "Doubled", "SELECT 2 * order_id AS `twice it` FROM gold.ids")
+    with pytest.raises(Exception, match="disk full"):
+        publish_statement(shop, "ids", "SELECT string(raise_error('disk full')) x FROM gold.ids")
+    assert values(run_sql(shop, "SELECT * FROM gold.ids"), "order_id") == [1, 2, 3]
+
+    assert publish_statement(shop, "ids", "SELECT status FROM silver.orders WHERE false") == 0
+    assert run_sql(shop, "SELECT * FROM gold.ids").columns == ["status"]
+    assert values(run_sql(shop, "SELECT * FROM gold.doubled"), "twice it") == [2, 4, 6]
+    for name in ("../silver/orders", "daily_sales"):
+        with pytest.raises(ValueError):
+            publish_statement(shop, name, "SELECT 1 AS one")
+
+
+def test_the_views_of_another_lake_are_never_replaced(shop, tmp_path):
+    other = Lake(shop.spark, tmp_path / "another's lake")
+    assert run_sql(other, "SELECT * FROM silver.orders").isEmpty()
+    register_views(shop)
+    with pytest.raises(NameTaken, match="a lake"):
+        run_sql(other, "SELECT * FROM silver.orders")
+    assert run_sql(other, "SELECT * FROM other.orders", silver="other").isEmpty()
+    assert shop.spark.table("silver.orders").count() == 3

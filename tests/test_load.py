@@ -4,22 +4,39 @@ from __future__ import annotations
 
 import hashlib
 from datetime import date
+from random import Random
 
 import pyarrow as pa
 import pytest
 
-from tests.builders import codecs, customer, data_files, land, local, log_of, order, values
+from tests.builders import (
+    codecs,
+    customer,
+    data_files,
+    item,
+    land,
+    local,
+    log_of,
+    order,
+    product,
+    spoil,
+    values,
+)
 from tests.comparison import assert_matches_sql
 from varve import Feed, Lake, Table
 from varve.cli import main
 from varve.frames import small_frame
+from varve.lake import RulesChanged
+from varve.operators.merge import BatchRejected
 from varve.plans import load
 from varve.plans.bootstrap import unpack_logs
 from varve.plans.ingest import ingest, ingest_archive
 from varve.plans.load import load_day, load_days
+from varve.plans.rebuild import rebuild_silver
 from varve.queries.loads import BRONZE_FILES_SQL, ingest_ledger
+from varve.session import settings_applied
+from varve.shop import MOVING_ENTITIES, ORDERS
 from varve.sources.checksums import file_checksums
-from varve.sources.journal import Journal
 from varve.sources.ledger import Ledger
 
 
@@ -126,7 +143,7 @@ def test_a_new_column_in_one_landed_file_reaches_silver(lake):
     assert values(lake.current("orders"), "order_id", "remark") == [(1, None), (2, "gift")]
 
 
-def test_an_unplaceable_row_holds_up_the_merge_until_rows_are_screened(lake, capsys):
+def test_an_unplaceable_row_holds_up_its_drop_until_rows_are_screened(lake, capsys):
     land(lake, "orders", "2025-01-10", [order(1), order(2, placed=None)])
     assert main(["load", "--lake", lake.folder]) == 1
     assert "have no order_month" in capsys.readouterr().err
@@ -159,15 +176,19 @@ def test_a_backfill_is_cut_into_batches_by_size_and_reports_them(lake):
     assert seconds["bronze"] > 0 and seconds["silver"] > 0
 
 
-@pytest.mark.parametrize("step", ["before the ledger", "before the merge", "before the journal"])
+STEPS = {
+    "before the ledger": (Ledger, "append"),
+    "before the merge": (load, "merge"),
+    "before the receipt": (Table, "_sign"),
+    "before the note": (load, "_note_merged"),
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
 def test_a_stopped_run_is_completed_without_losing_or_doubling_a_row(lake, monkeypatch, step):
     land(lake, "orders", "2025-01-10", [order(1), order(1)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        if step == "before the merge":
-            patch.setattr(load, "merge", stop)
-        else:
-            patch.setattr(Ledger, "append", stop if step == "before the ledger" else Journal.append)
-            patch.setattr(Journal, "append", stop)
+        patch.setattr(*STEPS[step], stop)
         load_days(lake)
     assert values(lake.log("orders"), "order_id") == [1, 1]
 
@@ -225,9 +246,96 @@ def test_the_ledger_query_lists_inherited_and_new_files(spark, awkward_dir):
     assert ledger.where("file_md5 RLIKE '^[0-9a-f]{32}$'").count() == ledger.count()
 
 
-def test_files_too_large_for_memory_get_the_same_checksum(lake):
-    contents = {"small.parquet": [order(1)], "large one.parquet": [order(n) for n in range(500)]}
-    files = [land(lake, "orders", "2025-01-10", rows, name) for name, rows in contents.items()]
-    sizes = {f"file:{path}": path.stat().st_size for path in files}
-    checksums = file_checksums(lake.spark, sizes, max_bytes_in_memory=min(sizes.values()))
-    assert dict(checksums.collect()) == {f"file:{path}": md5(path) for path in files}
+def test_files_of_any_size_and_name_are_hashed_through_the_sessions_storage(spark, tmp_path):
+    contents = {
+        "large one": Random(1).randbytes(20 * 2**20),
+        "ends in a separator.parquet": b"PAR1\x15\x15\r\n\xff\x15",
+        "only named.parquet.gz": b"PAR1 not gzip",
+        "only named.parquet.gzip": b"PAR1 not gzip either",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    settings = {
+        "fs.viewfs.mounttable.hashing.link./in": tmp_path.as_uri(),
+        "spark.sql.files.maxPartitionBytes": 2**20,
+    }
+    with settings_applied(spark, settings):
+        sizes = {f"viewfs://hashing/in/{name}": len(content) for name, content in contents.items()}
+        checksums = dict(file_checksums(spark, sizes).collect())
+    assert checksums == {f"viewfs://hashing/in/{name}": md5(tmp_path / name) for name in contents}
+
+
+def test_a_delivery_lands_all_that_is_new_and_counts_only_that(lake):
+    def deliver(rows, **options):
+        return lake.landing.deliver("orders", log_of(lake.spark, rows).drop("file_name"), **options)
+
+    first, second = [order(n) for n in range(3)], [order(n) for n in range(3, 10)]
+    assert [deliver(rows) for rows in (first, second, first, second + [order(10)])] == [3, 7, 0, 1]
+    assert [deliver([order(0, cents=n)], key=["order_id"]) for n in (5, 100, 100)] == [1, 1, 0]
+    assert lake.landing.log(ORDERS).count() == 13
+    load_days(lake)
+    assert values(lake.current("orders"), "total_cents") == [100] * 11
+
+
+def test_a_bad_drop_is_named_and_holds_up_no_other(lake):
+    land(lake, "orders", "2025-01-10", [order(1)])
+    load_days(lake)
+    land(lake, "orders", "2025-01-10", [order(2), order(None)], "data_1.parquet")
+    land(lake, "order_items", "2025-01-11", [item(1, 1, placed=None)])
+    land(lake, "orders", "2025-01-11", [order(3)])
+
+    named = "(?s)b20250110 of orders.*order_id.*b20250111 of order_items.*ordered_at"
+    with pytest.raises(BatchRejected, match=named):
+        load_days(lake, batch_days=1)
+    land(lake, "orders", "2025-01-12", [order(4)])
+    load_days(lake)
+
+    assert values(lake.current("orders"), "order_id") == [1, 3, 4]
+    assert [rejected.entity for rejected in lake.exclusions.rejections()] == [
+        "orders",
+        "order_items",
+    ]
+    rebuild_silver(lake)
+    assert values(lake.current("orders"), "order_id") == [1, 3, 4]
+    assert lake.log("orders").count() == 5
+
+
+def test_a_column_that_changes_its_type_is_refused_before_it_spoils_bronze(lake):
+    land(lake, "orders", "2025-01-10", [order(1)], total_cents=pa.int32())
+    load_days(lake)
+    land(lake, "orders", "2025-01-11", [order(2, cents=2**40)])
+    load_days(lake)
+    land(lake, "orders", "2025-01-12", [order(3, total_cents="1.00")], total_cents=pa.string())
+    with pytest.raises(TypeError, match="total_cents"):
+        load_days(lake)
+    for rows in (lake.log("orders"), lake.current("orders")):
+        assert values(rows, "total_cents") == [100, 2**40]
+
+
+def test_a_lake_keeps_its_rules_until_it_is_rebuilt(lake):
+    land(lake, "orders", "2025-01-10", [order(1)])
+    load_days(Lake(lake.spark, lake.folder, MOVING_ENTITIES))
+    land(lake, "orders", "2025-02-10", [order(1, placed="2025-02-10")])
+    with pytest.raises(RulesChanged):
+        load_days(lake)
+    load_days(Lake(lake.spark, lake.folder))
+    assert lake.silver("orders").partitions() == ["2025-02"]
+
+    rebuild_silver(lake)
+    assert not Lake(lake.spark, lake.folder).entities["orders"].follow_moves
+
+
+def test_a_day_takes_few_spark_jobs_and_does_not_read_the_ledger_of_the_past(lake):
+    drop = {"orders": order(1), "order_items": item(1, 1), "customers": customer(1)}
+    for day in ("2025-01-10", "2025-01-11"):
+        for entity, row in (drop | {"products": product(1)}).items():
+            land(lake, entity, day, [row])
+    load_day(lake, date(2025, 1, 10))
+    spoil(data_files(lake.ledger.path))
+    context = lake.spark.sparkContext
+
+    context.setLocalProperty("spark.jobGroup.id", "one day")
+    assert load_day(lake, date(2025, 1, 11)).partitions_written == 4
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one day")) <= 25

@@ -8,14 +8,16 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import codecs, data_files, log_of, order, values
+from tests.builders import codecs, data_files, log_of, lose, order, spoil, values
 from tests.comparison import assert_matches_sql
 from varve import Feed, Table
 from varve.functions.lineage import as_batch
 from varve.plans import layouts
 from varve.plans.compaction import CompactionError, compact, compact_closed_months
 from varve.plans.ingest import ingest_archive
+from varve.plans.load import merge_pending
 from varve.plans.rebuild import rebuild_partitions, rebuild_silver, restate
+from varve.plans.reconcile import control_totals
 from varve.plans.validation import merge_valid_batches, quarantine
 from varve.queries.maintenance import compact_bronze
 
@@ -33,7 +35,8 @@ def test_a_rebuild_leaves_no_stale_row_and_skips_entities_without_bronze(lake):
     store_silver(lake, [order(9, placed="2024-06-10")])
     fill_bronze(lake, {1: "2025-01-10"})
 
-    assert rebuild_silver(lake) == ["orders"]
+    assert rebuild_silver(lake) == {"orders": ["2025-01"]}
+    assert lake.silver("orders").partitions() == ["2025-01"]
     assert values(lake.current("orders"), "order_id", "order_month") == [(1, "2025-01")]
     assert "_source_file" not in lake.current("orders").columns
     assert not lake.silver("customers").exists()
@@ -103,6 +106,43 @@ def test_a_copy_that_lost_a_row_is_reported_and_not_read(lake, monkeypatch):
     assert values(lake.log("orders"), "order_id") == [1, 2]
 
 
+def test_expired_daily_files_still_win_their_ties(lake):
+    merge_pending(lake, ingest_archive(lake, {"orders": log_of(lake.spark, [order(1)], name="b")}))
+    compact(lake, "orders")
+    lose(f"{lake.bronze('orders').path}/intake=0")
+
+    earlier_file = log_of(lake.spark, [order(1, cents=0), order(2)], name="a")
+    merge_pending(lake, ingest_archive(lake, {"orders": earlier_file}))
+
+    assert values(lake.current("orders"), "order_id", "total_cents") == [(1, 100), (2, 100)]
+    assert values(compact(lake, "orders"), "row_count") == [3]
+
+
+def test_planning_a_read_of_bronze_opens_no_file(lake):
+    fill_bronze(lake, {1: "2025-01-10", 2: "2025-02-01"})
+    compact_closed_months(lake)
+    bronze = lake.bronze("orders")
+    spoil(data_files(bronze.path) | data_files(bronze.compacted.path))
+    assert len(bronze.read().inputFiles()) == 2
+
+
+def test_control_totals_notice_what_the_compacted_copy_lacks(lake):
+    def compacted_rows():
+        totals = control_totals(lake, lake.log("orders"), lake.log("orders"))
+        return tuple(totals.where("check_name = 'compacted_rows'").first()[1:])
+
+    fill_bronze(lake, {1: "2025-01-10", 2: "2025-02-01", 3: "2025-02-01"})
+    assert compacted_rows() == (3, 0, False)
+    compact(lake, "orders")
+    assert compacted_rows() == (3, 3, True)
+    fill_bronze(lake, {4: "2025-01-11"})
+    assert compacted_rows() == (4, 3, False)
+    lose(f"{lake.bronze('orders').compacted.path}/ingest_month=2025-02")
+    assert compacted_rows() == (4, 1, False)
+    compact(lake, "orders")
+    assert compacted_rows() == (4, 4, True)
+
+
 def test_a_clustered_table_has_small_row_groups_with_ranges_of_their_own(spark, sample_dir, lake):
     orders = Feed(spark, sample_dir).log("orders")
     clustered = layouts.write_clustered(orders, lake.folder, ["ordered_at"], row_group_rows=1000)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import codecs, customer, data_files, log_of, order, values
+from tests.builders import codecs, customer, data_files, log_of, order, spoil, values
 from varve import Lake, MergeRule, Partitioning, Table
 from varve.frames import small_frame
 from varve.functions.lineage import as_batch
@@ -59,9 +59,7 @@ def test_a_late_older_version_loses_and_only_its_month_is_rewritten(lake):
 
 def test_untouched_months_are_not_even_read(lake):
     offer(lake, [order(1), order(2, placed="2025-02-10")])
-    for path in month_files(lake, "2025-02"):
-        # Made-up damage, so that any attempt to read the file fails.
-        path.write_bytes(b"not parquet")
+    spoil(month_files(lake, "2025-02"))
 
     offer(lake, [order(3)])
 
@@ -184,6 +182,7 @@ def test_a_moved_order_stays_in_both_months_unless_moves_are_followed(lake, movi
 
     assert list(offer(moving_lake, [moved])) == ["2025-01", "2025-02"]
     assert values(lake.current("orders"), "order_month") == ["2025-02"]
+    assert lake.silver("orders").partitions() == ["2025-02"]
     plain_read = lake.spark.read.parquet(lake.silver("orders").path)
     assert values(plain_read, "order_month") == ["2025-02"]
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import log_of, order
 from tests.test_queries import REPORTS, name_of
-from varve import Table
-from varve.operators import rewrite
+from varve import MergeRule, Partitioning, Table
+from varve.operators import merge, rewrite
 from varve.plans.catalog import run_sql
 from varve.plans.layouts import placed_in, write_clustered
 from varve.queries import landing, sales
 from varve.queries.replay import merge_logs
+from varve.session import settings_applied
 from varve.sources.workspace import materialize
 
 
@@ -82,6 +84,28 @@ def test_a_large_month_is_not_shuffled_for_changes_that_fit_a_broadcast(
     assert "SortMergeJoin" not in operators
 
 
+def shuffled_rows(node) -> int:
+    """The rows written by all shuffles of an executed plan."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_following_moves_shuffles_no_untouched_history(spark, tmp_path, monkeypatch):
+    history = spark.range(50_000).selectExpr("id", "0 AS version", "id % 5 AS shelf")
+    table = Table(spark, str(tmp_path), history.schema, Partitioning("at", lambda: F.col("shelf")))
+    table.replace(history)
+    batch = spark.range(10).selectExpr("id", "1 AS version", "9L AS shelf")
+    monkeypatch.setattr(merge, "_apply", lambda _, changes, __: changes)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+
+    with settings_applied(spark, as_if_large):
+        changes = merge.merge(table, batch, MergeRule(("id",), ("version",), follow_moves=True))
+        assert len(changes.collect()) == 20
+
+    assert 0 < shuffled_rows(changes._jdf.queryExecution().executedPlan()) < 100
+
+
 def test_a_month_filter_prunes_the_folders_of_a_view(lake, plan_of):
     merge_logs(lake, {"orders": log_of(lake.spark, [order(1)])})
     plan = plan_of(run_sql(lake, "SELECT * FROM silver.orders WHERE order_month = '2025-01'"))

@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import assert_same_table, run_duckdb
 from varve.queries import (
     audits,
+    corrections,
     feed_health,
     gold,
     history,
@@ -69,6 +70,10 @@ REPORTS = {
 }
 JOBS = {
     loads.lake_full_run: loads.FULL_RUN_SQL,
+    loads.feed_to_gold: loads.MONTHLY_BATCHES_SQL,
+    corrections.withdraw_drop: corrections.WITHDRAWN_ROWS_SQL,
+    corrections.erase_customers: corrections.ERASED_PARTITIONS_SQL,
+    gold.gold_from_sql: gold.CITY_MONTHLY_SQL,
     loads.bronze_ingest: loads.BRONZE_FILES_SQL,
     loads.ingest_unseen_files: loads.UNSEEN_FILES_SQL,
     loads.daily_increment: loads.DAILY_INCREMENT_SQL,
@@ -119,7 +124,7 @@ def test_report_matches_its_sql(results, request, query, data):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", JOBS, ids=name_of)
 def test_stored_result_matches_its_sql(results, request, query, data):
     expected = run_duckdb(JOBS[query], request.getfixturevalue(data))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -75,6 +76,13 @@ def test_the_stream_and_the_batch_load_can_take_turns(lake):
     assert values(lake.log("orders"), "order_id") == [1, 2]
 
 
+def test_the_stream_keeps_columns_that_it_does_not_declare(lake):
+    land(lake, "orders", "2025-01-10", [order(1, remark="gift")], remark=pa.string())
+    catch_up(lake)
+    for rows in (lake.log("orders"), lake.current("orders")):
+        assert values(rows, "remark") == ["gift"]
+
+
 def test_daily_sales_take_back_what_an_order_no_longer_earns(lake, twice):
     land(lake, "orders", "2025-01-10", [order(1, "shipped")])
     land(lake, "orders", "2025-02-10", [order(2, "shipped", "2025-02-10T12")])

@@ -12,20 +12,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from varve import shop
-from varve.lake import Lake
+from varve.lake import Lake, RulesChanged
 from varve.operators.merge import BatchRejected
 from varve.plans.bootstrap import DEFAULT_LATE_RATE
-from varve.plans.catalog import run_sql
+from varve.plans.catalog import NameTaken, publish_statement, run_sql
 from varve.plans.compaction import compact_closed_months
-from varve.plans.full_run import run_lake
+from varve.plans.erasure import erase_customers
+from varve.plans.full_run import MONTH, Span, run_lake
 from varve.plans.load import load_days
 from varve.plans.publish import publish_gold, refresh_daily_sales
 from varve.plans.rebuild import rebuild_silver
 from varve.plans.reconcile import ReconciliationError, reconcile
+from varve.plans.recovery import find_damage, recover
 from varve.plans.repair import repair_orders
-from varve.plans.validation import order_fault
+from varve.plans.withdrawal import withdraw_drop
 from varve.session import start_session
 from varve.sources.snapshot import Snapshot
+from varve.sources.table import TableDamaged
 from varve.streaming.catch_up import catch_up
 from varve.streaming.hourly_status import follow_hourly_status
 from varve.streaming.item_matching import follow_item_matches
@@ -47,18 +50,17 @@ _STREAMED_TABLES = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it rejected a batch or failed to reconcile."""
+    """Run one job. The exit status is 1 if it rejected a drop, or found damage or a mismatch."""
     parser = _parser()
     args = parser.parse_args(argv)
-    orders, *others = _RULES[args.rules]
+    lake = Lake(start_session(args.master), args.lake, _RULES.get(args.rules))
     if args.screen:
-        orders = replace(orders, fault=order_fault)
-    lake = Lake(start_session(args.master), args.lake, [orders, *others])
+        lake.entities["orders"] = replace(lake.entities["orders"], fault=shop.ORDER_FAULT)
     if args.job is not _run and not lake.exists():
         parser.error(f"there is no lake at {lake.folder}")
     try:
         result = args.job(lake, args)
-    except (BatchRejected, ReconciliationError) as failure:
+    except (BatchRejected, NameTaken, ReconciliationError, RulesChanged, TableDamaged) as failure:
         print(failure, file=sys.stderr)
         return 1
     if result is not None:
@@ -67,19 +69,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(lake: Lake, args: Namespace) -> dict:
-    """Build a whole lake from a snapshot, and reconcile it."""
-    run = run_lake(lake.spark, args.source, lake.folder, args.late_rate, strict=args.strict)
-    return run.report.summary() | {"reconciliation": _records(run.reconciliation)[0]}
+    """Build a whole lake from a snapshot or an archived feed, and reconcile it."""
+    run = run_lake(
+        lake.spark,
+        args.source,
+        lake.folder,
+        args.late_rate,
+        strict=args.strict,
+        span=args.span,
+        feed_folder=args.feed,
+        check_rebuild=args.check_rebuild,
+    )
+    return run.report.details() | {"reconciliation": _records(run.reconciliation)[0]}
 
 
 def _load(lake: Lake, args: Namespace) -> dict:
     """Take landed days into bronze and silver."""
-    return load_days(lake, args.days or None, batch_days=args.batch_days).summary()
+    return load_days(lake, args.days or None, batch_days=args.batch_days).details()
 
 
 def _catch_up(lake: Lake, _: Namespace) -> dict:
     """Take all newly landed files into bronze and silver as a stream."""
-    return catch_up(lake).summary()
+    return catch_up(lake).details()
 
 
 def _follow(lake: Lake, args: Namespace) -> None:
@@ -119,9 +130,33 @@ def _repair(lake: Lake, args: Namespace) -> dict:
     return dict(repairs.groupBy("action").count().collect())
 
 
-def _sql(lake: Lake, args: Namespace) -> None:
-    """Show the result of a SQL statement over the silver.* and gold.* views."""
-    run_sql(lake, args.statement).show(args.rows, truncate=False)
+def _recover(lake: Lake, _: Namespace) -> dict:
+    """Restore the silver partitions that a crash left lost or incomplete."""
+    restored = recover(lake)
+    if remaining := find_damage(lake):
+        raise TableDamaged(f"restored {restored}; other tables are still damaged: {remaining}")
+    return {"restored": restored}
+
+
+def _withdraw(lake: Lake, args: Namespace) -> dict:
+    """Take one day's drop back out of silver and gold."""
+    return dict(withdraw_drop(lake, args.day).groupBy("action").count().collect())
+
+
+def _erase(lake: Lake, args: Namespace) -> list[dict]:
+    """Erase customers from bronze and silver, keeping their orders as anonymous sales."""
+    return _records(erase_customers(lake, lake.spark.read.parquet(args.ids).select("customer_id")))
+
+
+def _sql(lake: Lake, args: Namespace) -> dict | None:
+    """Show the result of a SQL statement over the silver.* and gold.* views, or publish it."""
+    if args.publish_as:
+        return {"rows": publish_statement(lake, args.publish_as, args.statement, *args.databases)}
+    return run_sql(lake, args.statement, *args.databases).show(args.rows, truncate=False)
+
+
+def _span(text: str) -> Span:
+    return MONTH if text == MONTH else int(text)
 
 
 def _records(report: DataFrame) -> list[dict]:
@@ -134,18 +169,21 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, job: Callable, source: bool = False, rules: bool = False) -> ArgumentParser:
         command = jobs.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, rules="by-month", screen=False)
+        command.set_defaults(job=job, rules=None, screen=False)
         command.add_argument("--lake", required=True, help="the lake's folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
         if source:
             command.add_argument("--source", required=True, help="the snapshot's folder")
         if rules:
-            command.add_argument("--rules", choices=_RULES, help="which row of a key silver keeps")
+            command.add_argument("--rules", choices=_RULES, help="by default the lake's own")
             command.add_argument("--screen", action="store_true", help="leave bad orders in bronze")
         return command
 
     run = add("run", _run, source=True)
     run.add_argument("--late-rate", type=float, default=DEFAULT_LATE_RATE)
+    run.add_argument("--span", type=_span, help="the days in a batch, or 'month'; by default all")
+    run.add_argument("--feed", help="an archived feed to land instead of the snapshot's history")
+    run.add_argument("--check-rebuild", action="store_true", help="compare gold with a rebuild")
     load = add("load", _load, rules=True)
     load.add_argument("days", nargs="*", type=date.fromisoformat, help="by default all landed days")
     load.add_argument("--batch-days", type=int, help="the most days to merge at once")
@@ -158,7 +196,12 @@ def _parser() -> ArgumentParser:
     for checked in (run, add("reconcile", _reconcile, source=True)):
         checked.add_argument("--strict", action="store_true", help="fail on a mismatch")
     add("repair", _repair, source=True)
+    add("recover", _recover)
+    add("withdraw", _withdraw).add_argument("day", type=date.fromisoformat)
+    add("erase", _erase).add_argument("--ids", required=True, help="Parquet with a customer_id")
     sql = add("sql", _sql)
     sql.add_argument("statement")
+    sql.add_argument("--publish-as", metavar="NAME", help="the gold table to store the result as")
+    sql.add_argument("--databases", nargs=2, default=["silver", "gold"], help="where the views go")
     sql.add_argument("--rows", type=int, default=40, help="how many rows to show")
     return parser

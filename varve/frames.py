@@ -9,10 +9,13 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_NAMES = 500_000
 
+_INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -31,6 +34,31 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def merged_type(old: T.DataType, new: T.DataType, name: str = "the table") -> T.DataType:
+    """A type under which Parquet files of either type can be read. New fields come last.
+
+    Raises:
+        TypeError: if there is none.
+    """
+    match old, new:
+        case T.StructType(), T.StructType():
+            fields = {field.name.lower(): field for field in old.toNullable()}
+            for field in new.toNullable():
+                known = fields.setdefault(field.name.lower(), field)
+                known.dataType = merged_type(known.dataType, field.dataType, field.name)
+            return T.StructType([T.StructField(f.name, f.dataType) for f in fields.values()])
+        case T.ArrayType(), T.ArrayType():
+            return T.ArrayType(merged_type(old.elementType, new.elementType, name))
+        case T.MapType(), T.MapType():
+            keys = merged_type(old.keyType, new.keyType, name)
+            return T.MapType(keys, merged_type(old.valueType, new.valueType, name))
+        case T.IntegralType(), T.IntegralType():
+            return max(old, new, key=_INTEGERS.index)
+    if old != new:
+        raise TypeError(f"{name} is stored as {old.simpleString()}, not {new.simpleString()}")
+    return old
+
+
 def broadcast_if_few(names: DataFrame, count: int) -> DataFrame:
     """Mark a table of short names, of which there are ``count``, for broadcast if that is safe."""
     return F.broadcast(names) if count <= MAX_BROADCAST_NAMES else names

@@ -2,40 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.lineage import BATCH_ID, INGESTED_AT
 from varve.session import concurrently, configure
-from varve.shop import ENTITIES
-from varve.sources.bronze import Bronze
+from varve.shop import ENTITIES, GOLD_TABLES
+from varve.sources.bronze import Bronze, Intake
+from varve.sources.exclusions import Exclusions
 from varve.sources.filesystem import FileSystem
 from varve.sources.journal import Journal
 from varve.sources.landing import LandingZone
 from varve.sources.ledger import Ledger
-from varve.sources.table import Table
+from varve.sources.note import Note
+from varve.sources.table import RECEIPT, Table
 from varve.spec import Entity, GoldTable
 
 
+class RulesChanged(RuntimeError):
+    """Silver was merged under other rules than those now given."""
+
+
 class Lake:
-    """The tables under a lake folder. It keeps no state of its own: all progress is stored."""
+    """The tables under a lake folder. It keeps no state of its own: all progress is stored.
+
+    Args:
+        entities: By default those of the shop, under the rules that the lake was last loaded with.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES):
+    def __init__(self, spark: SparkSession, folder: str, entities: Sequence[Entity] | None = None):
         self.spark = configure(spark)
-        self.folder = FileSystem(spark, str(folder)).absolute(str(folder))
-        self.entities = {entity.name: entity for entity in entities}
+        self._files = FileSystem(spark, str(folder))
+        self.folder = self._files.absolute(str(folder))
+        self.entities = {entity.name: entity for entity in entities or self._remembered_entities()}
         self.landing = LandingZone(spark, f"{self.folder}/landing")
         self.ledger = Ledger(spark, f"{self.folder}/journal/ledger")
+        self.exclusions = Exclusions(spark, f"{self.folder}/journal")
 
     def exists(self) -> bool:
         """Whether the lake's folder is there."""
-        return FileSystem(self.spark, self.folder).exists(self.folder)
+        return self._files.exists(self.folder)
+
+    def keep_rules(self, rebuilt: bool = False) -> None:
+        """Store how the entities are merged and screened, for whoever opens the lake next.
+
+        Raises:
+            RulesChanged: if they are merged differently than before, unless silver was ``rebuilt``.
+        """
+        with self.note("rules").edited() as stored:
+            for name, entity in self.entities.items():
+                merging = {"version": list(entity.version), "follow_moves": entity.follow_moves}
+                earlier = {setting: stored.get(name, merging)[setting] for setting in merging}
+                if earlier != merging and not rebuilt:
+                    raise RulesChanged(f"{name} were merged with {earlier}; rebuild to change that")
+                stored[name] = merging | {"fault": entity.fault}
 
     def bronze(self, name: str) -> Bronze:
         """An entity's landed rows with their lineage."""
-        daily, compacted = f"{self.folder}/bronze/{name}", f"{self.folder}/bronze_compacted/{name}"
-        return Bronze(self.spark, self.entities[name], daily, compacted)
+        return Bronze(self.spark, self.entities[name], self.folder)
 
     def silver(self, name: str) -> Table:
         """An entity's current records."""
@@ -49,6 +77,24 @@ class Lake:
         path = f"{self.folder}/gold/{table.name}"
         return Table(self.spark, path, table.schema, table.partitioning, table.sort_by)
 
+    def gold_tables(self) -> dict[str, Table | None]:
+        """Whatever is stored in gold, by name. A plain Parquet folder has no ``Table``."""
+        folder, known = f"{self.folder}/gold", {table.name: table for table in GOLD_TABLES}
+        names = sorted(set(map(dirname, self._files.find(folder, f"*/{{[!_.],{RECEIPT}}}*"))))
+        found = {name: Table.open(self.spark, f"{folder}/{name}") for name in names}
+        return found | {name: self.gold(known[name]) for name in known if found.get(name)}
+
+    def tables(self) -> dict[str, Table]:
+        """Every table that has been written, stream state included, by its path in the lake."""
+        patterns = (f"*/*/{RECEIPT}*", f"streams/*/*/{RECEIPT}*")
+        paths = {dirname(at) for each in patterns for at in self._files.find(self.folder, each)}
+        opened = {path: Table.open(self.spark, f"{self.folder}/{path}") for path in sorted(paths)}
+        return {path: table for path, table in opened.items() if table}
+
+    def note(self, name: str) -> Note:
+        """Where a job keeps its progress."""
+        return Note(self._files, f"{self.folder}/journal/{name}")
+
     def journal(self, name: str, schema: str) -> Journal:
         """The record that a job keeps of its runs."""
         return Journal(self.spark, f"{self.folder}/journal/{name}", schema)
@@ -61,6 +107,21 @@ class Lake:
         """The log of every entity, by name."""
         return concurrently(self.spark, self.log, self.entities)
 
+    def history(self, name: str, days: Collection[date] | None = None) -> DataFrame:
+        """Payload and lineage of the given arrival days, by default all, as silver takes them.
+
+        Faulty rows, and drops that were rejected or withdrawn, are left out.
+        """
+        bronze = self.bronze(name)
+        rows = bronze.read() if days is None else bronze.read_days(days)
+        return self.exclusions.admitted(self.entities[name], rows).drop(*Intake._fields)
+
     def current(self, name: str) -> DataFrame:
         """The rows of an entity's silver table."""
         return self.silver(name).read()
+
+    def _remembered_entities(self) -> list[Entity]:
+        stored = self.note("rules").read()
+        for rules in stored.values():
+            rules["version"] = tuple(rules["version"])
+        return [replace(entity, **stored.get(entity.name, {})) for entity in ENTITIES]

@@ -6,11 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from varve.frames import small_frame
+from varve.sources.note import Note
 from varve.sources.table import Table
 
-_PROGRESS_SCHEMA = "partition_name string, stamp string"
-
 
 class Derivation:
     """A table whose partitions are each computed from the sources' partitions of the same name.
@@ -22,7 +20,7 @@ class Derivation:
         target: The derived table.
         sources: The tables it is computed from.
         compute: Takes one DataFrame per source and returns the target's rows.
-        progress_path: Where the note is kept.
+        progress: Where the note is kept.
     """
 
     def __init__(
@@ -30,26 +28,32 @@ class Derivation:
         target: Table,
         sources: Sequence[Table],
         compute: Callable[..., DataFrame],
-        progress_path: str,
+        progress: Note,
     ):
         self.target = target
         self._sources = sources
         self._compute = compute
-        self._progress = Table(target.spark, progress_path, _PROGRESS_SCHEMA)
+        self._progress = progress
 
     def stale(self) -> list[str]:
         """The partitions that a refresh would recompute."""
-        noted = dict(self._progress.rows().collect())
-        return sorted(name for name, stamp in self._stamps().items() if noted.get(name) != stamp)
+        noted = self._progress.read()
+        changed = {name for name, stamp in self._stamps().items() if noted.get(name) != stamp}
+        return sorted(changed.union(self.target.damaged()))
 
     def refresh(self) -> list[str]:
-        """Recompute the stale partitions, and return their names."""
+        """Recompute the stale partitions, and return their names.
+
+        Raises:
+            TableDamaged: if a source has a lost or incomplete partition.
+        """
+        for source in self._sources:
+            source.verify()
         stale = self.stale()
         if stale:
             rows = self._compute(*(source.read(stale) for source in self._sources))
             self.target.replace(rows, stale)
-            note = small_frame(self.target.spark, list(self._stamps().items()), _PROGRESS_SCHEMA)
-            self._progress.replace(note.coalesce(1))
+            self._progress.write(self._stamps())
         return stale
 
     def _stamps(self) -> dict[str, str]:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.frames import cached, union_all
 from varve.functions.hashing import row_hash
 from varve.functions.lineage import LINEAGE
+from varve.operators.key_filter import narrowed_to
 from varve.operators.rewrite import INCOMING, ORIGIN, REMOVAL, rewrite_partitions, with_origin
 from varve.operators.versions import latest
 from varve.sources.table import Table
@@ -20,24 +21,38 @@ class BatchRejected(ValueError):
     """A batch has rows that cannot be placed in the table. Nothing of it was written."""
 
 
-def merge(table: Table, batch: DataFrame, rule: MergeRule) -> dict[str, int]:
+def merge(
+    table: Table, batch: DataFrame, rule: MergeRule, counts: Mapping[str, int] | None = None
+) -> dict[str, int]:
     """Upsert a batch, and return the rows that it brought to each partition it rewrote.
 
     Batches may come in any order and more than once. Columns are matched by name, and a column
     that the winning row lacks is null.
 
+    Args:
+        counts: The batch's rows per partition, if the caller has counted and checked them already.
+
     Raises:
         BatchRejected: if a row has a null key or belongs to no partition.
+        TableDamaged: if any partition of the table is lost or incomplete.
     """
+    table.verify()
     batch = table.with_partition(batch)
     if rule.follow_moves:
-        return _apply(table, _contest(table, best_rows(batch, rule), rule), rule.key)
-    touched = _touched_partitions(table, batch, rule.key)
+        return _apply(table, _contest(table, batch, rule), rule.key)
+    touched = _touched_partitions(table, batch, rule.key) if counts is None else dict(counts)
     offered = best_rows(batch, rule, within=[table.partition_column])
     rewrite_partitions(table, with_origin(offered, INCOMING), touched, rule.key, rule.version)
     return touched
 
 
+def missing_part(table: Table, key: Sequence[str]) -> Column:
+    """What a row with its partition lacks to be placed in a table; null if it lacks nothing."""
+    column, source = table.partition_column, table.partitioning.source
+    names = {**{part: part for part in key}, column: f"{column} ({source})" if source else column}
+    return F.coalesce(*(F.when(F.isnull(part), name) for part, name in names.items()))
+
+
 def best_rows(rows: DataFrame, rule: MergeRule, within: Sequence[str] = ()) -> DataFrame:
     """The row that a rule prefers for each key, without the tiebreak columns.
 
@@ -58,6 +73,7 @@ def apply_changes(
     ``removals`` has the key and the partition column. An upsert beats a removal of the same row.
     Returns the number of changes in each partition that was rewritten.
     """
+    table.verify()
     changes = [with_origin(table.with_partition(upserts), INCOMING), with_origin(removals, REMOVAL)]
     return _apply(table, union_all(changes), key)
 
@@ -69,16 +85,18 @@ def _apply(table: Table, changes: DataFrame, key: Sequence[str]) -> dict[str, in
     return touched
 
 
-def _contest(table: Table, offered: DataFrame, rule: MergeRule) -> DataFrame:
-    """The offered rows that beat what is stored anywhere, and removals for those that move.
+def _contest(table: Table, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """The batch's rows that beat what is stored anywhere, and removals for those that move.
 
-    Only key and version are read from the table, so finding a key's partition is a narrow scan.
+    Only key and version are read from the table, and only the batch's own keys leave that scan.
     """
+    offered = best_rows(batch, rule)
     if not table.partitions():
         return with_origin(offered, INCOMING)
     version = F.struct(*(F.expr(expression) for expression in rule.version or rule.key))
     partition = F.col(table.partition_column)
     held = table.read().select(*rule.key, version.alias("_held"), partition.alias("_held_in"))
+    held = narrowed_to(held, batch.select(*rule.key))
     # A merge that stopped halfway may have left a key in two partitions.
     best_held = F.max("_held").over(Window.partitionBy(*rule.key))
     met = offered.join(held, list(rule.key), "left").withColumn("_held", best_held)
@@ -93,10 +111,8 @@ def _contest(table: Table, offered: DataFrame, rule: MergeRule) -> DataFrame:
 
 def _touched_partitions(table: Table, rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
     """Rows per partition, from the same pass that checks that every row can be placed."""
-    required = [*key, table.partition_column]
-    nulls = F.array(*(F.count_if(F.isnull(column)) for column in required))
-    profile = rows.groupBy(table.partition_column).agg(F.count("*"), nulls).collect()
-    for at, column in enumerate(required):
-        if missing := sum(null_counts[at] for _, _, null_counts in profile):
-            raise BatchRejected(f"{missing} rows for {table.path} have no {column}")
-    return {partition: count for partition, count, _ in sorted(profile)}
+    profile = rows.groupBy(table.partition_column, missing_part(table, key)).count().collect()
+    if faults := [(part, count) for _, part, count in profile if part]:
+        parts, count = " or ".join(sorted(dict(faults))), sum(count for _, count in faults)
+        raise BatchRejected(f"{count} rows for {table.path} have no {parts}")
+    return {partition: count for partition, _, count in sorted(profile)}

@@ -58,7 +58,10 @@ def build_landing(
     seed: int = DEFAULT_SEED,
     late_rate: float = DEFAULT_LATE_RATE,
 ) -> dict[str, int]:
-    """Cut a snapshot into the daily drops that would have led to it; count each entity's rows."""
+    """Cut a snapshot into the daily drops that would have led to it; count the rows landed.
+
+    Into a zone that was built from an older snapshot, only new and changed rows land.
+    """
     tables = concurrently(source.spark, source.table, [entity.name for entity in ENTITIES])
     customers = route_by_time(tables["customers"], "signup_at")
     routed = {
@@ -67,7 +70,8 @@ def build_landing(
         "customers": customers,
         "products": route_on_first_day(tables["products"], customers),
     }
-    return concurrently(source.spark, lambda name: landing.deliver(name, routed[name]), routed)
+    keys = {entity.name: entity.key for entity in ENTITIES} | {"orders": ("order_id", "status")}
+    return concurrently(source.spark, lambda n: landing.deliver(n, routed[n], keys[n]), routed)
 
 
 def unpack_logs(logs: Mapping[str, DataFrame], landing: LandingZone) -> None:

@@ -2,53 +2,159 @@
 
 from __future__ import annotations
 
+import re
+import threading
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 
 from varve.lake import Lake
+from varve.plans.superseded import superseded_rows
 from varve.session import concurrently
 from varve.shop import GOLD_TABLES
 from varve.sources.table import Table
 from varve.sources.workspace import work_folder
-from varve.spec import WHOLE
+from varve.spec import WHOLE, GoldTable
+
+# The property in which a view names its lake.
+_OWNER = "varve.lake"
+_CATALOG = threading.Lock()
+
+
+class NameTaken(RuntimeError):
+    """A view's name is in use for something that is not this lake's."""
 
 
-def run_sql(lake: Lake, statement: str) -> DataFrame:
-    """Answer any Spark SQL statement over the lake's silver and gold tables."""
-    register_views(lake)
-    return lake.spark.sql(statement)
+def run_sql(lake: Lake, statement: str, silver: str = "silver", gold: str = "gold") -> DataFrame:
+    """Answer any Spark SQL statement over the views of ``register_views``.
+
+    Views that are not registered exist only while Spark resolves the statement, so that one session
+    can query any number of lakes.
+    """
+    views = _definitions(lake, silver, gold)
+    return _resolve(lake, statement, views, afterwards=views)
 
 
 def register_views(lake: Lake, silver: str = "silver", gold: str = "gold") -> None:
-    """Create or replace a view per silver table and per stored gold table. Bronze gets none.
+    """Create or update a view per silver table, and per table found in gold. Bronze gets none.
 
     A view lists its table's files whenever it is used, so it follows later merges, and filters on
-    ``order_month`` prune folders. Register the views again to expose a newly added column.
+    ``order_month`` prune folders. Register the views again to expose a new column or table.
+
+    Args:
+        silver, gold: The databases. Lakes that share a metastore each need their own.
+
+    Raises:
+        NameTaken: rather than replace anything that does not belong to this lake.
     """
+    definitions = _definitions(lake, silver, gold)
+    with _CATALOG:
+        _own_views(lake, definitions)
+        _create(lake, definitions)
+
+
+def publish_statement(
+    lake: Lake, name: str, statement: str, silver: str = "silver", gold: str = "gold"
+) -> int:
+    """Store a statement's result as a gold table, replacing one of that name, and count its rows.
+
+    The statement sees each order and item once, even one that silver holds in two months. If it
+    fails, the earlier table stays as it was.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
+        raise ValueError(f"a table's name consists of letters, digits and underscores: {name!r}")
+    if name.lower() in (table.name for table in GOLD_TABLES):
+        raise ValueError(f"{name} is kept by one of the lake's own jobs")
+    views = _definitions(lake, silver, gold)
+    deduplicated = {
+        _view(silver, entity): _without(views[_view(silver, entity)], superseded_rows(lake, entity))
+        for entity in lake.entities
+    }
+    result = _resolve(lake, statement, views | deduplicated, afterwards=views)
+    table = lake.gold(GoldTable(name.lower(), result.schema.toNullable().toDDL()))
+    table.replace(result)
+    return table.read().count()
+
+
+def _resolve(
+    lake: Lake, statement: str, views: Mapping[str, str], afterwards: Mapping[str, str]
+) -> DataFrame:
+    """Resolve a statement. Then the views go, or if registered get their lasting definitions."""
+    with _CATALOG:
+        registered = _own_views(lake, views)
+        try:
+            _create(lake, views)
+            return lake.spark.sql(statement)
+        finally:
+            for view in views.keys() - registered:
+                lake.spark.sql(f"DROP VIEW IF EXISTS {view}")
+            changed = (view for view in registered if afterwards[view] != views[view])
+            _create(lake, {view: afterwards[view] for view in changed})
+
+
+def _own_views(lake: Lake, views: Iterable[str]) -> list[str]:
+    """Those of the views that exist, all of which must be this lake's."""
+    existing = [view for view in views if lake.spark.catalog.tableExists(view)]
+    for view in existing:
+        owner = dict(lake.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(_OWNER)
+        if owner != lake.folder:
+            raise NameTaken(f"{view} belongs to {owner or 'no lake'}; choose other database names")
+    return existing
+
+
+def _create(lake: Lake, definitions: Mapping[str, str]) -> None:
     spark = lake.spark
-    for database in (silver, gold):
+    for database in {view.partition(".")[0] for view in definitions}:
         if not spark.catalog.databaseExists(database):
             # Views keep no files. An empty location means dropping the database harms no table.
-            spark.sql(f"CREATE DATABASE `{database}` LOCATION '{work_folder(spark, 'views')}'")
-    selects = concurrently(spark, lambda name: _select(lake.silver(name)), lake.entities)
-    for name, select in selects.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{silver}`.`{name}` AS {select}")
-    for table in GOLD_TABLES:
-        view, stored = f"`{gold}`.`{table.name}`", lake.gold(table)
-        if stored.exists():
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(stored)}")
-        else:
-            spark.sql(f"DROP VIEW IF EXISTS {view}")
+            spark.sql(f"CREATE DATABASE {database} LOCATION {_text(work_folder(spark, 'views'))}")
+    owner = f"TBLPROPERTIES ({_text(_OWNER)} = {_text(lake.folder)})"
+    for view, select in definitions.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {view} {owner} AS {select}")
+
+
+def _definitions(lake: Lake, silver: str, gold: str) -> dict[str, str]:
+    """The SELECT statement of each view, by its quoted name."""
+    selects = concurrently(lake.spark, lambda name: _select(lake.silver(name)), lake.entities)
+    views = {_view(silver, name): select for name, select in selects.items()}
+    for name, table in lake.gold_tables().items():
+        plain_files = _files(f"{lake.folder}/gold/{name}")
+        views[_view(gold, name)] = _select(table) if table else f"SELECT * FROM {plain_files}"
+    return views
+
+
+def _without(select: str, listed: Table) -> str:
+    if not listed.partitions():
+        return select
+    same = " AND ".join(f"a.{name} = b.{name}" for name in map(_name, listed.schema.names))
+    return f"SELECT * FROM ({select}) a LEFT ANTI JOIN ({_select(listed)}) b ON {same}"
 
 
 def _select(table: Table) -> str:
+    stored = table.read().drop(WHOLE.column) if table.evolves else table.rows()
     if not table.partitions():
-        empty = table.read() if table.evolves and table.partitioning is not WHOLE else table.rows()
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in empty.dtypes)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_name(name)}" for name, kind in stored.dtypes)
         return f"SELECT {nulls} WHERE false"
-    files = f"parquet.`{table.path.replace('`', '``')}`"
     if not table.evolves:
-        return f"SELECT {', '.join(f'`{name}`' for name in table.schema.names)} FROM {files}"
+        return f"SELECT {', '.join(map(_name, stored.columns))} FROM {_files(table.path)}"
     columns = f"* EXCEPT ({WHOLE.column})" if table.partitioning is WHOLE else "*"
     # Merging schemas opens every file for every statement, so only a table that drifted gets it.
-    has_drifted = table.spark.read.parquet(table.path).schema != table.read().schema
-    return f"SELECT {columns} FROM {files} WITH (mergeSchema = {has_drifted})"
+    has_drifted = table.spark.read.parquet(table.path).drop(WHOLE.column).dtypes != stored.dtypes
+    return f"SELECT {columns} FROM {_files(table.path)} WITH (mergeSchema = {has_drifted})"
+
+
+def _view(database: str, table: str) -> str:
+    """A catalog allows fewer characters in a name than a folder does."""
+    return f"{_name(database)}.{_name(re.sub('[^A-Za-z0-9]', '_', table))}"
+
+
+def _files(path: str) -> str:
+    return f"parquet.{_name(path)}"
+
+
+def _name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

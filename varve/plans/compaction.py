@@ -41,14 +41,14 @@ def compact(
         ``source_files`` in its lineage, ``files_before`` and ``files_after``.
 
     Raises:
-        CompactionError: if a month's rows, amount or source files did not survive.
+        CompactionError: if a month's rows, amount or source files did not survive. Readers then
+            go on using the daily files.
     """
     bronze, entity = lake.bronze(name), lake.entities[name]
     months = bronze.uncompacted_months() if months is None else months
     rows = bronze.compacted.with_partition(bronze.read(months))
     expected, files_before = _month_totals(rows, entity), _files_per_month(rows)
     sizes = bronze.month_sizes(months)
-    first_copies = set(months).difference(bronze.compacted.partitions())
 
     def rewrite(month: str) -> None:
         full_files = max(sizes[month] / file_bytes, expected[month][0] / FILE_ROWS)
@@ -59,9 +59,8 @@ def compact(
     copy = bronze.compacted.read(months)
     found, files_after = _month_totals(copy, entity), _files_per_month(copy)
     if found != expected:
-        # An empty copy makes readers turn to the daily files again.
-        bronze.compacted.replace(copy.limit(0), first_copies)
         raise CompactionError(f"{bronze.compacted.path} holds {found} instead of {expected}")
+    bronze.note_compacted(found)
     report = [(month, *found[month], files_before[month], files_after[month]) for month in found]
     return small_frame(lake.spark, sorted(report), _REPORT_SCHEMA)
 

@@ -1,19 +1,26 @@
-"""The whole lake from one call: snapshot, landing, bronze, silver, gold and reconciliation."""
+"""The whole lake from one call: landing, bronze, silver, gold and reconciliation."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from datetime import date
+from itertools import batched, groupby
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.lake import Lake
-from varve.plans.bootstrap import DEFAULT_LATE_RATE, DEFAULT_SEED, build_landing
-from varve.plans.load import RunReport, load_days
-from varve.plans.publish import publish_gold
-from varve.plans.reconcile import reconcile
+from varve.plans.bootstrap import DEFAULT_LATE_RATE, DEFAULT_SEED, build_landing, unpack_logs
+from varve.plans.load import RunReport, load_into
+from varve.plans.publish import gold_totals, publish_gold
+from varve.plans.reconcile import check_gold_against_rebuild, reconcile
 from varve.shop import SNAPSHOT_ENTITIES
+from varve.sources.feed import Feed
 from varve.sources.snapshot import Snapshot
 
+MONTH = "month"
+Span = int | Literal["month"] | None
+
 
 class FullRun(NamedTuple):
     """What a full run did and how long each stage took, and the one-row reconciliation."""
@@ -29,17 +36,52 @@ def run_lake(
     late_rate: float = DEFAULT_LATE_RATE,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
+    span: Span = None,
+    feed_folder: str | None = None,
+    check_rebuild: bool = False,
 ) -> FullRun:
-    """Build a lake from a snapshot and check it against that snapshot.
+    """Build a lake batch by batch, publishing gold after each, and check it against a snapshot.
+
+    Every stage can be repeated, so a run that stopped is completed by starting it again. The report
+    has a part for each batch, with the totals of gold after it among its findings.
 
-    Every stage can be repeated, so a run that stopped is completed by starting it again.
+    Args:
+        span: How many arrival days make a batch, or ``"month"``. By default all go together.
+        feed_folder: An archived feed to land. By default the drops are derived from the snapshot,
+            with ``late_rate`` and ``seed``.
+        check_rebuild: Whether to compare gold with that of a full rebuild as well.
 
     Raises:
-        ReconciliationError: on a mismatch, but only if ``strict``.
+        ReconciliationError: if gold differs from the rebuild, or, if ``strict``, from the snapshot.
+        BatchRejected: after the last batch, if a drop had to be left out.
     """
-    source, lake = Snapshot(spark, source_folder), Lake(spark, lake_folder, SNAPSHOT_ENTITIES)
-    build_landing(source, lake.landing, seed, late_rate)
-    report = load_days(lake)
-    with report.timing("gold"):
-        publish_gold(lake)
+    source = Snapshot(spark, source_folder)
+    if feed_folder:
+        lake = Lake(spark, lake_folder)
+        unpack_logs(Feed(spark, feed_folder).logs(), lake.landing)
+    else:
+        lake = Lake(spark, lake_folder, SNAPSHOT_ENTITIES)
+        build_landing(source, lake.landing, seed, late_rate)
+
+    report, batches = RunReport(), _batches(lake.landing.days(lake.entities), span)
+    for days in batches:
+        part = RunReport()
+        load_into(part, lake, days)
+        if part.batches or days is batches[-1]:
+            with part.timing("gold"):
+                publish_gold(lake)
+            part.findings["gold"] = gold_totals(lake)
+        report.add(part)
+    report.raise_if_rejected()
+    if check_rebuild:
+        with report.timing("rebuild"):
+            report.findings["rebuilt"] = check_gold_against_rebuild(lake)
     return FullRun(report, reconcile(lake, source.table("orders"), strict))
+
+
+def _batches(days: Sequence[date], span: Span) -> list[Sequence[date]]:
+    if span is None or not days:
+        return [days]
+    if span == MONTH:
+        return [list(month) for _, month in groupby(days, lambda day: (day.year, day.month))]
+    return list(batched(days, span))

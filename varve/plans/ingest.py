@@ -2,96 +2,138 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from varve.frames import broadcast_if_few, small_frame, union_all
+from varve.frames import broadcast_if_few, cached, small_frame, union_all
 from varve.functions.lineage import ARRIVAL, source_file, with_lineage
 from varve.lake import Lake
+from varve.operators.batching import pack_days
 from varve.session import concurrently
 from varve.sources.checksums import file_checksums
 from varve.sources.table import gather_by_folder
 
-_FILES_SCHEMA = "entity string, arrival_day date, file_name string, source_file string, intake int"
+DEFAULT_BATCH_BYTES = 4 * 2**40
+# Spark holds the paths that it reads in memory, so a batch of several days has no more than this.
+BATCH_FILES = 200_000
+
+_ENTRY_SCHEMA = "source_file string, file_md5 string, entity string, arrival_day date, intake int"
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """What one ingest put into bronze: the days, and the files and rows of each entity."""
+    """What some ledger ``runs`` put into bronze: the drops, and each entity's files and rows."""
+
+    runs: tuple[int, ...] = ()
+    drops: frozenset[tuple[str, date]] = frozenset()
+    files: Counter[str] = field(default_factory=Counter)
+    rows: Counter[str] = field(default_factory=Counter)
 
-    days: frozenset[date] = frozenset()
-    files: Mapping[str, int] = field(default_factory=dict)
-    rows: Mapping[str, int] = field(default_factory=dict)
+    def __add__(self, other: Ingested) -> Ingested:
+        runs, drops = self.runs + other.runs, self.drops | other.drops
+        return Ingested(runs, drops, self.files + other.files, self.rows + other.rows)
 
 
 def ingest(lake: Lake, days: Collection[date] | None = None) -> Ingested:
     """Copy the given days' landed files that the ledger lacks into bronze, and record them."""
-    return ingest_files(lake, unseen_files(lake, days))
+    return sum((ingest_batch(lake, batch) for batch in plan_batches(lake, days)), Ingested())
 
 
-def unseen_files(lake: Lake, days: Collection[date] | None) -> list[Row]:
-    """The given days' landed files that the ledger lacks.
+def plan_batches(
+    lake: Lake,
+    days: Collection[date] | None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_days: int | None = None,
+) -> list[set[date]]:
+    """Cut the given days, by default all, into runs with a bounded amount of unseen files.
 
-    One row per file is no more than Spark itself holds in memory of the files it reads.
+    The files are added up per day in Spark, so no path is fetched.
     """
     wanted = None if days is None else {date.fromisoformat(str(day)) for day in days}
-    return lake.ledger.unseen(lake.landing.listing(lake.entities, wanted)).collect()
-
-
-def ingest_files(lake: Lake, files: Sequence[Row]) -> Ingested:
-    """Ingest some of the ``unseen_files``, which must include all those of their days."""
-
-    def read(name: str) -> DataFrame:
-        return lake.landing.read(name, [file.source_file for file in files if file.entity == name])
-
-    return _take_files(lake, files, read)
+    if wanted is not None and len(wanted) == 1:
+        return [wanted]
+    weight = F.greatest("file_bytes", F.lit(batch_bytes // BATCH_FILES))
+    plan = pack_days(_unseen_files(lake, wanted), "arrival_day", weight, batch_bytes, batch_days)
+    spans = (
+        {first + timedelta(step) for step in range((last - first).days + 1)}
+        for first, last in sorted(plan.select("first_day", "last_day").collect())
+    )
+    return [span if wanted is None else span & wanted for span in spans]
 
 
-def ingest_increment(lake: Lake, logs: Mapping[str, DataFrame]) -> Ingested:
-    """Like ``ingest``, for whole landed files that a stream has read already."""
-    days = dict(_files_of(logs).select("source_file", "arrival_day").collect())
-    files = [file for file in unseen_files(lake, days.values()) if file.source_file in days]
-    return _take_files(lake, files, logs.__getitem__)
+def ingest_batch(lake: Lake, days: Collection[date]) -> Ingested:
+    """Write the unseen files of a batch's days to bronze, then enter them in the ledger."""
+    files = _unseen_files(lake, days).collect()
+    if not files:
+        return Ingested()
+    ingested_at, by_entity = datetime.now(timezone.utc), defaultdict(list)
+    for file in files:
+        by_entity[file.entity].append(file)
+
+    def copy(name: str) -> int:
+        log = lake.landing.read(name, [file.source_file for file in by_entity[name]])
+        rows = with_lineage(log, name, ingested_at).withColumn("intake", _intake(by_entity[name]))
+        return _store(lake, name, rows)
+
+    sizes = {f"{lake.landing.path}/{file.source_file}": file.file_bytes for file in files}
+    hashing = file_checksums(lake.spark, sizes).collect
+    steps = [hashing, *(partial(copy, name) for name in by_entity)]
+    hashed, *row_counts = concurrently(lake.spark, lambda step: step(), steps).values()
+
+    md5 = {"/".join(path.split("/")[-3:]): checksum for path, checksum in hashed}
+    entries = [
+        (file.source_file, md5[file.source_file], file.entity, file.arrival_day, file.intake)
+        for file in files
+    ]
+    run = lake.ledger.enter(small_frame(lake.spark, entries, _ENTRY_SCHEMA), days)
+    drops = frozenset((file.entity, file.arrival_day) for file in files)
+    file_counts = Counter(file.entity for file in files)
+    return Ingested((run,), drops, file_counts, Counter(dict(zip(by_entity, row_counts))))
 
 
 def ingest_archive(lake: Lake, logs: Mapping[str, DataFrame]) -> Ingested:
     """Like ``ingest``, straight from archived logs. Their files are gone, and get no checksum."""
-    files = lake.ledger.unseen(_files_of(logs).withColumn("file_bytes", F.lit(None))).collect()
-    return _take_files(lake, files, lambda name: gather_by_folder(logs[name], "arrival_day"))
-
-
-def _files_of(logs: Mapping[str, DataFrame]) -> DataFrame:
     named = (log.select(F.lit(name).alias("entity"), *ARRIVAL) for name, log in logs.items())
-    return union_all(named).distinct().withColumn("source_file", source_file(F.col("entity")))
-
-
-def _take_files(lake: Lake, files: Sequence[Row], read: Callable[[str], DataFrame]) -> Ingested:
-    """Write the rows of the given unseen files to bronze, then enter the files in the ledger."""
-    if not files:
-        return Ingested()
-    ingested_at = datetime.now(timezone.utc)
-    described = [(f.entity, f.arrival_day, f.file_name, f.source_file, f.intake) for f in files]
-    entries = small_frame(lake.spark, described, _FILES_SCHEMA)
-
-    def write(name: str) -> int:
-        intakes = entries.where(F.col("entity") == name).select(*ARRIVAL, "intake")
-        lineage = broadcast_if_few(with_lineage(intakes, name, ingested_at), len(files))
-        rows = read(name).join(lineage, list(ARRIVAL))
-        rows = rows.withColumnRenamed("arrival_day", "ingest_day").drop("file_name")
-        return lake.bronze(name).write(rows)
-
-    file_counts = Counter(file.entity for file in files)
-    row_counts = concurrently(lake.spark, write, file_counts)
-
-    root = f"{lake.landing.path}/"
-    sizes = {root + f.source_file: f.file_bytes for f in files if f.file_bytes is not None}
-    entries = entries.withColumns(
-        {"path": F.concat(F.lit(root), "source_file"), "inherited": F.lit(False)}
-    )
-    lake.ledger.append(entries.join(file_checksums(lake.spark, sizes), "path", "left"))
-    return Ingested(frozenset(file.arrival_day for file in files), dict(file_counts), row_counts)
+    archived = union_all(named).distinct().withColumn("source_file", source_file(F.col("entity")))
+    ingested_at, file_counts = datetime.now(timezone.utc), Counter()
+
+    def copy(name: str) -> int:
+        intakes = files.where(F.col("entity") == name).select(*ARRIVAL, "intake")
+        lineage = broadcast_if_few(with_lineage(intakes, name, ingested_at), file_counts[name])
+        log = gather_by_folder(logs[name], "arrival_day")
+        return _store(lake, name, log.join(lineage, list(ARRIVAL)))
+
+    with cached(lake.ledger.unseen(archived)) as files:
+        drops = files.groupBy("entity", "arrival_day").count().collect()
+        if not drops:
+            return Ingested()
+        for name, _, count in drops:
+            file_counts[name] += count
+        row_counts = Counter(concurrently(lake.spark, copy, file_counts))
+        entries = files.withColumn("file_md5", F.lit(None).cast("string"))
+        run = lake.ledger.enter(entries, [drop.arrival_day for drop in drops])
+    return Ingested((run,), frozenset(drop[:2] for drop in drops), file_counts, row_counts)
+
+
+def _unseen_files(lake: Lake, days: Collection[date] | None) -> DataFrame:
+    return lake.ledger.unseen(lake.landing.listing(lake.entities, days), days)
+
+
+def _intake(files: Collection[Row]) -> Column:
+    """The intake of each row's day. All but the days that got further files are in their first."""
+    later = {file.arrival_day: file.intake for file in files if file.intake}
+    if not later:
+        return F.lit(0)
+    by_day = F.map_from_arrays(F.lit(list(later)), F.lit(list(later.values())))
+    return F.zeroifnull(by_day[F.col("arrival_day")])
+
+
+def _store(lake: Lake, name: str, log: DataFrame) -> int:
+    rows = log.withColumnRenamed("arrival_day", "ingest_day").drop("file_name")
+    return lake.bronze(name).write(lake.exclusions.anonymised(lake.entities[name], rows))

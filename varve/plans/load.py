@@ -5,53 +5,78 @@ A batch takes four steps, and a run may stop after any of them:
 1. The files that the ledger lacks are written to bronze. A retry writes the same folders again.
 2. They are entered in the ledger under a new run number. From here on they count as ingested.
 3. The drops of all ledger runs not yet merged are upserted into silver, which is repeatable.
-4. The merge journal notes the last of those runs.
+4. The last of those runs is noted as merged.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.frames import small_frame, union_all
+from varve.frames import union_all
 from varve.lake import Lake
-from varve.operators.batching import pack_days
-from varve.operators.merge import merge
-from varve.plans.ingest import Ingested, ingest_files, unseen_files
+from varve.operators.merge import BatchRejected, merge, missing_part
+from varve.plans.ingest import DEFAULT_BATCH_BYTES, Ingested, ingest_batch, plan_batches
+from varve.plans.recovery import restore_silver
 from varve.session import concurrently
-from varve.sources.journal import Journal
-
-DEFAULT_BATCH_BYTES = 4 * 2**40
+from varve.sources.exclusions import Rejection
 
 _logger = logging.getLogger(__name__)
 
 
 @dataclass
 class RunReport:
-    """What a run did, over all its batches."""
+    """What a run did. ``parts`` has a report like this for each of its batches.
+
+    Attributes:
+        rows_merged: The rows offered to each rewritten partition, by entity and partition.
+        rejections: Why drops were left in bronze.
+        findings: What the steps after the load had to tell, such as the totals of gold.
+    """
 
     days: set[date] = field(default_factory=set)
     batches: int = 0
     files: int = 0
     bronze_rows: int = 0
     partitions_written: int = 0
-    rows_merged: dict[tuple[str, str], int] = field(default_factory=dict)
-    seconds: dict[str, float] = field(default_factory=lambda: {"bronze": 0.0, "silver": 0.0})
+    rows_merged: Counter[tuple[str, str]] = field(default_factory=Counter)
+    rejections: list[str] = field(default_factory=list)
+    seconds: Counter[str] = field(default_factory=lambda: Counter(bronze=0.0, silver=0.0))
+    findings: dict = field(default_factory=dict)
+    parts: list[RunReport] = field(default_factory=list)
 
     @contextmanager
     def timing(self, stage: str) -> Iterator[None]:
         """Add the duration of a block to a stage."""
         started = time.perf_counter()
         yield
-        self.seconds[stage] = self.seconds.get(stage, 0.0) + time.perf_counter() - started
+        self.seconds[stage] += time.perf_counter() - started
+
+    def add(self, part: RunReport) -> None:
+        """Count a batch in. One that had nothing to do is not listed."""
+        self.days |= part.days
+        self.batches += part.batches
+        self.files += part.files
+        self.bronze_rows += part.bronze_rows
+        self.partitions_written += part.partitions_written
+        self.rows_merged.update(part.rows_merged)
+        self.rejections += part.rejections
+        self.seconds.update(part.seconds)
+        if part.batches:
+            self.parts.append(part)
+
+    def raise_if_rejected(self) -> None:
+        """Fail a run that has done all it could, but had to leave drops out."""
+        if self.rejections:
+            raise BatchRejected("\n".join([*self.rejections, "All other drops were merged."]))
 
     def summary(self) -> dict:
         """The report's headline figures, ready to be logged as JSON."""
@@ -62,8 +87,14 @@ class RunReport:
             "bronze_rows": self.bronze_rows,
             "partitions_written": self.partitions_written,
             "seconds": {stage: round(spent, 2) for stage, spent in self.seconds.items()},
+            **self.findings,
         }
 
+    def details(self) -> dict:
+        """The summary, followed by that of each batch."""
+        parts = [{"from": min(part.days, default=None), **part.summary()} for part in self.parts]
+        return {**self.summary(), "per_batch": parts}
+
 
 def load_day(lake: Lake, day: date) -> RunReport:
     """The daily job: take one day's drop into bronze and silver. Running it again does nothing."""
@@ -81,96 +112,122 @@ def load_days(
     Days go together in batches of at most ``batch_bytes`` of new files and ``batch_days`` days, so
     that a month is rewritten once per batch and not once per day. Whatever an earlier run left
     unfinished is completed too.
+
+    Raises:
+        BatchRejected: after the last batch, if a drop had a row without a key or a partition. That
+            drop stays in bronze and holds up no other, now or later.
     """
     report = RunReport()
-    with report.timing("bronze"):
-        batches = _plan_batches(lake, unseen_files(lake, days), batch_bytes, batch_days)
-    for files in batches:
-        load_batch(lake, partial(ingest_files, lake, files), report)
+    load_into(report, lake, days, batch_bytes, batch_days)
+    report.raise_if_rejected()
     return report
 
 
-def load_batch(lake: Lake, take: Callable[[], Ingested], report: RunReport) -> None:
-    """Run an ingest and the merge after it, and add both to a report."""
+def load_into(
+    report: RunReport,
+    lake: Lake,
+    days: Collection[date] | None,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_days: int | None = None,
+) -> None:
+    """Like ``load_days``, as part of a longer run: rejections are only added to its report."""
     with report.timing("bronze"):
-        ingested = take()
-    with report.timing("silver"):
-        merged = merge_pending(lake)
-    report.days |= ingested.days
-    report.batches += bool(merged)
-    report.files += sum(ingested.files.values())
-    report.bronze_rows += sum(ingested.rows.values())
-    for name, partitions in merged.items():
-        report.partitions_written += len(partitions)
-        for partition, rows in partitions.items():
-            earlier = report.rows_merged.get((name, partition), 0)
-            report.rows_merged[name, partition] = earlier + rows
-    _logger.info("loaded into %s so far: %s", lake.folder, report.summary())
+        batches = plan_batches(lake, days, batch_bytes, batch_days)
+    # Even with nothing new there is one batch, which finishes a stopped run.
+    for batch in batches or [set()]:
+        started = time.perf_counter()
+        ingested = ingest_batch(lake, batch)
+        bronze_seconds = time.perf_counter() - started
+        part = merge_pending(lake, ingested)
+        part.days = {day for _, day in ingested.drops}
+        part.files, part.bronze_rows = ingested.files.total(), ingested.rows.total()
+        part.seconds["bronze"] = bronze_seconds
+        report.add(part)
+        _logger.info("loaded a batch into %s: %s", lake.folder, part.summary())
 
 
-def merge_pending(lake: Lake) -> dict[str, dict[str, int]]:
-    """Upsert into silver what was ingested but not yet merged.
+def merge_pending(lake: Lake, ingested: Ingested = Ingested()) -> RunReport:
+    """Upsert into silver what was ingested but not yet merged, restoring damaged partitions first.
 
     A drop is always offered whole, with the files it had before. The last file of a day thus wins
-    in whatever order the files came, though silver keeps no file names.
+    in whatever order the files came, though silver keeps no file names. A rejected drop is offered
+    again once its entity is screened differently.
 
-    Returns:
-        For each entity, the rows offered to each partition that was rewritten.
+    Args:
+        ingested: What has just been ingested. If nothing else is pending, the ledger is not read.
     """
-    journal = merge_journal(lake)
-    merged_run, ingested_run = journal.last_run(), lake.ledger.last_run()
-    if merged_run == ingested_run:
-        return {}
-    entries = lake.ledger.read(after_run=merged_run).where("NOT inherited")
-    days = dict(entries.groupBy("entity").agg(F.collect_set("arrival_day")).collect())
-    expected = dict(journal.read(after_run=merged_run - 1).select("entity", "stored").collect())
-
-    def merge_drops(name: str) -> dict[str, int]:
-        batch = lake.bronze(name).batch(set(days[name]))
-        batch = _with_lost_partitions(lake, name, batch, expected.get(name, ()))
-        return merge(lake.silver(name), batch, lake.entities[name].merge_rule)
-
-    written = concurrently(lake.spark, merge_drops, sorted(days))
-    records = [
-        (name, list(written.get(name, ())), lake.silver(name).partitions())
-        for name in lake.entities
-    ]
-    journal.append(small_frame(lake.spark, records, journal.schema), ingested_run)
-    return written
-
-
-def merge_journal(lake: Lake) -> Journal:
-    """For each merged ledger run, the silver partitions ``written`` and those ``stored`` after."""
-    return lake.journal("merges", "entity string, written array<string>, stored array<string>")
-
-
-def _plan_batches(
-    lake: Lake, files: Sequence[Row], batch_bytes: int, batch_days: int | None
-) -> list[Sequence[Row]]:
-    """At least one batch, so that a run with nothing new still finishes a stopped one."""
-    sizes = [(file.arrival_day, file.file_bytes) for file in files]
-    if not files or (batch_days is None and sum(size for _, size in sizes) <= batch_bytes):
-        return [files]
-    listed = small_frame(lake.spark, sizes, "arrival_day date, file_bytes bigint")
-    plan = pack_days(listed, "arrival_day", F.col("file_bytes"), batch_bytes, batch_days)
-    return [
-        [file for file in files if batch.first_day <= file.arrival_day <= batch.last_day]
-        for batch in sorted(plan.collect())
-    ]
-
-
-def _with_lost_partitions(
-    lake: Lake, name: str, batch: DataFrame, expected: Collection[str]
-) -> DataFrame:
-    """Add to a batch the whole history of any silver partition that has vanished.
-
-    Spark swaps a partition by removing the old folder and renaming the new one. If the application
-    died between the two, the run that it left unfinished restores the partition from bronze.
+    report = RunReport()
+    with report.timing("silver"):
+        merged_run, ingested_run = lake.note("merged").read().get("run", 0), lake.ledger.last_run()
+        is_resuming = ingested.runs != tuple(range(merged_run + 1, ingested_run + 1))
+        drops = lake.ledger.drops(merged_run) if is_resuming else set(ingested.drops)
+        rejections = lake.exclusions.rejections()
+        lapsed = [r for r in rejections if r.fault != lake.entities.get(r.entity, r).fault]
+        days = defaultdict(set)
+        for name, day in drops | {(r.entity, date.fromisoformat(r.day)) for r in lapsed}:
+            days[name].add(day)
+        if days:
+            lake.keep_rules()
+            _merge_drops(lake, days, report)
+        if lapsed:
+            standing = [r for r in lake.exclusions.rejections() if r not in lapsed]
+            lake.exclusions.set_rejections(standing)
+        if ingested_run != merged_run:
+            _note_merged(lake, ingested_run)
+    return report
+
+
+def _merge_drops(lake: Lake, days: Mapping[str, set[date]], report: RunReport) -> None:
+    touched, rejections = _inspect(lake, days)
+    for rejection in rejections:
+        _logger.warning(rejection.reason)
+        report.rejections.append(rejection.reason)
+    if rejections:
+        lake.exclusions.set_rejections(lake.exclusions.rejections() + rejections)
+
+    def merge_entity(name: str) -> dict[str, int]:
+        restore_silver(lake, name)
+        batch, rule = lake.history(name, days[name]), lake.entities[name].merge_rule
+        return merge(lake.silver(name), batch, rule, touched[name])
+
+    report.batches = 1
+    for name, partitions in concurrently(lake.spark, merge_entity, sorted(touched)).items():
+        report.partitions_written += len(partitions)
+        report.rows_merged.update({(name, partition): n for partition, n in partitions.items()})
+
+
+def _inspect(lake: Lake, days: Mapping[str, set[date]]) -> tuple[dict, list[Rejection]]:
+    """The rows that sound intakes bring to each partition, and the intakes that are not sound.
+
+    One narrow scan serves all entities.
     """
-    silver = lake.silver(name)
-    lost = set(expected).difference(silver.partitions())
-    if not lost:
-        return batch
-    _logger.warning("restoring partitions %s of %s from bronze", sorted(lost), silver.path)
-    history = lake.bronze(name).batch().where(silver.partitioning.value().isin(*lost))
-    return union_all([batch, history])
+
+    def placed(name: str) -> DataFrame:
+        entity, silver = lake.entities[name], lake.silver(name)
+        rows = lake.exclusions.admitted(entity, lake.bronze(name).read_days(days[name]))
+        return silver.with_partition(rows).select(
+            F.struct(F.lit(name).alias("entity"), "ingest_day", "intake").alias("origin"),
+            F.col(silver.partition_column).alias("partition"),
+            missing_part(silver, entity.key).alias("missing"),
+        )
+
+    rows = union_all(concurrently(lake.spark, placed, days).values())
+    profile = rows.groupBy(*rows.columns).count().collect()
+    touched, faults = defaultdict(Counter), defaultdict(Counter)
+    for origin, _, missing, count in profile:
+        if missing:
+            faults[origin][missing] += count
+    for origin, partition, _, count in profile:
+        if origin not in faults:
+            touched[origin.entity][partition] += count
+
+    rejections = []
+    for (name, day, intake), counts in sorted(faults.items()):
+        found = ", ".join(f"{count} rows have no {part}" for part, count in sorted(counts.items()))
+        reason = f"batch b{day:%Y%m%d} of {name} rejected: {found}"
+        rejections.append(Rejection(name, str(day), intake, lake.entities[name].fault, reason))
+    return touched, rejections
+
+
+def _note_merged(lake: Lake, run: int) -> None:
+    lake.note("merged").write({"run": run})

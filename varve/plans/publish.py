@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from varve.frames import union_all
+from varve.functions.aggregates import total
 from varve.lake import Lake
 from varve.operators.derivation import Derivation
+from varve.plans.superseded import read_records, superseded_rows, without
 from varve.reports.categories import category_monthly, order_lines
 from varve.reports.sales import daily_sales, daily_sales_changes
 from varve.session import concurrently
@@ -15,8 +20,12 @@ from varve.spec import GoldTable
 
 
 def publish_gold(lake: Lake) -> dict[str, int]:
-    """Replace both gold tables and count their rows. A failed write leaves the earlier table."""
-    silver = concurrently(lake.spark, lake.current, ["orders", "order_items", "products"])
+    """Replace both gold tables and count their rows. A failed write leaves the earlier table.
+
+    Each order and item counts once, even one that silver holds in two months.
+    """
+    names = ["orders", "order_items", "products"]
+    silver = concurrently(lake.spark, partial(read_records, lake), names)
     contents = {
         DAILY_SALES: lambda: daily_sales(silver["orders"]),
         CATEGORY_MONTHLY: lambda: category_monthly(
@@ -32,6 +41,18 @@ def publish_gold(lake: Lake) -> dict[str, int]:
     return {table.name: rows for table, rows in concurrently(lake.spark, publish, contents).items()}
 
 
+def gold_totals(lake: Lake) -> dict[str, int]:
+    """Stored daily sales' ``orders`` and ``revenue_cents``, and the ``category_revenue_cents``."""
+    categories = lake.gold(CATEGORY_MONTHLY).rows()
+    both = union_all(
+        [
+            lake.gold(DAILY_SALES).rows().select("orders", "revenue_cents"),
+            categories.selectExpr("revenue_cents AS category_revenue_cents"),
+        ]
+    )
+    return both.agg(*(total(name).alias(name) for name in both.columns)).first().asDict()
+
+
 def refresh_daily_sales(lake: Lake) -> list[str]:
     """Recompute just the months of daily sales whose silver orders changed, and name them."""
     return _daily_sales_derivation(lake).refresh()
@@ -45,5 +66,9 @@ def refresh_daily_sales_with_changes(lake: Lake) -> DataFrame:
 
 
 def _daily_sales_derivation(lake: Lake) -> Derivation:
-    progress = f"{lake.folder}/journal/{DAILY_SALES.name}"
-    return Derivation(lake.gold(DAILY_SALES), [lake.silver("orders")], daily_sales, progress)
+    return Derivation(
+        lake.gold(DAILY_SALES),
+        [lake.silver("orders"), superseded_rows(lake, "orders")],
+        lambda orders, superseded: daily_sales(without(orders, superseded)),
+        lake.note(DAILY_SALES.name),
+    )

@@ -8,23 +8,30 @@ from pyspark.sql import DataFrame
 
 from varve.lake import Lake
 from varve.operators.merge import best_rows
+from varve.plans.superseded import store_records
 from varve.session import concurrently
 
 
-def rebuild_silver(lake: Lake, into: Lake | None = None) -> list[str]:
+def rebuild_silver(lake: Lake, into: Lake | None = None) -> dict[str, list[str]]:
     """Replace silver, or that of another lake, with what all of bronze implies, as after a bug.
 
-    Returns the entities rebuilt; one that has nothing in bronze is skipped.
+    Returns the partitions written for each entity; one that has nothing in bronze is skipped.
     """
-    names = [name for name in lake.entities if lake.bronze(name).months()]
     target = into or lake
-    concurrently(lake.spark, lambda name: restate(target, name, lake.bronze(name).batch()), names)
-    return names
+
+    def rebuild(name: str) -> list[str]:
+        restate(target, name, lake.history(name))
+        return target.silver(name).partitions()
+
+    names = [name for name in lake.entities if lake.bronze(name).months()]
+    written = concurrently(lake.spark, rebuild, names)
+    target.keep_rules(rebuilt=True)
+    return written
 
 
 def rebuild_partitions(lake: Lake, name: str, partitions: Collection[str]) -> None:
     """Recompute some partitions of one silver table from bronze. The others keep their files."""
-    restate(lake, name, lake.bronze(name).batch(), partitions)
+    restate(lake, name, lake.history(name), partitions)
 
 
 def restate(
@@ -34,4 +41,8 @@ def restate(
 
     A key is stored once, in the partition of its latest row.
     """
-    lake.silver(name).replace(best_rows(history, lake.entities[name].merge_rule), partitions)
+    records = best_rows(history, lake.entities[name].merge_rule)
+    if partitions is None:
+        store_records(lake, name, records)
+    else:
+        lake.silver(name).replace(records, partitions)

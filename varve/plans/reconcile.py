@@ -12,9 +12,10 @@ from varve.functions.revenue import revenue
 from varve.lake import Lake
 from varve.operators.diff import table_diff
 from varve.operators.milestones import states_reached
+from varve.plans.publish import publish_gold
 from varve.plans.rebuild import rebuild_silver
 from varve.reports.audits import order_differences
-from varve.shop import DAILY_SALES, ORDER_MILESTONES
+from varve.shop import CATEGORY_MONTHLY, DAILY_SALES, ORDER_MILESTONES
 from varve.sources.workspace import materialize, work_folder
 
 # Each control total: the stage that sets the expectation, the stage measured, and the measure.
@@ -79,8 +80,8 @@ def control_totals(lake: Lake, source_orders: DataFrame, landed_orders: DataFram
         "source": source_orders.select("total_cents"),
         "landed": landed_orders.select("total_cents"),
         "bronze": bronze.read_daily().select("total_cents"),
-        "compacted": bronze.read().select("total_cents"),
-        "silver": lake.current("orders").select("total_cents"),
+        "compacted": bronze.compacted.read(verify=False).select("total_cents"),
+        "silver": lake.silver("orders").read(verify=False).select("total_cents"),
     }
     measured = (
         union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
@@ -105,7 +106,7 @@ def differences_from_rebuild(lake: Lake) -> DataFrame:
     All columns but lineage are compared. Returns ``entity``, ``side`` (``merge_only`` or
     ``rebuild_only``), ``partition_name``, ``row_id`` and ``amount_cents``.
     """
-    rebuilt = Lake(lake.spark, work_folder(lake.spark, "rebuild"), list(lake.entities.values()))
+    rebuilt = _scratch_lake(lake)
     rebuild_silver(lake, into=rebuilt)
 
     def differences(name: str) -> DataFrame:
@@ -120,3 +121,23 @@ def differences_from_rebuild(lake: Lake) -> DataFrame:
         )
 
     return union_all(map(differences, lake.entities))
+
+
+def check_gold_against_rebuild(lake: Lake) -> dict[str, list[str]]:
+    """Rebuild silver and gold in working storage, and name the silver partitions this wrote.
+
+    Raises:
+        ReconciliationError: if one of the lake's gold sales tables differs from the rebuilt one.
+    """
+    rebuilt = _scratch_lake(lake)
+    written = rebuild_silver(lake, into=rebuilt)
+    publish_gold(rebuilt)
+    for table in (DAILY_SALES, CATEGORY_MONTHLY):
+        stored, expected = lake.gold(table).rows(), rebuilt.gold(table).rows()
+        if rows := table_diff(stored, expected, stored.columns, ("stored", "rebuilt")).count():
+            raise ReconciliationError(f"{table.name} differs from a rebuild in {rows} rows")
+    return written
+
+
+def _scratch_lake(lake: Lake) -> Lake:
+    return Lake(lake.spark, work_folder(lake.spark, "rebuild"), list(lake.entities.values()))

@@ -41,7 +41,7 @@ def repair_orders(
     silver, journal = lake.silver("orders"), repair_journal(lake)
     stored = silver.read()
     repairs = materialize(plan_repairs(stored, source_orders))
-    run = journal.append(repairs)
+    run = journal.append(repairs.drop("source").hint("rebalance"))
 
     stamp = F.lit(snapshot_at) if snapshot_at else _latest_known_time(stored, source_orders)
     upserts = repairs.where("source IS NOT NULL").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.frames import small_frame
@@ -12,7 +12,7 @@ from varve.functions.lineage import as_batch
 from varve.lake import Lake
 from varve.operators.merge import merge
 from varve.session import concurrently
-from varve.shop import ORDER_STATUSES
+from varve.shop import ORDER_FAULT
 from varve.sources.table import Table
 from varve.spec import Partitioning
 
@@ -49,24 +49,12 @@ def merge_valid_batches(lake: Lake, log: DataFrame) -> DataFrame:
     return small_frame(lake.spark, outcomes, f"{profile.schema.toDDL()}, {_OUTCOME_SCHEMA}")
 
 
-def order_fault() -> Column:
-    """The first rule that an order version breaks; null for a sound one."""
-    return (
-        F.when(F.isnull("order_id"), "no_order_id")
-        .when(F.isnull("ordered_at"), "no_ordered_at")
-        .when(F.isnull("updated_at"), "no_updated_at")
-        .when(F.isnull("status") | ~F.col("status").isin(*ORDER_STATUSES), "unknown_status")
-        .when(F.isnull("total_cents") | (F.col("total_cents") < 0), "bad_total")
-        .when(F.col("updated_at") < F.col("ordered_at"), "updated_before_order")
-    )
-
-
 def quarantine(lake: Lake, log: DataFrame) -> tuple[Table, Table]:
     """Split whole drops of orders into a table of sound rows and one of faulty rows with a reason.
 
     Both tables have a partition per drop, which a rerun replaces. Returns them in that order.
     """
-    screened = log.withColumn("reason", order_fault())
+    screened = log.withColumn("reason", F.expr(ORDER_FAULT))
     shares = {
         "validated": screened.where("reason IS NULL").drop("reason"),
         "quarantine": screened.where("reason IS NOT NULL"),

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from varve.frames import union_all
 from varve.functions.aggregates import total
+from varve.lake import Lake
 from varve.plans import publish
-from varve.plans.catalog import run_sql
+from varve.plans.catalog import publish_statement, run_sql
 from varve.queries import sql
 from varve.queries.products import CATEGORY_MONTHLY_SQL
 from varve.queries.replay import arrived, lake_with_silver, merge_logs
 from varve.queries.sales import DAILY_SALES_SQL
-from varve.shop import CATEGORY_MONTHLY, DAILY_SALES, MOVING_ORDERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from varve.shop import (
+    CATEGORY_MONTHLY,
+    CUSTOMERS,
+    DAILY_SALES,
+    MOVING_ORDERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+)
 from varve.sources.feed import Feed
 
 # An analyst's statement, in Spark SQL, that reads all four silver views and both gold sales views.
@@ -43,6 +52,18 @@ MONTHLY_OVERVIEW_STATEMENT = """
     LEFT JOIN units USING (month) LEFT JOIN sales USING (month) LEFT JOIN categories USING (month)
 """
 
+# An analyst's definition of a gold table. Orders are added up per buyer before they meet the
+# customers, so neither the guests nor one large account weigh on the join.
+CITY_MONTHLY_STATEMENT = """
+    SELECT order_month AS month, address.city, sum(orders) AS orders, count(customer_id) AS buyers,
+           sum(cents) AS revenue_cents
+    FROM (SELECT order_month, customer_id, count(*) AS orders,
+                 sum(if(status IN ('shipped', 'delivered'), total_cents, 0)) AS cents
+          FROM silver.orders GROUP BY ALL)
+    LEFT JOIN silver.customers USING (customer_id)
+    GROUP BY ALL
+"""
+
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both gold tables from stored silver, and total what each then holds."""
@@ -109,3 +130,17 @@ MONTHLY_OVERVIEW_SQL = f"""
                       {sql.total("line_total_cents", sql.EARNS)} AS line_cents
                FROM {sql.LINES} GROUP BY ALL) USING (month)
 """
+
+
+def gold_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish monthly sales per city from a statement, and read them from the reopened lake."""
+    lake = lake_with_silver(Feed(spark, data_dir, [ORDERS, CUSTOMERS]))
+    publish_statement(lake, "city_monthly", CITY_MONTHLY_STATEMENT)
+    return run_sql(Lake(spark, lake.folder), "SELECT * FROM gold.city_monthly")
+
+
+CITY_MONTHLY_SQL = f"""
+    SELECT {sql.ORDER_MONTH} AS month, address.city, count(*) AS orders,
+           count(DISTINCT o.customer_id) AS buyers, {sql.REVENUE} AS revenue_cents
+    FROM {sql.ORDERS} o LEFT JOIN {sql.CUSTOMERS} c ON o.customer_id = c.customer_id GROUP BY ALL
+"""

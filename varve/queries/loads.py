@@ -11,7 +11,7 @@ from varve.frames import small_frame
 from varve.lake import Lake
 from varve.plans import inventory
 from varve.plans.bootstrap import unpack_logs
-from varve.plans.full_run import run_lake
+from varve.plans.full_run import MONTH, run_lake
 from varve.plans.ingest import ingest, ingest_archive
 from varve.plans.load import load_day, load_days, merge_pending
 from varve.queries import sql
@@ -63,8 +63,7 @@ def daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for the last drop, and show each silver partition it touched."""
     feed = Feed(spark, data_dir)
     lake, day = empty_lake(feed), max(feed.days(), default=date.max)
-    ingest_archive(lake, arrived(feed, F.col("arrival_day") < day))
-    merge_pending(lake)
+    merge_pending(lake, ingest_archive(lake, arrived(feed, F.col("arrival_day") < day)))
     unpack_logs(arrived(feed, F.col("arrival_day") == day), lake.landing)
 
     before = _silver_sizes(lake)
@@ -156,6 +155,59 @@ FULL_RUN_SQL = f"""
 """
 
 
+def feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lake from the feed to gold month by month; report each batch and gold after it."""
+    folder = work_folder(spark, "lake")
+    report, reconciliation = run_lake(spark, data_dir, folder, span=MONTH, feed_folder=data_dir)
+    difference = reconciliation.first().revenue_diff_cents
+    batches = [
+        (
+            f"{min(batch.days):%Y-%m}",
+            len(batch.days),
+            batch.bronze_rows,
+            len(batch.rows_merged),
+            *batch.findings["gold"].values(),
+            difference if batch is report.parts[-1] else None,
+        )
+        for batch in report.parts
+    ]
+    schema = """arrival_month string, days bigint, bronze_rows bigint, partitions_touched bigint,
+        orders bigint, revenue_cents bigint, category_revenue_cents bigint,
+        revenue_diff_cents bigint"""
+    return small_frame(spark, batches, schema)
+
+
+def _known_after_each_month(entity: str, key: str, *version: str) -> str:
+    has_arrived = "strftime(arrival_day, '%Y-%m') <= arrival_month"
+    so_far = f"(FROM landed_{entity} JOIN batches ON {has_arrived})"
+    return sql.newest(so_far, f"arrival_month, {key}", *version)
+
+
+MONTHLY_BATCHES_SQL = f"""
+    WITH batches AS (
+        SELECT strftime(arrival_day, '%Y-%m') AS arrival_month, count(DISTINCT arrival_day) AS days,
+               count(*) AS bronze_rows,
+               count(DISTINCT (entity, partition_name)) AS partitions_touched
+        FROM {sql.LANDED} GROUP BY ALL),
+    known_orders AS {_known_after_each_month("orders", "order_id", "updated_at")},
+    sales AS (
+        SELECT arrival_month, count(*) AS placed, {sql.REVENUE} AS cents
+        FROM known_orders GROUP BY ALL),
+    lines AS (
+        SELECT arrival_month, {sql.total("line_total_cents", sql.EARNS)} AS line_cents
+        FROM {_known_after_each_month("order_items", "order_item_id")}
+        JOIN known_orders USING (arrival_month, order_id)
+        JOIN {_known_after_each_month("products", "product_id")} USING (arrival_month, product_id)
+        GROUP BY ALL)
+    SELECT batches.*, coalesce(placed, 0) AS orders, coalesce(cents, 0) AS revenue_cents,
+           coalesce(line_cents, 0) AS category_revenue_cents,
+           CASE WHEN arrival_month = max(arrival_month) OVER ()
+                THEN revenue_cents - (SELECT {sql.REVENUE} FROM source_orders) END
+               AS revenue_diff_cents
+    FROM batches LEFT JOIN sales USING (arrival_month) LEFT JOIN lines USING (arrival_month)
+"""
+
+
 def _taken_over(spark: SparkSession, data_dir: str) -> Lake:
     feed = Feed(spark, data_dir)
     lake = lake_with_landing(feed)

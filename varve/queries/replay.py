@@ -15,6 +15,8 @@ from varve.lake import Lake
 from varve.operators.merge import merge
 from varve.plans.bootstrap import unpack_logs
 from varve.plans.ingest import ingest_archive
+from varve.plans.load import merge_pending
+from varve.plans.superseded import store_records
 from varve.session import concurrently
 from varve.sources.feed import Feed
 from varve.sources.workspace import work_folder
@@ -41,12 +43,19 @@ def lake_with_bronze(feed: Feed) -> Lake:
     return lake
 
 
+def loaded_lake(feed: Feed) -> Lake:
+    """A new lake whose bronze holds all the feed's rows, merged into silver as by a load."""
+    lake = empty_lake(feed)
+    merge_pending(lake, ingest_archive(lake, feed.logs())).raise_if_rejected()
+    return lake
+
+
 def lake_with_silver(feed: Feed, through: date | None = None) -> Lake:
     """A new lake whose silver holds the current rows, or those current at the end of a day."""
     lake = empty_lake(feed)
 
     def store(name: str) -> None:
-        lake.silver(name).replace(as_batch(feed.current(name, through), name).drop(SOURCE_FILE))
+        store_records(lake, name, as_batch(feed.current(name, through), name).drop(SOURCE_FILE))
 
     concurrently(feed.spark, store, feed.entities)
     return lake

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from varve.functions.business_time import business_month, month_of
 from varve.operators.milestones import Milestone
 from varve.spec import Entity, GoldTable, Partitioning
@@ -31,7 +33,17 @@ PRECEDING_STATUS = {
     "returned": "delivered",
 }
 
-BY_ORDER_MONTH = Partitioning("order_month", lambda: business_month("ordered_at"))
+# The first rule that an order version breaks; null for a sound one.
+ORDER_FAULT = f"""CASE
+    WHEN order_id IS NULL THEN 'no_order_id'
+    WHEN ordered_at IS NULL THEN 'no_ordered_at'
+    WHEN updated_at IS NULL THEN 'no_updated_at'
+    WHEN status IS NULL OR status NOT IN {ORDER_STATUSES} THEN 'unknown_status'
+    WHEN total_cents IS NULL OR total_cents < 0 THEN 'bad_total'
+    WHEN updated_at < ordered_at THEN 'updated_before_order'
+END"""
+
+BY_ORDER_MONTH = Partitioning("order_month", lambda: business_month("ordered_at"), "ordered_at")
 
 ORDERS = Entity(
     name="orders",
@@ -42,6 +54,7 @@ ORDERS = Entity(
     version=("updated_at",),
     partitioning=BY_ORDER_MONTH,
     amount="total_cents",
+    customer="customer_id",
 )
 ORDER_ITEMS = Entity(
     name="order_items",
@@ -56,6 +69,7 @@ CUSTOMERS = Entity(
     schema="""customer_id bigint, signup_at timestamp, full_name string, email string,
         address struct<city: string, postal_code: string>""",
     key=("customer_id",),
+    customer="customer_id",
 )
 PRODUCTS = Entity(
     name="products",
@@ -98,10 +112,12 @@ OVERDUE_ORDERS = GoldTable(
         age_hours bigint""",
     sort_by=("order_id",),
 )
+# The partition of the lines whose order has not landed yet.
+WAITING = "waiting"
 ITEM_MATCHES = GoldTable(
     name="item_matches",
     schema="order_item_id bigint, order_id bigint, item_day date, order_day date, wait_days int",
-    partitioning=Partitioning("month", lambda: month_of("item_day")),
+    partitioning=Partitioning("month", lambda: F.coalesce(month_of("order_day"), F.lit(WAITING))),
     sort_by=("order_item_id", "order_id"),
 )
 CUSTOMER_SKETCHES = GoldTable("customer_sketches", "day date, sketch binary", sort_by=("day",))

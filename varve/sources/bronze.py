@@ -2,63 +2,121 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from varve.frames import small_frame, union_all
+from varve.frames import as_struct, merged_type, small_frame, union_all
 from varve.functions.business_time import month_of
 from varve.functions.lineage import BATCH_ID, INGESTED_AT, LINEAGE, SOURCE_FILE
 from varve.sources.filesystem import FileSystem
-from varve.sources.table import Table, overwrite_partitions
-from varve.spec import Entity, Partitioning
+from varve.sources.note import Note
+from varve.sources.table import Table, TableDamaged, gather_by_folder, overwrite_partitions
+from varve.spec import WHOLE, Entity, Partitioning
 
 _BY_INGEST_MONTH = Partitioning("ingest_month", lambda: month_of("ingest_day"))
 
 
 class Intake(NamedTuple):
-    """The rows of one drop that were ingested together. They are written once and never change."""
+    """The rows of one drop that were ingested together. Only an erasure changes them."""
 
     intake: int
     ingest_day: date
 
 
+def is_among(intakes: Collection[Intake]) -> Column:
+    """Whether a bronze row belongs to one of the intakes."""
+    days = defaultdict(list)
+    for number, day in intakes:
+        days[number].append(day)
+    tests = ((F.col("intake") == n) & F.col("ingest_day").isin(days[n]) for n in days)
+    return reduce(or_, tests, F.lit(False))
+
+
 class Bronze:
     """One entity's replay log, in daily folders and, once compacted, in monthly ones too.
 
     Daily folders are ``intake=<n>/ingest_day=<day>``. Files that reach a drop after it was
     ingested get the next intake, so adding them never rewrites what bronze already holds.
+
+    The columns written so far and the intakes in each monthly copy are noted beside the folders, so
+    planning a read opens no data file.
     """
 
-    def __init__(self, spark: SparkSession, entity: Entity, path: str, compacted_path: str):
+    def __init__(self, spark: SparkSession, entity: Entity, lake_folder: str):
         self.spark = spark
-        self.path = path
-        self._schema = f"""{entity.schema}, {SOURCE_FILE} string, {BATCH_ID} string,
-            {INGESTED_AT} timestamp, intake int, ingest_day date"""
-        self._fault = entity.fault
-        self._files = FileSystem(spark, path)
+        self.path = f"{lake_folder}/bronze/{entity.name}"
+        self._schema = as_struct(
+            f"""{entity.schema}, {SOURCE_FILE} string, {BATCH_ID} string, {INGESTED_AT} timestamp,
+            intake int, ingest_day date"""
+        )
+        self._files = FileSystem(spark, self.path)
+        self._note = Note(self._files, f"{self.path}/_contents")
+        self._staged_path = f"{lake_folder}/bronze_staged/{entity.name}"
+        monthly = f"{lake_folder}/bronze_compacted/{entity.name}"
         self.compacted = Table(
-            spark, compacted_path, self._schema, _BY_INGEST_MONTH, ["ingest_day"], evolves=True
+            spark, monthly, self._schema, _BY_INGEST_MONTH, ["ingest_day"], evolves=True
         )
 
     def write(self, rows: DataFrame) -> int:
         """Store rows that carry ``intake`` and ``ingest_day``, without a shuffle; count them.
 
         Writing an intake again replaces it, which is what makes a retry harmless.
+
+        Raises:
+            TypeError: before anything is written, if a column has changed to an unrelated type.
         """
+        columns = rows.drop(*Intake._fields).schema
+        columns = merged_type(self._file_schema() or columns, columns)
+        with self._note.edited() as note:
+            note["schema"] = columns.jsonValue()
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         overwrite_partitions(counted, self.path, Intake._fields)
         return written.get["rows"]
 
+    def rewrite(
+        self, intakes: Collection[Intake], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some daily folders with changed rows, as only an erasure may.
+
+        Nothing could restore bronze, so the rows are first staged in full. If the swap is broken
+        off, bronze refuses to be read until ``finish_rewrite`` has repeated it.
+        """
+        folders = self._daily_folders()
+        self._staged().replace(change(self._scan([folders[intake] for intake in intakes])))
+        with self._note.edited() as note:
+            note["rewriting"] = _as_json(intakes)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Swap in the staged rows of a ``rewrite``, if one is under way."""
+        intakes = _from_json(self._note.read().get("rewriting", []))
+        if not intakes:
+            return
+        staged = self._staged()
+        rows = staged.read().drop(WHOLE.column)
+        self.write(gather_by_folder(rows, "ingest_day"))
+        refilled = {Intake(*row) for row in rows.select(*Intake._fields).distinct().collect()}
+        for number, day in intakes - refilled:
+            folder = f"{self.path}/intake={number}/ingest_day={day}"
+            rows.drop(*Intake._fields).limit(0).write.parquet(folder, mode="overwrite")
+        with self._note.edited() as note:
+            del note["rewriting"]
+        staged.replace(rows.limit(0))
+
     def months(self) -> list[str]:
         """The ingest months that have rows in either layout."""
         daily = {_month(intake.ingest_day) for intake in self._daily_folders()}
-        return sorted(daily.union(self.compacted.partitions()))
+        noted = self._note.read().get("compacted", {})
+        return sorted(daily.union(noted, self.compacted.partitions()))
 
     def read_daily(self, days: Collection[date] | None = None) -> DataFrame:
         """The daily files of the given ingest days, by default all."""
@@ -71,29 +129,43 @@ class Bronze:
         A compacted month is read from its monthly files and any other from its daily files. Only
         an intake that came after its month was compacted is added from the daily layout.
         """
-        daily = self._uncompacted_folders(months)
-        compacted = self.compacted.read(months).drop(_BY_INGEST_MONTH.column)
-        if not daily:
-            return compacted
-        if not compacted.inputFiles():
-            return self._scan(daily.values())
-        return union_all([self._scan(daily.values()), compacted])
+        return self._combined(*self._layout(months))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """Every row of the given ingest days exactly once, from whichever layout ``read`` uses."""
+        daily, copies = self._layout({_month(day) for day in days})
+        rows = self._combined({at: daily[at] for at in daily if at.ingest_day in days}, copies)
+        return rows.where(F.col("ingest_day").isin(list(days))) if copies else rows
 
     def uncompacted_months(self) -> list[str]:
         """The ingest months with rows that the monthly layout lacks."""
-        return sorted({_month(intake.ingest_day) for intake in self._uncompacted_folders(None)})
+        return sorted({_month(intake.ingest_day) for intake in self._layout(None)[0]})
 
     def month_sizes(self, months: Collection[str]) -> dict[str, int]:
         """The bytes that ``read`` would scan for each of the given months."""
-        sizes = Counter(self.compacted.sizes(months))
-        for intake, path in self._uncompacted_folders(months).items():
+        daily, copies = self._layout(months)
+        sizes = Counter(self.compacted.sizes(copies))
+        for intake, path in daily.items():
             sizes[_month(intake.ingest_day)] += self._files.size(path)
         return sizes
 
-    def batch(self, days: Collection[date] | None = None) -> DataFrame:
-        """Payload and lineage of the given ingest days, by default all, as silver takes them."""
-        rows = (self.read() if days is None else self.read_daily(days)).drop(*Intake._fields)
-        return rows.where(F.isnull(self._fault())) if self._fault else rows
+    def note_compacted(self, months: Collection[str]) -> None:
+        """Record that the monthly copies have all present daily folders, which may now expire."""
+        daily = self._daily_folders()
+        with self._note.edited() as note:
+            for month in months:
+                held = note.setdefault("compacted", {})
+                added = {intake for intake in daily if _month(intake.ingest_day) == month}
+                held[month] = _as_json(_from_json(held.get(month, [])) | added)
+
+    def discard_damaged_copies(self) -> None:
+        """Empty the damaged monthly copies, all of which the daily files must still make up for."""
+        if damaged := self.compacted.damaged():
+            self._layout(damaged)
+            with self._note.edited() as note:
+                for month in damaged:
+                    note["compacted"].pop(month)
+            self.compacted.replace(self.compacted.read([]), damaged)
 
     def log(self) -> DataFrame:
         """All rows in the form of a log: the payload, ``arrival_day`` and ``file_name``."""
@@ -103,6 +175,28 @@ class Bronze:
         }
         return self.read().withColumns(arrival).drop(*LINEAGE, *Intake._fields)
 
+    def _layout(self, months: Collection[str] | None) -> tuple[dict[Intake, str], list[str]]:
+        """The daily folders and the monthly copies that together hold the given months."""
+        daily = self._daily_folders()
+        held = {m: _from_json(at) for m, at in self._note.read().get("compacted", {}).items()}
+        copies = {m for m in (*held, *self.compacted.partitions()) if months is None or m in months}
+        if copies:
+            damaged = self.compacted.damaged(copies)
+            copies -= {month for month in damaged if month in held and held[month] <= daily.keys()}
+            self.compacted.verify(copies.intersection(damaged))
+        copied = set().union(*(held.get(month, ()) for month in copies))
+        wanted = (at for at in daily if months is None or _month(at.ingest_day) in months)
+        return {intake: daily[intake] for intake in wanted if intake not in copied}, sorted(copies)
+
+    def _combined(self, daily: dict[Intake, str], copies: Collection[str]) -> DataFrame:
+        if not copies:
+            return self._scan(daily.values())
+        monthly = self.compacted.read(copies).drop(_BY_INGEST_MONTH.column)
+        # A compaction that stopped before its note may have copied these intakes already.
+        if unnoted := [intake for intake in daily if _month(intake.ingest_day) in copies]:
+            monthly = monthly.where(~is_among(unnoted))
+        return union_all([self._scan(daily.values()), monthly])
+
     def _daily_folders(self) -> dict[Intake, str]:
         return {
             Intake(int(number), date.fromisoformat(day)): path
@@ -110,25 +204,34 @@ class Bronze:
             for day, path in self._files.partitions(parent, "ingest_day").items()
         }
 
-    def _uncompacted_folders(self, months: Collection[str] | None) -> dict[Intake, str]:
-        compacted = set()
-        if self.compacted.partitions():
-            intakes = self.compacted.read(months).select(*Intake._fields).distinct()
-            compacted = {Intake(*row) for row in intakes.collect()}
-        return {
-            intake: path
-            for intake, path in self._daily_folders().items()
-            if intake not in compacted and (months is None or _month(intake.ingest_day) in months)
-        }
-
     def _scan(self, folders: Collection[str]) -> DataFrame:
+        if "rewriting" in self._note.read():
+            raise TableDamaged(f"an erasure stopped while rewriting {self.path}; recover the lake")
+        schema = self._schema
+        if columns := self._file_schema():
+            schema = columns.add("intake", "integer").add("ingest_day", "date")
         if not folders:
-            return small_frame(self.spark, [], self._schema)
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders, mergeSchema=True)
-        return rows.withColumns(
-            {"intake": F.col("intake").cast("int"), "ingest_day": F.col("ingest_day").cast("date")}
-        )
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _file_schema(self) -> StructType | None:
+        if noted := self._note.read().get("schema"):
+            return StructType.fromJson(noted)
+        if folders := self._daily_folders().values():
+            return self.spark.read.parquet(*folders, mergeSchema=True).schema
+        return None
+
+    def _staged(self) -> Table:
+        return Table(self.spark, self._staged_path, self._schema, evolves=True)
 
 
 def _month(day: date) -> str:
     return day.isoformat()[:7]
+
+
+def _as_json(intakes: Collection[Intake]) -> list:
+    return [[number, str(day)] for number, day in sorted(intakes)]
+
+
+def _from_json(intakes: list) -> set[Intake]:
+    return {Intake(number, date.fromisoformat(day)) for number, day in intakes}

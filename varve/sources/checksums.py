@@ -1,57 +1,87 @@
-"""MD5 checksums of whole files, computed on the executors."""
+"""MD5 checksums of files of any size, streamed on the executors through Spark's own storage access.
+
+Spark's binary reader holds a whole file in memory and refuses one over 2 GB. Its text reader
+instead hands out the bytes between separators unchanged, and so serves as a reader of chunks.
+"""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.frames import small_frame, union_all
+from varve.frames import union_all
+from varve.session import settings_applied
 from varve.sources.filesystem import literal_path
 
-MAX_BYTES_IN_MEMORY = 128 * 2**20
-_SCHEMA = "path string, file_md5 string"
+# Every page of a Parquet file begins with this byte, so no chunk is longer than a page.
+SEPARATOR = "\x15"
+FILES_PER_TASK = 256
+# The text reader would try to decompress a file with such a name, so that one is a single chunk.
+_CODEC_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_FILE = ("_metadata.file_path", "_metadata.file_size")
+_PLANNING = threading.Lock()
 
 
-def file_checksums(
-    spark: SparkSession, sizes: Mapping[str, int], max_bytes_in_memory: int = MAX_BYTES_IN_MEMORY
-) -> DataFrame:
-    """``path`` and ``file_md5`` for each file, given as its size by absolute path.
+def file_checksums(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """``path`` and ``file_md5`` of one or more files, given as their sizes by absolute path.
 
-    Spark's binary reader holds a file in memory and refuses those over 2 GB, so it gets only the
-    small ones. The others are read in chunks through Arrow's file systems.
+    The result is already planned so that no file is divided among tasks. Collect it as it is.
     """
-    small = [literal_path(path) for path, size in sizes.items() if size <= max_bytes_in_memory]
-    large = [(path,) for path, size in sizes.items() if size > max_bytes_in_memory]
-    results = [small_frame(spark, [], _SCHEMA)]
-    if small:
-        files = spark.read.load(small, format="binaryFile", recursiveFileLookup=True)
-        results.append(files.select("path", F.md5("content").alias("file_md5")))
-    if large:
-        paths = small_frame(spark, large, "path string").repartition(len(large))
-        results.append(paths.mapInArrow(_chunked_hasher(), _SCHEMA))
-    return union_all(results)
-
-
-def _chunked_hasher():
+    plain, misnamed = [], []
+    for path in sizes:
+        (misnamed if path.lower().endswith(_CODEC_SUFFIXES) else plain).append(literal_path(path))
+    scans = ((_lines, plain), (_whole_files, misnamed))
+    chunks = union_all(scan(spark, paths) for scan, paths in scans if paths)
+    checksums = chunks.mapInArrow(_hasher(), "path string, file_md5 string")
+
+    largest = max(1, *sizes.values())
+    whole_files = {
+        "spark.sql.files.openCostInBytes": largest,
+        "spark.sql.files.maxPartitionBytes": largest * FILES_PER_TASK,
+    }
+    with _PLANNING, settings_applied(spark, whole_files):
+        checksums.rdd.getNumPartitions()
+    return checksums
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines = spark.read.text(paths, lineSep=SEPARATOR, recursiveFileLookup=True)
+    chunk = F.concat(F.col("value").cast("binary"), F.lit(SEPARATOR.encode()))
+    return lines.select(*_FILE, chunk.alias("content"))
+
+
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.select(*_FILE, "content")
+
+
+def _hasher():
     """A nested function is sent by value, so executors need not have this package installed."""
 
     def hash_files(batches):
         import hashlib
-        from urllib.parse import quote
+        from urllib.parse import unquote
 
         import pyarrow as pa
-        from pyarrow.fs import FileSystem
-
-        for batch in batches:
-            for path in batch.column("path").to_pylist():
-                uri = quote(path, safe=":/@=").replace("s3a://", "s3://", 1)
-                storage, name = FileSystem.from_uri(uri if ":/" in uri else f"file://{uri}")
-                digest = hashlib.md5(usedforsecurity=False)
-                with storage.open_input_stream(name, compression=None) as stream:
-                    while chunk := stream.read(8 * 2**20):
-                        digest.update(chunk)
-                yield pa.record_batch({"path": [path], "file_md5": [digest.hexdigest()]})
+        import pyarrow.compute as pc
+
+        digests, missing = {}, {}
+        for paths, sizes, chunks in (batch.columns for batch in batches):
+            starts = [0, *pc.run_end_encode(paths).run_ends.to_pylist()]
+            by_file = pa.ListArray.from_arrays(starts, chunks.cast(pa.binary()))
+            for start, content in zip(starts, pc.binary_join(by_file, b"").to_pylist()):
+                path = unquote(paths[start].as_py())
+                wanted = missing.get(path, sizes[start].as_py())
+                digest = digests.setdefault(path, hashlib.md5(usedforsecurity=False))
+                # The separator that follows the last chunk need not be part of the file.
+                digest.update(content[:wanted])
+                missing[path] = max(wanted - len(content), 0)
+        for path, digest in digests.items():
+            if missing[path]:
+                raise OSError(f"{missing[path]} bytes of {path} did not reach its checksum")
+            yield pa.record_batch({"path": [path], "file_md5": [digest.hexdigest()]})
 
     return hash_files

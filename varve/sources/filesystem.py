@@ -6,7 +6,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -41,6 +41,26 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def measure(self, folder: str) -> list[int]:
+        """The number of files under a folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path(folder))
+        return [summary.getFileCount(), summary.getLength()]
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths that match a pattern, relative to a folder."""
+        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        return ["/".join(parts[-1 - pattern.count("/") :]) for parts in self._split(found)]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create or overwrite a small file."""
+        with closing(self._fs.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
     def partitions(self, folder: str, column: str) -> dict[str, str]:
         """The ``column=value`` folders in a folder, if it exists, as paths by value."""
         path = self._path(folder)
@@ -74,9 +94,9 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden folder for the length of a block."""
-        folder = self._new_folder(parent, "_staging")
+    def staging_folder(self, parent: str, label: str = "_staging") -> Iterator[str]:
+        """A new folder, by default a hidden one, for the length of a block."""
+        folder = self._new_folder(parent, label)
         try:
             yield folder
         finally:

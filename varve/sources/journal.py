@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.sources.table import Table
-from varve.spec import Partitioning
+from varve.frames import as_struct, small_frame
+from varve.sources.filesystem import FileSystem
+from varve.sources.table import overwrite_partitions
 
 
 class Journal:
     """A table with a partition per numbered run, so that a run is recorded whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = Table(spark, path, schema, Partitioning("run", lambda: F.col("run")))
-        self.schema = self._table.schema
+        self.spark = spark
+        self.path = path
+        self.schema = as_struct(schema)
+        self._stored_schema = f"{schema}, run int"
+        self._files = FileSystem(spark, path)
+
+    def runs(self) -> list[int]:
+        """The numbers of the runs that left records, in order."""
+        return sorted(map(int, self._files.partitions(self.path, "run")))
 
     def last_run(self) -> int:
         """The number of the latest run recorded; 0 if there is none."""
-        return max(map(int, self._table.partitions()), default=0)
+        return max(self.runs(), default=0)
 
     def read(self, after_run: int = 0) -> DataFrame:
         """The records of all runs after the given one, with the column ``run``."""
-        runs = {run for run in self._table.partitions() if int(run) > after_run}
-        return self._table.read(runs).withColumn("run", F.col("run").cast("int"))
-
-    def append(self, records: DataFrame, run: int | None = None) -> int:
-        """Store records under a run number, by default the next, and return that number."""
-        run = run or self.last_run() + 1
-        numbered = records.select(*self.schema.names, F.lit(str(run)).alias("run"))
-        self._table.write(numbered.hint("rebalance"), [str(run)])
+        return self._read_runs([run for run in self.runs() if run > after_run])
+
+    def append(self, records: DataFrame) -> int:
+        """Store records as the next run, a file for each of their tasks, and return its number."""
+        run = self.last_run() + 1
+        numbered = records.select(*self.schema.names, F.lit(run).alias("run"))
+        overwrite_partitions(numbered, self.path, ["run"])
         return run
+
+    def _read_runs(self, runs: Collection[int]) -> DataFrame:
+        if not runs:
+            return small_frame(self.spark, [], self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/run={run}" for run in runs))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date
+import secrets
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date, datetime, timezone
 from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from varve.frames import small_frame
 from varve.functions.lineage import ARRIVAL, source_file
+from varve.operators.versions import latest
 from varve.sources.filesystem import HIDDEN_PREFIXES, FileSystem, literal_path
 from varve.sources.table import COMPRESSION, gather_by_folder
 from varve.spec import Entity
 
 # A file stream skips files much older than the newest one it has seen. No drop is too old here.
 _MAX_FILE_AGE = "36500d"
+_EXACT_JSON = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 class LandingZone:
@@ -85,23 +88,31 @@ class LandingZone:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         return _as_log(reader.option("maxFileAge", _MAX_FILE_AGE).parquet(folder))
 
-    def deliver(self, entity: str, rows: DataFrame) -> int:
-        """Land rows in the drops that their ``arrival_day`` names, and count them.
+    def deliver(self, entity: str, rows: DataFrame, key: Sequence[str] = ()) -> int:
+        """Land rows in the drops that their ``arrival_day`` names, and count those written.
 
-        Files are named ``data_<n>.parquet``; a large day gets several. A drop appears whole, and
-        one that exists is left alone, so that delivering the same rows again lands nothing twice.
+        A drop that exists gets further files, whose names sort after those of earlier deliveries.
+        Only rows that it has already are left out, so a retry lands just what is still missing.
+
+        Args:
+            key: If given, a row is left out only if it equals the drop's last row of its key. A
+                record that changes back to an earlier state then lands again.
         """
-        offered = Observation()
-        rows = gather_by_folder(rows, "arrival_day").observe(offered, F.count("*").alias("rows"))
-        with self._files.staging_folder(f"{self.path}/{entity}") as staging:
-            writer = rows.write.partitionBy("arrival_day")
-            writer.parquet(staging, mode="append", compression=COMPRESSION)
-            present = self._drops(entity)
-            for day, parts in self._files.partition_files(staging, "arrival_day").items():
-                if date.fromisoformat(day) not in present:
-                    names = {part: f"data_{number}.parquet" for number, part in enumerate(parts)}
-                    self._open_drop(entity, day, names)
-        return offered.get["rows"]
+        if present := self._drops(entity):
+            offered = rows.select("arrival_day").distinct().collect()
+            if folders := [present[day] for (day,) in offered if day in present]:
+                reader = self.spark.read.option("basePath", f"{self.path}/{entity}")
+                rows = _not_yet_in(_as_log(reader.parquet(*folders, mergeSchema=True)), rows, key)
+
+        dated = F.coalesce("arrival_day", F.raise_error(f"a row of {entity} has no arrival_day"))
+        written, now = Observation(), datetime.now(timezone.utc)
+        rows = gather_by_folder(rows.withColumn("arrival_day", dated), "arrival_day")
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy("arrival_day")
+        writer.option("mapreduce.output.basename", f"delivery_{now:%Y%m%dT%H%M%S%f}")
+        # A staging folder of its own keeps the leftovers of a crashed delivery out of this one.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(f"{self.path}/{entity}", mode="append", compression=COMPRESSION)
+        return written.get["rows"]
 
     def unpack(self, entity: str, log: DataFrame) -> None:
         """Land an archived log as the very files it came in. Files that exist are left alone.
@@ -120,21 +131,29 @@ class LandingZone:
                 for day, (part,) in self._files.partition_files(folder, "arrival_day").items():
                     drop = present.get(date.fromisoformat(day))
                     if drop is None:
-                        self._open_drop(entity, day, {part: name})
+                        drop = f"{self.path}/{entity}/arrival_day={day}"
+                        self._files.rename(part, f"{dirname(part)}/{name}")
+                        self._files.rename(dirname(part), drop)
                     elif not self._files.exists(f"{drop}/{name}"):
                         self._files.rename(part, f"{drop}/{name}")
 
-    def _open_drop(self, entity: str, day: str, names: Mapping[str, str]) -> None:
-        """Give the files of a staged folder their names, then make that folder a day's drop."""
-        for part, name in names.items():
-            self._files.rename(part, f"{dirname(part)}/{name}")
-        self._files.rename(dirname(min(names)), f"{self.path}/{entity}/arrival_day={day}")
-
     def _drops(self, entity: str) -> dict[date, str]:
         folders = self._files.partitions(f"{self.path}/{entity}", "arrival_day")
         return {date.fromisoformat(day): folder for day, folder in folders.items()}
 
 
+def _not_yet_in(log: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that a log lacks. They are compared as JSON, which unlike Spark can compare maps."""
+
+    def content(frame: DataFrame) -> Column:
+        columns = (f"`{name}`" for name in sorted(frame.columns) if name != "file_name")
+        return F.sha2(F.to_json(F.struct(*columns), _EXACT_JSON), 256).alias("_content")
+
+    held = latest(log, [*key, "arrival_day"], ["file_name"]) if key else log
+    landed = held.select(content(held)).distinct()
+    return rows.select("*", content(rows)).join(landed, "_content", "left_anti").drop("_content")
+
+
 def _as_log(scan: DataFrame) -> DataFrame:
     return scan.withColumns(
         {"arrival_day": F.col("arrival_day").cast("date"), "file_name": _scanned_file_name()}

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.sources.journal import Journal
+from varve.sources.note import Note
 
 _SCHEMA = """source_file string, file_md5 string, inherited boolean,
     entity string, arrival_day date, intake int"""
@@ -20,21 +24,44 @@ class Ledger(Journal):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _SCHEMA)
+        # The first and last day of each run, so that a daily load need not read the past.
+        self._spans = Note(self._files, f"{path}/_spans")
+
+    def enter(self, entries: DataFrame, days: Collection[date]) -> int:
+        """Record ingested files, which all arrived on the given days, and return the run."""
+        with self._spans.edited() as spans:
+            spans[str(self.last_run() + 1)] = [str(min(days)), str(max(days))]
+        return self.append(entries.withColumn("inherited", F.lit(False)).coalesce(1))
 
     def inherit(self, manifest: DataFrame) -> None:
         """Take over an earlier loader's ``source_file`` and ``file_md5`` entries as they are."""
+        with self._spans.edited() as spans:
+            spans.pop(str(self.last_run() + 1), None)
         entries = manifest.join(self.read(), "source_file", "left_anti")
         entries = entries.select("source_file", "file_md5", F.lit(True).alias("inherited"))
-        self.append(entries.to(self.schema))
+        self.append(entries.to(self.schema).hint("rebalance"))
 
-    def unseen(self, files: DataFrame) -> DataFrame:
+    def unseen(self, files: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """The files without an entry, each with the ``intake`` in which its drop will take it.
 
         A drop's first ingest is intake 0, and files that turn up after it make intake 1. The
         number advances only when entries are recorded, so a retry after a stop gets the same one.
+
+        Args:
+            days: The days on which the files arrived, if known. Runs of other times are not read.
         """
-        entries = self.read()
+        runs, spans = self.runs(), self._spans.read()
+        if days:
+            first, last = str(min(days)), str(max(days))
+            apart = {int(run) for run, span in spans.items() if span[1] < first or last < span[0]}
+            runs = [run for run in runs if run not in apart]
+        entries = self._read_runs(runs)
         drop = ["entity", "arrival_day"]
         intakes = entries.groupBy(drop).agg((F.max("intake") + 1).alias("intake"))
         unseen = files.join(entries, "source_file", "left_anti")
         return unseen.join(intakes, drop, "left").fillna({"intake": 0})
+
+    def drops(self, after_run: int) -> set[tuple[str, date]]:
+        """The entity and day of each drop from which the runs after the given one took files."""
+        entries = self.read(after_run).where("NOT inherited")
+        return set(map(tuple, entries.select("entity", "arrival_day").distinct().collect()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from posixpath import basename
 from urllib.parse import unquote
 
@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from varve.frames import as_struct, small_frame
+from varve.frames import as_struct, merged_type, small_frame
 from varve.session import configure
 from varve.sources.filesystem import FileSystem
+from varve.sources.note import Note
 from varve.spec import WHOLE, Partitioning
 
 COMPRESSION = "zstd"
 SMALL_INPUT_BYTES = 16 * 2**20
+RECEIPT = "_receipt"
+
+
+class TableDamaged(RuntimeError):
+    """Stored rows are missing, most likely because an application died while swapping them."""
 
 
 def overwrite_partitions(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
@@ -48,13 +54,17 @@ def gather_by_folder(rows: DataFrame, column: str) -> DataFrame:
 class Table:
     """Plain Hive-style Parquet with one text partition column. It expects one writer at a time.
 
+    Spark swaps a partition by removing the old folder and then renaming the new one, so a crash can
+    leave it lost or incomplete. Each write therefore ends with a receipt of the table's columns and
+    each partition's size. A partition that differs from it is damaged, and is never read unawares.
+
     Args:
         path: The table's folder. It need not exist yet.
         schema: Its columns, with or without the partition column.
         partitioning: How rows are assigned to folders.
         sort_by: The order of rows within a file.
-        evolves: Whether writes may bring columns beyond ``schema``. Reads then take their columns
-            from the stored files.
+        evolves: Whether writes may bring columns beyond ``schema``. Reads then have every column
+            that was written.
     """
 
     def __init__(
@@ -74,15 +84,38 @@ class Table:
         self.sort_by = tuple(sort_by)
         self.evolves = evolves
         self._files = FileSystem(spark, path)
+        self._receipt = Note(self._files, f"{path}/{RECEIPT}")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table in a folder as its receipt describes it, for reading; none if it has none."""
+        receipt = Note(FileSystem(spark, path), f"{path}/{RECEIPT}").read()
+        if not receipt:
+            return None
+        column = receipt["partitioned_by"]
+        as_stored = Partitioning(column, lambda: F.col(column))
+        return cls(spark, path, StructType.fromJson(receipt["schema"]), as_stored)
 
     def exists(self) -> bool:
         """Whether the table has ever been written, if only without rows."""
         return self._files.exists(self.path)
 
     def partitions(self) -> list[str]:
-        """The partitions that have a folder, including any that have lost all their rows."""
+        """The partitions that have rows."""
         return list(self._folders())
 
+    def damaged(self, partitions: Collection[str] | None = None) -> list[str]:
+        """Those of the given partitions, by default all, that are not as they were last written."""
+        expected = _among(self._receipt.read().get("filled", {}), partitions)
+        found = self._measure(expected)
+        return sorted(name for name, size in expected.items() if found.get(name) != size)
+
+    def verify(self, partitions: Collection[str] | None = None) -> None:
+        """Raise ``TableDamaged``, naming the partitions, if any of them is ``damaged``."""
+        if damaged := self.damaged(partitions):
+            names = ", ".join(f"{self.partition_column}={name}" for name in damaged)
+            raise TableDamaged(f"{self.path} has lost or incomplete partitions: {names}")
+
     def sizes(self, partitions: Collection[str] | None = None) -> dict[str, int]:
         """The bytes stored in each partition."""
         return {name: self._files.size(path) for name, path in self._folders(partitions).items()}
@@ -94,16 +127,18 @@ class Table:
         """
         return {name: basename(path) for name, path in self._first_files(partitions).items()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, verify: bool = True) -> DataFrame:
         """The rows of the given partitions, by default all. No other folder is opened.
 
         The result names the files present now, so read again after a write.
+
+        Raises:
+            TableDamaged: if one of them is damaged, unless ``verify`` is off.
         """
+        if verify:
+            self.verify(partitions)
         folders = self._folders(partitions)
-        schema = self.schema
-        if self.evolves and (samples := self._first_files(partitions)):
-            # One job writes a whole partition, so one footer tells the columns of all its files.
-            schema = self.spark.read.parquet(*samples.values(), mergeSchema=True).schema
+        schema = (self.evolves and self._written_schema()) or self.schema
         fields = [field for field in schema if field.name != self.partition_column]
         schema = StructType([*fields, StructField(self.partition_column, StringType())])
         if not folders:
@@ -137,21 +172,62 @@ class Table:
 
     def write(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         """Like ``replace``, for rows that carry their partition and are already laid out."""
+        schema = self.schema
+        if self.evolves:
+            schema = rows.drop(self.partition_column).schema
+            remaining = partitions is not None and self._written_schema()
+            schema = merged_type(remaining or schema, schema)
         before = self.stamps(partitions)
         ordered = rows.sortWithinPartitions(self.partition_column, *self.sort_by)
         overwrite_partitions(ordered, self.path, [self.partition_column])
+        self._sign(schema, partitions)
         # Spark passes over a partition that received no rows, so its new, empty content is written
         # separately. That comes last: a stop in between can double a row, but never lose one.
         after = self.stamps(before)
-        emptied = [name for name, stamp in before.items() if after[name] == stamp]
-        for folder in self._folders(emptied).values():
+        for name, folder in self._folders([n for n in before if after[n] == before[n]]).items():
             nothing = small_frame(self.spark, [], rows.drop(self.partition_column).schema)
             nothing.write.parquet(folder, mode="overwrite", compression=COMPRESSION)
+            self._sign(schema, [name], is_empty=True)
+
+    def _sign(
+        self, schema: StructType, partitions: Collection[str] | None, is_empty: bool = False
+    ) -> None:
+        """Enter in the receipt what the given partitions now hold."""
+        found = self._measure(partitions)
+        with self._receipt.edited() as receipt:
+            receipt.update(schema=schema.jsonValue(), partitioned_by=self.partition_column)
+            filled, emptied = receipt.setdefault("filled", {}), receipt.setdefault("emptied", {})
+            for name in _among(filled, partitions):
+                del filled[name]
+            for name, size in found.items():
+                stays_empty = emptied.pop(name, None) == size
+                (emptied if is_empty or stays_empty or size == [0, 0] else filled)[name] = size
+
+    def _written_schema(self) -> StructType | None:
+        if noted := self._receipt.read().get("schema"):
+            return StructType.fromJson(noted)
+        # Without a receipt, one footer tells the columns of all files in its partition.
+        samples = self._first_files(None).values()
+        return self.spark.read.parquet(*samples, mergeSchema=True).schema if samples else None
 
     def _folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
-        folders = self._files.partitions(self.path, self.partition_column).items()
-        return {name: path for name, path in folders if partitions is None or name in partitions}
+        """The folders with rows. An emptied one is no longer part of the table."""
+        folders = _among(self._files.partitions(self.path, self.partition_column), partitions)
+        emptied = self._receipt.read().get("emptied", {}) if folders else {}
+        return {
+            name: path
+            for name, path in folders.items()
+            if name not in emptied or emptied[name] != self._files.measure(path)
+        }
 
     def _first_files(self, partitions: Collection[str] | None) -> dict[str, str]:
         folders = self._folders(partitions).items()
         return {name: files[0] for name, path in folders if (files := self._files.data_files(path))}
+
+    def _measure(self, partitions: Collection[str] | None) -> dict[str, list[int]]:
+        folders = _among(self._files.partitions(self.path, self.partition_column), partitions)
+        return {name: self._files.measure(path) for name, path in folders.items()}
+
+
+def _among(by_partition: Mapping, partitions: Collection[str] | None) -> dict:
+    return {name: v for name, v in by_partition.items() if partitions is None or name in partitions}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, shared).temporary_folder(shared, f"varve-{label}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like ``work_folder``, but only for the length of a block."""
+    shared = _shared_folder(spark)
+    return FileSystem(spark, shared).staging_folder(shared, f"varve-{label}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into working storage and read them back, which cuts their lineage."""
     spark = rows.sparkSession

@@ -13,10 +13,14 @@ from varve.functions.lineage import BATCH_ID, SOURCE_FILE
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's folders: ``column=<value>``, where ``value()`` is a text expression over a row."""
+    """A table's folders: ``column=<value>``, where ``value()`` is a text expression over a row.
+
+    ``source`` names the column that the value comes from, for messages about rows that lack it.
+    """
 
     column: str
     value: Callable[[], Column]
+    source: str | None = None
 
 
 # A table without a natural partition lives in one folder, so that it is replaced as safely as
@@ -56,8 +60,9 @@ class Entity:
         partitioning: How silver is divided.
         follow_moves: See ``MergeRule``.
         amount: The money column that control totals add up, if it has one.
-        fault: Gives the reason why a row must stay in bronze, or null for a sound row. Without it
-            all rows go on to silver, and one that has no key or partition stops the merge.
+        fault: A SQL expression for the reason why a row must stay in bronze, null for a sound row.
+            Without it, a row that has no key or partition keeps its whole drop there.
+        customer: The column that names a customer, which an erasure must clear.
     """
 
     name: str
@@ -67,7 +72,8 @@ class Entity:
     partitioning: Partitioning = WHOLE
     follow_moves: bool = False
     amount: str | None = None
-    fault: Callable[[], Column] | None = None
+    fault: str | None = None
+    customer: str | None = None
 
     @property
     def merge_rule(self) -> MergeRule:

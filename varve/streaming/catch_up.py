@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from varve.frames import union_all
 from varve.lake import Lake
-from varve.plans.ingest import ingest_increment
-from varve.plans.load import RunReport, load_batch
+from varve.plans.load import RunReport, load_into
 from varve.streaming.job import DEFAULT_INCREMENT_BYTES, StreamJob
 
 
 def catch_up(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYTES) -> RunReport:
     """Take every newly landed file into bronze and silver.
 
-    The stream keeps the same ledger as the batch load. That makes a repeated increment harmless,
-    and lets the two take turns on one lake.
+    A stream can read only the columns that it declares, so it just finds the drops that have new
+    files. These are copied as in the batch load, with all their columns and through the same
+    ledger. That makes a repeated increment harmless, and lets the two take turns on one lake.
+
+    Raises:
+        BatchRejected: after the last increment, if a drop had to be left out.
     """
     job, report = StreamJob(lake, "catch_up", increment_bytes), RunReport()
-    job.run_together(
-        {name: job.source(name) for name in lake.entities},
-        lambda logs: load_batch(lake, lambda: ingest_increment(lake, logs), report),
-    )
+
+    def load(increment: DataFrame, _: int) -> None:
+        load_into(report, lake, [day for (day,) in increment.distinct().collect()])
+
+    job.run(union_all(job.source(name).select("arrival_day") for name in lake.entities), load)
+    report.raise_if_rejected()
     return report

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.business_time import month_of
 from varve.lake import Lake
+from varve.operators.key_filter import narrowed_to
 from varve.operators.merge import merge
-from varve.operators.skew import salted_join
-from varve.shop import ITEM_MATCHES
+from varve.operators.skew import hot_key_salts, salted_join
+from varve.shop import ITEM_MATCHES, WAITING
 from varve.sources.table import Table
 from varve.spec import MergeRule, Partitioning
 from varve.streaming.job import DEFAULT_INCREMENT_BYTES, StreamJob
@@ -37,8 +39,10 @@ def follow_item_matches(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYT
         new_orders = new["orders"].groupBy("order_id").agg(F.min("arrival_day").alias("order_day"))
         merge(orders, new_orders, _FIRST_ORDER)
         new_lines = new["lines"].groupBy(*_LINE).agg(F.min("item_day").alias("item_day"))
-        looked_up = salted_join(new_lines, orders.rows(), "order_id", "order_item_id", "left")
-        offered = looked_up.unionByName(_improved(matches.rows(), new_orders))
+        their_orders = narrowed_to(orders.rows(), new["lines"].select("order_id"))
+        salts = hot_key_salts(new["lines"], "order_id")
+        looked_up = salted_join(new_lines, their_orders, "order_id", "order_item_id", "left", salts)
+        offered = looked_up.unionByName(_improved(matches, new["orders"], new_orders))
         wait = F.datediff("order_day", F.least("item_day", "order_day"))
         merge(matches, offered.withColumn("wait_days", wait), _BEST_MATCH)
 
@@ -49,14 +53,16 @@ def follow_item_matches(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYT
     job.run_together(streams, update)
 
 
-def _improved(matches: DataFrame, new_orders: DataFrame) -> DataFrame:
+def _improved(matches: Table, arrivals: DataFrame, new_orders: DataFrame) -> DataFrame:
     """The stored lines whose order has now landed, or turns out to have landed earlier.
 
     A line matched by the increment's first day cannot improve, so when files come in order only the
-    waiting lines enter the join.
+    waiting lines and the latest month are read.
     """
-    (first_day,) = new_orders.agg(F.min("order_day")).first()
-    unsettled = matches.where(F.isnull("order_day") | (F.col("order_day") > first_day))
+    (first_day,) = arrivals.agg(F.min("arrival_day")).first()
+    first_month = f"{first_day or date.max:%Y-%m}"
+    recent = matches.rows([at for at in matches.partitions() if at == WAITING or at >= first_month])
+    unsettled = recent.where(F.isnull("order_day") | (F.col("order_day") > first_day))
     stored = unsettled.select(*_LINE, "item_day", F.col("order_day").alias("known_day"))
     met = salted_join(stored, new_orders, "order_id", spread_by="order_item_id")
     return met.where("known_day IS NULL OR order_day < known_day").drop("known_day")

@@ -12,6 +12,8 @@ from varve.frames import as_struct, cached, union_all
 from varve.functions.lineage import ARRIVAL
 from varve.lake import Lake
 from varve.operators.merge import merge
+from varve.sources.filesystem import FileSystem
+from varve.sources.note import Note
 from varve.sources.table import Table
 from varve.spec import MergeRule, Partitioning
 
@@ -25,6 +27,7 @@ class StreamJob:
         self.lake = lake
         self.folder = f"{lake.folder}/streams/{name}"
         self.increment_bytes = increment_bytes
+        self.progress = Note(FileSystem(lake.spark, self.folder), f"{self.folder}/progress")
 
     def source(self, name: str) -> DataFrame:
         """An entity's landed files as a streaming log."""

@@ -13,6 +13,7 @@ from varve.functions.business_time import (
 )
 from varve.lake import Lake
 from varve.shop import OVERDUE_ORDERS
+from varve.sources.note import Note
 from varve.spec import Partitioning
 from varve.streaming.job import DEFAULT_INCREMENT_BYTES, CurrentState, StreamJob
 
@@ -34,7 +35,7 @@ def follow_overdue_orders(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_B
 
     def update(increment: DataFrame, _: int) -> None:
         orders.update(increment)
-        clock = orders.table.read().agg(F.max("updated_at")).scalar()
+        clock = _advance_clock(job.progress, increment)
         lake.gold(OVERDUE_ORDERS).replace(overdue_orders(orders.table.read([_OPEN]), clock))
 
     job.run(orders.source, update)
@@ -54,6 +55,14 @@ def overdue_orders(orders: DataFrame, clock: Column) -> DataFrame:
     )
 
 
+def _advance_clock(progress: Note, increment: DataFrame) -> Column:
+    """Move the stored clock on to an increment's latest change. It never runs backwards."""
+    (latest,) = increment.agg(F.unix_micros(F.max("updated_at"))).first()
+    with progress.edited() as noted:
+        noted["clock"] = max({latest, noted.get("clock")} - {None}, default=None)
+        return F.timestamp_micros(F.lit(noted["clock"]).cast("bigint"))
+
+
 def _closing_month() -> Column:
     is_open = F.col("status").isin(*ALLOWED_HOURS)
     return F.when(is_open, _OPEN).otherwise(business_month("updated_at"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from varve.functions.revenue import earns
 from varve.lake import Lake
 from varve.operators.derivation import Derivation
+from varve.operators.key_filter import narrowed_to
 from varve.operators.skew import salted_join
 from varve.reports.categories import by_category
 from varve.reports.sales import daily_sales
@@ -36,7 +37,7 @@ def follow_daily_sales(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT_BYTE
     """Bring gold daily sales up to date with the order files that have landed."""
     job = StreamJob(lake, DAILY_SALES.name, increment_bytes)
     orders = CurrentState(job, "orders", ["ordered_at", "status", "channel", "total_cents"])
-    gold = Derivation(lake.gold(DAILY_SALES), [orders.table], daily_sales, f"{job.folder}/progress")
+    gold = Derivation(lake.gold(DAILY_SALES), [orders.table], daily_sales, job.progress)
 
     def update(increment: DataFrame, _: int) -> None:
         orders.update(increment)
@@ -56,7 +57,7 @@ def follow_category_monthly(lake: Lake, increment_bytes: int = DEFAULT_INCREMENT
     orders, items, products = (state.table for state in states.values())
     by_month = Partitioning("month", lambda: F.col("month"))
     subtotals = Table(lake.spark, f"{job.folder}/subtotals", _SUBTOTALS_SCHEMA, by_month)
-    derivation = Derivation(subtotals, [items, orders], _subtotals, f"{job.folder}/progress")
+    derivation = Derivation(subtotals, [items, orders], _subtotals, job.progress)
 
     def update(logs: Mapping[str, DataFrame]) -> None:
         concurrently(lake.spark, lambda name: states[name].update(logs[name]), states)
@@ -90,5 +91,6 @@ def _product_sales(subtotals: DataFrame, orders: DataFrame) -> DataFrame:
     """The subtotals, with the strays of earning orders moved into their order's month."""
     earning = orders.where(earns()).selectExpr("order_id AS stray_order_id", "order_month AS month")
     strays = subtotals.where("stray_order_id IS NOT NULL").drop("month")
+    earning = narrowed_to(earning, strays.select("stray_order_id"))
     placed = salted_join(strays, earning, "stray_order_id", spread_by="product_id")
     return subtotals.where("stray_order_id IS NULL").unionByName(placed)
