@@ -40,7 +40,8 @@ def test_pieces_cut_anywhere_join_to_the_ids_of_the_whole(path):
 def test_encoding_and_decoding_equal_the_library(spark, path):
     library = Tokenizer.from_file(path)
     unsplit = prose(2, 3000).replace(" ", "")
-    texts = [*ODD_TEXTS, *RUNS, "x" * 200, "x" * 201, "".join(FRAGMENTS * 50), unsplit, prose(1, 50_000)]
+    texts = [*ODD_TEXTS, *RUNS, "x" * 200, "x" * 201, "".join(FRAGMENTS * 50)]
+    texts += [unsplit, prose(1, 50_000)]
     encoded = encode_texts(with_clashes(documents(spark, texts)), path, leaf_chars=200)
     rows = by_id(decode_ids(encoded, path))
     for number, text in enumerate(texts):

@@ -14,7 +14,7 @@ from varve.llm.queries import chat_digests
 
 # Every conversation in this file is made up for the tests.
 SCHEMA = "conv_id long, turn long, role string, text string, size long"
-FRAGMENTS = ["<turn>", "<say>", "</turn>", "\n", "<", "\\", "turn>", "/turn>", "é\U0001f600", " ok "]
+FRAGMENTS = [*"<turn> <say> </turn> < \\ turn> /turn> é\U0001f600".split(), "\n", " ok "]
 
 
 def laid_out(turns: list[tuple], budget: WindowBudget) -> list[tuple]:
@@ -30,7 +30,9 @@ def laid_out(turns: list[tuple], budget: WindowBudget) -> list[tuple]:
     windows, new = [], 0
     while new < len(turns):
         first, last = max(new - budget.history_turns, 0), new
-        while first < new and not (sum(costs[first:new]) <= budget.history_tokens and fits(first, new)):
+        while first < new and (
+            sum(costs[first:new]) > budget.history_tokens or not fits(first, new)
+        ):
             first += 1
         while last + 1 < len(turns) and (last + 1) % budget.block_turns and fits(first, last + 1):
             last += 1
@@ -69,7 +71,7 @@ def test_windows_equal_a_layout_turn_by_turn(spark, budget):
         for window, (repeated, new) in zip(own, laid_out(turns, budget), strict=True):
             assert [int(place) for place in re.findall(r"#(\d+)", window.text)] == repeated + new
             assert (window.first_turn, window.n_repeated) == (new[0], len(repeated))
-            assert window.targets == [f"#{place}" for place in new if turns[place][2] == "assistant"]
+            assert window.targets == [f"#{at}" for at in new if turns[at][2] == "assistant"]
             assert window.n_tokens == sum(turns[place][4] + 4 for place in repeated + new)
             assert window.over_budget == (window.n_tokens > budget.max_tokens)
             assert not window.over_budget or len(new) == 1
@@ -96,7 +98,11 @@ def test_texts_full_of_marks_are_read_back_exactly(spark):
         for length in [*range(1, 30), 1000]
     ]
     conversations.append([("system", prose(1, 2000)), ("assistant", prose(2, 100_000))] * 2)
-    rows = [(n, at, *turn, 0) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    rows = [
+        (conv_id, place, *turn, 0)
+        for conv_id, turns in enumerate(conversations)
+        for place, turn in enumerate(turns)
+    ]
     digests = sorted(chat_digests(small_frame(spark, rows, SCHEMA)).collect())
     assert [tuple(row[1:5]) for row in digests] == [*map(digested, conversations)]
 

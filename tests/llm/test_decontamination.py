@@ -65,7 +65,8 @@ def test_equals_trying_every_window_everywhere(spark, monkeypatch, broadcast_lim
 
     result = contamination(with_clashes(documents(spark, texts)), benchmark(spark, items))
     rows = [row for _, row in sorted(by_id(result).items())]
-    assert [(r.n_words, r.n_hit, r.contaminated, r.item_ids) for r in rows] == measured(texts, items)
+    found = [(row.n_words, row.n_hit, row.contaminated, row.item_ids) for row in rows]
+    assert found == measured(texts, items)
 
 
 def test_a_stored_index_finds_phrases_and_near_phrases(spark, tmp_path):

@@ -37,9 +37,11 @@ def deduplicated(texts: list, passage_words: int = 50) -> list:
         parts = re.split(r"\n(?=[ \t\v\f\r]*[^ \t-\r])", text or "")
         hashes = [xxhash.xxh64_intdigest(part.encode(), 42) for part in parts]
         values = [rolled(*pair) for pair in pairwise(hashes)]
-        cuts = [at + 1 for at in range(1, len(values) - 1) if values[at - 1] > values[at] <= values[at + 1]]
+        inner = range(1, len(values) - 1)
+        cuts = [at + 1 for at in inner if values[at - 1] > values[at] <= values[at + 1]]
         chunks = [*pairwise([0, *cuts, len(parts)])] if len(parts) > 1 else []
-        chunks += [(at, at + 1) for at, part in enumerate(parts) if len(part.split()) > passage_words]
+        passages = [at for at, part in enumerate(parts) if len(part.split()) > passage_words]
+        chunks += [(at, at + 1) for at in passages]
         removed = set()
         for start, end in chunks:
             if (content := tuple(parts[start:end])) in seen:

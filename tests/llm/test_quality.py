@@ -71,7 +71,8 @@ def test_a_ratio_on_its_bound_passes(spark):
 
 
 def test_the_filter_keeps_columns_and_repeated_rows(spark):
-    docs = with_clashes(documents(spark, [(1, prose(1)), (1, prose(1)), (None, prose(2)), (3, None)]))
+    rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (3, None)]
+    docs = with_clashes(documents(spark, rows))
     assert bag(drop_low_quality(docs), "doc_id") == {(1,): 2, (None,): 1}
     assert_same_extras(drop_low_quality(docs), docs)
     assert drop_low_quality(documents(spark, [])).collect() == []
@@ -81,7 +82,8 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
     assessed = assess_quality(read_table(spark, sample_dir))
     assert_no_python(assessed)
     assert "Exchange" not in plan_of(assessed) and "Generate" not in plan_of(assessed)
-    labelled = assessed.where("n_words >= 20").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = assessed.where("n_words >= 20").join(labels, "doc_id")
     verdicts = bag(labelled, "quality", "kept")
     assert verdicts[1, False] <= 0.02 * verdicts[1, True]
     assert verdicts[0, True] <= 0.05 * verdicts[0, False]

@@ -9,7 +9,9 @@ from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, prose, with_clash
 from varve.llm.secrets import BASE58, BASE62, RULES, SHAPE_RULES, Scanner, find_secrets
 
 # Every credential in this file is made up for the tests.
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FRAGMENTS = [
     *"password PassWD secret TOKEN api_key apiKey api__key toKen ſecret toKen".split(),
     *"AKIA akia ABCDEFGH 01234567 deadbeefdeadbeef0123 DEADBEEF é \U0001f600 = : \" ' -".split(),

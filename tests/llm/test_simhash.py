@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpus import ODD_TEXTS, assert_same_extras, bag, by_id, documents, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_same_extras,
+    bag,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+)
 from varve.frames import small_frame
 from varve.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 
@@ -52,7 +60,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 def test_crowded_buckets_lose_no_link(spark, distance, max_bucket):
     chance = random.Random(5)
     soft_bits = [*chance.sample(range(63), 19), 63]
-    crowd = {sum(1 << bit for bit in chance.sample(soft_bits, chance.randrange(9))) for _ in range(600)}
+    flips = (chance.sample(soft_bits, chance.randrange(9)) for _ in range(600))
+    crowd = {sum(1 << bit for bit in bits) for bits in flips}
     values = [value - 2**63 for value in crowd]
     table = small_frame(spark, [(value,) for value in values], "fingerprint long")
     links = [map(values.index, link) for link in close_links(table, distance, max_bucket).collect()]

@@ -112,7 +112,8 @@ def test_held_out_text_scores_above_its_own_words_shuffled(spark, tree):
 def test_repeated_rows_null_ids_and_no_rows(spark):
     nothing = fit_suffix_tree(documents(spark, []))
     scored = score_texts(documents(spark, [(None, "a b"), (None, "a b"), (1, None)]), nothing)
-    assert bag(scored, "doc_id", "n_tokens", "n_known", "score") == {(None, 3, 0, 0): 2, (1, 1, 0, 0): 1}
+    found = bag(scored, "doc_id", "n_tokens", "n_known", "score")
+    assert found == {(None, 3, 0, 0): 2, (1, 1, 0, 0): 1}
     assert score_texts(documents(spark, []), nothing).collect() == []
 
 

@@ -95,7 +95,8 @@ class Encoder:
         """The ids of one text. Where words are encoded each by itself, their ids are remembered."""
         if not self._by_word:
             return self._encode_whole(text)
-        return np.frombuffer(b"".join(map(self._words.__getitem__, text.encode().split())), np.int32)
+        packed = map(self._words.__getitem__, text.encode().split())
+        return np.frombuffer(b"".join(packed), np.int32)
 
     def concatenate(self, pieces: Sequence[Piece]) -> Piece:
         """Consecutive pieces as one."""

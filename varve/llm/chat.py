@@ -71,7 +71,7 @@ def format_conversations(
             By default they are estimated from the characters.
 
     Returns:
-        ``conv_id``; ``first_turn``, the place of the first new turn, from 0; the formatted ``text``;
+        ``conv_id``; ``first_turn``, the first new turn's place from 0; the formatted ``text``;
         ``loss_spans``, with ``start`` and exclusive ``end`` in code points; ``n_repeated``, the
         leading turns that are only context; ``n_tokens``; and whether that is ``over_budget``.
     """
@@ -136,8 +136,8 @@ def _numbered(rows: DataFrame, section_turns: int) -> DataFrame:
         F.first("opening.system").over(so_far).alias("system"),
     )
     rank = F.row_number().over(Window.partitionBy("conversation", "section").orderBy(*order))
-    joined = rows.join(sections, ["conversation", "section"])
-    return joined.withColumn("place", F.col("earlier") + rank - 1)
+    joined = rows.withColumn("rank", rank).join(sections, ["conversation", "section"])
+    return joined.withColumn("place", F.col("earlier") + F.col("rank") - 1)
 
 
 def _blocks(rows: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -167,7 +167,7 @@ def _blocks(rows: DataFrame, budget: WindowBudget) -> DataFrame:
 
 
 def _spans(budget: WindowBudget) -> Column:
-    """Where in a block each window's ``history`` and ``new`` turns begin, and then the block's end."""
+    """Where in a block each window's ``history`` and ``new`` turns begin, and then its end."""
     turns, size = F.col("turns"), F.size("turns")
 
     def fits(first: Column, last: Column) -> Column:
@@ -202,11 +202,10 @@ def _window(span: Column, following: Column) -> Column:
 
     def written(said: Column) -> Column:
         n_repeated = F.size(said) - (following["new"] - span["new"])
+        closed = F.transform(said, lambda turn: F.concat(turn["head"], turn["body"], F.lit(CLOSE)))
         return record(
             first_turn=turns[span["new"]]["place"],
-            text=F.concat_ws(
-                "", F.transform(said, lambda turn: F.concat(turn["head"], turn["body"], F.lit(CLOSE)))
-            ),
+            text=F.concat_ws("", closed),
             loss_spans=_loss_spans(said, n_repeated),
             n_repeated=n_repeated,
             n_tokens=F.aggregate(said["tokens"], F.lit(0).cast("long"), lambda a, b: a + b),

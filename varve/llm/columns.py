@@ -59,7 +59,7 @@ def shingles(words: Column, width: int) -> Column:
 
 
 def covered(spans: Column) -> Column:
-    """How many positions lie in any span from ``start`` up to ``end``. Spans are sorted by start."""
+    """How many positions lie in any span from ``start`` up to ``end``, given in order of start."""
 
     def extend(state: Column, span: Column) -> Column:
         reach = F.greatest(state["reach"], span["end"])

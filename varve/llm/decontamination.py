@@ -80,9 +80,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, repeated ones too, with unchanged columns."""
     searched = _searched(set_aside(docs, "matches"), _windows(benchmark, rule), rule, index)
-    is_contaminated = let(covered(F.col("matches")), lambda n_hit: rule.is_met(n_hit, _word_count()))
-    clean = searched.where(~is_contaminated).drop("matches")
-    return clean.toDF(*docs.columns)
+    is_clean = let(covered(F.col("matches")), lambda n_hit: ~rule.is_met(n_hit, _word_count()))
+    return searched.where(is_clean).drop("matches").toDF(*docs.columns)
 
 
 def _searched(

@@ -171,8 +171,8 @@ def _centroids(sample: DataFrame, idf: np.ndarray, count: int) -> tuple[np.ndarr
             for row in batch.to_pylist():
                 vectors[row["rank"]] = vectorizer.unit_vector(row["text"], idf)
         found = _spherical_kmeans([vectors[rank] for rank in sorted(vectors)], count)
-        for number, centroid in enumerate(found):
-            yield pa.record_batch({"lang": [row["lang"]], "number": [number], "centroid": [centroid]})
+        languages, numbers = [row["lang"]] * len(found), np.arange(len(found))
+        yield pa.record_batch({"lang": languages, "number": numbers, "centroid": list(found)})
 
     schema = "lang string, number long, centroid array<float>"
     table = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow()

@@ -118,8 +118,8 @@ def _chunks(lines: Column, passage_words: int | None) -> Column:
     if passage_words is None:
         return runs
     long_line = rf"\A\s*+(?:\S++\s++){{{passage_words}}}+\S"
-    passages = F.transform(lines, lambda line, at: F.when(line.rlike(long_line), _chunk(at, at + 1)))
-    return F.concat(runs, _present(passages))
+    alone = F.transform(lines, lambda line, at: F.when(line.rlike(long_line), _chunk(at, at + 1)))
+    return F.concat(runs, _present(alone))
 
 
 def _rolling_hash(*hashes: Column) -> Column:

@@ -49,7 +49,8 @@ class PositionalIndex:
         postings = places.select(
             F.xxhash64("word").alias("term"), "document", F.col("at").alias("position")
         )
-        postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings", compression="zstd")
+        by_term = postings.sortWithinPartitions("term")
+        by_term.write.parquet(f"{folder}/postings", compression="zstd")
         lexicon = _postings(spark, folder).groupBy("term").agg(F.count("*").alias("frequency"))
         lexicon.write.parquet(f"{folder}/lexicon")
         return cls.open(spark, folder)
@@ -85,7 +86,7 @@ class PositionalIndex:
         return joined.withColumn("matches", matches).drop(key, candidates)
 
     def _probes(self, phrases: DataFrame) -> DataFrame:
-        """The rarest terms of each phrase, each with its ``offset`` and a ``bit`` of ``all_bits``."""
+        """Each phrase's rarest terms, with their ``offset`` and one ``bit`` of ``all_bits``."""
         words = phrases.select("*", F.posexplode(terms_of(F.col("phrase"))).alias("offset", "word"))
         terms = words.withColumn("term", F.xxhash64("word"))
         counted = salted_join(terms, self.lexicon, "term", "phrase_hash", "left")

@@ -9,7 +9,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.columns import annotate, covered, let, record, shingles, sliding, whole_text, words_of
+from varve.llm.columns import (
+    annotate,
+    covered,
+    let,
+    record,
+    shingles,
+    sliding,
+    whole_text,
+    words_of,
+)
 
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"

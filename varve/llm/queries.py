@@ -14,8 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.llm import bpe, chat, decontamination, language, line_dedup, quality, secrets, simhash
-from varve.llm import suffix_tree, token_counts
+from varve.llm import (
+    bpe,
+    chat,
+    decontamination,
+    language,
+    line_dedup,
+    quality,
+    secrets,
+    simhash,
+    suffix_tree,
+    token_counts,
+)
 from varve.llm.workers import per_batch
 
 BPE_TOKENIZER = "word_bpe_49k.json"
@@ -94,7 +104,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
-    """Each row's token ``ids``, with digests of them (32 bits, little-endian) and their decoding."""
+    """Each row's token ``ids``, and digests of them (32 bits, little-endian) and their decoding."""
 
     def digests(batch: pa.ListArray) -> pa.Array:
         packed = (ids.values.to_numpy().astype("<u4") for ids in batch)

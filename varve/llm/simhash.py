@@ -14,8 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.frames import union_all
-from varve.llm.columns import document_key, let, lower_ascii, shingles, spare_name
-from varve.llm.columns import whole_text, words_of
+from varve.llm.columns import (
+    document_key,
+    let,
+    lower_ascii,
+    shingles,
+    spare_name,
+    whole_text,
+    words_of,
+)
 from varve.llm.workers import list_array, per_batch
 from varve.operators.components import connected_components
 from varve.operators.skew import salted_join
@@ -51,11 +58,12 @@ def near_duplicate_groups(
     """Group documents whose fingerprints are within ``max_distance`` bits, directly or via others.
 
     Returns:
-        For each row its ``doc_id``, ``fingerprint`` and ``component_id``: the least id in its group,
-        null only if all are. Null and empty texts have fingerprint zero and link like any other.
+        For each row its ``doc_id``, ``fingerprint`` and ``component_id``: the least id in its
+        group, null only if all are. Null and empty texts have fingerprint zero and link like any
+        other.
     """
     groups = _groups(docs, shingle_words, max_distance)
-    return groups.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return groups.selectExpr("document.doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -174,7 +182,8 @@ def _spanning_links(buckets: pa.ListArray, max_distance: int) -> pa.Array:
         roots = _united(roots, close, close + gap)
 
     linked = roots != places
-    links = pa.StructArray.from_arrays([members[linked], members[roots[linked]]], ["member", "root"])
+    ends = [members[linked], members[roots[linked]]]
+    links = pa.StructArray.from_arrays(ends, ["member", "root"])
     return list_array(np.bincount(owners[linked], minlength=len(buckets)), links)
 
 

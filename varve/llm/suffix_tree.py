@@ -94,7 +94,8 @@ def fit_suffix_tree(
     """
     if min_share < LEAST_SHARE or prior_weight <= 0:
         raise ValueError(f"min_share must be {LEAST_SHARE} or more, and prior_weight positive")
-    vocabulary = materialize(tally(docs, whole_text(), _count_tokens, "string").toDF("word", "count"))
+    counted = tally(docs, whole_text(), _count_tokens, "string")
+    vocabulary = materialize(counted.toDF("word", "count"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
     frequent = vocabulary.where(is_frequent & (F.octet_length("word") <= MAX_SYMBOL_BYTES))
@@ -132,7 +133,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     looked_up = (
         salted_join(rare, tree.vocabulary, "word", "row")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        )
     )
     totals = summaries.drop("rare_words").join(looked_up, "row", "left")
     log_total = math.log10(tree.total_tokens + tree.distinct_tokens + 1)
