@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, drop the documents that this empties, and update ``n_chars``."""
+    """Cut repeated chunks of lines, drop the documents left empty, and update ``n_chars``."""
     cleaned = drop_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return cleaned
