@@ -130,9 +130,12 @@ class Vectorizer:
         return np.unique(np.concatenate(hashes), return_counts=True)
 
     def unit_vector(self, text: str, idf: np.ndarray) -> Vector:
-        """The features of a text, and their TF-IDF weights scaled to length one."""
+        """The features of a text, and their TF-IDF weights scaled to length one.
+
+        Counts are damped by their root. A logarithm would make very long texts look foreign.
+        """
         features, counts = self.counts(text)
-        weights = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+        weights = np.sqrt(counts, dtype=np.float32) * idf.take(features)
         return features.view(np.int32), weights / np.sqrt(weights @ weights)
 
 
