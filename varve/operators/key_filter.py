@@ -31,7 +31,8 @@ def divided_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         keys: Just the key's columns, under the names that they have in ``rows``.
     """
     blocks = min(keys.count() // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
-    key = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns]
+    types = rows.schema.toNullable()
+    key = [F.col(name).try_cast(types[name].dataType) for name in keys.columns]
     block, spread = F.pmod(F.xxhash64(*key), F.lit(blocks)), F.xxhash64(F.lit(1), *key)
     bits = {
         f"_word{word}": F.call_function(
