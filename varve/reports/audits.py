@@ -31,7 +31,7 @@ def table_agreement(source: DataFrame, current: DataFrame, key: Sequence[str]) -
 
 
 def doubled_orders(silver_orders: DataFrame) -> DataFrame:
-    """The orders that silver holds in more than one month, and the revenue that this adds to gold.
+    """The orders that silver holds in more than one month, and the revenue this adds to a sum.
 
     A month-by-month merge leaves such rows when ``ordered_at`` is corrected across a month's end. A
     set difference cannot see a doubled row, and this check needs neither source nor rebuild.
