@@ -7,6 +7,8 @@ they are given, whatever their names. No documents give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from varve.llm.line_dedup import drop_repeated_chunks
 from varve.llm.quality import drop_low_quality
 from varve.llm.queries import encoded_with_digests, read_table
 from varve.llm.simhash import drop_near_duplicates
+from varve.session import start_session
 from varve.sources.workspace import materialize
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(start_session(), args.corpus).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
