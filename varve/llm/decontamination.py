@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from varve.llm.columns import covered, document_key, let, set_aside, shingles, whole_text, words_of
 from varve.llm.positional_index import TERM, PositionalIndex, terms_of
 from varve.operators.skew import salted_join
-from varve.sources.workspace import materialize
+from varve.sources.workspace import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def contamination(
     """Measure how much of each document comes from a benchmark of ``item_id`` and ``text``.
 
     Args:
-        index: An index of these documents; one is built if none is given.
+        index: An index of these documents; if none is given, one is built for this search alone.
 
     Returns:
         For each row, repeated ones included: ``doc_id``, ``n_words``, ``n_hit`` (words within any
@@ -87,7 +87,10 @@ def drop_contaminated(
 def _searched(
     docs: DataFrame, windows: DataFrame, rule: ContaminationRule, index: PositionalIndex | None
 ) -> DataFrame:
-    return (index or PositionalIndex.build(docs)).search(docs, windows, rule.slop)
+    if index:
+        return index.search(docs, windows, rule.slop)
+    with scratch_folder(docs.sparkSession, "index") as folder:
+        return PositionalIndex.build(docs, folder).search(docs, windows, rule.slop)
 
 
 def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:

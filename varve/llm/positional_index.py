@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.llm.columns import let, lower_ascii, record, spare_name, whole_text, words_of
+from varve.operators.key_filter import divided_by
 from varve.operators.skew import salted_join
-from varve.sources.workspace import materialize, work_folder
+from varve.sources.workspace import materialize
 
 # A term is a run of ASCII letters, digits, and characters outside ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = r"[\p{Alnum}\P{ASCII}]+"
 RAREST_TERMS = 2
 # A probe is five numbers, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_PROBES = 500_000
@@ -40,10 +42,9 @@ class PositionalIndex:
     lexicon: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str | None = None) -> PositionalIndex:
-        """Index every term of every text in a new folder, by default one for this application."""
+    def build(cls, docs: DataFrame, folder: str) -> PositionalIndex:
+        """Index every term of every text, in an empty folder that all executors share."""
         spark = docs.sparkSession
-        folder = folder or work_folder(spark, "index")
         keyed = docs.select(_document_hash().alias("document"), "text")
         places = keyed.select("document", F.posexplode(terms_of(whole_text())).alias("at", "word"))
         postings = places.select(
@@ -66,7 +67,8 @@ class PositionalIndex:
 
         A phrase matches where its terms stand in order, with at most ``slop`` other terms among
         them in all. The lists of its rarest terms, each shifted back by the term's offset in the
-        phrase, are intersected; the places that remain are confirmed in the document.
+        phrase, are intersected; the places that remain are confirmed in the document. The index
+        is read at once, so the result does not depend on it.
 
         Each match has a ``start`` and an exclusive ``end`` in terms, its ``phrase``, and whether it
         is ``exact``; they are sorted. Texts and phrases without terms match nothing.
@@ -81,7 +83,10 @@ class PositionalIndex:
             .groupBy(F.col("document").alias(key))
             .agg(F.collect_set(F.struct("start", "phrase")).alias(candidates))
         )
-        joined = docs.withColumn(key, _document_hash()).join(per_document, key, "left")
+        # Most documents have no candidate, and need not be shuffled to learn that.
+        keyed = docs.withColumn(key, _document_hash())
+        suspects, others = divided_by(keyed, places.select("document").distinct().toDF(key))
+        joined = union_all([others, suspects.join(per_document, key, "left")])
         matches = _confirmed(F.col(candidates), slop)
         return joined.withColumn("matches", matches).drop(key, candidates)
 
