@@ -25,6 +25,7 @@ from varve.llm.columns import (
 )
 from varve.llm.workers import list_array, per_batch
 from varve.operators.components import connected_components
+from varve.operators.key_filter import divided_by
 from varve.operators.skew import salted_join
 from varve.sources.workspace import materialize
 
@@ -76,11 +77,13 @@ def drop_near_duplicates(
     """
     key, rank = spare_name(docs, "document"), spare_name(docs, "rank")
     groups = _groups(docs, shingle_words, max_distance)
-    firsts = groups.where("document = first").select(F.col("first").alias(key))
-    content = F.xxhash64(F.struct("*").cast("string"))
-    keyed = docs.select("*", document_key().alias(key), content.alias(rank))
-    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-    return ranked.where(F.col(rank) == 1).join(firsts, key, "left_semi").drop(key, rank)
+    keyed = docs.select("*", document_key().alias(key), _content_hash().alias(rank))
+    # Most documents are alone in their group, and stay without being shuffled.
+    contested, alone = divided_by(keyed, groups.where("size > 1").select("document").toDF(key))
+    firsts = groups.where("document = first").select("first").toDF(key)
+    ranked = contested.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+    kept = ranked.where(F.col(rank) == 1).join(firsts, key, "left_semi")
+    return alone.unionByName(kept).drop(key, rank)
 
 
 def close_links(
@@ -112,20 +115,28 @@ def close_links(
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and the ``first`` key of its group."""
+    """Each row's ``document`` key and ``fingerprint``, and its group's ``first`` and ``size``."""
     keyed = docs.select(document_key().alias("document"), "text")
     signed = materialize(add_fingerprints(keyed, shingle_words).drop("text"))
-    classes = materialize(signed.groupBy("fingerprint").agg(F.min("document").alias("first")))
+    copies = signed.groupBy("fingerprint")
+    classes = materialize(copies.agg(F.min("document").alias("first"), F.count("*").alias("size")))
     components = connected_components(close_links(classes.select("fingerprint"), max_distance))
 
     linked = components.select(F.col("node").alias("fingerprint"), "component")
     classes = classes.join(linked, "fingerprint", "left")
     classes = materialize(classes.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
-    leaders = salted_join(classes.drop("first"), firsts, "component", "fingerprint")
+    totals = classes.groupBy("component").agg(
+        F.min("first").alias("first"), F.sum("size").alias("size")
+    )
+    leaders = salted_join(classes.drop("first", "size"), totals, "component", "fingerprint")
     return salted_join(signed, leaders.drop("component"), "fingerprint", "document")
 
 
+def _content_hash() -> Column:
+    """A hash of a whole row, taken of its text form because Spark cannot hash maps."""
+    return F.xxhash64(F.struct("*").cast("string"))
+
+
 def _key_masks(max_distance: int) -> list[int]:
     count = max_distance + BLOCKS_PER_KEY
     blocks = [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
