@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from varve.frames import small_frame
+from varve.llm import workers
 from varve.llm.bpe import Encoder, Piece, decode_ids, encode_texts
 from varve.llm.queries import tokenizer_file
 
@@ -37,6 +39,16 @@ def test_pieces_cut_anywhere_join_to_the_ids_of_the_whole(path):
         assert joined.ids.tolist() == library.encode(text, add_special_tokens=False).ids, leaves
 
 
+def test_plain_words_get_the_same_ids_whatever_is_remembered(path, monkeypatch):
+    monkeypatch.setattr(workers, "MEMO_ENTRIES", 50)
+    chance, library = random.Random(9), Tokenizer.from_file(path)
+    fragments = [*map(chr, range(256)), *" " * 150]
+    fragments += "the ING é Ü . , ?! <|ENDOFTEXT|>".split() * 20
+    texts = ["".join(chance.choices(fragments, k=length)) for length in range(300)]
+    encoded = Encoder(Path(path).read_text()).encode_batch(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_encoding_and_decoding_equal_the_library(spark, path):
     library = Tokenizer.from_file(path)
     unsplit = prose(2, 3000).replace(" ", "")

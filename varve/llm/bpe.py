@@ -7,9 +7,10 @@ and doubled until its tokens agree exactly with those that both halves already h
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from varve.llm.columns import document_key, whole_text
-from varve.llm.workers import Memo, list_array, per_batch
+from varve.llm.workers import Memo, list_array, per_batch, per_process
 
 LEAF_CHARS = 16_384
 # How far the first window reaches to either side of a join. Special tokens must fit into it.
@@ -29,7 +30,14 @@ FIRST_REACH = 64
 # One shared token proves a join right for the merges. The others cover the few characters that
 # splitting rules look at around a word.
 AGREED_TOKENS = 8
+# A plain word consists of Latin-1 letters, and perhaps some closing punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 _WHITE_SPACE = " \t\n\v\f\r"
+# Byte-level vocabularies spell each invisible byte as one of the characters from U+0100 on.
+_INVISIBLE_BYTES = (*range(33), *range(127, 161), 173)
+_SPELLING = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class Piece(NamedTuple):
@@ -51,7 +59,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CH
             encoded where it is read, without a shuffle.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    ids = per_batch(lambda: Encoder(definition).encode_batch, whole_text(), "array<int>")
+    encoder = per_process(lambda: Encoder(definition))
+    ids = per_batch(lambda: encoder().encode_batch, whole_text(), "array<int>")
     is_long = F.length(whole_text()) > leaf_chars
     short = docs.where(~is_long).select("doc_id", ids.alias("ids"))
 
@@ -64,7 +73,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CH
         .groupBy("document", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "ids"))).alias("leaves"))
     )
-    joined = per_batch(lambda: Encoder(definition).join_batch, F.col("leaves"), "array<int>")
+    joined = per_batch(lambda: encoder().join_batch, F.col("leaves"), "array<int>")
     copies = gathered.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return short.unionByName(copies.select("document.doc_id", joined.alias("ids")))
 
@@ -75,28 +84,50 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null or no ids give the empty text, and ids that are null or not in the vocabulary are passed
     over. An existing ``decoded`` column is replaced.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    decode = batch_decoder(tokenizer_file)
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    return encoded.withColumn("decoded", per_batch(partial(_decoder, definition), ids, "string"))
+    return encoded.withColumn("decoded", per_batch(lambda: decode, ids, "string"))
+
+
+def batch_decoder(tokenizer_file: str) -> Callable[[pa.ListArray], pa.Array]:
+    """The function with which ``decode_ids`` turns a batch of id lists into texts."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    library = tokenizer if tokenizer.decoder else None
+    size = max(tokenizer.get_vocab().values()) + 1
+    tokens = pa.array([tokenizer.id_to_token(number) for number in range(size + 1)], pa.string())
+    is_token = tokens.is_valid().to_numpy(zero_copy_only=False)
+
+    def decode(batch: pa.ListArray) -> pa.Array:
+        ids = batch.flatten().fill_null(-1).to_numpy()
+        is_known = is_token[ids.clip(-1, size)]
+        ends = np.cumsum(batch.value_lengths().to_numpy())
+        lengths = np.diff(ends - np.searchsorted(np.flatnonzero(~is_known), ends), prepend=0)
+        if library is None:
+            # Without a decoder the library joins the tokens with blanks, which Arrow does faster.
+            return pc.binary_join(list_array(lengths, tokens.take(ids[is_known])), " ")
+        lists = list_array(lengths, ids[is_known])
+        texts = [library.decode(one.as_py(), skip_special_tokens=False) for one in lists]
+        return pa.array(texts, pa.string())
+
+    return decode
 
 
 class Encoder:
-    """Encodes leaves and windows, and joins encoded pieces."""
+    """Encodes leaves and windows, and joins encoded pieces.
+
+    Attributes:
+        encode: Gives the ids of one text. If the tokenizer treats each word by itself, the ids of
+            words are remembered; with any other, every text goes to the library whole.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words = Memo(lambda word: self._encode_whole(word.decode()).tobytes())
-        self._by_word = self._drops_white_space()
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text. Where words are encoded each by itself, their ids are remembered."""
-        if not self._by_word:
-            return self._encode_whole(text)
-        packed = map(self._words.__getitem__, text.encode().split())
-        return np.frombuffer(b"".join(packed), np.int32)
+        self._merge = self._tokenizer.model.tokenize
+        self._words = Memo(self._encode_word)
+        self.encode = self._encode_by_word if self._words_stand_alone() else self._encode_whole
 
     def concatenate(self, pieces: Sequence[Piece]) -> Piece:
         """Consecutive pieces as one."""
@@ -140,13 +171,27 @@ class Encoder:
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def _drops_white_space(self) -> bool:
-        """Whether white space only separates words, and leaves no trace in the ids."""
-        words = ["It's", "a", "word", "12", "3", "...", "!", "'s", "Été"]
-        apart = np.concatenate([self._encode_whole(word) for word in words])
-        return all(len(token.split()) == 1 for token in self._special) and all(
-            np.array_equal(self._encode_whole(gap + gap.join(words) + 2 * gap), apart)
-            for gap in _WHITE_SPACE
+    def _encode_by_word(self, text: str) -> np.ndarray:
+        packed = map(self._words.__getitem__, text.encode().split())
+        return np.frombuffer(b"".join(packed), np.int32)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """A plain word goes straight to the merges, which is five times as fast."""
+        plain = _PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            return self._encode_whole(word.decode()).tobytes()
+        if (letters := plain[1].lower().encode()) != word:
+            return self._words[letters] + self._words[plain[2].encode()]
+        spelled = plain[1] if word.isascii() else word.decode("latin-1").translate(_SPELLING)
+        return array("i", [token.id for token in self._merge(spelled)]).tobytes()
+
+    def _words_stand_alone(self) -> bool:
+        """Whether the tokenizer drops white space and case, and splits off punctuation."""
+        words = [*_LETTERS, _LETTERS + _MARKS, *(f"Word{mark}" for mark in _MARKS), *self._special]
+        words += ["It's", "12", "3", "...", "!", "'s"]
+        probes = (gap + gap.join(words) + 2 * gap for gap in _WHITE_SPACE)
+        return not any(_PLAIN_WORD.fullmatch(token) for token in self._special) and all(
+            np.array_equal(self._encode_by_word(text), self._encode_whole(text)) for text in probes
         )
 
 
@@ -180,25 +225,4 @@ def _only_marks(text: str) -> bool:
 
 
 def _id_lists(lists: list[np.ndarray]) -> pa.Array:
-    return list_array(map(len, lists), np.concatenate([np.empty(0, np.int32), *lists]))
-
-
-def _decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    size = max(tokenizer.get_vocab().values()) + 1
-    tokens = pa.array([tokenizer.id_to_token(number) for number in range(size + 1)], pa.string())
-    is_token = tokens.is_valid().to_numpy(zero_copy_only=False)
-
-    def decode(batch: pa.ListArray) -> pa.Array:
-        ids = batch.flatten().fill_null(-1).to_numpy()
-        is_known = is_token[ids.clip(-1, size)]
-        ends = np.cumsum(batch.value_lengths().to_numpy())
-        lengths = np.diff(ends - np.searchsorted(np.flatnonzero(~is_known), ends), prepend=0)
-        if tokenizer.decoder is None:
-            # Without a decoder the library joins the tokens with blanks, which Arrow does faster.
-            return pc.binary_join(list_array(lengths, tokens.take(ids[is_known])), " ")
-        lists = list_array(lengths, ids[is_known])
-        texts = [tokenizer.decode(one.as_py(), skip_special_tokens=False) for one in lists]
-        return pa.array(texts, pa.string())
-
-    return decode
+    return list_array([*map(len, lists)], np.concatenate([np.empty(0, np.int32), *lists]))

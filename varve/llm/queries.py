@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,24 +101,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    return encoded_with_digests(read_table(spark, data_dir)).drop("ids")
+    return encoded_with_digests(read_table(spark, data_dir), keep_ids=False)
 
 
-def encoded_with_digests(docs: DataFrame) -> DataFrame:
-    """Each row's token ``ids``, and digests of them (32 bits, little-endian) and their decoding."""
-
-    def digests(batch: pa.ListArray) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in batch)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def encoded_with_digests(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """Each row's token ``ids``, and digests of them (32 bits, little-endian) and their decoding.
 
+    All columns come from one function of the ids, which Spark runs in the encoder's own process.
+    """
     tokenizer = tokenizer_file(BPE_TOKENIZER)
-    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        per_batch(lambda: digests, F.col("ids"), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+    decode = bpe.batch_decoder(tokenizer)
+
+    def digests(contents: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+    def describe(ids: pa.ListArray) -> pa.Array:
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": digests(one.values.to_numpy().astype("<u4") for one in ids),
+            "decoded_sha256": digests(text.as_buffer() for text in decode(ids)),
+            **({"ids": ids} if keep_ids else {}),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    columns = ["n_tokens long", "ids_sha256 string", "decoded_sha256 string"]
+    returns = ", ".join([*columns, "ids array<int>"] if keep_ids else columns)
+    described = per_batch(lambda: describe, F.col("ids"), returns).alias("described")
+    encoded = bpe.encode_texts(docs, tokenizer)
+    return encoded.select("doc_id", described).select("doc_id", "described.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Built = TypeVar("Built")
+
 # Spark's own limit suits short rows. A batch of texts grows tenfold while it is worked on.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 1_000_000
 MEMO_KEY_LENGTH = 48
 
 # The code of this package travels with each task, so executors need not have it installed.
@@ -27,11 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 def per_batch(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]], values: Column, returns: str
 ) -> Column:
-    """Map each batch of a column through the function that ``prepare`` builds once per task."""
+    """Map each batch of a column through the function that ``prepare`` builds once per task.
+
+    Unlike functions over iterators, several of these can share one Python process.
+    """
     _limit_batches(SparkSession.active())
+    work = None
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(prepare(), batches)
+    def apply(batch: pa.Array) -> pa.Array:
+        nonlocal work
+        work = work or prepare()
+        return work(batch)
 
     return F.arrow_udf(apply, returns)(values)
 
@@ -47,6 +55,21 @@ def per_value(prepare: Callable[[], Callable[[Any], Any]], values: Column, retur
     return per_batch(prepare_for_batches, values, returns)
 
 
+def per_process(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Make the tasks of a query that run in one Python process share what ``build`` returns.
+
+    Spark gives each process its own copy of a broadcast, and drops it when other work arrives.
+    """
+    slot = SparkSession.active().sparkContext.broadcast([])
+
+    def shared() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return shared
+
+
 def tally(
     rows: DataFrame,
     values: Column,
@@ -64,13 +87,16 @@ def tally(
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def list_array(lengths: Iterable[int], values: pa.Array | np.ndarray) -> pa.ListArray:
+def list_array(lengths: Sequence[int], values: pa.Array | np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), values)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
 class Memo(dict):
-    """The results of a function for short words. It starts afresh when it is full."""
+    """The results of a function for short words.
+
+    When it is full it keeps the half that came first, which has the common words.
+    """
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -80,7 +106,8 @@ class Memo(dict):
         result = self._compute(word)
         if len(word) <= MEMO_KEY_LENGTH:
             if len(self) >= MEMO_ENTRIES:
-                self.clear()
+                for _ in range(MEMO_ENTRIES // 2):
+                    self.popitem()
             self[word] = result
         return result
 
