@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -13,11 +15,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from varve.llm.columns import whole_text
-from varve.llm.workers import Memo, per_value
+from varve.llm.workers import Memo, per_process, per_value
 
 # SentencePiece's sign for a blank, and how far below its worst piece it scores the unknown.
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
+_FIRST_BLANK = re.compile(f"(?<!{BLANK}){BLANK}")
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
@@ -38,7 +41,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
         counter = PieceCounter(piece_scores(processor), byte_fallback=has_bytes)
         return lambda text: counter.count(processor.normalize(text))
 
-    return docs.withColumn("n_tokens", per_value(prepare, whole_text(), "long"))
+    return docs.withColumn("n_tokens", per_value(per_process(prepare), whole_text(), "long"))
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
@@ -71,36 +74,41 @@ class PieceCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = False):
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._pieces.add_word(piece, (len(piece), score))
+            self._pieces.add_word(piece, (len(piece), score, 1))
         self._pieces.make_automaton()
+        self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         # Unless a piece reaches from one word into the next, all paths meet where a word ends.
-        by_word = BLANK in scores and not any(BLANK in piece.lstrip(BLANK) for piece in scores)
-        self._stretches = re.compile(f"{BLANK}*+[^{BLANK}]*+" if by_word else "(?s).+")
-        self._counts = Memo(self._search)
+        crosses_words = any(BLANK in piece.lstrip(BLANK) for piece in scores)
+        self._by_word = BLANK in scores and not crosses_words
+        self._words = Memo(lambda word: self._search(BLANK + word))
 
-    def count(self, normalized: str) -> int:
+    def count(self, text: str) -> int:
         """The number of tokens in a normalised text."""
-        return sum(map(self._counts.__getitem__, self._stretches.findall(normalized)))
+        if not self._by_word:
+            return self._search(text)
+        opening, *words = _FIRST_BLANK.split(text) if 2 * BLANK in text else text.split(BLANK)
+        return self._search(opening) + sum(map(self._words.__getitem__, words))
 
     def _search(self, text: str) -> int:
-        scores, counts, ends_unknown = [0.0], [0], False
         # The automaton gives the matches by their last character, and there the longest first.
         matches = self._pieces.iter(text)
-        last, piece = next(matches, (-1, None))
+        if not self._characters.issuperset(text):
+            matches = heapq.merge(matches, self._unknown(text), key=itemgetter(0))
+        # The best path through each character. The entry at index -1 is the empty path.
+        scores = [-math.inf] * len(text) + [0.0]
+        counts, ends_known = [0] * len(scores), [True] * len(scores)
+        for last, (length, score, tokens) in matches:
+            before = last - length
+            if (score := score + scores[before]) > scores[last]:
+                scores[last], ends_known[last] = score, tokens > 0
+                counts[last] = counts[before] + (tokens or ends_known[before])
+        return counts[len(text) - 1]
+
+    def _unknown(self, text: str) -> Iterator[tuple]:
+        """A match for each unknown character. One of no tokens fuses with those next to it."""
         for at, character in enumerate(text):
-            best, count, length = -math.inf, 0, 0
-            while last == at:
-                length, score = piece
-                if (score := score + scores[-length]) > best:
-                    best, count = score, counts[-length] + 1
-                last, piece = next(matches, (-1, None))
-            is_unknown = length != 1 and scores[-1] + self._unknown_score > best
-            if is_unknown:
-                added = len(character.encode()) if self._byte_fallback else int(not ends_unknown)
-                best, count = scores[-1] + self._unknown_score, counts[-1] + added
-            ends_unknown = is_unknown
-            scores.append(best)
-            counts.append(count)
-        return counts[-1]
+            if character not in self._characters:
+                tokens = len(character.encode()) if self._byte_fallback else 0
+                yield at, (1, self._unknown_score, tokens)
