@@ -48,35 +48,32 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = PASSAGE_
         count as one place and keep the same lines. A null id comes last, and different texts with
         one id are ordered by their hash.
     """
-    key, settled = spare_name(docs, "document"), spare_name(docs, "settled")
-
-    def settle(rows: DataFrame, places: DataFrame) -> DataFrame:
-        """Add places to the chunks that stay in each document."""
-        more = spare_name(rows, "more")
-        per_document = places.groupBy(F.col("document").alias(key)).agg(
-            F.collect_list("chunk").alias(more)
-        )
-        known = F.concat(F.col(settled), F.coalesce(more, _no_chunks()))
-        return rows.join(per_document, key, "left").withColumn(settled, known).drop(more)
 
     def unsettled(lines: Column) -> Column:
-        return F.array_except(_chunks(lines, passage_words), F.col(settled))
+        return F.array_except(_chunks(lines, passage_words), "settled")
 
-    def unsettled_places(rows: DataFrame) -> DataFrame:
+    def unsettled_places(rows: DataFrame, text: Column) -> DataFrame:
         def with_content(lines: Column) -> Column:
             return F.transform(
                 unsettled(lines),
                 lambda chunk: record(chunk=chunk, content=_joined(lines, _line_numbers(chunk))),
             )
 
-        return rows.select(F.col(key).alias("document"), F.inline(let(all_lines, with_content)))
+        return rows.select("document", F.inline(let(_lines(text), with_content)))
+
+    rows = docs.select(
+        document_key().alias("document"), F.struct("*").alias("row"), _no_chunks().alias("settled")
+    )
+    rows = _settle(rows, _only_places(unsettled_places(rows, F.col("row.text"))))
+    # Spark cannot prune a row that is read this way. Both remaining steps therefore ask for the
+    # same columns, and share one shuffle of the documents.
+    text = let(F.col("row"), lambda row: row["text"])
+    rows = _settle(rows, _first_places(unsettled_places(rows, text)))
 
-    all_lines = F.split(whole_text(), LINE_BREAK)
-    rows = docs.withColumns({key: document_key(), settled: _no_chunks()})
-    rows = settle(rows, _only_places(unsettled_places(rows)))
-    rows = settle(rows, _first_places(unsettled_places(rows)))
-    remainder = let(all_lines, lambda lines: _without(lines, unsettled(lines)))
-    return annotate(rows, remainder).drop(key, settled)
+    removed = spare_name(docs, "removed")
+    judged = rows.withColumn(removed, let(_lines(text), unsettled)).select("row.*", removed)
+    remainder = let(_lines(F.col("text")), lambda lines: _without(lines, F.col(removed)))
+    return annotate(judged, remainder).drop(removed)
 
 
 def drop_repeated_chunks(docs: DataFrame, passage_words: int | None = PASSAGE_WORDS) -> DataFrame:
@@ -90,6 +87,13 @@ def drop_repeated_chunks(docs: DataFrame, passage_words: int | None = PASSAGE_WO
     return survivors.drop(*counts).toDF(*docs.columns)
 
 
+def _settle(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add places to the chunks that are known to stay in each document."""
+    per_document = places.groupBy("document").agg(F.collect_list("chunk").alias("staying"))
+    settled = F.concat("settled", F.coalesce("staying", _no_chunks())).alias("settled")
+    return rows.join(per_document, "document", "left").select("document", "row", settled)
+
+
 def _only_places(places: DataFrame) -> DataFrame:
     """The places of chunks whose hash occurs nowhere else."""
     by_hash = places.groupBy(_content_hash(F.col("content"))).agg(
@@ -108,6 +112,10 @@ def _content_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), LINE_BREAK)
+
+
 def _chunks(lines: Column, passage_words: int | None) -> Column:
     """The chunks of a text, and its long lines."""
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
