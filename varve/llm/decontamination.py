@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.frames import union_all
 from varve.llm.columns import covered, document_key, let, set_aside, shingles, whole_text, words_of
 from varve.llm.positional_index import TERM, PositionalIndex, terms_of
 from varve.operators.skew import salted_join
@@ -61,8 +62,9 @@ def contamination(
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    measured = found.withColumn("n_hit", covered(F.col("matches"))).join(items, "document", "left")
-    return measured.select(
+    measured = found.withColumn("n_hit", covered(F.col("matches")))
+    hit = measured.where("n_hit > 0").join(items, "document", "left")
+    return union_all([measured.where("n_hit = 0"), hit]).select(
         "document.doc_id",
         "n_words",
         "n_hit",
