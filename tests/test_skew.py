@@ -11,7 +11,7 @@ from tests.comparison import assert_same_table, run_duckdb
 from tests.test_queries import JOBS, REPORTS, name_of
 from varve import Feed
 from varve.operators.skew import hot_key_salts
-from varve.queries import audits, feed_health, history, landing, merges, products
+from varve.queries import audits, feed_health, gold, history, landing, merges, products
 
 HOT_ORDER = "(SELECT min(order_id) FROM source_orders)"
 HOT_PRODUCT = "(SELECT max(product_id) FROM landed_products)"
@@ -35,6 +35,7 @@ SKEWED_TABLES = {
 SENSITIVE_QUERIES = [
     audits.orphan_audit,
     feed_health.repeated_versions,
+    gold.sql_over_lake,
     history.order_status_history,
     history.out_of_order_orders,
     history.silver_change_feed,

@@ -28,18 +28,22 @@ from varve.shop import (
 from varve.sources.feed import Feed
 
 # An analyst's statement, in Spark SQL, that reads all four silver views and both gold sales views.
+# A salt spreads a best seller's lines, and lines are added up before they meet their order.
 MONTHLY_OVERVIEW_STATEMENT = """
     WITH placed AS (
         SELECT order_month AS month, sum(orders) AS orders, count(c.customer_id) AS buyers
         FROM (SELECT order_month, customer_id, count(*) AS orders FROM silver.orders GROUP BY ALL) o
         LEFT JOIN silver.customers c ON o.customer_id = c.customer_id
         GROUP BY order_month),
+    catalogue AS (SELECT product_id, explode(sequence(0, 31)) AS salt FROM silver.products),
     ordered AS (
-        SELECT o.order_month AS month, product_id, sum(quantity) AS units
-        FROM silver.order_items JOIN silver.orders o USING (order_id) GROUP BY ALL),
+        SELECT order_id, sum(quantity) AS units
+        FROM (SELECT *, pmod(hash(order_item_id), 32) AS salt FROM silver.order_items)
+        LEFT SEMI JOIN catalogue USING (product_id, salt)
+        GROUP BY order_id),
     units AS (
-        SELECT month, sum(units) AS units
-        FROM ordered LEFT SEMI JOIN silver.products USING (product_id) GROUP BY month),
+        SELECT order_month AS month, sum(units) AS units
+        FROM ordered JOIN silver.orders USING (order_id) GROUP BY ALL),
     sales AS (
         SELECT date_format(day, 'yyyy-MM') AS month, sum(revenue_cents) AS cents
         FROM gold.daily_sales GROUP BY ALL),
