@@ -3,14 +3,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_no_python, prose
+from tests.llm.corpus import assert_no_python, plan_of, prose
 from varve.frames import small_frame
 from varve.llm.chat import WindowBudget, format_conversations, read_windows
 from varve.llm.queries import chat_digests
+from varve.session import settings_applied
 
 # Every conversation in this file is made up for the tests.
 SCHEMA = "conv_id long, turn long, role string, text string, size long"
@@ -41,6 +43,20 @@ def laid_out(turns: list[tuple], budget: WindowBudget) -> list[tuple]:
     return windows
 
 
+def assert_laid_out(windows: list, conversations: dict, budget: WindowBudget) -> None:
+    """The windows are those of ``laid_out``, for conversations whose texts are like ``#12``."""
+    windows = sorted(windows, key=lambda window: window.first_turn)
+    for conv_id, turns in conversations.items():
+        own = [window for window in windows if window.conv_id == conv_id]
+        for window, (repeated, new) in zip(own, laid_out(turns, budget), strict=True):
+            assert re.findall(r"#\d+", window.text) == [turns[at][3] for at in repeated + new]
+            assert (window.first_turn, window.n_repeated) == (new[0], len(repeated))
+            assert window.targets == [turns[at][3] for at in new if turns[at][2] == "assistant"]
+            assert window.n_tokens == sum(turns[place][4] + 4 for place in repeated + new)
+            assert window.over_budget == (window.n_tokens > budget.max_tokens)
+            assert not window.over_budget or len(new) == 1
+
+
 def digested(turns: list[tuple]) -> tuple:
     """What ``chat_digests`` should give for pairs of role and text."""
     transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -64,17 +80,42 @@ def test_windows_equal_a_layout_turn_by_turn(spark, budget):
     rows = small_frame(spark, sum(conversations.values(), []), SCHEMA).repartition(4)
     result = read_windows(format_conversations(rows, budget, tokens=F.col("size")))
     assert_no_python(result)
-    windows = sorted(result.collect(), key=lambda window: window.first_turn)
+    assert_laid_out(result.collect(), conversations, budget)
 
-    for conv_id, turns in conversations.items():
-        own = [window for window in windows if window.conv_id == conv_id]
-        for window, (repeated, new) in zip(own, laid_out(turns, budget), strict=True):
-            assert [int(place) for place in re.findall(r"#(\d+)", window.text)] == repeated + new
-            assert (window.first_turn, window.n_repeated) == (new[0], len(repeated))
-            assert window.targets == [f"#{at}" for at in new if turns[at][2] == "assistant"]
-            assert window.n_tokens == sum(turns[place][4] + 4 for place in repeated + new)
-            assert window.over_budget == (window.n_tokens > budget.max_tokens)
-            assert not window.over_budget or len(new) == 1
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = spark.range(100).selectExpr("id % 9 conv_id", "id turn", "'user' role", "'a' text")
+    assert plan_of(chat_digests(turns)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("budget", [WindowBudget(60, 2, 25, 7), WindowBudget(100, 4, 90, 64)])
+def test_huge_conversations_are_spread_however_their_turns_are_numbered(spark, budget):
+    chance, length = random.Random(12), 4000
+
+    def said(conv_id: int | None, numbers: list) -> list[tuple]:
+        roles = chance.choices(["user", "assistant"], k=length)
+        return [
+            (conv_id, number, role, f"#{chance.randrange(length)}", chance.choice([0, 8, 70]))
+            for number, role in zip(numbers, roles)
+        ]
+
+    conversations = {
+        None: said(None, chance.choices([0, 1, None], k=length)),
+        1: [(1, -1, "system", "#0", 5), *said(1, range(0, 1000 * length, 1000))],
+        2: [(2, 0, "system", "#0", 5)] * 3 + [(2, 1, "assistant", "#1", 8)] * length,
+        3: said(3, range(20)),
+    }
+    for turns in conversations.values():
+        turns.sort(key=lambda turn: (turn[1] is None, turn[1] or 0, *turn[2:]))
+    rows = small_frame(spark, sum(conversations.values(), []), SCHEMA).repartition(4)
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = read_windows(format_conversations(rows, budget, tokens=F.col("size")))
+        windows = result.withColumn("task", F.spark_partition_id()).collect()
+    assert_no_python(result)
+    assert_laid_out(windows, conversations, budget)
+    for conv_id in (None, 1, 2):
+        per_task = Counter(window.task for window in windows if window.conv_id == conv_id)
+        assert max(per_task.values()) < per_task.total() / 3
 
 
 def test_the_template_and_its_escapes(spark):
@@ -112,6 +153,7 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     in_order += [(1, "assistant", "c"), (1, "user", "a"), (None, "system", "last")]
     rows = small_frame(spark, [(None, *turn, None) for turn in reversed(in_order)], SCHEMA)
     names = ["conversation", "section", "tokens", "place", "system", "block", "turns", "n_tokens"]
+    names += ["unnumbered", "first", "last", "slice", "copies", "rank"]
     (row,) = chat_digests(rows.withColumns({name: F.lit(name) for name in names})).collect()
     assert row[:5] == (None, *digested([(role or "", text or "") for _, role, text in in_order]))
     assert format_conversations(rows, tokens=F.col("size")).first().n_tokens == 4 * len(in_order)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.llm.columns import let, record, sliding, whole_text, words_of
+from varve.operators.skew import hot_key_salts
+from varve.sources.workspace import materialize
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 _REST_OF_MARK = r"(?=\\*+(?:/?turn|say)>)"
@@ -20,6 +22,9 @@ _REST_OF_MARK = r"(?=\\*+(?:/?turn|say)>)"
 TEMPLATE_TOKENS = 4
 # Roughly a token of a subword vocabulary: up to four letters, or any other visible character.
 ROUGH_TOKEN = r"\p{L}{1,4}|\S"
+_TURN_ORDER = ("unnumbered", "turn", "role", "text", "tokens")
+# Spark gathers a sample of keys to choose the bounds of slices, so those keys are kept short.
+_BOUND_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class WindowBudget:
         max_tokens: The budget for everything in a window.
         history_turns, history_tokens: How much of what went before may be repeated.
         block_turns: A window also ends after every so many turns of a conversation. The blocks
-            between these points are laid out independently, in separate tasks.
+            between these points are independent, so separate tasks can lay them out.
     """
 
     max_tokens: int = 1024
@@ -66,6 +71,9 @@ def format_conversations(
     Turns are ordered by ``turn`` with nulls last, then by role and text. A repeated row is a turn
     each time, a null role or text is empty, and rows without a ``conv_id`` make one conversation.
 
+    Turns are shuffled once. A conversation that would overload a task is instead spread over many,
+    with the same result, even if its turn numbers are sparse, tied or null.
+
     Args:
         tokens: The tokens in a row's text, such as those of ``count_tokens``; null counts as none.
             By default they are estimated from the characters.
@@ -77,15 +85,15 @@ def format_conversations(
     """
     tokens = F.size(words_of(whole_text(), ROUGH_TOKEN)) if tokens is None else tokens
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce(F.col("role"), F.lit("")).alias("role"),
         whole_text().alias("text"),
         (F.zeroifnull(tokens.cast("long")) + TEMPLATE_TOKENS).alias("tokens"),
     )
-    blocks = _blocks(_numbered(rows, budget.block_turns), budget)
     windows = let(_spans(budget), lambda spans: sliding(spans, 2, _window))
-    laid_out = blocks.select("conversation.conv_id", F.inline(windows))
+    laid_out = _blocks(rows, budget).select("conv_id", F.inline(windows))
     return laid_out.withColumn("over_budget", F.col("n_tokens") > budget.max_tokens)
 
 
@@ -114,58 +122,98 @@ def read_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame, section_turns: int) -> DataFrame:
-    """Add each turn's ``place`` in its conversation, and the conversation's ``system`` turn.
-
-    Turns are ranked within sections of nearby turn numbers, and only one row for each section is
-    ranked within the conversation. No task therefore sorts all of a very long one.
+def _blocks(rows: DataFrame, budget: WindowBudget) -> DataFrame:
+    """One row for each block of each conversation."""
+    conversation = F.xxhash64("conv_id")
+    pieces = hot_key_salts(rows.select(conversation.alias("conversation")), "conversation")
+    is_huge = conversation.isin(list(pieces))
+    blocks = _gathered(_dealt(_numbered(rows.where(~is_huge)), budget), budget)
+    if not pieces:
+        return blocks
+    huge = _dealt(_numbered_in_slices(rows.where(is_huge), sum(pieces.values())), budget)
+    return blocks.unionByName(_gathered(huge.repartition("conv_id", "block"), budget))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add the ``first`` and ``last`` place of each row, and its conversation's ``system`` turn."""
+    so_far = _running("conv_id", *_TURN_ORDER)
+    place = F.row_number().over(so_far) - 1
+    system = F.first(_as_system_turn()).over(so_far)
+    return rows.withColumns({"first": place, "last": place, "system": system})
+
+
+def _numbered_in_slices(rows: DataFrame, count: int) -> DataFrame:
+    """Like ``_numbered``, for conversations that no single task should sort.
+
+    Equal rows become one that takes several places. The rest are cut into ``count`` slices of
+    consecutive turns and ranked within those, and one row for each slice tells where it begins.
     """
-    section = record(last=F.isnull("turn"), number=F.floor(F.col("turn") / section_turns))
-    rows = rows.withColumn("section", section)
-    order = ["turn", "role", "text", "tokens"]
-    system = F.when(F.col("role") == "system", F.struct("role", "text", "tokens")).alias("system")
-    sections = rows.groupBy("conversation", "section").agg(
-        F.count("*").alias("size"), F.min(F.struct("turn", "role", system)).alias("opening")
-    )
-    so_far = Window.partitionBy("conversation").orderBy("section")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sections = sections.select(
-        "conversation",
-        "section",
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    bound = ("conv_id", "unnumbered", "turn", "role", F.left("text", F.lit(_BOUND_CHARS)))
+    own_slice = record(conv_id=F.col("conv_id"), number=F.spark_partition_id())
+    # Once stored, the slices are the same for every reader and retry.
+    sliced = materialize(distinct.repartitionByRange(count, *bound).withColumn("slice", own_slice))
+
+    opening = F.min(F.struct("unnumbered", "turn", "role", _as_system_turn().alias("system")))
+    sizes = sliced.groupBy("slice").agg(F.sum("copies").alias("size"), opening.alias("opening"))
+    so_far = _running("slice.conv_id", "slice.number")
+    beginnings = sizes.select(
+        "slice",
         (F.sum("size").over(so_far) - F.col("size")).alias("earlier"),
         F.first("opening.system").over(so_far).alias("system"),
     )
-    rank = F.row_number().over(Window.partitionBy("conversation", "section").orderBy(*order))
-    joined = rows.withColumn("rank", rank).join(sections, ["conversation", "section"])
-    return joined.withColumn("place", F.col("earlier") + F.col("rank") - 1)
+    ranked = sliced.withColumn("rank", F.sum("copies").over(_running("slice", *_TURN_ORDER)))
+    end = F.col("earlier") + F.col("rank")
+    places = {"first": end - F.col("copies"), "last": end - 1}
+    return ranked.join(beginnings, "slice").withColumns(places)
+
+
+def _dealt(rows: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Each row once for each ``block`` that needs it, as its own or as history."""
+    size, history = budget.block_turns, budget.history_turns
+    needed_in = F.expr(f"sequence(first div {size}, (last + {history}) div {size})")
+    start = F.col("block") * size
+    return rows.withColumn("block", F.explode(needed_in)).withColumns(
+        {
+            "first": F.greatest("first", start - history),
+            "last": F.least("last", start + size - 1),
+            "system": F.when(start.between(F.col("first"), F.col("last")), F.col("system")),
+        }
+    )
 
 
-def _blocks(rows: DataFrame, budget: WindowBudget) -> DataFrame:
+def _gathered(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     """One row for each block: its ``turns`` after some ``borrowed`` from the block before.
 
     Each turn has the prefix sums of the tokens ``before`` it and ``through`` it.
     """
-    size = budget.block_turns
-    own = F.expr(f"place div {size}")
-    needed_in = F.sequence(own, F.expr(f"(place + {budget.history_turns}) div {size}"))
-    copies = rows.withColumn("block", F.explode(needed_in))
-    copies = copies.withColumn("system", F.when(F.col("place") % size == 0, F.col("system")))
-    so_far = Window.partitionBy("conversation", "block").orderBy("place")
-    summed = copies.withColumn("through", F.sum("tokens").over(so_far))
+    placed = rows.withColumn("place", F.explode(F.sequence("first", "last")))
+    so_far = Window.partitionBy("conv_id", "block").orderBy("place")
+    summed = placed.withColumn("through", F.sum("tokens").over(so_far))
     turn = record(
         place=F.col("place"),
         before=F.col("through") - F.col("tokens"),
         through=F.col("through"),
         said=F.struct("role", "text", "tokens"),
     )
-    blocks = summed.groupBy("conversation", "block").agg(
+    is_borrowed = F.col("place") < F.col("block") * budget.block_turns
+    blocks = summed.groupBy("conv_id", "block").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.count_if(own < F.col("block")).cast("int").alias("borrowed"),
+        F.count_if(is_borrowed).cast("int").alias("borrowed"),
         F.max("system").alias("system"),
     )
     return blocks.where(F.size("turns") > F.col("borrowed"))
 
 
+def _running(group: str, *order: str) -> WindowSpec:
+    ordered = Window.partitionBy(group).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _as_system_turn() -> Column:
+    return F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))
+
+
 def _spans(budget: WindowBudget) -> Column:
     """Where in a block each window's ``history`` and ``new`` turns begin, and then its end."""
     turns, size = F.col("turns"), F.size("turns")
