@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import at, log_of, order, values
@@ -150,6 +151,15 @@ def test_return_risk_beats_the_base_rate_and_delivery_time_on_later_orders(spark
     assert area_under_curve(outcome, scored.risk) >= area_under_curve(outcome, scored.wait)
 
 
+def test_risk_is_scored_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    arrived = {"delivered_at": at("2025-04-01")}
+    rows = [order(1, "delivered", **arrived), order(2, "returned", **arrived)]
+    rows.append(order(3, "delivered", "2025-03-10", **arrived))
+    (risk,) = values(score_returns(log_of(spark, rows), at("2025-02-01")), "risk")
+    assert risk == pytest.approx(0.5)
+
+
 def test_risk_ignores_the_outcome_of_scored_orders_and_takes_any_values(spark):
     def delivered(order_id, status, placed, days, **more):
         return order(order_id, status, placed, delivered_at=at(placed) + timedelta(days), **more)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.business_time import MICROS_PER_HOUR, micros_between
-from varve.sources.workspace import materialize
+from varve.sources.workspace import materialize, work_folder
 
 # Channels are free text. Each is hashed to one of this many weights.
 CHANNEL_WEIGHTS = 2**12
@@ -47,7 +47,10 @@ def score_returns(orders: DataFrame, train_before: datetime) -> DataFrame:
         return scored.select("order_id", "returned", F.lit(return_rate).alias("risk"))
 
     learner = LogisticRegression(regParam=PRIOR_ORDERS / count)
-    model = learner.fit(_with_features(training).withColumn("label", label))
+    # Saving frees the model from the session, which cannot always be sent to tasks.
+    path = f"{work_folder(orders.sparkSession, 'return-risk')}/model"
+    learner.fit(_with_features(training).withColumn("label", label)).save(path)
+    model = LogisticRegressionModel.load(path)
     risk = vector_to_array(F.col("probability"))[1].alias("risk")
     return model.transform(_with_features(scored)).select("order_id", "returned", risk)
 
