@@ -32,6 +32,13 @@ def deduplicated(texts: list, passage_words: int = 50) -> list:
     def rolled(earlier: int, later: int) -> int:
         return ((earlier << 1 | earlier >> 63) ^ later ^ 1 << 63) % 2**64
 
+    def shortest_passage(words: list, numbers: range) -> list:
+        total = 0
+        for at in numbers:
+            if (total := total + words[at]) > passage_words:
+                return [(min(numbers[0], at), max(numbers[0], at) + 1)]
+        return []
+
     seen, results = set(), []
     for text in texts:
         parts = re.split(r"\n(?=[ \t\v\f\r]*[^ \t-\r])", text or "")
@@ -40,11 +47,13 @@ def deduplicated(texts: list, passage_words: int = 50) -> list:
         inner = range(1, len(values) - 1)
         cuts = [at + 1 for at in inner if values[at - 1] > values[at] <= values[at + 1]]
         chunks = [*pairwise([0, *cuts, len(parts)])] if len(parts) > 1 else []
-        passages = [at for at, part in enumerate(parts) if len(part.split()) > passage_words]
-        chunks += [(at, at + 1) for at in passages]
+        words = [len(part.encode().split()) for part in parts]
+        for at in range(len(parts)):
+            chunks += shortest_passage(words, range(at, len(parts)))
+            chunks += shortest_passage(words, range(at, -1, -1))
         removed = set()
-        for start, end in chunks:
-            if (content := tuple(parts[start:end])) in seen:
+        for start, end in sorted(set(chunks)):
+            if (content := (*parts[start : end - 1], parts[end - 1].partition("\n")[0])) in seen:
                 removed.update(range(start, end))
             seen.add(content)
         kept = "\n".join(part for at, part in enumerate(parts) if at not in removed)
@@ -77,6 +86,20 @@ def test_a_passage_is_found_at_any_shift_and_nothing_else_goes(spark):
         assert len(lost) >= 30 if number else not lost
 
 
+def test_a_passage_of_few_lines_goes_in_full_between_different_neighbours(spark):
+    shapes = [[30] * count for count in range(2, 9)]
+    shapes += [[25, 26], [30, 30, 2], [2, 30, 30], [3, 60, 3], [7] * 8, [1] * 51]
+    texts, expected = [], []
+    for number, shape in enumerate(shapes):
+        passage = "\n".join(prose(100 * number + at, words) for at, words in enumerate(shape))
+        for place, gap in enumerate(["\n", "\n", "\n\n", "\n \n"]):
+            before, after = (prose(seed + len(texts), 30) for seed in (10_000, 20_000))
+            texts.append(f"{before}\n{passage}{gap}{after}")
+            expected.append(f"{before}\n{after}" if place else texts[-1])
+    result = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert [result[number].text for number in range(len(texts))] == expected
+
+
 def test_a_single_line_goes_only_if_it_is_a_passage(spark):
     texts = [f"{prose(n, 5)}\n{prose(20, 50)}\n{prose(n + 5, 5)}\n{prose(21, 51)}" for n in (1, 2)]
     docs = documents(spark, texts)

@@ -4,6 +4,10 @@ A rolling hash over the hashes of the lines gives each line break a value, and a
 that value is lower than at both neighbouring breaks (Bjørner, Blass and Gurevich, 2010). A cut
 depends on nearby lines alone, so a passage is cut alike wherever it stands. Two cuts are never
 adjacent, which makes chunks of two lines or more, three on average.
+
+The cuts near the ends of a passage depend on the lines around it, and a short one has no others. So
+the shortest run of over ``passage_words`` words from each line on, and that up to each line, are
+chunks as well. Those that lie within a passage cover all of its lines.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.columns import (
+    WORD,
     annotate,
     document_key,
     let,
@@ -38,8 +43,9 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = PASSAGE_
     chunk in a third of all documents overloads no task.
 
     Args:
-        passage_words: A line of more words than this is a passage in its own right, and is also
-            compared by itself. With ``None``, a single line is never removed on its own.
+        passage_words: One or more whole lines with more words than this are a passage, which goes
+            in full wherever it is repeated. With ``None``, only the chunks between cuts are
+            compared, and a single line is never removed on its own.
 
     Returns:
         All rows, with the remaining ``text``, its ``removed_lines`` (blank ones not counted) and
@@ -56,7 +62,7 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = PASSAGE_
         def with_content(lines: Column) -> Column:
             return F.transform(
                 unsettled(lines),
-                lambda chunk: record(chunk=chunk, content=_joined(lines, _line_numbers(chunk))),
+                lambda chunk: record(chunk=chunk, content=_content(lines, chunk)),
             )
 
         return rows.select("document", F.inline(let(_lines(text), with_content)))
@@ -108,6 +114,16 @@ def _first_places(places: DataFrame) -> DataFrame:
     return places.groupBy("content").agg(first).select("place.*")
 
 
+def _content(lines: Column, chunk: Column) -> Column:
+    """The text of a chunk, without the blank lines that follow it."""
+    _, end = _bounds(chunk)
+
+    def line(at: Column) -> Column:
+        return F.when(at < end - 1, lines[at]).otherwise(F.substring_index(lines[at], "\n", 1))
+
+    return F.concat_ws("\n", F.transform(_line_numbers(chunk), line))
+
+
 def _content_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
@@ -117,7 +133,7 @@ def _lines(text: Column) -> Column:
 
 
 def _chunks(lines: Column, passage_words: int | None) -> Column:
-    """The chunks of a text, and its long lines."""
+    """The chunks between the cuts of a text, and its shortest passages. Some may coincide."""
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolled = let(hashes, lambda bound: sliding(bound, ROLLING_LINES, _rolling_hash))
     edges = F.concat(F.array(F.lit(0)), let(rolled, _cuts), F.array(F.size(lines)))
@@ -125,9 +141,33 @@ def _chunks(lines: Column, passage_words: int | None) -> Column:
     runs = F.when(F.size(lines) > 1, runs).otherwise(_no_chunks())
     if passage_words is None:
         return runs
-    long_line = rf"\A\s*+(?:\S++\s++){{{passage_words}}}+\S"
-    alone = F.transform(lines, lambda line, at: F.when(line.rlike(long_line), _chunk(at, at + 1)))
-    return F.concat(runs, _present(alone))
+    words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(WORD)))
+    return F.concat(runs, let(words, lambda bound: _passages(bound, passage_words)))
+
+
+def _passages(words: Column, passage_words: int) -> Column:
+    """The shortest passage that begins, and that ends, with each line, from the words per line."""
+
+    def lines_needed(first: Column, furthest: Column) -> Column:
+        def extend(run: Column, at: Column) -> Column:
+            longer = record(words=run["words"] + words[at], lines=run["lines"] + 1)
+            return F.when(run["words"] > passage_words, run).otherwise(longer)
+
+        return F.aggregate(
+            F.sequence(first, furthest),
+            record(words=F.lit(0), lines=F.lit(0)),
+            extend,
+            lambda run: F.when(run["words"] > passage_words, run["lines"]),
+        )
+
+    def both(_: Column, at: Column) -> Column:
+        # Only the first line of a text can be without a word, so no shortest passage goes further.
+        reach = passage_words + 1
+        ahead = lines_needed(at, F.least(at + reach, F.size(words) - 1))
+        behind = lines_needed(at, F.greatest(at - reach, F.lit(0)))
+        return F.array(_chunk(at, at + ahead), let(behind, lambda n: _chunk(at + 1 - n, at + 1)))
+
+    return _present(F.flatten(F.transform(words, both)))
 
 
 def _rolling_hash(*hashes: Column) -> Column:
@@ -151,13 +191,22 @@ def _cuts(rolled: Column) -> Column:
 
 
 def _chunk(start: Column, end: Column) -> Column:
-    """Lines from ``start`` up to ``end`` as one number. Spark subtracts those in linear time."""
-    return F.shiftleft(start.cast("long"), 32) + end
+    """Lines from ``start`` up to ``end`` as one number. Spark subtracts those in linear time.
+
+    It hashes the exclusive or of the two halves, so the low one is the length: an end would cancel
+    most bits of its start.
+    """
+    return F.shiftleft(start.cast("long"), 32) + (end - start)
+
+
+def _bounds(chunk: Column) -> tuple[Column, Column]:
+    start = F.shiftright(chunk, 32).cast("int")
+    return start, start + chunk.bitwiseAND(0xFFFFFFFF).cast("int")
 
 
 def _line_numbers(chunk: Column) -> Column:
-    start, end = F.shiftright(chunk, 32), chunk.bitwiseAND(0xFFFFFFFF)
-    return F.sequence(start.cast("int"), end.cast("int") - 1)
+    start, end = _bounds(chunk)
+    return F.sequence(start, end - 1)
 
 
 def _without(lines: Column, chunks: Column) -> Column:
