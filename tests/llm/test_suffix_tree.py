@@ -35,7 +35,7 @@ class PlainTree:
         self.denominator = sum(singles) + len(singles) + 1
         self.listed = defaultdict(dict)
         for run, count in self.counts.items():
-            if len(run) > 1 and count >= 3 and max(map(len, run)) <= 64:
+            if len(run) > 1 and count >= 3:
                 self.listed[run[:-1]][run[-1]] = count
         price = math.log(sum(singles) + 1) / 2
         passing = [c for c, after in self.listed.items() if self.divergence(c) > price * len(after)]
@@ -81,7 +81,7 @@ def tree(spark):
 def test_scores_equal_those_of_a_plain_tree(spark, tree):
     texts = [*TRAINING[140:], *map(chain, range(200, 220)), " x  b\n", chain(300, 10_000)]
     plain = PlainTree(TRAINING)
-    assert sum(level.retained.sum() for level in tree.levels) == len(plain.states) - 1
+    assert tree.weights.where("depths = 1").count() == len(plain.states) - 1
     for number, row in by_id(score_texts(with_clashes(documents(spark, texts)), tree)).items():
         words = tokens(texts[number])
         assert (row.n_tokens, row.n_known) == (len(words), sum((w,) in plain.counts for w in words))
@@ -89,6 +89,18 @@ def test_scores_equal_those_of_a_plain_tree(spark, tree):
         assert row.score == pytest.approx(plain.score(texts[number]), rel=1e-9)
 
 
+def test_runs_with_a_small_share_of_the_corpus_are_learned_and_scored(spark):
+    texts = [*TRAINING[140:], *map(chain, range(200, 210))]
+    plain = PlainTree(TRAINING)
+    tree = fit_suffix_tree(documents(spark, TRAINING), min_share=0.05)
+    for number, row in by_id(score_texts(documents(spark, texts), tree)).items():
+        words = tokens(texts[number])
+        contexts = (words[at - n : at] for n in (1, 2, 3) for at in range(n, len(words)))
+        depths = sum(context in plain.states for context in contexts)
+        assert row.score == pytest.approx(plain.score(texts[number]), rel=1e-9)
+        assert row.mean_depth == pytest.approx(depths / len(words))
+
+
 def test_only_contexts_that_tell_something_are_retained():
     states = PlainTree(TRAINING).states
     assert {(b"x",), (b"a", b"x"), (b"c", b"x")} <= states

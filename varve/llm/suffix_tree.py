@@ -1,13 +1,13 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 The tokens of a text are its words, with A to Z in lower case, and then one end token. The root of
-the tree is the add-one distribution over the whole vocabulary, which stays a distributed table.
-Below it stand contexts of growing length, each with the tokens that often follow it; the rest of
-its probability is shared out as in its parent, the context without its oldest word.
+the tree is the add-one distribution over the whole vocabulary. Below it stand contexts of growing
+length, each with the tokens that follow it ``min_count`` times or more; the rest of its probability
+is shared out as in its parent, the context without its oldest word.
 
-At most ``1 / min_share`` runs of any length can each make up ``min_share`` of a corpus. That bounds
-the part of the tree that tasks are sent. It also holds all the common words, which would otherwise
-skew the join with the vocabulary.
+The whole tree is a distributed table, in which tokens and their runs are keyed by 64-bit hashes.
+At most ``1 / min_share`` runs of any length can each make up ``min_share`` of a corpus. Tasks are
+sent that bounded part, whose runs would otherwise skew a join, and the others are joined.
 """
 
 from __future__ import annotations
@@ -15,45 +15,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.columns import whole_text
 from varve.llm.workers import list_array, per_batch, tally
-from varve.operators.skew import salted_join
+from varve.operators.skew import hot_key_salts, salted_join
 from varve.sources.workspace import materialize
 
 # The end token. No word is empty.
 END = ""
-# A longer word is scored by the root alone, which bounds the tree in bytes as well.
-MAX_SYMBOL_BYTES = 64
-LEAST_SHARE = 1e-7
-_SUMMARY = """struct<n_tokens: long, n_known: long, log_counts: double, lift: double,
-    depths: long, rare_words: array<string>>"""
-
-
-@dataclass(frozen=True)
-class Level:
-    """The contexts of one length. They are the runs of the level above, or else single symbols.
-
-    Attributes:
-        runs: The frequent runs of a context and one more token. The high half of each is the number
-            of the context; the low half is that of the run without its oldest token.
-        lift: For each run, log10 of its last token's probability over that in the parent context.
-        backoff: For each context, the same for every token that it has no run for.
-        retained: For each context, whether it is a state of the tree.
-    """
+# These decide how work is spread and how much of it is spared, but never a result.
+RUNS_PER_BUCKET = 1_000_000
+KEYS_PER_FILTER_CELL = 4
+MAX_FILTER_CELLS = 1 << 22
 
-    runs: np.ndarray
-    lift: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+_TERMS = {"n_known": "long", "log_counts": "double", "lift": "double", "depths": "long"}
+_SUMMARY = """struct<n_tokens: long, n_known: long, log_counts: double, lift: double,
+    depths: long, rare_keys: array<long>>"""
+_PACKED_RUNS = "bucket long, context array<long>, suffix array<long>, count array<long>"
+_RUNS = "key long, context long, suffix long, count long"
 
 
 @dataclass(frozen=True)
@@ -61,16 +48,19 @@ class SuffixTree:
     """What ``fit_suffix_tree`` learns.
 
     Attributes:
-        vocabulary: Every training token as ``word``, with its ``count``.
-        symbols: The frequent tokens, of which contexts are made, beside their ``symbol_counts``.
+        vocabulary: Every training token as ``word``, with its ``count`` and ``key``.
+        weights: The ``key`` and ``count`` of each token or run that bears on a score, and what each
+            of its places adds to a text's ``n_known``, ``log_counts``, ``lift`` and ``depths``.
+            The last is 1 for the contexts that are states of the tree.
+        common_count: The count from which a row of the weights is sent to every task.
     """
 
     vocabulary: DataFrame
     total_tokens: int
     distinct_tokens: int
-    symbols: pa.Array
-    symbol_counts: np.ndarray
-    levels: Sequence[Level]
+    weights: DataFrame
+    max_depth: int
+    common_count: int
 
 
 def fit_suffix_tree(
@@ -81,37 +71,39 @@ def fit_suffix_tree(
     prior_weight: float = 16.0,
     penalty: float = 1.0,
 ) -> SuffixTree:
-    """Learn a tree from exact counts over all texts, in one pass for each length of context.
+    """Learn a tree from full counts over all texts, in one pass for each length of context.
 
     A repeated row counts each time, and a null or empty text as one end token.
 
     Args:
         max_depth: The longest context, in words.
-        min_share, min_count: A run is frequent from this share of all tokens and this count on.
+        min_share: A run with this share of all tokens is scored from memory, and any other by a
+            join. The scores are the same either way.
+        min_count: A context lists the tokens that follow it this often, in a corpus of any size.
         prior_weight: A context is smoothed with this many observations drawn from its parent.
         penalty: A context is retained if its count times its Kullback-Leibler divergence from its
             parent exceeds this multiple of the Bayesian information criterion's price for its runs.
     """
-    if min_share < LEAST_SHARE or prior_weight <= 0:
-        raise ValueError(f"min_share must be {LEAST_SHARE} or more, and prior_weight positive")
-    counted = tally(docs, whole_text(), _count_tokens, "string")
-    vocabulary = materialize(counted.toDF("word", "count"))
+    if min_share <= 0 or prior_weight <= 0:
+        raise ValueError("min_share and prior_weight must be positive")
+    counted = tally(docs, whole_text(), _count_tokens, "string").toDF("word", "count")
+    key = per_batch(lambda: _word_keys, F.col("word"), "long")
+    vocabulary = materialize(counted.withColumn("key", key))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
-    frequent = vocabulary.where(is_frequent & (F.octet_length("word") <= MAX_SYMBOL_BYTES))
-    symbols, symbol_counts = frequent.toArrow().sort_by("word").columns
-    symbols = symbols.combine_chunks()
 
-    runs, counts = [], [symbol_counts.to_numpy()]
-    while len(runs) < max_depth and len(counts[-1]):
-        longer = tally(docs, whole_text(), partial(_count_runs, symbols, tuple(runs)), "long")
-        longer = longer.where(is_frequent).toArrow().sort_by("key")
-        runs.append(longer["key"].to_numpy())
-        counts.append(longer["count"].to_numpy())
+    root = ((F.col("count") + 1) / (total + distinct + 1)).alias("probability")
+    shorter = vocabulary.where(F.col("count") >= min_count).select(
+        "key", "count", root, F.lit(None).cast("long").alias("suffix")
+    )
+    levels = []
+    for depth in range(1, max_depth + 1):
+        runs = materialize(_count_runs(docs, depth, _KeyFilter(shorter), min_count, total))
+        shorter = materialize(_smooth(runs, shorter, prior_weight))
+        levels.append(shorter)
 
-    root = (counts[0] + 1) / (total + distinct + 1)
-    levels = _grow(root, runs, counts, prior_weight, price=penalty * math.log(total + 1) / 2)
-    return SuffixTree(vocabulary, total, distinct, symbols, counts[0], levels)
+    states = _states(levels, prior_weight, price=penalty * math.log(total + 1) / 2)
+    weights = materialize(_weights(vocabulary, levels, states))
+    return SuffixTree(vocabulary, total, distinct, weights, max_depth, math.ceil(min_share * total))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -123,28 +115,34 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         without contexts; ``perplexity``; and ``mean_depth``, the mean length of the states used.
         A null or empty text is one end token. A tree that learned nothing scores every text 0.
     """
-    summarize = partial(_summarize, tree.symbols, tree.symbol_counts, tree.levels)
-    summary = per_batch(lambda: summarize, whole_text(), _SUMMARY).alias("summary")
+    is_common = F.col("count") >= tree.common_count
+    common = tree.weights.where(is_common).drop("count").toArrow().combine_chunks()
+    others = tree.weights.where(~is_common).drop("count")
+    listed, max_depth = _KeyFilter(tree.weights), tree.max_depth
+
+    def prepare() -> partial:
+        return partial(_summarize, common, pd.Index(common["key"].to_numpy()), listed, max_depth)
+
+    summary = per_batch(prepare, whole_text(), _SUMMARY).alias("summary")
     summaries = docs.select("doc_id", summary).select("doc_id", "summary.*")
     # Once stored, the row numbers are the same for every reader and retry.
     summaries = materialize(summaries.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = summaries.select("row", F.explode("rare_words").alias("word"))
+    rare = summaries.select("row", F.explode("rare_keys").alias("key"))
     looked_up = (
-        salted_join(rare, tree.vocabulary, "word", "row")
+        salted_join(rare, others, "key", "row")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-        )
+        .agg(*(F.sum(term).alias(f"rare_{term}") for term in _TERMS))
     )
-    totals = summaries.drop("rare_words").join(looked_up, "row", "left")
+    totals = summaries.drop("rare_keys").join(looked_up, "row", "left")
+    totals = totals.withColumns({t: F.col(t) + F.zeroifnull(f"rare_{t}") for t in _TERMS})
     log_total = math.log10(tree.total_tokens + tree.distinct_tokens + 1)
-    root_score = F.col("log_counts") + F.zeroifnull("rare_logs") - F.col("n_tokens") * log_total
+    root_score = F.col("log_counts") - F.col("n_tokens") * log_total
     score = root_score + F.col("lift")
     return totals.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        "n_known",
         score.alias("score"),
         root_score.alias("root_score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
@@ -152,59 +150,149 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
-def _grow(
-    root: np.ndarray, runs: list, counts: list, prior_weight: float, price: float
-) -> list[Level]:
-    """Smooth each context towards its parent, and test whether it differs enough from it."""
-    levels, shorter = [], root
-    for keys, seen, visits in zip(runs, counts[1:], counts):
-        context, suffix = _halves(keys)
-        per_context = partial(np.bincount, context, minlength=len(visits))
-        inherited = shorter[suffix]
-        smoothed = (seen + prior_weight * inherited) / (visits[context] + prior_weight)
-        rest_seen = visits - per_context(seen)
-        rest_inherited = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-        lift = smoothed / inherited
-        backoff = (rest_seen / rest_inherited + prior_weight) / (visits + prior_weight)
-        divergence = per_context(seen * np.log(lift)) + rest_seen * np.log(backoff)
-        retained = (per_context() > 0) & (divergence > price * per_context())
-        levels.append(Level(keys, np.log10(lift), np.log10(backoff), retained))
-        shorter = smoothed
-
-    # The path to a retained context is retained with it.
-    for parents, children in reversed(list(zip(levels, levels[1:]))):
-        _, suffix = _halves(parents.runs[children.retained])
-        parents.retained[suffix] = True
-    return levels
+def _count_runs(
+    docs: DataFrame, depth: int, shorter: _KeyFilter, min_count: int, total_tokens: int
+) -> DataFrame:
+    """The runs of a ``context`` of ``depth`` words and one more token, from ``min_count`` on.
+
+    The ``suffix`` is the run without its oldest word. Most runs occur once, so they are shuffled in
+    arrays, one per batch and bucket of keys, and only those that stay become rows.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * partitions, total_tokens // RUNS_PER_BUCKET)
+    fields = ("context", "suffix", "count")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            walk = _Walk(batch.column(0))
+            for _ in range(depth - 1):
+                walk.extend()
+            # A run occurs no more often than either of its parts.
+            walk.keep(shorter.may_hold(walk.keys))
+            _, context, suffix = walk.longer_runs()
+            runs = _add_up(context, suffix, np.ones_like(context))
+            # The keys are in order, and so their buckets are.
+            numbers, sizes = np.unique((runs["key"] >> 32) * buckets >> 32, return_counts=True)
+            arrays = {field: list_array(sizes, runs[field]) for field in fields}
+            yield pa.record_batch({"bucket": numbers, **arrays})
+
+    def unpack(bucket: pa.Table) -> pa.Table:
+        runs = _add_up(*(pc.list_flatten(bucket[field]).to_numpy() for field in fields))
+        return pa.table(runs).filter(runs["count"] >= min_count)
+
+    packed = docs.select(whole_text().alias("text")).mapInArrow(pack, _PACKED_RUNS)
+    return packed.groupBy("bucket").applyInArrow(unpack, _RUNS)
+
+
+def _smooth(runs: DataFrame, shorter: DataFrame, prior_weight: float) -> DataFrame:
+    """Give each run its last token's ``probability``, drawn towards the one that is ``inherited``.
+
+    Its context has ``visits`` in all, and ``parent`` as its own suffix.
+    """
+    suffixes = shorter.select("key", "probability").toDF("suffix", "inherited")
+    contexts = shorter.select("key", "count", "suffix").toDF("context", "visits", "parent")
+    joined = salted_join(runs, suffixes, "suffix", "key")
+    joined = salted_join(joined, contexts, "context", "key", salts=hot_key_salts(runs, "context"))
+    observed = F.col("count") + prior_weight * F.col("inherited")
+    return joined.withColumn("probability", observed / (F.col("visits") + prior_weight))
+
+
+def _states(levels: Sequence[DataFrame], prior_weight: float, price: float) -> list[DataFrame]:
+    """For each length, the contexts that differ enough from their parents, or lead to such a one.
+
+    The ``backoff`` is the probability of any unlisted token over that in the parent context.
+    """
+    rest_seen = F.col("visits") - F.sum("count")
+    rest_inherited = F.greatest(1 - F.sum("inherited"), F.lit(math.ulp(1.0)))
+    backoff = (rest_seen / rest_inherited + prior_weight) / (F.col("visits") + prior_weight)
+    divergence = F.sum(F.col("count") * F.log(_lift())) + rest_seen * F.log(backoff)
+    states = []
+    for runs in reversed(levels):
+        contexts = runs.groupBy("context", "visits", "parent").agg(
+            backoff.alias("backoff"), (divergence > price * F.count("*")).alias("differs")
+        )
+        retained = F.col("differs")
+        if states:
+            paths = states[0].groupBy(F.col("parent").alias("context")).count()
+            contexts = contexts.join(paths, "context", "left")
+            retained |= F.isnotnull("count")
+        states.insert(0, materialize(contexts.where(retained).drop("differs", "count")))
+    return states
+
+
+def _weights(
+    vocabulary: DataFrame, levels: Sequence[DataFrame], states: Sequence[DataFrame]
+) -> DataFrame:
+    """Restate the tree as terms that are added up over all the runs of a text.
+
+    Each state's distribution is its parent's times a factor, so the factors along the path to the
+    longest retained suffix give that state's probability. A token follows every place of a state,
+    which therefore adds its backoff; a run that the state lists trades that for its own factor.
+    """
+
+    def terms(rows: DataFrame, key: str, count: str, **given: Column) -> DataFrame:
+        values = (given.get(term, F.lit(0)).cast(kind) for term, kind in _TERMS.items())
+        return rows.select(key, count, *values).toDF("key", "count", *_TERMS)
+
+    log_counts = F.log10(F.col("count") + 1)
+    rows = terms(vocabulary, "key", "count", n_known=F.lit(1), log_counts=log_counts)
+    if levels:
+        runs = reduce(DataFrame.unionByName, levels)
+        contexts = reduce(DataFrame.unionByName, states)
+        listed = salted_join(runs, contexts.select("context", "backoff"), "context", "key")
+        entered = terms(contexts, "context", "visits", lift=F.log10("backoff"), depths=F.lit(1))
+        followed = terms(listed, "key", "count", lift=F.log10(_lift() / F.col("backoff")))
+        rows = rows.union(entered).union(followed)
+    sums = (F.sum(term).alias(term) for term in _TERMS)
+    return rows.groupBy("key").agg(F.max("count").alias("count"), *sums)
+
+
+def _lift() -> Column:
+    return F.col("probability") / F.col("inherited")
+
+
+class _KeyFilter:
+    """A Bloom filter of a table's keys. It misses none, and lets more others by as it fills up."""
+
+    BIT_SHIFTS = (0, 6, 12, 18)
+    CELL_SHIFT = 24
+
+    def __init__(self, rows: DataFrame):
+        size = min(rows.count() // KEYS_PER_FILTER_CELL + 1, MAX_FILTER_CELLS)
+        cell = F.pmod(F.shiftright("key", self.CELL_SHIFT), F.lit(size)).alias("cell")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in self.BIT_SHIFTS)
+        filled = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        self.cells = np.zeros(size, np.int64)
+        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << (keys >> n & 63) for n in self.BIT_SHIFTS))
+        return self.cells[(keys >> self.CELL_SHIFT) % len(self.cells)] & bits == bits
 
 
 class _Walk:
-    """The tokens of a batch of texts, and the frequent run of one length that ends at each."""
+    """Runs of one length in a batch of texts: their ``keys``, and the ``places`` where they end."""
 
-    def __init__(self, texts: pa.Array, symbols: pa.Array):
+    def __init__(self, texts: pa.Array):
         tokens = _tokenize(texts)
         self.lengths = tokens.value_lengths().to_numpy()
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.words = tokens.flatten()
-        self.run = pc.index_in(self.words, value_set=symbols).fill_null(-1).to_numpy()
-
-    def contexts(self) -> np.ndarray:
-        """The run that ends just before each token, within its text, or else -1."""
-        before = np.roll(self.run, 1)
-        before[self.starts] = -1
-        return before
-
-    def longer_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a longer run may be frequent, since both of its parts are, and its key there."""
-        contexts = self.contexts()
-        places = np.flatnonzero((contexts >= 0) & (self.run >= 0))
-        return places, contexts[places].astype(np.int64) << 32 | self.run[places]
-
-    def extend(self, frequent: np.ndarray) -> None:
+        self.text_at = np.repeat(np.arange(len(texts)), self.lengths)
+        words = tokens.flatten().dictionary_encode()
+        self.keys = _word_keys(words.dictionary).to_numpy()[words.indices.to_numpy()]
+        self.places = np.arange(len(self.keys))
+
+    def keep(self, wanted: np.ndarray) -> None:
+        self.places, self.keys = self.places[wanted], self.keys[wanted]
+
+    def longer_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a run ends one token after another of the same text, and the keys of the two."""
+        follows = (np.diff(self.places) == 1) & (np.diff(self.text_at[self.places]) == 0)
+        return self.places[1:][follows], self.keys[:-1][follows], self.keys[1:][follows]
+
+    def extend(self) -> None:
         """Go on to runs of one more token."""
-        places, keys = self.longer_runs()
-        self.run = np.full_like(self.run, -1)
-        self.run[places] = pd.Index(frequent).get_indexer(keys)
+        self.places, context, suffix = self.longer_runs()
+        self.keys = _run_keys(context, suffix)
 
 
 def _tokenize(texts: pa.Array) -> pa.ListArray:
@@ -219,46 +307,47 @@ def _count_tokens(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         yield _tokenize(texts).flatten().value_counts().flatten()
 
 
-def _count_runs(symbols: pa.Array, runs: tuple, batches: Iterator[pa.Array]) -> Iterator[tuple]:
-    for texts in batches:
-        walk = _Walk(texts, symbols)
-        for frequent in runs:
-            walk.extend(frequent)
-        yield np.unique(walk.longer_runs()[1], return_counts=True)
+def _word_keys(words: pa.Array) -> pa.Array:
+    raw = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.array(pd.util.hash_array(raw, categorize=False).view(np.int64))
+
+
+def _run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The context is hashed once more than the suffix, so that their order matters."""
+    return pd.util.hash_array(pd.util.hash_array(context).view(np.int64) + suffix).view(np.int64)
+
+
+def _add_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """The different runs in the order of their keys, each with the sum of its counts."""
+    keys = _run_keys(context, suffix)
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    first = order[starts]
+    totals = np.add.reduceat(counts[order], starts)
+    return {"key": keys[first], "context": context[first], "suffix": suffix[first], "count": totals}
 
 
 def _summarize(
-    symbols: pa.Array, symbol_counts: np.ndarray, levels: Sequence[Level], texts: pa.Array
+    common: pa.Table, common_keys: pd.Index, listed: _KeyFilter, max_depth: int, texts: pa.Array
 ) -> pa.Array:
-    """All that the symbols and levels tell of each text, and its words that they do not know."""
-    walk = _Walk(texts, symbols)
-    per_text = partial(np.add.reduceat, indices=walk.starts)
-    is_symbol = walk.run >= 0
-    log_counts = np.log10(np.append(symbol_counts, 0) + 1)[walk.run]
-
-    # Each state's distribution is its parent's times a factor, so the factors along the path to
-    # the longest retained suffix give that state's probability.
-    lift, depth = np.zeros(len(walk.run)), np.zeros(len(walk.run), np.int64)
-    for level in levels:
-        contexts = walk.contexts()
-        walk.extend(level.runs)
-        places = np.flatnonzero(np.append(level.retained, False)[contexts])
-        run = walk.run[places]
-        listed = np.append(level.lift, 0)[run]
-        lift[places] += np.where(run >= 0, listed, level.backoff[contexts[places]])
-        depth[places] += 1
-
-    n_known = per_text(is_symbol, dtype=np.int64)
-    fields = {
-        "n_tokens": walk.lengths.astype(np.int64),
-        "n_known": n_known,
-        "log_counts": per_text(log_counts),
-        "lift": per_text(lift),
-        "depths": per_text(depth),
-        "rare_words": list_array(walk.lengths - n_known, walk.words.filter(~is_symbol)),
-    }
+    """All that the common weights tell of each text, and its other runs that may have a weight."""
+    walk, owners, keys = _Walk(texts), [], []
+    for depth in range(max_depth + 1):
+        if depth:
+            walk.extend()
+        wanted = listed.may_hold(walk.keys)
+        owners.append(walk.text_at[walk.places[wanted]])
+        keys.append(walk.keys[wanted])
+    owners, keys = np.concatenate(owners), np.concatenate(keys)
+
+    rows = common_keys.get_indexer(keys)
+    is_rare = rows < 0
+    rows, common_owners, rare_owners = rows[~is_rare], owners[~is_rare], owners[is_rare]
+    fields = {"n_tokens": walk.lengths.astype(np.int64)}
+    for term in _TERMS:
+        values = common[term].to_numpy()
+        fields[term] = np.bincount(common_owners, values[rows], len(texts)).astype(values.dtype)
+    by_text = keys[is_rare][np.argsort(rare_owners, kind="stable")]
+    fields["rare_keys"] = list_array(np.bincount(rare_owners, minlength=len(texts)), by_text)
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> 32, keys & 0xFFFFFFFF
