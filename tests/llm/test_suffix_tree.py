@@ -101,6 +101,14 @@ def test_runs_with_a_small_share_of_the_corpus_are_learned_and_scored(spark):
         assert row.mean_depth == pytest.approx(depths / len(words))
 
 
+def test_a_long_word_is_a_context_and_a_successor_like_any_other(spark):
+    short, long = "see here for more", f"visit {'w' * 5000} at once"
+    tree = fit_suffix_tree(documents(spark, [short, long] * 20))
+    scored = by_id(score_texts(documents(spark, [short, long]), tree))
+    assert scored[1].score == pytest.approx(scored[0].score, rel=1e-9)
+    assert scored[1].mean_depth == scored[0].mean_depth > 0
+
+
 def test_only_contexts_that_tell_something_are_retained():
     states = PlainTree(TRAINING).states
     assert {(b"x",), (b"a", b"x"), (b"c", b"x")} <= states
