@@ -13,7 +13,7 @@ from varve import MergeRule, Partitioning, Table
 from varve.operators import merge, rewrite
 from varve.plans.catalog import run_sql
 from varve.plans.layouts import placed_in, write_clustered
-from varve.queries import landing, sales
+from varve.queries import gold, landing, sales
 from varve.queries.replay import merge_logs
 from varve.session import settings_applied
 from varve.sources.workspace import materialize
@@ -112,6 +112,12 @@ def test_a_month_filter_prunes_the_folders_of_a_view(lake, plan_of):
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2025-01", plan)
 
 
+def test_the_overview_broadcasts_neither_products_nor_customers(spark, awkward_dir, plan_of):
+    plan = plan_of(gold.sql_over_lake(spark, awkward_dir))
+    broadcast = " ".join(re.findall(r"^\(\d+\) BroadcastExchange\n(.*)", plan, re.MULTILINE))
+    assert not re.search("product_id|customer_id", broadcast)
+
+
 def test_a_month_range_reaches_the_parquet_reader(lake, plan_of):
     clustered = write_clustered(log_of(lake.spark, [order(1)]), lake.folder, ["ordered_at"])
     pushed = re.search("PushedFilters: .*", plan_of(placed_in(clustered, "2025-12")))[0]

@@ -29,15 +29,18 @@ from varve.sources.feed import Feed
 
 # An analyst's statement, in Spark SQL, that reads all four silver views and both gold sales views.
 # A salt spreads a best seller's lines, and lines are added up before they meet their order.
+# The hints keep customers and products out of broadcasts: Spark sizes a table by its compressed
+# files, and does not allow for the catalogue's copy per salt.
 MONTHLY_OVERVIEW_STATEMENT = """
     WITH placed AS (
-        SELECT order_month AS month, sum(orders) AS orders, count(c.customer_id) AS buyers
+        SELECT /*+ MERGE(c) */
+               order_month AS month, sum(orders) AS orders, count(c.customer_id) AS buyers
         FROM (SELECT order_month, customer_id, count(*) AS orders FROM silver.orders GROUP BY ALL) o
         LEFT JOIN silver.customers c ON o.customer_id = c.customer_id
         GROUP BY order_month),
     catalogue AS (SELECT product_id, explode(sequence(0, 31)) AS salt FROM silver.products),
     ordered AS (
-        SELECT order_id, sum(quantity) AS units
+        SELECT /*+ MERGE(catalogue) */ order_id, sum(quantity) AS units
         FROM (SELECT *, pmod(hash(order_item_id), 32) AS salt FROM silver.order_items)
         LEFT SEMI JOIN catalogue USING (product_id, salt)
         GROUP BY order_id),
