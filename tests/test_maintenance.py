@@ -97,6 +97,18 @@ def test_a_large_month_gets_several_files_but_never_more_than_it_had(lake):
     assert values(compact(lake, "orders", ["2025-01"], file_bytes=1), "files_after") == [2]
 
 
+def test_compaction_streams_a_month_without_sorting_it(lake):
+    fill_bronze(lake, {1: "2025-01-10", 2: "2025-01-11"})
+    compact(lake, "orders")
+
+    lake.spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = lake.spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+    plans = (latest.apply(at).physicalPlanDescription() for at in range(latest.size()))
+    target = lake.bronze("orders").compacted.path
+    (write,) = (plan for plan in plans if "WriteFiles" in plan and target in plan)
+    assert ") Sort" not in write and "Exchange" not in write
+
+
 def test_a_copy_that_lost_a_row_is_reported_and_not_read(lake, monkeypatch):
     fill_bronze(lake, {1: "2025-01-10", 2: "2025-01-11"})
     write = Table.write

@@ -33,8 +33,8 @@ def compact(
     """Compact the given ingest months of an entity, by default all that have uncompacted rows.
 
     Every row is kept, and the daily files stay as they are. A month becomes one file, or one for
-    every ``file_bytes`` it holds. Each task reads its share of a month's files and writes them as
-    one, so nothing is shuffled.
+    every ``file_bytes`` it holds. Each task streams its share of a month's files into one, file
+    after file, so nothing is shuffled or sorted.
 
     Returns:
         For each ``ingest_month``, as read back: ``row_count``, ``amount_cents``, the number of
@@ -53,7 +53,9 @@ def compact(
     def rewrite(month: str) -> None:
         full_files = max(sizes[month] / file_bytes, expected[month][0] / FILE_ROWS)
         files = min(math.ceil(full_files), files_before[month])
-        bronze.compacted.write(rows.where(rows.ingest_month == month).coalesce(files), [month])
+        # Spark's writer sorts all rows of a task by their folder, unless that is a constant.
+        share = rows.where(rows.ingest_month == month).withColumn("ingest_month", F.lit(month))
+        bronze.compacted.unsorted().write(share.coalesce(files), [month])
 
     concurrently(lake.spark, rewrite, expected)
     copy = bronze.compacted.read(months)

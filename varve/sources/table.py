@@ -96,6 +96,10 @@ class Table:
         as_stored = Partitioning(column, lambda: F.col(column))
         return cls(spark, path, StructType.fromJson(receipt["schema"]), as_stored)
 
+    def unsorted(self) -> Table:
+        """The same table, for writes that leave rows in the order in which they come."""
+        return Table(self.spark, self.path, self.schema, self.partitioning, evolves=self.evolves)
+
     def exists(self) -> bool:
         """Whether the table has ever been written, if only without rows."""
         return self._files.exists(self.path)
