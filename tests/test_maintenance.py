@@ -109,6 +109,15 @@ def test_compaction_streams_a_month_without_sorting_it(lake):
     assert ") Sort" not in write and "Exchange" not in write
 
 
+def test_the_one_file_of_a_large_month_can_be_shared_among_readers(lake):
+    ids = lake.spark.range(600_000).toDF("order_id")
+    ingest_archive(lake, {"orders": ids.crossJoin(log_of(lake.spark, [order(0)]).drop("order_id"))})
+    assert values(compact(lake, "orders"), "row_count", "files_after") == [(600_000, 1)]
+
+    (footer,) = map(pq.read_metadata, data_files(lake.bronze("orders").compacted.path))
+    assert max(footer.row_group(at).num_rows for at in range(footer.num_row_groups)) < 300_000
+
+
 def test_a_copy_that_lost_a_row_is_reported_and_not_read(lake, monkeypatch):
     fill_bronze(lake, {1: "2025-01-10", 2: "2025-01-11"})
     write = Table.write

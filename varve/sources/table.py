@@ -18,6 +18,8 @@ from varve.spec import WHOLE, Partitioning
 
 COMPRESSION = "zstd"
 SMALL_INPUT_BYTES = 16 * 2**20
+# A row group has a single reader, so this is the least share of a file that a task can be given.
+ROW_GROUP_ROWS = 250_000
 RECEIPT = "_receipt"
 
 
@@ -32,6 +34,7 @@ def overwrite_partitions(rows: DataFrame, path: str, columns: Sequence[str]) ->
     job leaves the table as it was, and the rows may be computed from the table itself.
     """
     writer = rows.write.mode("overwrite").partitionBy(*columns)
+    writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
     writer.options(partitionOverwriteMode="dynamic", compression=COMPRESSION).parquet(path)
 
 
