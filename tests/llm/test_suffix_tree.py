@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, with_clashes
 from varve.llm.suffix_tree import fit_suffix_tree, score_texts
+from varve.session import settings_applied
 
 
 def tokens(text: str | None) -> tuple:
@@ -142,3 +143,15 @@ def test_frequent_words_without_a_frequent_pair(spark):
     docs = documents(spark, texts)
     scored = by_id(score_texts(docs, fit_suffix_tree(docs)))
     assert scored[0].score == pytest.approx(PlainTree(texts).score("a b"))
+
+
+def test_only_the_tree_itself_stays_in_working_storage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("varve.sources.workspace._shared_folder", lambda _: str(tmp_path))
+    docs = documents(spark, TRAINING)
+    tree = fit_suffix_tree(docs, max_depth=1, min_share=0.05)
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        scored = by_id(score_texts(docs, tree))
+
+    assert [scored[n].n_known for n in range(len(TRAINING))] == [*map(len, map(tokens, TRAINING))]
+    kept = {uri.split("/")[-1] for uri in tree.vocabulary.inputFiles() + tree.weights.inputFiles()}
+    assert {path.name for path in tmp_path.rglob("*.parquet")} == kept

@@ -7,7 +7,8 @@ is shared out as in its parent, the context without its oldest word.
 
 The whole tree is a distributed table, in which tokens and their runs are keyed by 64-bit hashes.
 At most ``1 / min_share`` runs of any length can each make up ``min_share`` of a corpus. Tasks are
-sent that bounded part, whose runs would otherwise skew a join, and the others are joined.
+sent that bounded part, whose runs would otherwise skew a join. The others are joined: they are
+shuffled in arrays to the tasks that hold their weights.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,11 +24,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varve.llm.columns import whole_text
 from varve.llm.workers import list_array, per_batch, tally
 from varve.operators.skew import hot_key_salts, salted_join
-from varve.sources.workspace import materialize
+from varve.sources.workspace import materialize, scratch_folder
 
 # The end token. No word is empty.
 END = ""
@@ -37,8 +39,8 @@ KEYS_PER_FILTER_CELL = 4
 MAX_FILTER_CELLS = 1 << 22
 
 _TERMS = {"n_known": "long", "log_counts": "double", "lift": "double", "depths": "long"}
-_SUMMARY = """struct<n_tokens: long, n_known: long, log_counts: double, lift: double,
-    depths: long, rare_keys: array<long>>"""
+_SUMS = "row long, n_tokens long, n_known long, log_counts double, lift double, depths long"
+_REQUESTS = "bucket int, keys array<long>, offsets array<int>"
 _PACKED_RUNS = "bucket long, context array<long>, suffix array<long>, count array<long>"
 _RUNS = "key long, context long, suffix long, count long"
 
@@ -95,14 +97,17 @@ def fit_suffix_tree(
     shorter = vocabulary.where(F.col("count") >= min_count).select(
         "key", "count", root, F.lit(None).cast("long").alias("suffix")
     )
-    levels = []
-    for depth in range(1, max_depth + 1):
-        runs = materialize(_count_runs(docs, depth, _KeyFilter(shorter), min_count, total))
-        shorter = materialize(_smooth(runs, shorter, prior_weight))
-        levels.append(shorter)
-
-    states = _states(levels, prior_weight, price=penalty * math.log(total + 1) / 2)
-    weights = materialize(_weights(vocabulary, levels, states))
+    levels, spark = [], docs.sparkSession
+    with scratch_folder(spark, "levels") as scratch:
+        for depth in range(1, max_depth + 1):
+            with scratch_folder(spark, "runs") as counts:
+                runs = _count_runs(docs, depth, _KeyFilter(shorter), min_count, total)
+                smoothed = _smooth(materialize(runs, counts), shorter, prior_weight)
+                shorter = materialize(smoothed, scratch)
+            levels.append(shorter)
+
+        states = _states(levels, prior_weight, penalty * math.log(total + 1) / 2, scratch)
+        weights = materialize(_weights(vocabulary, levels, states))
     return SuffixTree(vocabulary, total, distinct, weights, max_depth, math.ceil(min_share * total))
 
 
@@ -118,24 +123,33 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     is_common = F.col("count") >= tree.common_count
     common = tree.weights.where(is_common).drop("count").toArrow().combine_chunks()
     others = tree.weights.where(~is_common).drop("count")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, math.ceil(others.count() / RUNS_PER_BUCKET))
     listed, max_depth = _KeyFilter(tree.weights), tree.max_depth
 
-    def prepare() -> partial:
-        return partial(_summarize, common, pd.Index(common["key"].to_numpy()), listed, max_depth)
-
-    summary = per_batch(prepare, whole_text(), _SUMMARY).alias("summary")
-    summaries = docs.select("doc_id", summary).select("doc_id", "summary.*")
-    # Once stored, the row numbers are the same for every reader and retry.
-    summaries = materialize(summaries.withColumn("row", F.monotonically_increasing_id()))
-
-    rare = summaries.select("row", F.explode("rare_keys").alias("key"))
-    looked_up = (
-        salted_join(rare, others, "key", "row")
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = pd.Index(common["key"].to_numpy())
+        for batch in batches:
+            yield from _summarize(common, keys, listed, max_depth, buckets, batch).to_batches()
+
+    # Once sorted, the rows get the same numbers on every retry of their task.
+    texts = docs.select("doc_id", whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    sums = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SUMS)]).toNullable()
+    summaries = numbered.mapInArrow(summarize, StructType([*sums, *StructType.fromDDL(_REQUESTS)]))
+
+    weights = others.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
+    # Spark's conversion to Arrow takes quadratic time over a stretch of null arrays.
+    arrays = {name: F.coalesce(name, F.array()) for name in ("keys", "offsets")}
+    totals = (
+        summaries.unionByName(weights, allowMissingColumns=True)
+        .repartitionById(buckets, "bucket")
+        .sortWithinPartitions(F.isnull("key"))
+        .withColumns(arrays)
+        .mapInArrow(_look_up, sums)
         .groupBy("row")
-        .agg(*(F.sum(term).alias(f"rare_{term}") for term in _TERMS))
+        .agg(F.max("doc_id").alias("doc_id"), *(F.sum(n).alias(n) for n in ("n_tokens", *_TERMS)))
     )
-    totals = summaries.drop("rare_keys").join(looked_up, "row", "left")
-    totals = totals.withColumns({t: F.col(t) + F.zeroifnull(f"rare_{t}") for t in _TERMS})
     log_total = math.log10(tree.total_tokens + tree.distinct_tokens + 1)
     root_score = F.col("log_counts") - F.col("n_tokens") * log_total
     score = root_score + F.col("lift")
@@ -197,7 +211,9 @@ def _smooth(runs: DataFrame, shorter: DataFrame, prior_weight: float) -> DataFra
     return joined.withColumn("probability", observed / (F.col("visits") + prior_weight))
 
 
-def _states(levels: Sequence[DataFrame], prior_weight: float, price: float) -> list[DataFrame]:
+def _states(
+    levels: Sequence[DataFrame], prior_weight: float, price: float, scratch: str
+) -> list[DataFrame]:
     """For each length, the contexts that differ enough from their parents, or lead to such a one.
 
     The ``backoff`` is the probability of any unlisted token over that in the parent context.
@@ -216,7 +232,7 @@ def _states(levels: Sequence[DataFrame], prior_weight: float, price: float) -> l
             paths = states[0].groupBy(F.col("parent").alias("context")).count()
             contexts = contexts.join(paths, "context", "left")
             retained |= F.isnotnull("count")
-        states.insert(0, materialize(contexts.where(retained).drop("differs", "count")))
+        states.insert(0, materialize(contexts.where(retained).drop("differs", "count"), scratch))
     return states
 
 
@@ -329,10 +345,18 @@ def _add_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict
 
 
 def _summarize(
-    common: pa.Table, common_keys: pd.Index, listed: _KeyFilter, max_depth: int, texts: pa.Array
-) -> pa.Array:
-    """All that the common weights tell of each text, and its other runs that may have a weight."""
-    walk, owners, keys = _Walk(texts), [], []
+    common: pa.Table,
+    common_keys: pd.Index,
+    listed: _KeyFilter,
+    max_depth: int,
+    buckets: int,
+    texts: pa.RecordBatch,
+) -> pa.Table:
+    """All that the common weights tell of each text, and requests for its other runs' weights.
+
+    A request has the batch's ``keys`` of one bucket, and their texts as ``offsets`` from ``row``.
+    """
+    walk, owners, keys = _Walk(texts["text"]), [], []
     for depth in range(max_depth + 1):
         if depth:
             walk.extend()
@@ -344,10 +368,51 @@ def _summarize(
     rows = common_keys.get_indexer(keys)
     is_rare = rows < 0
     rows, common_owners, rare_owners = rows[~is_rare], owners[~is_rare], owners[is_rare]
-    fields = {"n_tokens": walk.lengths.astype(np.int64)}
+    fields = {name: texts[name] for name in ("doc_id", "row")}
+    fields["n_tokens"] = walk.lengths.astype(np.int64)
     for term in _TERMS:
         values = common[term].to_numpy()
         fields[term] = np.bincount(common_owners, values[rows], len(texts)).astype(values.dtype)
-    by_text = keys[is_rare][np.argsort(rare_owners, kind="stable")]
-    fields["rare_keys"] = list_array(np.bincount(rare_owners, minlength=len(texts)), by_text)
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    fields["bucket"] = (texts["row"].to_numpy() % buckets).astype(np.int32)
+
+    rare_keys = keys[is_rare]
+    homes = rare_keys % buckets
+    order, sizes = np.argsort(homes * len(texts) + rare_owners), np.bincount(homes)
+    asked = np.flatnonzero(sizes)
+    requests = {
+        "row": pa.repeat(texts["row"][0], len(asked)),
+        "bucket": asked.astype(np.int32),
+        "keys": list_array(sizes[asked], rare_keys[order]),
+        "offsets": list_array(sizes[asked], rare_owners[order].astype(np.int32)),
+    }
+    return pa.concat_tables([pa.table(fields), pa.table(requests)], promote_options="default")
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream a bucket's requests past its weights, which come first. Summaries pass through."""
+    parts, weights, keys = [], None, None
+    for batch in batches:
+        if weights is None:
+            parts.append(batch.select(["key", *_TERMS]).filter(batch["key"].is_valid()))
+            if len(parts[-1]) == len(batch):
+                continue
+            weights = pa.Table.from_batches(parts).combine_chunks()
+            keys = pd.Index(weights["key"].to_numpy())
+        rows = pa.table(batch)
+        summaries = rows.select(["doc_id", "row", "n_tokens", *_TERMS])
+        requests = rows.filter(pc.greater(pc.list_value_length(rows["keys"]), 0))
+        both = [summaries.filter(rows["n_tokens"].is_valid()), _answer(requests, weights, keys)]
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+
+def _answer(requests: pa.Table, weights: pa.Table, keys: pd.Index) -> pa.Table:
+    """What the weights add to each ``row`` that has asked for some of them."""
+    places = keys.get_indexer(pc.list_flatten(requests["keys"]).to_numpy())
+    firsts = requests["row"].to_numpy().repeat(pc.list_value_length(requests["keys"]).to_numpy())
+    rows, is_found = firsts + pc.list_flatten(requests["offsets"]).to_numpy(), places >= 0
+    places, (owners, rows) = places[is_found], pd.factorize(rows[is_found])
+    fields = {"row": rows}
+    for term in _TERMS:
+        values = weights[term].to_numpy()
+        fields[term] = np.bincount(owners, values[places], len(rows)).astype(values.dtype)
+    return pa.table(fields)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,14 @@ def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
     return FileSystem(spark, shared).staging_folder(shared, f"varve-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into working storage and read them back, which cuts their lineage."""
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute rows once into working storage and read them back, which cuts their lineage.
+
+    Args:
+        scratch: A ``scratch_folder``, for rows that need not last until the application ends.
+    """
     spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else f"{work_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
