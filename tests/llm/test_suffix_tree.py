@@ -3,8 +3,11 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, with_clashes
 from varve.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -155,3 +158,30 @@ def test_only_the_tree_itself_stays_in_working_storage(spark, tmp_path, monkeypa
     assert [scored[n].n_known for n in range(len(TRAINING))] == [*map(len, map(tokens, TRAINING))]
     kept = {uri.split("/")[-1] for uri in tree.vocabulary.inputFiles() + tree.weights.inputFiles()}
     assert {path.name for path in tmp_path.rglob("*.parquet")} == kept
+
+
+def test_a_text_does_not_become_a_row_for_each_bucket_of_weights(spark, tree, monkeypatch):
+    texts, plain = [*map(chain, range(400))], PlainTree(TRAINING)
+    docs, steps = documents(spark, texts).coalesce(1), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def counted(rows, *arguments):
+        steps.append(Observation())
+        return map_in_arrow(rows, *arguments).observe(steps[-1], F.count("*").alias("rows"))
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    all_joined, buckets = replace(tree, common_count=tree.total_tokens), 16
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": buckets}):
+        scored = by_id(score_texts(docs, all_joined))
+
+    assert [scored[n].score for n in range(400)] == pytest.approx([*map(plain.score, texts)], 1e-9)
+    assert len(texts) <= max(step.get["rows"] for step in steps) <= len(texts) + buckets
+
+
+def test_every_byte_of_a_word_tells_it_from_others_wherever_it_stands(spark):
+    known = ["a" * size for size in range(1, 42)]
+    changed = [f"{w[:at]}{c}{w[at + 1 :]}" for w in known for at in range(len(w)) for c in "\0bé"]
+    tree = fit_suffix_tree(documents(spark, known), max_depth=0)
+    texts = [" ".join(known * 500), " ".join(changed)]
+    scored = by_id(score_texts(documents(spark, texts), tree))
+    assert (scored[0].n_known, scored[1].n_known) == (500 * len(known) + 1, 1)

@@ -211,3 +211,12 @@ def test_sketches_of_many_tasks_merge_to_the_same_frequent_values(spark, monkeyp
         (-2, pytest.approx(3750, abs=250), 99_999),
         (-1, pytest.approx(25_000, abs=250), 99_999),
     ]
+
+
+def test_hot_keys_do_not_put_the_facts_through_a_second_join(spark, capsys):
+    facts = spark.range(100).selectExpr("id", "nullif(id % 5, 4) AS key")
+    lookup = spark.range(3).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(facts, lookup, "key", "id", "left", salts={0: 7, 1: 2, 3: 2})
+    joined.explain("formatted")
+    assert capsys.readouterr().out.count("Join type") == 1
+    assert values(joined, "id", "value") == values(facts.join(lookup, "key", "left"), "id", "value")

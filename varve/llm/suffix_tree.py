@@ -8,13 +8,14 @@ is shared out as in its parent, the context without its oldest word.
 The whole tree is a distributed table, in which tokens and their runs are keyed by 64-bit hashes.
 At most ``1 / min_share`` runs of any length can each make up ``min_share`` of a corpus. Tasks are
 sent that bounded part, whose runs would otherwise skew a join. The others are joined: they are
-shuffled in arrays to the tasks that hold their weights.
+shuffled in arrays to the tasks that hold their weights, and what they add to each text comes back
+in arrays to be summed per batch of texts. An answer never has more entries than its request.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,10 +38,15 @@ END = ""
 RUNS_PER_BUCKET = 1_000_000
 KEYS_PER_FILTER_CELL = 4
 MAX_FILTER_CELLS = 1 << 22
+KEYS_PER_BLOCK = 1 << 14
+SHORT_WORD_BYTES = 32
 
 _TERMS = {"n_known": "long", "log_counts": "double", "lift": "double", "depths": "long"}
-_SUMS = "row long, n_tokens long, n_known long, log_counts double, lift double, depths long"
-_REQUESTS = "bucket int, keys array<long>, offsets array<int>"
+_RUN_TERMS = ("lift", "depths")
+_SUMS = "n_tokens long, n_known long, log_counts double, lift double, depths long"
+_REQUESTS = "batch long, bucket int, keys array<long>, offsets array<int>"
+_ANSWERS = """n_tokens long, batch long, offsets array<int>, n_known array<long>,
+    log_counts array<double>, lift array<double>, depths array<long>"""
 _PACKED_RUNS = "bucket long, context array<long>, suffix array<long>, count array<long>"
 _RUNS = "key long, context long, suffix long, count long"
 
@@ -132,10 +138,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         for batch in batches:
             yield from _summarize(common, keys, listed, max_depth, buckets, batch).to_batches()
 
-    # Once sorted, the rows get the same numbers on every retry of their task.
+    # Once sorted, the rows get the same numbers and batches on every retry of their task.
     texts = docs.select("doc_id", whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    sums = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SUMS)]).toNullable()
+    sums, answers = (
+        StructType([texts.schema["doc_id"], *StructType.fromDDL(fields)]).toNullable()
+        for fields in (_SUMS, _ANSWERS)
+    )
     summaries = numbered.mapInArrow(summarize, StructType([*sums, *StructType.fromDDL(_REQUESTS)]))
 
     weights = others.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
@@ -146,9 +155,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         .repartitionById(buckets, "bucket")
         .sortWithinPartitions(F.isnull("key"))
         .withColumns(arrays)
-        .mapInArrow(_look_up, sums)
-        .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), *(F.sum(n).alias(n) for n in ("n_tokens", *_TERMS)))
+        .mapInArrow(_look_up, answers)
+        .groupBy("batch")
+        .applyInArrow(_add_answers, sums)
     )
     log_total = math.log10(tree.total_tokens + tree.distinct_tokens + 1)
     root_score = F.col("log_counts") - F.col("n_tokens") * log_total
@@ -282,8 +291,13 @@ class _KeyFilter:
         self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        return _in_blocks(self._test, keys)
+
+    def _test(self, keys: np.ndarray) -> np.ndarray:
         bits = reduce(np.bitwise_or, (1 << (keys >> n & 63) for n in self.BIT_SHIFTS))
-        return self.cells[(keys >> self.CELL_SHIFT) % len(self.cells)] & bits == bits
+        high, size = keys >> self.CELL_SHIFT, len(self.cells)
+        # NumPy divides by a constant much faster than it takes the remainder.
+        return self.cells.take(high - high // size * size) & bits == bits
 
 
 class _Walk:
@@ -293,16 +307,17 @@ class _Walk:
         tokens = _tokenize(texts)
         self.lengths = tokens.value_lengths().to_numpy()
         self.text_at = np.repeat(np.arange(len(texts)), self.lengths)
-        words = tokens.flatten().dictionary_encode()
-        self.keys = _word_keys(words.dictionary).to_numpy()[words.indices.to_numpy()]
+        self.keys = _word_keys(tokens.flatten()).to_numpy()
         self.places = np.arange(len(self.keys))
+        self._continues = np.diff(self.text_at, prepend=-1) == 0
 
     def keep(self, wanted: np.ndarray) -> None:
-        self.places, self.keys = self.places[wanted], self.keys[wanted]
+        at = np.flatnonzero(wanted)
+        self.places, self.keys = self.places[at], self.keys[at]
 
     def longer_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where a run ends one token after another of the same text, and the keys of the two."""
-        follows = (np.diff(self.places) == 1) & (np.diff(self.text_at[self.places]) == 0)
+        follows = (np.diff(self.places) == 1) & self._continues[self.places[1:]]
         return self.places[1:][follows], self.keys[:-1][follows], self.keys[1:][follows]
 
     def extend(self) -> None:
@@ -324,19 +339,52 @@ def _count_tokens(batches: Iterator[pa.Array]) -> Iterator[tuple]:
 
 
 def _word_keys(words: pa.Array) -> pa.Array:
-    raw = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return pa.array(pd.util.hash_array(raw, categorize=False).view(np.int64))
+    """Hash the short words together, eight bytes of each at a time, and the others one by one."""
+    raw = words.cast(pa.binary())
+    joined = pc.binary_join(list_array([len(raw)], raw), b"")[0].as_py() + bytes(8)
+    eight_from = np.ndarray(len(joined) - 7, "<i8", joined, strides=(1,))
+
+    def hash_short(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        keys = _hash(~sizes)
+        for done in range(0, SHORT_WORD_BYTES, 8):
+            at = np.flatnonzero(sizes > done)
+            beyond_word = np.maximum(done + 8 - sizes[at], 0)
+            keys[at] = _hash(keys[at] ^ (eight_from[starts[at] + done] << 8 * beyond_word))
+        return keys
+
+    sizes = pc.binary_length(raw).to_numpy().astype(np.int64)
+    keys = _in_blocks(hash_short, np.cumsum(sizes) - sizes, sizes)
+    long = np.flatnonzero(sizes > SHORT_WORD_BYTES)
+    keys[long] = _hash(raw.take(long).to_numpy(zero_copy_only=False))
+    return pa.array(keys)
 
 
 def _run_keys(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """The context is hashed once more than the suffix, so that their order matters."""
-    return pd.util.hash_array(pd.util.hash_array(context).view(np.int64) + suffix).view(np.int64)
+    return _in_blocks(lambda first, last: _hash(_hash(first) + last), context, suffix)
+
+
+def _hash(values: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(values, categorize=False).view(np.int64)
+
+
+def _in_blocks(compute: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """Work element by element on pieces whose intermediate results fit the processor's cache."""
+    cuts = range(KEYS_PER_BLOCK, len(arrays[0]), KEYS_PER_BLOCK)
+    return np.concatenate([*map(compute, *(np.split(array, cuts) for array in arrays))])
+
+
+def _key_order(keys: np.ndarray) -> np.ndarray:
+    """A faster ``argsort``: sort keys with their places as low bits, then settle the near ties."""
+    low = (1 << len(keys).bit_length()) - 1
+    rough = np.sort(keys & ~low | np.arange(len(keys))) & low
+    return rough[np.argsort(keys[rough], kind="stable")]
 
 
 def _add_up(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """The different runs in the order of their keys, each with the sum of its counts."""
     keys = _run_keys(context, suffix)
-    order = np.argsort(keys)
+    order = _key_order(keys)
     ordered = keys[order]
     starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
     first = order[starts]
@@ -354,42 +402,51 @@ def _summarize(
 ) -> pa.Table:
     """All that the common weights tell of each text, and requests for its other runs' weights.
 
-    A request has the batch's ``keys`` of one bucket, and their texts as ``offsets`` from ``row``.
+    A ``batch`` is named after its first row, and its texts by their ``offsets`` in it. A request
+    has the batch's ``keys`` of one bucket.
     """
     walk, owners, keys = _Walk(texts["text"]), [], []
+    values = {term: common[term].to_numpy() for term in _TERMS}
+    fields = {"doc_id": texts["doc_id"], "n_tokens": walk.lengths.astype(np.int64)}
+    fields |= {term: np.zeros(len(texts), values[term].dtype) for term in _TERMS}
     for depth in range(max_depth + 1):
         if depth:
             walk.extend()
         wanted = listed.may_hold(walk.keys)
-        owners.append(walk.text_at[walk.places[wanted]])
-        keys.append(walk.keys[wanted])
+        at = np.flatnonzero(wanted)
+        run_owners, run_keys = walk.text_at[walk.places[at]], walk.keys[at]
+        rows = common_keys.get_indexer(run_keys)
+        rare, found = np.flatnonzero(rows < 0), np.flatnonzero(rows >= 0)
+        owners.append(run_owners[rare])
+        keys.append(run_keys[rare])
+        rows, run_owners = rows[found], run_owners[found]
+        for term in _RUN_TERMS if depth else _TERMS:
+            sums = np.bincount(run_owners, values[term][rows], len(texts))
+            fields[term] += sums.astype(values[term].dtype)
+        if depth == max_depth - 1:
+            # The longest runs are no contexts: they have a weight only if both their parts do.
+            walk.keep(wanted)
     owners, keys = np.concatenate(owners), np.concatenate(keys)
 
-    rows = common_keys.get_indexer(keys)
-    is_rare = rows < 0
-    rows, common_owners, rare_owners = rows[~is_rare], owners[~is_rare], owners[is_rare]
-    fields = {name: texts[name] for name in ("doc_id", "row")}
-    fields["n_tokens"] = walk.lengths.astype(np.int64)
-    for term in _TERMS:
-        values = common[term].to_numpy()
-        fields[term] = np.bincount(common_owners, values[rows], len(texts)).astype(values.dtype)
+    fields["batch"] = pa.repeat(texts["row"][0], len(texts))
     fields["bucket"] = (texts["row"].to_numpy() % buckets).astype(np.int32)
+    fields["keys"] = list_array(np.zeros(len(texts)), keys[:0])
+    fields["offsets"] = list_array(np.ones(len(texts)), np.arange(len(texts), dtype=np.int32))
 
-    rare_keys = keys[is_rare]
-    homes = rare_keys % buckets
-    order, sizes = np.argsort(homes * len(texts) + rare_owners), np.bincount(homes)
+    homes = keys % buckets
+    order, sizes = np.argsort(homes * len(texts) + owners), np.bincount(homes)
     asked = np.flatnonzero(sizes)
     requests = {
-        "row": pa.repeat(texts["row"][0], len(asked)),
+        "batch": pa.repeat(texts["row"][0], len(asked)),
         "bucket": asked.astype(np.int32),
-        "keys": list_array(sizes[asked], rare_keys[order]),
-        "offsets": list_array(sizes[asked], rare_owners[order].astype(np.int32)),
+        "keys": list_array(sizes[asked], keys[order]),
+        "offsets": list_array(sizes[asked], owners[order].astype(np.int32)),
     }
     return pa.concat_tables([pa.table(fields), pa.table(requests)], promote_options="default")
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream a bucket's requests past its weights, which come first. Summaries pass through."""
+    """One answer for each summary and request of a bucket, whose weights come first."""
     parts, weights, keys = [], None, None
     for batch in batches:
         if weights is None:
@@ -398,21 +455,42 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             weights = pa.Table.from_batches(parts).combine_chunks()
             keys = pd.Index(weights["key"].to_numpy())
-        rows = pa.table(batch)
-        summaries = rows.select(["doc_id", "row", "n_tokens", *_TERMS])
-        requests = rows.filter(pc.greater(pc.list_value_length(rows["keys"]), 0))
-        both = [summaries.filter(rows["n_tokens"].is_valid()), _answer(requests, weights, keys)]
+        summaries = batch.filter(batch["n_tokens"].is_valid())
+        requests = batch.filter(pc.greater(pc.list_value_length(batch["keys"]), 0))
+        both = [_as_answers(summaries), _answer(requests, weights, keys)]
         yield from pa.concat_tables(both, promote_options="default").to_batches()
 
 
-def _answer(requests: pa.Table, weights: pa.Table, keys: pd.Index) -> pa.Table:
-    """What the weights add to each ``row`` that has asked for some of them."""
-    places = keys.get_indexer(pc.list_flatten(requests["keys"]).to_numpy())
-    firsts = requests["row"].to_numpy().repeat(pc.list_value_length(requests["keys"]).to_numpy())
-    rows, is_found = firsts + pc.list_flatten(requests["offsets"]).to_numpy(), places >= 0
-    places, (owners, rows) = places[is_found], pd.factorize(rows[is_found])
-    fields = {"row": rows}
+def _as_answers(summaries: pa.RecordBatch) -> pa.Table:
+    """Each summary as an answer about its one text."""
+    fields = {name: summaries[name] for name in ("doc_id", "n_tokens", "batch")}
+    values = {"offsets": summaries["offsets"].flatten()} | {t: summaries[t] for t in _TERMS}
+    sizes = np.ones(len(summaries))
+    return pa.table(fields | {name: list_array(sizes, values[name]) for name in values})
+
+
+def _answer(requests: pa.RecordBatch, weights: pa.Table, keys: pd.Index) -> pa.Table:
+    """For each request, the ``offsets`` of the texts that the weights add to, and what they add."""
+    places = keys.get_indexer(requests["keys"].flatten().to_numpy())
+    numbers = np.arange(len(requests)).repeat(requests["keys"].value_lengths().to_numpy())
+    askers, is_found = numbers << 32 | requests["offsets"].flatten().to_numpy(), places >= 0
+    places, (owners, askers) = places[is_found], pd.factorize(askers[is_found])
+    numbers, offsets = np.divmod(askers, 1 << 32)
+    sizes = np.bincount(numbers, minlength=len(requests))
+    fields = {"batch": requests["batch"], "offsets": list_array(sizes, offsets.astype(np.int32))}
     for term in _TERMS:
         values = weights[term].to_numpy()
-        fields[term] = np.bincount(owners, values[places], len(rows)).astype(values.dtype)
+        sums = np.bincount(owners, values[places], len(askers))
+        fields[term] = list_array(sizes, sums.astype(values.dtype))
+    return pa.table(fields)
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """A row for each text of one batch, with the sums of all the answers about it."""
+    texts = answers.filter(answers["n_tokens"].is_valid())
+    owners, offsets = (pc.list_flatten(rows["offsets"]).to_numpy() for rows in (answers, texts))
+    fields = {name: texts[name] for name in ("doc_id", "n_tokens")}
+    for term in _TERMS:
+        values = pc.list_flatten(answers[term]).to_numpy()
+        fields[term] = np.bincount(owners, values)[offsets].astype(values.dtype)
     return pa.table(fields)

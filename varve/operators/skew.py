@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from varve.frames import small_frame
 from varve.functions.aggregates import task_group
 
 # A sketch with n counters is off by at most 3.5 / n of all rows: an eighth of the share sought.
@@ -86,11 +85,18 @@ def salted_join(
     salts = hot_key_salts(facts, key) if salts is None else salts
     if not salts:
         return facts.join(lookup, key, how)
-    schema = StructType([facts.schema[key]]).add("_pieces", "integer")
-    hot_keys = F.broadcast(small_frame(facts.sparkSession, list(salts.items()), schema))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(spread_by), pieces)
-    cut = facts.join(hot_keys, key, "left").withColumn("_salt", own_salt)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))
-    copied = lookup.join(hot_keys, key, "left").withColumn("_salt", every_salt)
-    return cut.join(copied.drop("_pieces"), [key, "_salt"], how).drop("_salt", "_pieces")
+    pieces = _pieces(F.col(key), salts)
+    cut = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
+    return cut.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _pieces(key: Column, salts: Mapping) -> Column:
+    """Into how many pieces a row's key is cut. A single test settles all keys that are not hot."""
+    by_count = defaultdict(list)
+    for value, count in salts.items():
+        by_count[count].append(value)
+    pieces = F.when(~key.isin(list(salts)), 1)
+    for count, values in by_count.items():
+        pieces = pieces.when(key.isin(values), count)
+    return pieces.otherwise(1)
