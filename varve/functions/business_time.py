@@ -25,7 +25,13 @@ def business_month(instant: Column | str, utc_offset_hours: int = UTC_OFFSET_HOU
 
 def month_of(day: Column | str) -> Column:
     """The month of a date, as ``YYYY-MM``."""
-    return F.date_format(day, "yyyy-MM")
+    digits = F.concat(F.year(day).cast("string"), F.lpad(F.month(day).cast("string"), 3, "-0"))
+    return F.when(has_plain_year(day), digits).otherwise(F.date_format(day, "yyyy-MM"))
+
+
+def has_plain_year(day: Column | str) -> Column:
+    """Whether a date's year has four digits, so that it can be written without a slow formatter."""
+    return F.to_date(day).between("1000-01-01", "9999-12-31")
 
 
 def month_bounds(month: str, utc_offset_hours: int = UTC_OFFSET_HOURS) -> tuple[datetime, datetime]:

@@ -12,6 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.business_time import has_plain_year
+
 ARRIVAL = ("arrival_day", "file_name")
 SOURCE_FILE = "_source_file"
 BATCH_ID = "_batch_id"
@@ -23,7 +25,9 @@ _BATCH_FORMAT = "'b'yyyyMMdd"
 
 def batch_id(day: Column | str) -> Column:
     """The name of a day's batch, ``bYYYYMMDD``. Names sort as their days do."""
-    return F.date_format(day, _BATCH_FORMAT)
+    number = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    name = F.concat(F.lit("b"), number.cast("string"))
+    return F.when(has_plain_year(day), name).otherwise(F.date_format(day, _BATCH_FORMAT))
 
 
 def batch_day(batch: Column | str) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.frames import union_all
+from varve.frames import cached, union_all
 from varve.operators.versions import latest
 from varve.sources.table import Table
 
@@ -18,8 +19,10 @@ TARGET_FILE_BYTES = 128 * 2**20
 INCOMING_ROWS_PER_FILE = 4_000_000
 # How far below full size a file may be made in order to keep all cores busy.
 MAX_FILE_SPLIT = 64
-# From this size on, a partition is worth the further passes that spare it a shuffle.
-MIN_PATCHED_BYTES = TARGET_FILE_BYTES
+# From this size on, a partition is worth the further passes that spare it a shuffle, as long as it
+# is much larger than the changes that must be broadcast instead.
+MIN_PATCHED_BYTES = 4 * 2**20
+MIN_BYTES_PER_CHANGE = 128
 # The most changes, over all patched partitions, whose keys and versions are broadcast.
 MAX_PATCH_ROWS = 1_000_000
 
@@ -56,23 +59,29 @@ def rewrite_partitions(
     heavy = {name: count for name, count in counts.items() if name not in light}
     partition = F.col(table.partition_column)
     # Writing a row of any other partition would replace that partition with the one row.
-    is_light = F.when(partition.isin(list(counts)), partition.isin(light)).otherwise(
-        F.raise_error("the batch changed between its two readings")
+    is_heavy = (
+        F.when(partition.isin(list(heavy)), True)
+        .when(partition.isin(light), False)
+        .otherwise(F.raise_error("the batch changed between its two readings"))
     )
     contents = []
-    if light:
-        contents.append(_patched(table, light, changes.where(is_light), key, version))
-    if heavy:
-        files = _files_to_write(sizes, heavy, table.spark.sparkContext.defaultParallelism)
-        stored = [with_origin(table.read(heavy), STORED)] if sizes.keys() & heavy.keys() else []
-        candidates = union_all([*stored, changes.where(~is_light)])
-        contents.append(_shuffled(candidates, table.partition_column, files, key, version))
-    table.write(union_all(contents).where(F.col(ORIGIN) != REMOVAL).drop(ORIGIN), counts)
+    with ExitStack() as held:
+        if light:
+            identity, order = [*key, table.partition_column], [*version, ORIGIN]
+            patches = held.enter_context(cached(latest(changes.where(~is_heavy), identity, order)))
+            contents.append(_patched(table, light, patches, identity, order))
+        if heavy:
+            files = _files_to_write(sizes, heavy, table.spark.sparkContext.defaultParallelism)
+            stored = [with_origin(table.read(heavy), STORED)] if sizes.keys() & heavy.keys() else []
+            candidates = union_all([*stored, changes.where(is_heavy)])
+            contents.append(_shuffled(candidates, table.partition_column, files, key, version))
+        table.write(union_all(contents).where(F.col(ORIGIN) != REMOVAL).drop(ORIGIN), counts)
 
 
 def _lightly_changed(sizes: Mapping[str, int], counts: Mapping[str, int]) -> list[str]:
     """The large partitions with the fewest changes, as many as fit into one broadcast."""
-    large = sorted((name for name in sizes if sizes[name] >= MIN_PATCHED_BYTES), key=counts.get)
+    least = {name: max(MIN_PATCHED_BYTES, counts[name] * MIN_BYTES_PER_CHANGE) for name in sizes}
+    large = sorted((name for name in sizes if sizes[name] >= least[name]), key=counts.get)
     running_totals = accumulate(counts[name] for name in large)
     return [name for name, total in zip(large, running_totals) if total <= MAX_PATCH_ROWS]
 
@@ -81,16 +90,14 @@ def _patched(
     table: Table,
     partitions: Sequence[str],
     changes: DataFrame,
-    key: Sequence[str],
-    version: Sequence[str],
+    identity: list[str],
+    order: Sequence[str],
 ) -> DataFrame:
-    """Stream the stored rows past the broadcast changes, and add the changes that win.
+    """Stream the stored rows past the broadcast changes, one per row, and add those that win.
 
     A second scan, of key and version only, finds the changes that lose to a newer stored row.
     """
-    identity, order = [*key, table.partition_column], [*version, ORIGIN]
     rank = F.struct(*(F.expr(expression) for expression in order))
-    changes = latest(changes, identity, order)
     claims = F.broadcast(changes.select(*identity, rank.alias("_claim")))
     stored = with_origin(table.read(partitions), STORED)
     met, holds = stored.join(claims, identity, "left"), rank > F.col("_claim")

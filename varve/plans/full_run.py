@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import batched, groupby
 from typing import Literal, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.lake import Lake
@@ -43,7 +45,8 @@ def run_lake(
     """Build a lake batch by batch, publishing gold after each, and check it against a snapshot.
 
     Every stage can be repeated, so a run that stopped is completed by starting it again. The report
-    has a part for each batch, with the totals of gold after it among its findings.
+    has a part for each batch, with the totals of gold after it among its findings. While gold is
+    published the next batch is already copied to bronze, but silver waits for the publication.
 
     Args:
         span: How many arrival days make a batch, or ``"month"``. By default all go together.
@@ -63,14 +66,21 @@ def run_lake(
         lake = Lake(spark, lake_folder, SNAPSHOT_ENTITIES)
         build_landing(source, lake.landing, seed, late_rate)
 
+    @inheritable_thread_target(spark)
+    def publish(part: RunReport) -> None:
+        with part.timing("gold"):
+            publish_gold(lake)
+        part.findings["gold"] = gold_totals(lake)
+
     report, batches = RunReport(), _batches(lake.landing.days(lake.entities), span)
-    for days in batches:
-        part = RunReport()
-        load_into(part, lake, days)
-        if part.batches or days is batches[-1]:
-            with part.timing("gold"):
-                publish_gold(lake)
-            part.findings["gold"] = gold_totals(lake)
+    parts, await_gold = [RunReport() for _ in batches], None
+    with ThreadPoolExecutor(1) as publisher:
+        for part, days in zip(parts, batches):
+            load_into(part, lake, days, before_merge=await_gold)
+            if part.batches or days is batches[-1]:
+                await_gold = publisher.submit(publish, part).result
+        await_gold()
+    for part in parts:
         report.add(part)
     report.raise_if_rejected()
     if check_rebuild:

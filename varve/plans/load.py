@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -26,6 +26,7 @@ from varve.lake import Lake
 from varve.operators.merge import BatchRejected, merge, missing_part
 from varve.plans.ingest import DEFAULT_BATCH_BYTES, Ingested, ingest_batch, plan_batches
 from varve.plans.recovery import restore_silver
+from varve.plans.superseded import merging_days
 from varve.session import concurrently
 from varve.sources.exclusions import Rejection
 
@@ -129,8 +130,13 @@ def load_into(
     days: Collection[date] | None,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     batch_days: int | None = None,
+    before_merge: Callable[[], object] | None = None,
 ) -> None:
-    """Like ``load_days``, as part of a longer run: rejections are only added to its report."""
+    """Like ``load_days``, as part of a longer run: rejections are only added to its report.
+
+    Args:
+        before_merge: Called before silver is changed, to wait for whatever still reads it.
+    """
     with report.timing("bronze"):
         batches = plan_batches(lake, days, batch_bytes, batch_days)
     # Even with nothing new there is one batch, which finishes a stopped run.
@@ -138,6 +144,8 @@ def load_into(
         started = time.perf_counter()
         ingested = ingest_batch(lake, batch)
         bronze_seconds = time.perf_counter() - started
+        if before_merge:
+            before_merge()
         part = merge_pending(lake, ingested)
         part.days = {day for _, day in ingested.drops}
         part.files, part.bronze_rows = ingested.files.total(), ingested.rows.total()
@@ -188,7 +196,8 @@ def _merge_drops(lake: Lake, days: Mapping[str, set[date]], report: RunReport) -
     def merge_entity(name: str) -> dict[str, int]:
         restore_silver(lake, name)
         batch, rule = lake.history(name, days[name]), lake.entities[name].merge_rule
-        return merge(lake.silver(name), batch, rule, touched[name])
+        with merging_days(lake, name, days[name]):
+            return merge(lake.silver(name), batch, rule, touched[name])
 
     report.batches = 1
     for name, partitions in concurrently(lake.spark, merge_entity, sorted(touched)).items():

@@ -2,19 +2,21 @@
 
 When a correction moves a record to another month, its earlier row stays behind. Gold must leave
 that row out. The few such rows are listed in a table, which is brought up to date from the silver
-partitions that have changed since it was last used.
+partitions that have changed since it was last used, or from just the rows that a load has added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.frames import as_struct, cached
-from varve.functions.lineage import BATCH_ID, batch_day
+from varve.functions.lineage import BATCH_ID, batch_day, batch_id
 from varve.lake import Lake
 from varve.operators.diff import table_diff
 from varve.operators.key_filter import narrowed_to
@@ -43,10 +45,24 @@ def store_records(lake: Lake, name: str, records: DataFrame) -> None:
     progress.write(silver.stamps())
 
 
+@contextmanager
+def merging_days(lake: Lake, name: str, days: Collection[date]) -> Iterator[None]:
+    """Note that a block adds only these days' rows to silver, so that no others need looking up.
+
+    The note holds only from the files that silver had before the block to those it has after it.
+    """
+    silver = lake.silver(name)
+    before = silver.stamps() if _can_double(lake, name) else None
+    yield
+    if before:
+        step = {"stamps": [before, silver.stamps()], "days": [str(min(days)), str(max(days))]}
+        _last_merge(lake, name).write(step)
+
+
 def superseded_rows(lake: Lake, name: str) -> Table:
     """The key and partition of each silver row that is outranked in another partition."""
-    entity, silver, (listed, progress) = lake.entities[name], lake.silver(name), _state(lake, name)
-    if entity.follow_moves or entity.partitioning is WHOLE:
+    silver, (listed, progress) = lake.silver(name), _state(lake, name)
+    if not _can_double(lake, name):
         return listed
     silver.verify()
     stamps, lost = silver.stamps(), listed.damaged()
@@ -56,7 +72,9 @@ def superseded_rows(lake: Lake, name: str) -> Table:
 
     known = listed.read(verify=False)
     unchanged = {partition for partition, stamp in stamps.items() if seen.get(partition) == stamp}
-    with cached(_copies(lake, name, stamps.keys() - unchanged, unchanged, known)) as copies:
+    merged = _last_merge(lake, name).read()
+    days = merged["days"] if merged.get("stamps") == [seen, stamps] else None
+    with cached(_copies(lake, name, stamps.keys() - unchanged, unchanged, known, days)) as copies:
         outranked = _outranked(lake, name, copies).select(known.columns)
         differences = table_diff(outranked, known, known.columns, ("new", "old"))
         differing = differences.select(listed.partition_column).distinct().collect()
@@ -67,11 +85,19 @@ def superseded_rows(lake: Lake, name: str) -> Table:
 
 
 def _copies(
-    lake: Lake, name: str, changed: Collection[str], unchanged: Collection[str], known: DataFrame
+    lake: Lake,
+    name: str,
+    changed: Collection[str],
+    unchanged: Collection[str],
+    known: DataFrame,
+    days: Collection[str] | None,
 ) -> DataFrame:
     """The rows, with their ``_rank``, of all records that silver holds more than once.
 
     Such a record is in a changed partition or is known already. The rest is scanned, not shuffled.
+
+    Args:
+        days: The first and the last day on which the new rows arrived, if that is known.
     """
     silver, rule = lake.silver(name), lake.entities[name].merge_rule
     rank = F.struct(*map(F.expr, rule.version)).alias("_rank")
@@ -80,7 +106,11 @@ def _copies(
         return silver.read(partitions).select(*rule.key, silver.partition_column, BATCH_ID, rank)
 
     rows = ranked(changed)
-    if unchanged:
+    if days:
+        added = rows.where(F.col(BATCH_ID).between(*(batch_id(F.lit(day)) for day in days)))
+        suspects = added.select(*rule.key).union(known.select(*rule.key))
+        rows = narrowed_to(ranked({*changed, *unchanged}), suspects)
+    elif unchanged:
         suspects = rows.select(*rule.key).union(known.select(*rule.key))
         rows = rows.union(narrowed_to(ranked(unchanged), suspects))
     is_doubled = F.count("*").over(Window.partitionBy(*rule.key)) > 1
@@ -102,6 +132,15 @@ def _outranked(lake: Lake, name: str, copies: DataFrame) -> DataFrame:
     return copies.withColumn("_place", place).where("_place > 1")
 
 
+def _can_double(lake: Lake, name: str) -> bool:
+    entity = lake.entities[name]
+    return not entity.follow_moves and entity.partitioning is not WHOLE
+
+
+def _last_merge(lake: Lake, name: str) -> Note:
+    return lake.note(f"last_merge_{name}")
+
+
 def _state(lake: Lake, name: str) -> tuple[Table, Note]:
     """The list, and the stamps that silver had when it was made."""
     entity = lake.entities[name]

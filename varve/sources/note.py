@@ -25,7 +25,8 @@ class Note:
 
     def read(self) -> dict:
         """The latest complete edition; empty if there is none."""
-        return self._latest()["content"]
+        with _EDITING:
+            return self._latest()["content"]
 
     def write(self, content: dict) -> None:
         """Make this the content. Nothing is written if it already is."""

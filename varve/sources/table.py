@@ -17,6 +17,8 @@ from varve.sources.note import Note
 from varve.spec import WHOLE, Partitioning
 
 COMPRESSION = "zstd"
+# Tables are rewritten often, so the writer soon gives up on a dictionary for ids, times and text.
+FAST_ENCODING = {"parquet.dictionary.page.size": 2**15, "parquet.compression.codec.zstd.level": 1}
 SMALL_INPUT_BYTES = 16 * 2**20
 # A row group has a single reader, so this is the least share of a file that a task can be given.
 ROW_GROUP_ROWS = 250_000
@@ -34,7 +36,7 @@ def overwrite_partitions(rows: DataFrame, path: str, columns: Sequence[str]) ->
     job leaves the table as it was, and the rows may be computed from the table itself.
     """
     writer = rows.write.mode("overwrite").partitionBy(*columns)
-    writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+    writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).options(**FAST_ENCODING)
     writer.options(partitionOverwriteMode="dynamic", compression=COMPRESSION).parquet(path)
 
 
